@@ -8,9 +8,14 @@ FLOAT_NOISE = 1e-12
 
 
 def rounded(value: Column, decimals: int = 0) -> Column:
-    """Round halves to even (Spark's ``round`` takes them up); adding zero turns -0.0 into 0.0."""
+    """Round halves to even, the same way however the rows behind ``value`` were partitioned.
+
+    A mean that ends in exactly half a cent comes out of a float sum a hair above or below it, depending on
+    the order of addition, so that noise is removed first. Adding zero turns -0.0 into 0.0.
+    """
     scale = 10.0**decimals
-    return F.rint(value * scale) / scale + 0.0
+    without_noise = F.rint(value * (scale * 1e7)) / 1e7
+    return F.rint(without_noise) / scale + 0.0
 
 
 def percent(part: str, whole: str) -> Column:

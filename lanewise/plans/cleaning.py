@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from lanewise.functions import cells, lifecycle
+from lanewise.functions.columns import quoted
 from lanewise.functions.times import day_of, hours_between
 from lanewise.operators.best_row import greatest_row
 from lanewise.schema import FILE_POSITION, ID, LABEL_COLUMNS, REQUIRED_COLUMNS, STAGE_TIMES
@@ -76,6 +77,13 @@ def build_facts(log: DataFrame, order: Sequence[str] | None = None, per: Sequenc
     never parsed in full. ``order`` breaks ties and defaults to the log's own order.
     """
     reports = type_cells(identified(log), DECIDING_COLUMNS)
-    kept = most_advanced(reports, log_order(log) if order is None else order, per).drop(FILE_POSITION)
+    kept = most_advanced(reports, log_order(log) if order is None else order, per)
     remaining = [name for name in REQUIRED_COLUMNS if name not in (ID, *DECIDING_COLUMNS)]
-    return enrich(type_cells(kept, remaining))
+    return enrich(type_cells(kept.selectExpr(*map(quoted, _fact_layout(log.columns))), remaining))
+
+
+def _fact_layout(log_columns: Sequence[str]) -> list[str]:
+    """The required columns, then extra ones, then those that only place the report in the log."""
+    placing = [name for name in ("event_seq", "received_at") if name in log_columns]
+    extra = [name for name in log_columns if name not in (*REQUIRED_COLUMNS, *placing, FILE_POSITION)]
+    return [*REQUIRED_COLUMNS, *extra, *placing]
