@@ -60,7 +60,7 @@ def text(name: str) -> Column:
 def label(name: str) -> Column:
     """The cell without outer white space, or ``unknown`` if that leaves nothing meaningful."""
     trimmed = F.btrim(text(name), F.lit(WHITE_SPACE))
-    return F.when(~trimmed.isin(*BLANK_LABELS), trimmed).otherwise(UNKNOWN)
+    return F.when(trimmed.isNull() | trimmed.isin(*BLANK_LABELS), UNKNOWN).otherwise(trimmed)
 
 
 def status(name: str) -> Column:
@@ -71,8 +71,8 @@ def status(name: str) -> Column:
 def number(name: str) -> Column:
     """A finite decimal number, with optional sign, exponent and surrounding spaces."""
     cell = _raw(name)
-    value = F.when(cell.rlike(_NUMBER), cell.try_cast("double"))
-    return F.when(F.abs(value) < float("inf"), value)
+    value = cell.try_cast("double")
+    return F.when(cell.rlike(_NUMBER), F.when(F.abs(value) < float("inf"), value))
 
 
 def timestamp(name: str) -> Column:

@@ -49,19 +49,12 @@ def export_facts_csv(spark: SparkSession, facts_path: str, output: str) -> DataF
     """Export a fact table as CSV, prove that it reads back unchanged, and return totals per corridor."""
     require_apart(spark, output, facts_path)
     facts = read_facts(spark, facts_path, required=(*REPORTING_COLUMNS, "completed_at"), allow_empty=True)
-    exported = write_csv(facts, output)
-    source, copy = stacked(_fingerprint(facts), _fingerprint(exported)).collect()
-    if source != copy:
+    totals = materialize(_control_totals(write_csv(facts, output)))
+    checks = ["corridor", "row_count", "checksum"]
+    both = stacked(totals.select(checks), _control_totals(facts).select(checks))
+    if not both.groupBy(checks).count().where("count = 1").isEmpty():
         raise OutputError(f"'{output}' does not read back as the rows of '{facts_path}'")
-
-    memo_length = F.length("memo") if "memo" in exported.columns else F.lit(0)
-    return exported.groupBy("corridor").agg(
-        F.count("*").alias("row_count"),
-        F.count_if("is_completed").alias("completed_count"),
-        sum_where(F.col("amount_is_valid"), F.col("amount_usd")).alias("valid_amount_usd"),
-        F.coalesce(F.sum(memo_length), F.lit(0)).alias("memo_chars"),
-        F.max("completed_at").alias("latest_completed_at"),
-    )
+    return totals.drop("checksum")
 
 
 def export_sample(spark: SparkSession, facts_path: str, output: str, percent: int = 10) -> DataFrame:
@@ -71,9 +64,17 @@ def export_sample(spark: SparkSession, facts_path: str, output: str, percent: in
     return sampling.sample_rates(write_parquet(sampling.stratified_sample(facts, percent), output))
 
 
-def _fingerprint(table: DataFrame) -> DataFrame:
-    """The number of rows and a sum of their hashes; CSV cannot tell empty text from null, so nor does this."""
+def _control_totals(facts: DataFrame) -> DataFrame:
+    """Totals per corridor, with a checksum of all values that, like CSV, takes empty text for null."""
     values = (
-        F.coalesce(column(name), F.lit("")) if kind == "string" else column(name) for name, kind in table.dtypes
+        F.coalesce(column(name), F.lit("")) if kind == "string" else column(name) for name, kind in facts.dtypes
+    )
+    memo_length = F.length("memo") if "memo" in facts.columns else F.lit(0)
+    return facts.groupBy("corridor").agg(
+        F.count("*").alias("row_count"),
+        F.count_if("is_completed").alias("completed_count"),
+        sum_where(F.col("amount_is_valid"), F.col("amount_usd")).alias("valid_amount_usd"),
+        F.coalesce(F.sum(memo_length), F.lit(0)).alias("memo_chars"),
+        F.max("completed_at").alias("latest_completed_at"),
+        F.sum(F.xxhash64(*values).cast("decimal(20)")).alias("checksum"),
     )
-    return table.agg(F.count("*").alias("rows"), F.sum(F.xxhash64(*values).cast("decimal(20)")).alias("hash"))

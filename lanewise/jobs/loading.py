@@ -52,16 +52,16 @@ def load_event_log(spark: SparkSession, log_path: str, output: str, file_format:
 
 
 def load_uploads(spark: SparkSession, uploads_path: str, output: str) -> LoadedUploads:
-    """Load the valid files of a delivery into ``facts`` and list the others in ``rejected_files``."""
+    """Load the valid files of a delivery into ``facts``, and write every file's verdict to ``verdicts``."""
     require_apart(spark, output, uploads_path)
     files = read_uploads(spark, uploads_path)
-    rejected_path = f"{output}/rejected_files"
-    rejected = write_parquet(uploads.verdicts(files).where(F.col("verdict") != uploads.ACCEPTED), rejected_path)
+    verdicts_path = f"{output}/verdicts"
+    rejected = write_parquet(uploads.verdicts(files), verdicts_path).where(F.col("verdict") != uploads.ACCEPTED)
     for verdict, count in sorted(rejected.groupBy("verdict").count().collect()):
-        logger.warning("%d files rejected as %s; see %s", count, verdict, rejected_path)
+        logger.warning("%d files rejected as %s; see %s", count, verdict, verdicts_path)
 
     if cleaning.identified(uploads.accepted_records(files)).isEmpty():
-        raise InputError(f"no row of '{uploads_path}' remains after cleaning; see {rejected_path}")
+        raise InputError(f"no row of '{uploads_path}' remains after cleaning; see {verdicts_path}")
     return LoadedUploads(write_parquet(uploads.upload_facts(files), f"{output}/facts"), rejected)
 
 

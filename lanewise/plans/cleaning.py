@@ -33,7 +33,7 @@ def type_cells(log: DataFrame, names: Iterable[str] = REQUIRED_COLUMNS) -> DataF
 
 def identified(log: DataFrame) -> DataFrame:
     """The reports that name their transfer."""
-    return log.where(~cells.is_missing(ID))
+    return log.where(F.col(ID).isNotNull() & ~cells.is_missing(ID))
 
 
 def typed_reports(log: DataFrame, names: Sequence[str], keep: Sequence[str] = ()) -> DataFrame:

@@ -1,6 +1,6 @@
 """Estimates from fixed-size sketches: one scan, and a shuffle that does not grow with the distinct values."""
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from lanewise.functions import cells
@@ -71,21 +71,14 @@ def heavy_hitters(log: DataFrame, share: float = 0.002) -> DataFrame:
     tracked = int(16 / share)
     values = {"transaction": cells.text(ID), "sender": F.col("sender_id").cast("string")}
     shard = F.spark_partition_id() % shuffle_width(log.sparkSession)
-    shards = (
+    sketches = (record(kind=kind, sketch=F.expr(f"approx_top_k_accumulate(`{kind}`, {tracked})")) for kind in values)
+    most_frequent = f"approx_top_k_estimate(approx_top_k_combine(sketch, {tracked}), {int(2 / share) + 1})"
+    return (
         log.select(shard.alias("shard"), *named(values))
         .groupBy("shard")
-        .agg(
-            F.count("*").alias("total_rows"),
-            *(F.expr(f"approx_top_k_accumulate(`{kind}`, {tracked})").alias(kind) for kind in values),
-        )
-    )
-
-    def most_frequent(kind: str) -> Column:
-        merged = f"approx_top_k_combine(`{kind}`, {tracked})"
-        return record(kind=kind, found=F.expr(f"approx_top_k_estimate({merged}, {int(2 / share) + 1})"))
-
-    return (
-        shards.agg(F.sum("total_rows").alias("total_rows"), one_row_each(map(most_frequent, values)))
+        .agg(F.count("*").alias("total_rows"), one_row_each(sketches))
+        .groupBy("kind")
+        .agg(F.sum("total_rows").alias("total_rows"), F.expr(most_frequent).alias("found"))
         .select("kind", F.inline("found").alias("value", "estimated_rows"), "total_rows")
         .where(F.col("value").isNotNull() & (F.col("estimated_rows") >= F.col("total_rows") * (0.75 * share)))
     )

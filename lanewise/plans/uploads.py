@@ -54,12 +54,12 @@ def upload_facts(uploads: DataFrame) -> DataFrame:
 
 
 def _inspect(uploads: DataFrame) -> DataFrame:
-    too_wide = F.exists("records", lambda record: F.size(csv_text.fields(record)) > F.size("header"))
+    widest = F.array_max(F.transform("records", lambda record: F.size(csv_text.fields(record))))
     unclosed = csv_text.opens_quote(F.try_element_at("records", F.lit(-1)))
     form_defect = (
         F.when(F.col("content").isNull(), "unreadable")
         .when(F.size("records") == 0, "empty")
-        .when(unclosed | too_wide, "unparseable")
+        .when(unclosed | (widest > F.size("header")), "unparseable")
     )
     return (
         uploads.withColumn("records", csv_text.records(F.col("content")))

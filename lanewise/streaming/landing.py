@@ -8,7 +8,6 @@ from lanewise.plans.cleaning import identified, type_cells
 from lanewise.schema import ID
 from lanewise.sources.outputs import write_parquet
 from lanewise.streaming.runner import CATCH_UP, LogStream, Pace
-from lanewise.streaming.state import measured
 
 _BATCH = "landing_batch"
 
@@ -22,9 +21,9 @@ def land_reports(spark: SparkSession, log_path: str, output: str, pace: Pace = C
     reports, quarantine = f"{output}/reports", f"{output}/quarantine"
 
     def land(batch: DataFrame, version: int) -> None:
-        with measured(batch.distinct()) as arrived:
-            _append_new(type_cells(identified(arrived)), reports, version)
-            _append_new(arrived.where(cells.is_missing(ID)), quarantine, version)
+        span = batch.agg(F.min("event_seq"), F.max("event_seq")).first() if version > 1 else None
+        _append_new(type_cells(identified(batch).distinct()), reports, version, span)
+        _append_new(batch.where(cells.is_missing(ID)).distinct(), quarantine, version, span)
 
     stream.run(stream.rows, land)
     return read_landed(spark, reports)
@@ -35,15 +34,15 @@ def read_landed(spark: SparkSession, path: str) -> DataFrame:
     return spark.read.parquet(path).drop(_BATCH)
 
 
-def _append_new(rows: DataFrame, path: str, version: int) -> None:
+def _append_new(rows: DataFrame, path: str, version: int, span: tuple[int, int] | None) -> None:
     """Write the rows that no earlier batch has landed.
 
     The table itself is the memory, so deliveries may lie any time apart. Only its ``event_seq`` column is
-    read, and Parquet statistics skip the files outside the batch's range.
+    read, and Parquet statistics skip the files outside ``span``, the batch's range; the first batch
+    needs none.
     """
-    if version > 1:
-        first, last = rows.agg(F.min("event_seq"), F.max("event_seq")).first()
+    if span:
         earlier = rows.sparkSession.read.parquet(path).where(F.col(_BATCH) < version)
-        landed = earlier.where(F.col("event_seq").between(first, last)).select("event_seq")
+        landed = earlier.where(F.col("event_seq").between(*span)).select("event_seq")
         rows = rows.join(landed, "event_seq", "anti")
     write_parquet(rows, f"{path}/{_BATCH}={version}")

@@ -38,7 +38,7 @@ def fold_batch(table: VersionedTable, version: int, batch: DataFrame, fold: Fold
         return table.upsert(version, fold(batch))
     table.forget_before(version - KEPT_VERSIONS)
     table.compact(version - 1)
-    with measured(fold(batch)) as arrived:
+    with _measured(fold(batch)) as arrived:
         return table.upsert(version, fold(stacked(earlier_rows(table, version, arrived), arrived)))
 
 
@@ -109,7 +109,7 @@ class RunningTotals:
 
 
 @contextmanager
-def measured(rows: DataFrame) -> Iterator[DataFrame]:
+def _measured(rows: DataFrame) -> Iterator[DataFrame]:
     """Cache rows that are used twice; the planner then knows their size when it chooses to broadcast."""
     rows.persist().count()
     try:

@@ -8,7 +8,7 @@ import duckdb
 import pyarrow as pa
 import pyarrow.parquet as pq
 
-from lanewise.sources.tables import EVENTS, FACTS, TABLE_TYPES, table_path
+from lanewise.sources.tables import EVENTS, FACTS, TABLE_TYPES, table_path, table_schema
 
 ARROW_TYPES = {
     "string": pa.string(),
@@ -73,11 +73,11 @@ def arrow_table(name, rows):
 
 
 def log_of(spark, rows):
-    return spark.createDataFrame(arrow_table(EVENTS, rows))
+    return spark.createDataFrame(arrow_table(EVENTS, rows), table_schema(EVENTS))
 
 
 def facts_of(spark, rows):
-    return spark.createDataFrame(arrow_table(FACTS, rows))
+    return spark.createDataFrame(arrow_table(FACTS, rows), table_schema(FACTS))
 
 
 def write_table(folder, name, rows):
