@@ -5,6 +5,7 @@ import inspect
 import logging
 import sys
 from collections.abc import Callable, Sequence
+from dataclasses import fields
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
@@ -12,9 +13,8 @@ from pyspark.sql import DataFrame, SparkSession
 from lanewise.catalog import named_queries
 from lanewise.errors import LanewiseError, explained_as
 from lanewise.jobs import daily_load, daily_summary, exports, loading, merging, modelling, reporting
-from lanewise.plans.selections import DRILL_THROUGH_COLUMNS, Selection, drill_through
+from lanewise.plans.selections import Selection
 from lanewise.session import build_session
-from lanewise.sources.inputs import read_facts
 from lanewise.sources.outputs import WRITERS, require_apart
 from lanewise.sources.tables import TABLE_TYPES, table_path
 from lanewise.streaming import alerts, fact_table, landing, lane_kpis, payouts, quality, stuck
@@ -23,21 +23,6 @@ from lanewise.streaming.runner import Pace
 SHOWN_ROWS = 40
 
 
-def print_report(spark: SparkSession, facts_path: str, output: str | None = None) -> None:
-    """Print the standard report on a fact table."""
-    for line in reporting.report_lines(reporting.write_report(spark, facts_path, output)):
-        print(line)
-
-
-def select_transfers(
-    spark: SparkSession, facts_path: str, output: str, file_format: str = "parquet", **filters: object
-) -> DataFrame:
-    """Write the transfers that pass the dashboard's filters."""
-    require_apart(spark, output, facts_path)
-    facts = read_facts(spark, facts_path, required=DRILL_THROUGH_COLUMNS)
-    return WRITERS[file_format](drill_through(facts, Selection(**filters)), output)
-
-
 def run_query(
     spark: SparkSession, name: str, data_dir: str, output: str | None = None, file_format: str = "parquet"
 ) -> DataFrame:
@@ -53,16 +38,17 @@ COMMANDS: dict[str, Callable[..., object]] = {
     "etl": loading.load_event_log,
     "etl-uploads": loading.load_uploads,
     "quarantine": loading.quarantine_cells,
-    "report": print_report,
+    "report": reporting.report_text,
+    "explore": reporting.selection_text,
     "problem-lanes": reporting.rank_problem_lanes,
     "dashboard": reporting.refresh_dashboard,
-    "select": select_transfers,
     "merge": merging.merge_into_facts,
     "load-days": daily_load.load_days,
     "daily-summary": daily_summary.refresh_daily_summary,
     "export-charts": exports.export_chart_tables,
     "export-csv": exports.export_facts_csv,
     "sample": exports.export_sample,
+    "select": exports.export_selection,
     "train": modelling.train_model,
     "score": modelling.score_transfers,
     "stream-facts": fact_table.maintain_facts,
@@ -86,6 +72,7 @@ FLAGS = {
     "data_dir": ("--data", {"metavar": "PATH", "help": "a folder of <table>.parquet"}),
     "output": ("--output", {"metavar": "PATH", "help": "the folder to write"}),
     "file_format": ("--format", {"choices": list(WRITERS), "help": "the format to write"}),
+    "by_date": ("--by-date", {"action": "store_true", "help": "partition the table by day of initiation"}),
     "name": ("--name", {"choices": list(named_queries()), "metavar": "QUERY", "help": "the query to run"}),
     "kind": ("--model", {"choices": list(modelling.MODELS), "help": "what the model predicts"}),
     "top": ("--top", {"type": int, "help": "how many lanes to name"}),
@@ -115,15 +102,24 @@ def main(arguments: Sequence[str] | None = None) -> int:
     logging.getLogger("lanewise").setLevel(logging.INFO)
     try:
         with explained_as(LanewiseError, f"{command} failed"):
-            result = COMMANDS[command](SparkSession.getActiveSession() or build_session(), **options)
-            if isinstance(result, DataFrame):
-                result.show(SHOWN_ROWS, truncate=40)
+            _run(COMMANDS[command], options)
     except LanewiseError as error:
         print(f"error: {error}", file=sys.stderr)
         return 1
     return 0
 
 
+def _run(function: Callable[..., object], options: dict[str, object]) -> None:
+    if "selection" in inspect.signature(function).parameters:
+        given = [field.name for field in fields(Selection) if field.name in options]
+        options["selection"] = Selection(**{name: options.pop(name) for name in given})
+    result = function(SparkSession.getActiveSession() or build_session(), **options)
+    if isinstance(result, DataFrame):
+        result.show(SHOWN_ROWS, truncate=40)
+    elif isinstance(result, str):
+        print(result)
+
+
 def _parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="lanewise", description="Spark analytics for money-transfer event logs.")
     commands = parser.add_subparsers(dest="command", required=True, metavar="COMMAND")
@@ -132,16 +128,23 @@ def _parser() -> argparse.ArgumentParser:
         command = commands.add_parser(
             name, help=_summary(function), description=function.__doc__, argument_default=argparse.SUPPRESS
         )
-        for parameter in inspect.signature(function).parameters.values():
-            if parameter.name in FLAGS:
-                flag, settings = FLAGS[parameter.name]
-                command.add_argument(
-                    flag, dest=parameter.name, required=parameter.default is parameter.empty, **settings
-                )
-    _add_filters(commands.choices["select"])
+        _add_flags(command, function)
     return parser
 
 
+def _add_flags(command: argparse.ArgumentParser, function: Callable[..., object]) -> None:
+    """One flag per parameter; a command with a single input also takes it as ``--input``."""
+    parameters = inspect.signature(function).parameters
+    inputs = [name for name in parameters if name.endswith("_path")]
+    for name, parameter in parameters.items():
+        if name == "selection":
+            _add_filters(command)
+        elif name != "spark":
+            flag, settings = FLAGS[name]
+            spellings = [flag, "--input"] if inputs == [name] else [flag]
+            command.add_argument(*spellings, dest=name, required=parameter.default is parameter.empty, **settings)
+
+
 def _add_filters(command: argparse.ArgumentParser) -> None:
     for flag in ("--corridors", "--payout-methods", "--statuses"):
         command.add_argument(flag, nargs="+", metavar="LABEL")

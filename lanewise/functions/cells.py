@@ -4,7 +4,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from lanewise.functions.columns import column, quoted
-from lanewise.schema import UNKNOWN, VALID_AMOUNTS
+from lanewise.schema import STATUS_ORDER, UNKNOWN, VALID_AMOUNTS
 
 # Spellings of "no value" that spreadsheets and data-frame libraries leave in files; matched untrimmed.
 MISSING_TOKENS = (
@@ -60,12 +60,14 @@ def text(name: str) -> Column:
 def label(name: str) -> Column:
     """The cell without outer white space, or ``unknown`` if that leaves nothing meaningful."""
     trimmed = F.btrim(text(name), F.lit(WHITE_SPACE))
+    # Because the condition uses the trimmed text twice, Spark computes it once for the result as well.
     return F.when(trimmed.isNull() | trimmed.isin(*BLANK_LABELS), UNKNOWN).otherwise(trimmed)
 
 
 def status(name: str) -> Column:
-    """A label in lower case; statuses are the only labels whose case does not count."""
-    return F.lower(label(name))
+    """A label in lower case. Most cells are a known status already and skip the cleaning."""
+    cell = _raw(name)
+    return F.when(cell.isin(*STATUS_ORDER), cell).otherwise(F.lower(label(name)))
 
 
 def number(name: str) -> Column:

@@ -1,4 +1,4 @@
-"""Data sets for use outside the cluster: chart tables, a CSV copy of the facts, and a sample."""
+"""Data sets for use outside the cluster: chart tables, a CSV copy of the facts, a sample or a selection."""
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -8,6 +8,7 @@ from lanewise.functions.columns import column
 from lanewise.functions.numbers import sum_where
 from lanewise.operators.totals import stacked
 from lanewise.plans import kpis, report, sampling
+from lanewise.plans.selections import DRILL_THROUGH_COLUMNS, Selection, drill_through
 from lanewise.schema import ID
 from lanewise.sources.inputs import REPORTING_COLUMNS, read_facts
 from lanewise.sources.outputs import WRITERS, require_apart, write_csv, write_parquet
@@ -22,7 +23,8 @@ def export_chart_tables(
     The facts are summed once for all six. Row counts and control totals come from the written files.
     """
     require_apart(spark, output, facts_path)
-    totals = materialize(report.label_totals(kpis.tallied(read_facts(spark, facts_path))))
+    facts = read_facts(spark, facts_path, allow_empty=True)
+    totals = materialize(report.label_totals(kpis.tallied(facts)))
     charts = {
         "dropoff_by_corridor": (kpis.DROPOFF.of_tallies(totals), ["dropoff_rate_pct"]),
         "atv_by_payout_method": (kpis.TRANSFER_SIZE.of_tallies(totals), ["atv_usd"]),
@@ -64,6 +66,15 @@ def export_sample(spark: SparkSession, facts_path: str, output: str, percent: in
     return sampling.sample_rates(write_parquet(sampling.stratified_sample(facts, percent), output))
 
 
+def export_selection(
+    spark: SparkSession, facts_path: str, output: str, selection: Selection, file_format: str = "parquet"
+) -> DataFrame:
+    """Write the transfers behind one setting of the dashboard's filters."""
+    require_apart(spark, output, facts_path)
+    facts = read_facts(spark, facts_path, required=DRILL_THROUGH_COLUMNS, allow_empty=True)
+    return WRITERS[file_format](drill_through(facts, selection), output)
+
+
 def _control_totals(facts: DataFrame) -> DataFrame:
     """Totals per corridor, with a checksum of all values that, like CSV, takes empty text for null."""
     values = (

@@ -29,10 +29,13 @@ class LoadedUploads(NamedTuple):
     rejected: DataFrame
 
 
-def load_event_log(spark: SparkSession, log_path: str, output: str, file_format: str = "parquet") -> LoadedLog:
+def load_event_log(
+    spark: SparkSession, log_path: str, output: str, file_format: str = "parquet", by_date: bool = False
+) -> LoadedLog:
     """Clean a Parquet or CSV event log into a fact table, replacing an earlier one.
 
     The log is counted before anything is written, so a useless log leaves the earlier table in place.
+    Partitioning the table by date costs a second shuffle and lets queries on recent weeks skip the rest.
     """
     require_apart(spark, output, log_path)
     log = read_event_log(spark, log_path)
@@ -44,7 +47,11 @@ def load_event_log(spark: SparkSession, log_path: str, output: str, file_format:
     if read.rows_in == read.missing_ids:
         raise InputError(f"no row of '{log_path}' remains after cleaning: none has a transaction_id")
 
-    facts = WRITERS[file_format](cleaning.build_facts(log), output)
+    cleaned, write = cleaning.build_facts(log), WRITERS[file_format]
+    if by_date:
+        facts = write(cleaned.hint("rebalance", "initiated_date"), output, partition_by=["initiated_date"])
+    else:
+        facts = write(cleaned, output)
     report = quality.load_report(small_table(spark, [read.asDict()], counting.schema.toDDL()), facts)
     counts = dict(report.collect())
     logger.info("Wrote %s: %s", output, ", ".join(f"{metric}={count}" for metric, count in counts.items()))
@@ -52,17 +59,21 @@ def load_event_log(spark: SparkSession, log_path: str, output: str, file_format:
 
 
 def load_uploads(spark: SparkSession, uploads_path: str, output: str) -> LoadedUploads:
-    """Load the valid files of a delivery into ``facts``, and write every file's verdict to ``verdicts``."""
+    """Load the valid files of a delivery into one fact table, and set the others aside.
+
+    The output folder holds ``facts`` and ``rejected_files``, which gives the reason for each rejection.
+    """
     require_apart(spark, output, uploads_path)
     files = read_uploads(spark, uploads_path)
-    verdicts_path = f"{output}/verdicts"
-    rejected = write_parquet(uploads.verdicts(files), verdicts_path).where(F.col("verdict") != uploads.ACCEPTED)
-    for verdict, count in sorted(rejected.groupBy("verdict").count().collect()):
-        logger.warning("%d files rejected as %s; see %s", count, verdict, verdicts_path)
-
-    if cleaning.identified(uploads.accepted_records(files)).isEmpty():
-        raise InputError(f"no row of '{uploads_path}' remains after cleaning; see {verdicts_path}")
-    return LoadedUploads(write_parquet(uploads.upload_facts(files), f"{output}/facts"), rejected)
+    rejected_path = f"{output}/rejected_files"
+    rejected = write_parquet(uploads.verdicts(files).where(F.col("verdict") != uploads.ACCEPTED), rejected_path)
+    for verdict, count, example in rejected.groupBy("verdict").agg(F.count("*"), F.min("file_name")).collect():
+        logger.warning("%d files rejected as %s, such as %s; see %s", count, verdict, example, rejected_path)
+
+    records = uploads.accepted_records(files)
+    if cleaning.identified(records).isEmpty():
+        raise InputError(f"no row of '{uploads_path}' remains after cleaning; see {rejected_path}")
+    return LoadedUploads(write_parquet(uploads.upload_facts(records), f"{output}/facts"), rejected)
 
 
 def quarantine_cells(spark: SparkSession, log_path: str, output: str) -> DataFrame:

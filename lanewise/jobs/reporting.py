@@ -1,8 +1,7 @@
 """The standard report, the dashboard's figures and the ranking of problem lanes."""
 
 import logging
-from collections.abc import Iterator
-from itertools import groupby
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
@@ -10,17 +9,20 @@ from pyspark.sql import functions as F
 from lanewise.errors import InputError
 from lanewise.jobs.loading import load_event_log
 from lanewise.plans import dashboard, kpis, report
+from lanewise.plans.kpis import View
+from lanewise.plans.selections import Selection
 from lanewise.sources.files import Location
 from lanewise.sources.inputs import REPORTING_COLUMNS, read_facts, read_selections
 from lanewise.sources.outputs import require_apart, write_parquet
-from lanewise.sources.workspace import work_folder
+from lanewise.sources.workspace import materialize
 
 logger = logging.getLogger(__name__)
 
 SECTION_TITLES = {
+    "summary": "Headline figures",
     "dropoff": "Transfers that never completed, by corridor",
     "atv": "Mean transfer size by payout method",
-    "failure": "Lanes that fail most often",
+    "failure": "Lanes by failure rate",
     "speed": "Failures and transfer size by delivery speed",
     "trend": "Mean transfer size: the last 30 days against the 30 before",
     "problems": "Lanes with the highest revenue risk",
@@ -30,12 +32,15 @@ EMPTY_SECTION_NOTES = {
     "problems": "History is too short for a ranking: no lane has paid transfers in both 30-day periods.",
 }
 
+_FILTERED_COLUMNS = (*REPORTING_COLUMNS, "status")
+
 
 def write_report(spark: SparkSession, facts_path: str, output: str | None = None) -> DataFrame:
     """Compute the six standard views of a fact table as one report; without ``output``, as a working table."""
-    output = output or work_folder(spark, "report")
-    require_apart(spark, output, facts_path)
-    written = write_parquet(report.kpi_report(read_facts(spark, facts_path)), output)
+    if output:
+        require_apart(spark, output, facts_path)
+    figures = report.kpi_report(read_facts(spark, facts_path))
+    written = write_parquet(figures, output) if output else materialize(figures)
     sections = written.agg(F.collect_set("section")).first()[0]
     for section, note in EMPTY_SECTION_NOTES.items():
         if section not in sections:
@@ -43,24 +48,22 @@ def write_report(spark: SparkSession, facts_path: str, output: str | None = None
     return written
 
 
-def report_lines(written: DataFrame) -> Iterator[str]:
-    """A written report as text: a titled table for each view, or the reason why it has no rows."""
-    for view in report.REPORT_VIEWS:
-        yield f"\n{SECTION_TITLES[view.name]}"
-        header = [*view.labels, *view.figures()]
-        cells = written.where(F.col("section") == view.name).orderBy("position").toLocalIterator()
-        table = [_text_row(list(row), header) for _, row in groupby(cells, key=lambda cell: cell.position)]
-        if table:
-            widths = [max(map(len, texts)) for texts in zip(header, *table, strict=True)]
-            yield from ("  ".join(map(str.rjust, row, widths)) for row in (header, *table))
-        else:
-            yield EMPTY_SECTION_NOTES.get(view.name, "No transfer belongs in this view.")
+def report_text(spark: SparkSession, facts_path: str, output: str | None = None) -> str:
+    """The standard report on a fact table, as text."""
+    return _as_text(write_report(spark, facts_path, output).collect(), report.REPORT_VIEWS)
+
+
+def selection_text(spark: SparkSession, facts_path: str, selection: Selection) -> str:
+    """Every figure of the dashboard for one setting of its filters, as text."""
+    facts = read_facts(spark, facts_path, required=_FILTERED_COLUMNS).where(selection.condition())
+    figures = report.kpi_report(facts, dashboard.DASHBOARD_VIEWS).collect()
+    return _as_text(figures, dashboard.DASHBOARD_VIEWS) if figures else "No transfer passes these filters."
 
 
 def refresh_dashboard(spark: SparkSession, facts_path: str, selections_path: str, output: str) -> DataFrame:
     """Write every figure of the dashboard for each saved selection, and name those that match nothing."""
     require_apart(spark, output, facts_path, selections_path)
-    facts = read_facts(spark, facts_path, required=(*REPORTING_COLUMNS, "status"))
+    facts = read_facts(spark, facts_path, required=_FILTERED_COLUMNS)
     saved = read_selections(spark, selections_path)
     figures = write_parquet(dashboard.selection_reports(facts, saved), output)
     for unmatched in saved.select("filter_id").join(figures, "filter_id", "anti").toLocalIterator():
@@ -81,8 +84,19 @@ def rank_problem_lanes(
     return kpis.problem_areas(read_facts(spark, facts_path), top)
 
 
-def _text_row(cells: list[Row], header: list[str]) -> list[str]:
-    texts = cells[0].asDict()
-    for cell in cells:
-        texts[cell.metric] = "n/a" if cell.value is None else f"{cell.value:,.15g}"
-    return [texts[name] for name in header]
+def _as_text(figures: Sequence[Row], views: Sequence[View]) -> str:
+    """A long report as one titled table per view, or the reason why the view has no rows."""
+    rows: dict[str, dict[int, dict[str, str]]] = {view.name: {} for view in views}
+    for figure in figures:
+        row = rows[figure.section].setdefault(figure.position, figure.asDict())
+        row[figure.metric] = "n/a" if figure.value is None else f"{figure.value:,.15g}"
+    return "\n\n".join(f"{SECTION_TITLES[view.name]}\n{_text_table(view, rows[view.name])}" for view in views)
+
+
+def _text_table(view: View, rows: dict[int, dict[str, str]]) -> str:
+    if not rows:
+        return EMPTY_SECTION_NOTES.get(view.name, "No transfer belongs in this view.")
+    header = [*view.labels, *view.figures()]
+    lines = [header, *([rows[position][name] for name in header] for position in sorted(rows))]
+    widths = [max(map(len, texts)) for texts in zip(*lines, strict=True)]
+    return "\n".join("  ".join(map(str.rjust, line, widths)) for line in lines)

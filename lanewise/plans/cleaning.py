@@ -76,14 +76,14 @@ def build_facts(log: DataFrame, order: Sequence[str] | None = None, per: Sequenc
     Only the deciding cells are typed before the shuffle and the rest after it, so reports that lose are
     never parsed in full. ``order`` breaks ties and defaults to the log's own order.
     """
-    reports = type_cells(identified(log), DECIDING_COLUMNS)
-    kept = most_advanced(reports, log_order(log) if order is None else order, per)
+    order = log_order(log) if order is None else order
+    kept = most_advanced(type_cells(identified(log), DECIDING_COLUMNS), order, per)
     remaining = [name for name in REQUIRED_COLUMNS if name not in (ID, *DECIDING_COLUMNS)]
-    return enrich(type_cells(kept.selectExpr(*map(quoted, _fact_layout(log.columns))), remaining))
+    return enrich(type_cells(_in_fact_layout(kept.drop(FILE_POSITION), order), remaining))
 
 
-def _fact_layout(log_columns: Sequence[str]) -> list[str]:
-    """The required columns, then extra ones, then those that only place the report in the log."""
-    placing = [name for name in ("event_seq", "received_at") if name in log_columns]
-    extra = [name for name in log_columns if name not in (*REQUIRED_COLUMNS, *placing, FILE_POSITION)]
-    return [*REQUIRED_COLUMNS, *extra, *placing]
+def _in_fact_layout(reports: DataFrame, order: Sequence[str]) -> DataFrame:
+    """The required columns, then extra ones, then those that only place the report in its log."""
+    placing = [name for name in dict.fromkeys((*order, "received_at")) if name in reports.columns]
+    extra = [name for name in reports.columns if name not in (*REQUIRED_COLUMNS, *placing)]
+    return reports.selectExpr(*map(quoted, (*REQUIRED_COLUMNS, *extra, *placing)))

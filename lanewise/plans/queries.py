@@ -14,9 +14,11 @@ from lanewise.plans import (
     duplicates,
     estimates,
     failures,
+    findings,
     kpis,
     quality,
     senders,
+    spellings,
     uploads,
     value_history,
     value_shift,
@@ -77,6 +79,11 @@ def duplicate_report_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     return duplicates.repeated_ids(read_table(spark, data_dir, EVENTS))
 
 
+def id_spelling_variants(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Ids that differ from another only in case or padding, and so count a transfer twice."""
+    return spellings.id_variants(read_table(spark, data_dir, EVENTS))
+
+
 def status_history(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each transfer's best known status over time."""
     return arrivals.status_periods(read_table(spark, data_dir, EVENTS))
@@ -173,6 +180,11 @@ def kpi_cube(spark: SparkSession, data_dir: str) -> DataFrame:
     return kpis.kpi_cube(read_table(spark, data_dir, FACTS))
 
 
+def key_findings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The figures behind the written summary: overall change, best and worst cases, recoverable value."""
+    return findings.key_findings(read_table(spark, data_dir, FACTS))
+
+
 # The dashboard
 
 
@@ -181,6 +193,11 @@ def facet_values(spark: SparkSession, data_dir: str) -> DataFrame:
     return dashboard.facet_values(read_table(spark, data_dir, FACTS))
 
 
+def label_spelling_variants(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Labels that differ from a commoner one only in case or padding, and so split a corridor or lane."""
+    return spellings.label_variants(read_table(spark, data_dir, FACTS))
+
+
 def facet_bounds(spark: SparkSession, data_dir: str) -> DataFrame:
     """The limits of the date and amount filters."""
     return dashboard.facet_bounds(read_table(spark, data_dir, FACTS))

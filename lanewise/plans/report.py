@@ -23,9 +23,9 @@ REPORT_VIEWS = (
 )
 
 
-def kpi_report(facts: DataFrame) -> DataFrame:
-    """The six standard views of a fact table; see :func:`long_report` for the layout."""
-    return long_report(kpis.tallied(facts), REPORT_VIEWS)
+def kpi_report(facts: DataFrame, views: Sequence[View] = REPORT_VIEWS) -> DataFrame:
+    """Views of a whole fact table, by default the six standard ones; see :func:`long_report` for the layout."""
+    return long_report(kpis.tallied(facts), views)
 
 
 def label_totals(tallied: DataFrame, scope: Sequence[str] = ()) -> DataFrame:

@@ -48,9 +48,9 @@ def accepted_records(uploads: DataFrame, extra_columns: Sequence[str] = EXTRA_CO
     )
 
 
-def upload_facts(uploads: DataFrame) -> DataFrame:
-    """One fact table from all accepted files; the later upload, then the later record, wins a tie."""
-    return build_facts(accepted_records(uploads), order=["file_id", "record_no"])
+def upload_facts(records: DataFrame) -> DataFrame:
+    """One fact table from :func:`accepted_records`; the later upload, then the later record, wins a tie."""
+    return build_facts(records, order=["file_id", "record_no"])
 
 
 def _inspect(uploads: DataFrame) -> DataFrame:
@@ -61,8 +61,10 @@ def _inspect(uploads: DataFrame) -> DataFrame:
         .when(F.size("records") == 0, "empty")
         .when(unclosed | (widest > F.size("header")), "unparseable")
     )
+    # Coming from a generator, the records are split once; a later filter would repeat a plain expression.
+    records = F.explode(F.array(csv_text.records(F.col("content"))))
     return (
-        uploads.withColumn("records", csv_text.records(F.col("content")))
+        uploads.withColumn("records", records)
         .withColumn("header", F.transform(csv_text.fields(F.get("records", 0)), csv_text.unquoted))
         .withColumn("form_defect", form_defect)
         .withColumn("lacking", F.array_except(F.lit(sorted(REQUIRED_COLUMNS)), "header"))

@@ -92,6 +92,10 @@ class Location:
         """Remove this folder. Only for a folder that the caller itself created in this run."""
         self._fs.delete(self._hadoop_path, True)
 
+    def remove_own_at_exit(self) -> None:
+        """Like :meth:`remove_own`, but only when the application ends."""
+        self._fs.deleteOnExit(self._hadoop_path)
+
     def _qualified(self) -> str:
         return self._fs.makeQualified(self._hadoop_path).toString().rstrip("/") + "/"
 

@@ -40,10 +40,11 @@ def write_parquet(rows: DataFrame, path: str, partition_by: Sequence[str] = ())
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 
-def write_csv(rows: DataFrame, path: str) -> DataFrame:
+def write_csv(rows: DataFrame, path: str, partition_by: Sequence[str] = ()) -> DataFrame:
     """Replace the folder of CSV files at ``path`` and return its rows, read back into the same types."""
     with explained_as(OutputError, f"'{path}' cannot be written"):
-        _replacing(rows, path).options(**_CSV_OPTIONS, maxRecordsPerFile=_CSV_ROWS_PER_FILE).csv(path)
+        writer = _replacing(rows, path).options(**_CSV_OPTIONS, maxRecordsPerFile=_CSV_ROWS_PER_FILE)
+        writer.partitionBy(*partition_by).csv(path)
     return rows.sparkSession.read.schema(rows.schema).options(**_CSV_OPTIONS).csv(path)
 
 

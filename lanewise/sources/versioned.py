@@ -73,8 +73,8 @@ class VersionedTable:
         if target.exists():
             self.upsert(version, self.spark.read.parquet(staged.path))
         else:
-            staged.mark_complete()
             staged.move_to(target)
+            target.mark_complete()
 
     def compact(self, up_to: int | None = None, max_layers: int = MAX_LAYERS) -> None:
         """Fold the newest folders into one when a read would need more than ``max_layers`` of them.

@@ -10,6 +10,7 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from lanewise.errors import LanewiseError
+from lanewise.sources.files import Location
 
 
 def work_folder(spark: SparkSession, purpose: str) -> str:
@@ -18,7 +19,7 @@ def work_folder(spark: SparkSession, purpose: str) -> str:
 
 
 def materialize(rows: DataFrame) -> DataFrame:
-    """Write ``rows`` to the shared folder and read them back.
+    """Write ``rows`` to a new table in the shared folder, kept until the application ends, and read them back.
 
     This cuts the lineage in a way that survives the loss of executors. It also shows the planner the true
     size of the rows, so a later join broadcasts them only if they fit under
@@ -26,6 +27,7 @@ def materialize(rows: DataFrame) -> DataFrame:
     """
     path = work_folder(rows.sparkSession, "working-table")
     rows.write.parquet(path)
+    Location(rows.sparkSession, path).remove_own_at_exit()
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 

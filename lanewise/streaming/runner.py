@@ -10,6 +10,7 @@ from lanewise.schema import REQUIRED_COLUMNS
 from lanewise.sources.files import Location
 from lanewise.sources.inputs import read_parquet
 from lanewise.sources.outputs import require_apart
+from lanewise.sources.tables import EVENTS, table_schema
 
 
 @dataclass(frozen=True)
@@ -28,14 +29,7 @@ class LogStream:
 
     def __init__(self, spark: SparkSession, log_path: str, output: str, pace: Pace = CATCH_UP) -> None:
         require_apart(spark, output, log_path)
-        schema = read_parquet(spark, log_path, required=("event_seq", "received_at", *REQUIRED_COLUMNS)).schema
-        if Location(spark, log_path).is_file():
-            # The file source takes a folder or a pattern, but not the path of a single file.
-            folder, name = posixpath.split(log_path)
-            log_path = posixpath.join(folder, f"{{{name}}}")
-        # Unless told otherwise, the source skips a new file whose time stamp is a week behind the newest.
-        reader = spark.readStream.options(maxBytesPerTrigger=pace.batch_bytes, maxFileAge="36500d")
-        self.rows = reader.schema(schema).parquet(log_path)
+        self.rows = _read_stream(spark, log_path, pace.batch_bytes)
         self._checkpoint = f"{output}/checkpoint"
         self._pace = pace
 
@@ -54,3 +48,17 @@ class LogStream:
             query.awaitTermination()
         finally:
             query.stop()
+
+
+def _read_stream(spark: SparkSession, path: str, batch_bytes: int) -> DataFrame:
+    """The log with the columns of its files, or with the declared ones while no file has arrived."""
+    log = Location(spark, path)
+    schema = table_schema(EVENTS)
+    if next(log.data_files(), None):
+        schema = read_parquet(spark, path, required=("event_seq", "received_at", *REQUIRED_COLUMNS)).schema
+    if log.is_file():
+        # The file source takes a folder or a pattern, but not the path of a single file.
+        folder, name = posixpath.split(path)
+        path = posixpath.join(folder, f"{{{name}}}")
+    # Unless told otherwise, the source skips a new file whose time stamp is a week behind the newest.
+    return spark.readStream.schema(schema).options(maxBytesPerTrigger=batch_bytes, maxFileAge="36500d").parquet(path)

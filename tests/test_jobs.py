@@ -32,8 +32,8 @@ def test_csv_log_to_csv_facts_to_printed_report(run, tmp_path):
     lines = [HEADER, "007," + ROW.format(200, "2026-01-10"), "7," + ROW.format(150, "2026-03-01")]
     (tmp_path / "log.csv").write_text("\n".join(lines))
 
-    run("etl", "--log", tmp_path / "log.csv", "--output", tmp_path / "facts", "--format", "csv")
-    printed = run("report", "--facts", tmp_path / "facts")
+    run("etl", "--input", tmp_path / "log.csv", "--output", tmp_path / "facts", "--format", "csv")
+    printed = run("report", "--input", tmp_path / "facts")
 
     assert printed.splitlines()[-1].split() == "North -> South cash_pickup 1 -25 0 25 50".split()
 
@@ -117,6 +117,17 @@ def test_report_explains_short_history_and_supplies_the_amount_flag(spark, run,
     assert "too short for a trend" in printed and "too short for a ranking" in printed
 
 
+def test_a_table_partitioned_by_date_can_be_explored_with_filters(run, tmp_path):
+    reports = [event(1, "T1"), event(2, "T2", initiated_at=None), event(3, "T3", status="failed")]
+    facts = tmp_path / "facts"
+    run("etl", "--log", write_table(tmp_path, EVENTS, reports), "--output", facts, "--by-date")
+    assert (facts / "initiated_date=2026-03-01").is_dir()
+
+    headline = run("explore", "--facts", facts, "--statuses", "completed").splitlines()[2]
+    assert headline.split() == ["2", "2", "100", "0", "0", "100"]
+    assert "No transfer passes" in run("explore", "--facts", facts, "--max-amount", 5)
+
+
 def test_report_refuses_an_empty_table(run, tmp_path):
     assert "has no rows" in run("report", "--facts", write_table(tmp_path, FACTS, []), fails=True)
 
