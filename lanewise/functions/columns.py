@@ -33,6 +33,15 @@ def one_row_each(records: Iterable[Column]) -> Column:
     return F.inline(F.array(*records))
 
 
+def computed_once(expression: Column) -> Column:
+    """The same value, from a one-row generator.
+
+    The optimizer pushes a filter below a plain projection by copying the expression into it, once for every
+    use. It cannot do that with a generator, so a costly expression is evaluated once per row.
+    """
+    return F.explode(F.array(expression))
+
+
 def all_of(conditions: Iterable[Column]) -> Column:
     """Every condition holds; true if there is none."""
     return reduce(operator.and_, conditions, F.lit(True))

@@ -27,17 +27,14 @@ def records(content: Column) -> Column:
 
 
 def fields(record: Column) -> Column:
-    """A record's fields, still in their quotes."""
-    with_quotes = F.regexp_extract_all(F.concat(record, F.lit(",")), F.lit(rf"\G({_FIELD}),"), 1)
-    return F.when(record.contains('"'), with_quotes).otherwise(F.split(record, ","))
+    """A record's fields, with enclosing quotes removed and doubled quotes made single."""
+    return F.when(record.contains('"'), F.transform(_raw_fields(record), _unquoted)).otherwise(F.split(record, ","))
 
 
-def unquoted(field: Column) -> Column:
-    """A field's text: enclosing quotes removed and doubled quotes made single."""
-    enclosed = rf'^"({_IN_QUOTES})"'
-    inside = F.replace(F.regexp_extract(field, enclosed, 1), F.lit('""'), F.lit('"'))
-    after = F.regexp_replace(field, enclosed, "")
-    return F.when(field.startswith('"'), F.concat(inside, after)).otherwise(field)
+def field_count(record: Column) -> Column:
+    """The number of a record's fields, found without unquoting them."""
+    commas = F.octet_length(record) - F.octet_length(F.replace(record, F.lit(",")))
+    return F.when(record.contains('"'), F.size(_raw_fields(record))).otherwise(commas + 1)
 
 
 def opens_quote(text: Column) -> Column:
@@ -48,3 +45,14 @@ def opens_quote(text: Column) -> Column:
 def keeps_quote_open(text: Column) -> Column:
     """Read from inside a quoted field, the text ends inside that field or a later one."""
     return ~(text.contains('"') & text.rlike(rf'^{_IN_QUOTES}"{_PLAIN}{_MORE_FIELDS}\z'))
+
+
+def _raw_fields(record: Column) -> Column:
+    return F.regexp_extract_all(F.concat(record, F.lit(",")), F.lit(rf"\G({_FIELD}),"), 1)
+
+
+def _unquoted(field: Column) -> Column:
+    enclosed = rf'^"({_IN_QUOTES})"'
+    inside = F.replace(F.regexp_extract(field, enclosed, 1), F.lit('""'), F.lit('"'))
+    after = F.regexp_replace(field, enclosed, "")
+    return F.when(field.startswith('"'), F.concat(inside, after)).otherwise(field)

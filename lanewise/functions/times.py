@@ -25,7 +25,8 @@ def minutes(count: int) -> Column:
 
 def hours_between(start: Column, end: Column) -> Column:
     """The time from ``start`` to ``end`` in hours, with microseconds kept."""
-    return (end - start).cast("decimal(18,6)").cast("double") / 3600.0
+    microseconds = F.rint((end - start).cast("decimal(18,6)").cast("double") * 1e6)
+    return microseconds / 3.6e9
 
 
 def day_of(name: str) -> Column:

@@ -42,19 +42,22 @@ def load_days(
     if table.version() is None:
         table.replace(0, read_facts(spark, facts_path, required=REQUIRED_COLUMNS, allow_empty=True))
 
-    last_finished = _last_day(Location(spark, f"{output}/ledger"))
-    if last_finished:
-        updates = updates.where(day_of("received_at") > last_finished)
+    ledger = Location(spark, f"{output}/ledger")
+    if _days(ledger):
+        finished = read_ledger(spark, output).orderBy(F.desc("load_date")).first()
+        version, table_rows = version_of(finished.load_date), finished.table_rows
+        updates = updates.where(day_of("received_at") > finished.load_date)
+    else:
+        version, table_rows = 0, table.read(0).count()
     if through:
         updates = updates.where(day_of("received_at") <= through)
 
-    version = version_of(last_finished) if last_finished else 0
     table.compact(version)
     staging = Location(spark, f"{output}/staging-{uuid.uuid4().hex}")
     try:
-        _stage_days(table.read(version), updates, staging)
+        _stage_days(table.read(version), table_rows, updates, staging)
         for day in _days(staging / "ledger"):
-            commit_day(day, staging, table, Location(spark, f"{output}/ledger"))
+            commit_day(day, staging, table, ledger)
     finally:
         staging.remove_own()
     return read_ledger(spark, output)
@@ -87,18 +90,14 @@ def version_of(day: date) -> int:
     return int(day.strftime("%Y%m%d"))
 
 
-def _stage_days(stored: DataFrame, updates: DataFrame, staging: Location) -> None:
+def _stage_days(stored: DataFrame, table_rows: int, updates: DataFrame, staging: Location) -> None:
     """Write the changes and the ledger entry of every pending day, with one scan of the table for all."""
+    folders = ["is_applied", "load_date"]
     outcomes = daily_outcomes(stored, updates).withColumn("is_applied", F.expr("string(load_outcome != 'stale')"))
-    staged = write_parquet(outcomes, (staging / "outcomes").path, partition_by=["is_applied", "load_date"])
-    ledger = daily_ledger(updates, staged, rows_before=stored.count())
-    write_parquet(ledger, (staging / "ledger").path, partition_by=["load_date"])
+    staged = write_parquet(outcomes.hint("rebalance", *folders), (staging / "outcomes").path, partition_by=folders)
+    write_parquet(daily_ledger(updates, staged, table_rows), (staging / "ledger").path, partition_by=["load_date"])
 
 
 def _days(ledger: Location) -> list[date]:
     partitions = (name for name in ledger.names() if name.startswith("load_date="))
     return sorted(date.fromisoformat(name.removeprefix("load_date=")) for name in partitions)
-
-
-def _last_day(ledger: Location) -> date | None:
-    return max(_days(ledger), default=None)

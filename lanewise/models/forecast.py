@@ -1,36 +1,36 @@
-"""Each corridor's daily paid value a week ahead."""
+"""Each corridor's daily paid value a week ahead.
 
-from pyspark.sql import DataFrame, Window
+A small corridor has too few transfers to show its own pattern, so the forecast goes from the top down. The
+value of all corridors on a day is the recent level, times that weekday's traffic, times the share of the
+day's transfers that will have completed when the week ends. Each corridor gets its usual part of that.
+"""
+
+from collections import Counter
+from collections.abc import Sequence
+from statistics import fmean
+
+from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
 from lanewise.functions.lifecycle import is_paid
 from lanewise.functions.numbers import sum_where
+from lanewise.functions.times import day_of
 from lanewise.sources.workspace import materialize
 
 WEEK = 7
 HISTORY_WEEKS = 8
-# How much of its weight a week of history passes on to the week before it.
-WEEKLY_DECAY = 0.6
-# Amounts are capped this many standard deviations above the mean of their logarithms.
+# The weight of a week of history relative to the week after it. The overall level rests on many transfers
+# and can follow changes quickly; a corridor's part is noisy and needs a longer memory.
+LEVEL_DECAY, PART_DECAY = 0.3, 0.8
+# Amounts are capped this many standard deviations above the mean of their logarithms, so that a single
+# huge transfer is not expected to recur.
 CAP_DEVIATIONS = 4
 
 
 def backtest_week(facts: DataFrame) -> DataFrame:
-    """Forecast the latest week of every corridor from the weeks before it, next to what really happened.
-
-    A day's forecast is the corridor's exponentially weighted weekly value times that weekday's share of
-    the week. The shares are pooled over all corridors, since a small one has too few transfers to show
-    its own. Amounts are capped first, so that a single huge transfer is not expected to recur.
-    """
-    paid = facts.where(is_paid() & F.col("initiated_date").isNotNull())
-    # Bands of half an octave keep enough of the amounts to cap them without a second scan.
-    band = F.floor(F.log2("amount_usd") * 2).alias("band")
-    cells = materialize(
-        paid.groupBy("corridor", F.col("initiated_date").alias("day"), band).agg(
-            F.count("*").alias("transfers"), F.sum("amount_usd").alias("usd")
-        )
-    )
-    first_day = cells.agg(F.date_sub(F.max("day"), WEEK - 1)).scalar()
+    """Forecast the latest week of every corridor from the weeks before it, next to what really happened."""
+    cells = materialize(_daily_cells(facts))
+    first_day = F.lit(cells.agg(F.date_sub(F.max("day"), WEEK - 1)).first()[0]).cast("date")
     cells = cells.withColumn("offset", F.datediff("day", first_day))
     actual = cells.where("offset >= 0").groupBy("corridor", "offset").agg(F.sum("usd").alias("actual_usd"))
     return (
@@ -41,30 +41,67 @@ def backtest_week(facts: DataFrame) -> DataFrame:
     )
 
 
+def _daily_cells(facts: DataFrame) -> DataFrame:
+    """Paid transfers per corridor, day, days to completion, and band of amounts narrow enough to be capped."""
+    days_taken = F.datediff(day_of("completed_at"), "initiated_date")
+    return (
+        facts.where(is_paid() & F.col("initiated_date").isNotNull())
+        .groupBy(
+            "corridor",
+            F.col("initiated_date").alias("day"),
+            F.when(days_taken >= 0, F.least(days_taken, F.lit(WEEK))).alias("days_taken"),
+            F.floor(F.log2("amount_usd") * 2).alias("band"),
+        )
+        .agg(F.count("*").alias("transfers"), F.sum("amount_usd").alias("usd"))
+    )
+
+
 def _forecast(history: DataFrame) -> DataFrame:
     """``forecast_usd`` per corridor and ``offset`` 0 to 6, from cells whose offsets are negative."""
     is_recent = F.col("offset") >= -WEEK * HISTORY_WEEKS
-    recent = history.where(is_recent)
-    weight = F.pow(F.lit(WEEKLY_DECAY), F.floor((-1 - F.col("offset")) / WEEK))
-
-    log_amount, transfers = F.expr("ln(usd / transfers)"), F.col("transfers")
-    mean = F.sum(log_amount * transfers) / F.sum(transfers)
-    variance = F.greatest(F.sum(log_amount * log_amount * transfers) / F.sum(transfers) - mean * mean, F.lit(0.0))
-    cap = recent.agg(F.exp(mean + CAP_DEVIATIONS * F.sqrt(variance))).scalar()
-
-    # At most 56 days, so the window over all of them is small.
-    days = recent.groupBy("offset").agg(F.sum(transfers).alias("transfers"))
-    weekdays = days.groupBy(F.pmod("offset", F.lit(WEEK)).alias("weekday")).agg(
-        F.avg(transfers).alias("traffic"), F.sum(weight).alias("weight")
-    )
-    exposure = F.sum(F.expr("traffic * weight")).over(Window.partitionBy())
-    factors = weekdays.select(F.struct("weekday", F.col("traffic") / exposure).alias("entry"))
-    by_weekday = factors.agg(F.map_from_entries(F.collect_list("entry"))).scalar()
+    cap = history.where(is_recent).agg(_amount_cap()).scalar()
+    capped = F.least("usd", F.col("transfers") * cap)
+    weeks_back = F.floor((-1 - F.col("offset")) / WEEK)
+    history = history.withColumns({"usd": capped, "part": capped * F.pow(F.lit(PART_DECAY), weeks_back)})
 
+    # At most 56 days times 9 delays, whatever the size of the table.
+    sums = (F.sum(name).alias(name) for name in ("transfers", "usd", "part"))
+    pooled = history.where(is_recent).groupBy("offset", "days_taken").agg(*sums).collect()
+    share = F.try_divide(sum_where(is_recent, F.col("part")), F.lit(sum(cell.part for cell in pooled)))
     return (
-        history.withColumn("capped_usd", F.least("usd", transfers * cap))
-        .groupBy("corridor")
-        .agg(F.greatest(sum_where(is_recent, F.col("capped_usd") * weight), F.lit(0.0)).alias("weighted_usd"))
-        .withColumn("offset", F.explode(F.sequence(F.lit(0), F.lit(WEEK - 1))))
-        .withColumn("forecast_usd", F.round(F.col("weighted_usd") * F.try_element_at(by_weekday, "offset"), 2))
+        history.groupBy("corridor")
+        .agg(share.alias("share"))
+        .select("*", F.posexplode(F.lit(_overall_week(pooled))).alias("offset", "overall_usd"))
+        .withColumn("forecast_usd", F.expr("round(greatest(share * overall_usd, 0), 2)"))
     )
+
+
+def _amount_cap() -> Column:
+    log_amount, transfers = F.expr("ln(usd / transfers)"), F.col("transfers")
+    mean, mean_square = (F.sum(log_amount**power * transfers) / F.sum(transfers) for power in (1, 2))
+    return F.exp(mean + CAP_DEVIATIONS * F.sqrt(F.greatest(mean_square - mean**2, F.lit(0.0))))
+
+
+def _overall_week(pooled: Sequence[Row]) -> list[float]:
+    """The value of all corridors on each day of the coming week, as far as it is paid by the week's end."""
+    transfers, usd, delays = Counter(), Counter(), Counter()
+    for cell in pooled:
+        transfers[cell.offset] += cell.transfers
+        usd[cell.offset] += cell.usd
+        if cell.days_taken is not None:
+            delays[cell.days_taken] += cell.transfers
+    if not transfers:
+        return [0.0] * WEEK
+
+    def paid_within(days: int) -> float:
+        return sum(delays[delay] for delay in range(days + 1)) / delays.total() if delays else 1.0
+
+    offsets = range(min(transfers), 0)
+    traffic = [
+        fmean([transfers[offset] for offset in offsets if offset % WEEK == weekday] or transfers.values())
+        for weekday in range(WEEK)
+    ]
+    weights = {offset: LEVEL_DECAY ** ((-1 - offset) // WEEK) for offset in offsets}
+    weighted_usd = sum(weight * usd[offset] for offset, weight in weights.items())
+    level = weighted_usd / sum(weight * traffic[offset % WEEK] for offset, weight in weights.items())
+    return [level * traffic[day] * paid_within(WEEK - 1 - day) for day in range(WEEK)]

@@ -23,7 +23,7 @@ _FEATURES = {
     "x_lane": "concat(corridor, ' by ', lower(payout_method))",
     "x_speed": "lower(delivery_speed_label)",
     "x_quarter_of_day": "string(hour(initiated_at) div 6)",
-    "x_size": "if(amount_is_valid, string(floor(log10(amount_usd))), 'invalid')",
+    "x_size": "coalesce(string(floor(log10(amount_usd))), 'none')",
 }
 FEATURES = tuple(_FEATURES)
 

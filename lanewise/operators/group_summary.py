@@ -22,8 +22,8 @@ def with_group_summary(
     do. Rows are salted by ``spread_by``, a column that varies within a group; only one partial result per
     salt meets in a task, and the join back is on key and salt.
     """
-    salts = _SALTS_PER_PARTITION * shuffle_width(rows.sparkSession)
-    salted = rows.withColumn("_salt", F.pmod(F.xxhash64(spread_by), F.lit(salts)))
+    salt_bits = (_SALTS_PER_PARTITION * shuffle_width(rows.sparkSession) - 1).bit_length()
+    salted = rows.withColumn("_salt", F.shiftrightunsigned(F.xxhash64(spread_by), 64 - salt_bits))
     partial = salted.groupBy(key, "_salt").agg(
         *(aggregate(value).alias(name) for name, (aggregate, value) in summaries.items())
     )

@@ -6,7 +6,6 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from lanewise.functions import lifecycle
-from lanewise.functions.columns import record
 from lanewise.functions.times import day_of, hours
 from lanewise.operators.group_summary import with_group_summary
 from lanewise.plans.cleaning import DECIDING_COLUMNS, typed_reports

@@ -9,6 +9,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from lanewise.functions import cells, csv_text
+from lanewise.functions.columns import computed_once, quoted
 from lanewise.plans.cleaning import build_facts
 from lanewise.schema import REQUIRED_COLUMNS
 
@@ -37,15 +38,11 @@ def accepted_records(uploads: DataFrame, extra_columns: Sequence[str] = EXTRA_CO
         _inspect(uploads)
         .withColumn("places", places)
         .select("file_id", "places", F.posexplode(body).alias("index", "record"))
-        .withColumn("fields", csv_text.fields(F.col("record")))
-    )
-    by_name = (
-        csv_text.unquoted(F.expr(f"get(fields, places[{index}])")).alias(name)
-        for index, name in enumerate(names)
-    )
-    return split.select("file_id", F.expr("index + 1 AS record_no"), *by_name).withColumns(
-        {name: cells.text(name) for name in names}
+        .withColumn("fields", computed_once(csv_text.fields(F.col("record"))))
     )
+    by_name = (f"get(fields, places[{index}]) AS {quoted(name)}" for index, name in enumerate(names))
+    records = split.selectExpr("file_id", "index + 1 AS record_no", *by_name)
+    return records.withColumns({name: cells.text(name) for name in names})
 
 
 def upload_facts(records: DataFrame) -> DataFrame:
@@ -54,18 +51,16 @@ def upload_facts(records: DataFrame) -> DataFrame:
 
 
 def _inspect(uploads: DataFrame) -> DataFrame:
-    widest = F.array_max(F.transform("records", lambda record: F.size(csv_text.fields(record))))
+    widest = F.array_max(F.transform("records", csv_text.field_count))
     unclosed = csv_text.opens_quote(F.try_element_at("records", F.lit(-1)))
     form_defect = (
         F.when(F.col("content").isNull(), "unreadable")
         .when(F.size("records") == 0, "empty")
         .when(unclosed | (widest > F.size("header")), "unparseable")
     )
-    # Coming from a generator, the records are split once; a later filter would repeat a plain expression.
-    records = F.explode(F.array(csv_text.records(F.col("content"))))
     return (
-        uploads.withColumn("records", records)
-        .withColumn("header", F.transform(csv_text.fields(F.get("records", 0)), csv_text.unquoted))
+        uploads.withColumn("records", computed_once(csv_text.records(F.col("content"))))
+        .withColumn("header", csv_text.fields(F.get("records", 0)))
         .withColumn("form_defect", form_defect)
         .withColumn("lacking", F.array_except(F.lit(sorted(REQUIRED_COLUMNS)), "header"))
     )

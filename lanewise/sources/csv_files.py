@@ -10,9 +10,13 @@ from pyspark.sql import functions as F
 
 from lanewise.errors import InputError
 from lanewise.functions import csv_text
+from lanewise.functions.columns import computed_once, quoted
 from lanewise.schema import FILE_POSITION
 from lanewise.sources.workspace import materialize
 
+# Lines are joined within blocks of at most this many, and then across the blocks' edges.
+LINES_PER_BLOCK = 32_768
+
 _BLOCK = ("file", "block")
 
 
@@ -22,25 +26,23 @@ def read_csv_cells(spark: SparkSession, path: str) -> DataFrame:
     The files must share one header. Empty cells, and those that a short record lacks, are null. An unclosed
     quote or a record with more fields than the header raises :class:`InputError`.
     """
-    records = _read_records(spark, path).select(
-        "file",
-        F.struct(*_BLOCK, "line").alias(FILE_POSITION),
-        csv_text.fields(F.col("text")).alias("fields"),
-    )
+    text = F.col("text")
+    records = _read_records(spark, path).select("file", F.struct(*_BLOCK, "line").alias(FILE_POSITION), text)
     files = materialize(
         records.groupBy("file").agg(
             F.min(FILE_POSITION).alias("header_position"),
-            F.transform(F.min_by("fields", FILE_POSITION), csv_text.unquoted).alias("header"),
-            F.max(F.size("fields")).alias("widest"),
+            csv_text.fields(F.min_by(text, FILE_POSITION)).alias("header"),
+            F.max(csv_text.field_count(text)).alias("widest"),
         )
     )
     names = _column_names(_shared_header(files, path))
-    body = records.join(files, "file").where(F.col(FILE_POSITION) != F.col("header_position"))
-    cells = (
-        F.nullif(csv_text.unquoted(F.get("fields", index)), F.lit("")).alias(name)
-        for index, name in enumerate(names)
+    cells = (f"nullif(get(fields, {index}), '') AS {quoted(name)}" for index, name in enumerate(names))
+    return (
+        records.join(files, "file")
+        .where(F.col(FILE_POSITION) != F.col("header_position"))
+        .withColumn("fields", computed_once(csv_text.fields(text)))
+        .selectExpr(*cells, FILE_POSITION)
     )
-    return body.select(*cells, FILE_POSITION)
 
 
 def _shared_header(files: DataFrame, path: str) -> list[str]:
@@ -72,11 +74,12 @@ def _read_records(spark: SparkSession, path: str) -> DataFrame:
     """The text of every non-blank record, with the file, block and line at which it starts."""
     text = F.col("value")
     # Line numbers depend on how a scan splits the files, so they are fixed by writing them down.
+    scanned = spark.read.text(path, lineSep="\n", recursiveFileLookup=True)
     lines = materialize(
-        spark.read.text(path, lineSep="\n", recursiveFileLookup=True).select(
+        scanned.withColumn("line", F.monotonically_increasing_id()).select(
             F.col("_metadata.file_path").alias("file"),
-            F.col("_metadata.file_block_start").alias("block"),
-            F.monotonically_increasing_id().alias("line"),
+            F.struct("_metadata.file_block_start", F.expr(f"line div {LINES_PER_BLOCK} AS part")).alias("block"),
+            "line",
             text.alias("text"),
             csv_text.opens_quote(text).alias("opens"),
             csv_text.keeps_quote_open(text).alias("keeps_open"),

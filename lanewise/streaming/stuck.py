@@ -42,7 +42,8 @@ def watch_stuck_transfers(spark: SparkSession, log_path: str, output: str, pace:
 def _sightings(log: DataFrame) -> DataFrame:
     received = F.col("received_at")
     resolved = F.when(F.col("status").isin(*FINAL_STATUSES), received)
-    return type_cells(log, [ID, "status"]).select(ID, received.alias("first_received_at"), resolved.alias("resolved_at"))
+    reports = type_cells(log, [ID, "status"])
+    return reports.select(ID, received.alias("first_received_at"), resolved.alias("resolved_at"))
 
 
 def _earliest_times(sightings: DataFrame) -> DataFrame:

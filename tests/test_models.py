@@ -47,7 +47,8 @@ def test_completion_model_beats_the_median_by_far(spark, large_dir):
     ids, actual, predicted = map(np.array, zip(*tuples(queries.completion_time_model(spark, large_dir))))
 
     hours = "time_to_completion_hours"
-    training, held_out = split(row for row in stored_rows(large_dir, FACTS) if row[hours] is not None and row[hours] >= 0)
+    timed = [row for row in stored_rows(large_dir, FACTS) if row[hours] is not None and row[hours] >= 0]
+    training, held_out = split(timed)
     assert sorted(ids) == sorted(row["transaction_id"] for row in held_out)
     median = np.median([row[hours] for row in training])
     assert np.abs(predicted - actual).mean() <= 0.5 * np.abs(median - actual).mean()
@@ -59,7 +60,9 @@ def test_predictions_ignore_held_out_outcomes_and_partitioning(spark, awkward_di
     predicted = {row[0]: row[2] for row in tuples(model.train(facts).predictions)}
     held_out = F.col("transaction_id").isin(*predicted)
     outcomes = {"is_failed": True, "time_to_completion_hours": 5.0, "completed_at": None, "status": "failed"}
-    changed = facts.withColumns({name: F.when(held_out, value).otherwise(F.col(name)) for name, value in outcomes.items()})
+    changed = facts.withColumns(
+        {name: F.when(held_out, value).otherwise(F.col(name)) for name, value in outcomes.items()}
+    )
 
     assert {row[0]: row[2] for row in tuples(model.train(changed.repartition(3)).predictions)} == predicted
     assert all(0 < value < (1 if model is failure_risk else float("inf")) for value in predicted.values())
@@ -81,7 +84,8 @@ def test_forecast_beats_repeating_last_week(spark, large_dir):
 
     rows = tuples(queries.corridor_value_forecast(spark, large_dir))
 
-    assert_same_rows([row[:3] for row in rows], [(name, day, float(daily[name, day])) for name in corridors for day in week])
+    actuals = [(name, day, float(daily[name, day])) for name in corridors for day in week]
+    assert_same_rows([row[:3] for row in rows], actuals)
     assert all(0 <= row[3] < float("inf") for row in rows)
     naive_error = sum(abs(actual - daily[name, day - timedelta(days=7)]) for name, day, actual, _ in rows)
     assert sum(abs(actual - predicted) for _, _, actual, predicted in rows) < 0.9 * naive_error
@@ -95,6 +99,13 @@ def test_forecast_follows_weekdays_and_ignores_the_test_week_and_a_huge_transfer
         assert row.forecast_usd == pytest.approx(1000 if row.day.weekday() else 3000, rel=0.05)
 
 
+def test_forecast_leaves_out_what_will_still_be_under_way_when_the_week_ends(spark):
+    days = [NOON + timedelta(days=day) for day in range(21)]
+    rows = [fact(0, at=at, completed_at=at + timedelta(days=delay)) for at in days for delay in (0, 2)]
+    week = forecast.backtest_week(facts_of(spark, rows)).orderBy("day")
+    assert [row.forecast_usd for row in week.collect()] == [200.0] * 5 + [100.0] * 2
+
+
 def test_segments_are_tight_settled_and_repeatable(spark, data_dir):
     rows = sorted(tuples(queries.sender_segments(spark, data_dir)))
     usable = [row for row in stored_rows(data_dir, FACTS) if row["amount_is_valid"] and (row["amount_usd"] or 0) > 0]
@@ -134,7 +145,7 @@ def test_planted_oddities_lead_the_ranking_with_the_right_reason(spark):
     ]
     facts = facts_of(spark, [normal(number, number % 100) for number in range(5000)] + planted)
 
-    ranking = unusual.most_unusual(facts, top=5).collect()
+    ranking = unusual.most_unusual(facts).collect()[:5]
 
     assert [row.position for row in ranking] == [1, 2, 3, 4, 5]
     assert {row.transaction_id: row.reason for row in ranking} == {name: name for name in unusual.SIGNALS}

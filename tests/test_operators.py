@@ -21,7 +21,10 @@ ROWS = 6000
 def skewed(spark):
     """Half of the rows share one key, and half of those one time."""
     return spark.range(ROWS).selectExpr(
-        "id", "if(id % 2 = 0, -1, id % 301) AS key", "if(id % 4 = 0, 0, hash(id) % 50) AS time", "nullif(id % 7, 3) AS v"
+        "id",
+        "if(id % 2 = 0, -1, id % 301) AS key",
+        "if(id % 4 = 0, 0, hash(id) % 50) AS time",
+        "nullif(id % 7, 3) AS v",
     )
 
 

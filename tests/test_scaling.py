@@ -45,7 +45,7 @@ def test_a_selection_reaches_the_scan(spark, awkward_dir, plan_of):
 
 
 @pytest.mark.parametrize("query", [queries.filtered_problem_areas, queries.money_in_flight, queries.stage_dwell_times])
-def test_joins_fall_back_to_shuffles_on_keys_when_nothing_may_be_broadcast(spark, awkward_dir, plan_of, settings, query):
+def test_joins_shuffle_on_keys_when_nothing_may_be_broadcast(spark, awkward_dir, plan_of, settings, query):
     expected = tuples(query(spark, awkward_dir))
     settings("spark.sql.autoBroadcastJoinThreshold", "-1")
     shuffled = query(spark, awkward_dir)

@@ -51,8 +51,8 @@ def test_stream_survives_shuffled_batches_and_a_replay(spark, awkward_dir, tmp_p
     assert Path(output, "checkpoint", "commits", "2").exists()
     assert_same_rows(result, run_sql(awkward_dir, plain_sql.statement(name)))
     if name == "stream_typed_events":
-        tokens = plain_sql.statement("missing_tokens")
-        unidentified = run_sql(awkward_dir, f"SELECT DISTINCT * FROM raw_events WHERE coalesce(transaction_id, '') IN {tokens}")
+        lacks_id = f"coalesce(transaction_id, '') IN {plain_sql.statement('missing_tokens')}"
+        unidentified = run_sql(awkward_dir, f"SELECT DISTINCT * FROM raw_events WHERE {lacks_id}")
         assert_same_rows(landing.read_landed(spark, f"{output}/quarantine"), unidentified)
 
 

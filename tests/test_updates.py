@@ -84,7 +84,10 @@ def test_a_stopped_daily_load_resumes_to_the_result_of_merging_day_by_day(spark,
 
 
 def test_summary_refresh_replaces_only_affected_days_and_empties_deserted_ones(spark, tmp_path):
-    stored = [fact("moves", status="initiated", at=NOON - timedelta(days=2)), fact("stays", at=NOON - timedelta(days=1))]
+    stored = [
+        fact("moves", status="initiated", at=NOON - timedelta(days=2)),
+        fact("stays", at=NOON - timedelta(days=1)),
+    ]
     facts_path, output = write_table(tmp_path, FACTS, stored), tmp_path / "summary"
     nothing = write_table(tmp_path / "none", UPDATES, [])
     assert daily_summary.refresh_daily_summary(spark, facts_path, nothing, str(output)).count() == 2
