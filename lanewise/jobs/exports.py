@@ -1,5 +1,8 @@
 """Data sets for use outside the cluster: chart tables, a CSV copy of the facts, a sample or a selection."""
 
+from concurrent.futures import ThreadPoolExecutor
+
+from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -20,7 +23,8 @@ def export_chart_tables(
 ) -> DataFrame:
     """Write the six data sets behind the published charts, and return a manifest of what was written.
 
-    The facts are summed once for all six. Row counts and control totals come from the written files.
+    The facts are summed once, and the six small writes then run side by side. Row counts and control totals
+    come from the written files.
     """
     require_apart(spark, output, facts_path)
     facts = read_facts(spark, facts_path, allow_empty=True)
@@ -33,18 +37,19 @@ def export_chart_tables(
         "speed_failure_atv": (kpis.SPEED.of_tallies(totals), ["failure_rate_pct"]),
         "top_problem_areas": (kpis.TOP_RISK.of_tallies(totals), ["risk_score"]),
     }
-    entries = []
-    for name, (table, totalled) in charts.items():
-        written = WRITERS[file_format](table, f"{output}/{name}")
+
+    def export(name: str) -> DataFrame:
+        table, totalled = charts[name]
         control_total = sum(F.coalesce(F.sum(figure), F.lit(0.0)) for figure in totalled)
-        entries.append(
-            written.agg(
-                F.lit(name).alias("dataset"),
-                F.count("*").alias("row_count"),
-                F.round(control_total, 2).alias("control_total"),
-            )
+        return WRITERS[file_format](table, f"{output}/{name}").agg(
+            F.lit(name).alias("dataset"),
+            F.count("*").alias("row_count"),
+            F.round(control_total, 2).alias("control_total"),
         )
-    return stacked(*entries)
+
+    with ThreadPoolExecutor(len(charts)) as threads:
+        entries = [threads.submit(inheritable_thread_target(spark)(export), name) for name in charts]
+    return stacked(*(entry.result() for entry in entries))
 
 
 def export_facts_csv(spark: SparkSession, facts_path: str, output: str) -> DataFrame:

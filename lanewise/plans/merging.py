@@ -1,6 +1,8 @@
 """Applying late status reports to a stored fact table without ever moving a transfer backwards.
 
-An update replaces the stored row if it got at least as far; see :func:`lifecycle.progress`.
+An update replaces the stored row if it got at least as far; see :func:`lifecycle.progress`. The updates are
+reduced to one offer per id and written down first. While their ids are few enough to broadcast, the stored
+table is then only scanned and never shuffled.
 """
 
 from collections.abc import Sequence
@@ -14,6 +16,7 @@ from lanewise.functions.times import day_of
 from lanewise.operators.totals import add_up, stacked
 from lanewise.plans.cleaning import build_facts
 from lanewise.schema import ID
+from lanewise.sources.workspace import materialize
 
 _OUTCOMES = ("inserted", "updated", "stale")
 
@@ -21,28 +24,18 @@ _OUTCOMES = ("inserted", "updated", "stale")
 def merge_updates(stored: DataFrame, updates: DataFrame) -> DataFrame:
     """The whole table after the updates; ``change`` is ``inserted``, ``updated`` or ``kept``."""
     stored = stored.drop("change")
-    row = F.struct(*(quoted(name) for name in stored.columns if name != ID))
-    old = stored.select(ID, row.alias("old"), lifecycle.progress().alias("held"))
-    new = _shaped_like(stored, build_facts(updates)).select(
-        ID, row.alias("new"), lifecycle.progress().alias("offered")
-    )
-    return (
-        old.join(new, ID, "full")
-        .withColumn("change", _change(F.col("held"), F.col("offered"), otherwise="kept"))
-        .withColumn("winner", F.expr("if(change = 'kept', old, new)"))
-        .select(ID, "winner.*", "change")
-    )
+    offers = _offers(stored, updates)
+    offered = offers.select(ID, lifecycle.progress().alias("offered"))
+    holds_out = F.col("offered").isNull() | (F.col("offered") < lifecycle.progress())
+    kept = stored.join(offered, ID, "left").where(holds_out).drop("offered").withColumn("change", F.lit("kept"))
+    applied = _with_held(offers, stored).withColumn("change", _outcome()).where("change != 'stale'")
+    return kept.unionByName(applied.drop("held"))
 
 
 def winning_updates(stored: DataFrame, updates: DataFrame) -> DataFrame:
     """Only the rows that the updates add or replace, with the ``previous_date`` of a replaced row."""
-    old = stored.select(ID, lifecycle.progress().alias("held"), F.expr("initiated_date AS previous_date"))
-    return (
-        _shaped_like(stored, build_facts(updates))
-        .join(old, ID, "left")
-        .where(_change(F.col("held"), lifecycle.progress(), otherwise="stale") != "stale")
-        .drop("held")
-    )
+    previous_date = F.col("initiated_date").alias("previous_date")
+    return _with_held(_offers(stored, updates), stored, previous_date).where(_outcome() != "stale").drop("held")
 
 
 def daily_outcomes(stored: DataFrame, updates: DataFrame) -> DataFrame:
@@ -51,14 +44,12 @@ def daily_outcomes(stored: DataFrame, updates: DataFrame) -> DataFrame:
     The row that an update meets is the most advanced of the stored row and the earlier days' updates, so
     any number of days is judged with one scan of the table. The window sees one row per id and day.
     """
-    dated = updates.withColumn("load_date", day_of("received_at"))
-    offers = _shaped_like(stored, build_facts(dated, per=["load_date"]), keep=["load_date"])
+    offers = _offers(stored, updates.withColumn("load_date", day_of("received_at")), per=["load_date"])
     earlier_days = Window.partitionBy(ID).orderBy("load_date").rowsBetween(Window.unboundedPreceding, -1)
-    held = F.greatest("held", F.max(lifecycle.progress()).over(earlier_days))
     return (
-        offers.join(stored.select(ID, lifecycle.progress().alias("held")), ID, "left")
-        .withColumn("held", held)
-        .withColumn("load_outcome", _change(F.col("held"), lifecycle.progress(), otherwise="stale"))
+        _with_held(offers, stored)
+        .withColumn("held", F.greatest("held", F.max(lifecycle.progress()).over(earlier_days)))
+        .withColumn("load_outcome", _outcome())
         .drop("held")
     )
 
@@ -75,17 +66,25 @@ def daily_ledger(updates: DataFrame, outcomes: DataFrame, rows_before: int) -> D
     return days.withColumn("table_rows", rows_before + F.sum("inserted").over(Window.orderBy("load_date")))
 
 
-def _change(held: Column, offered: Column, otherwise: str) -> Column:
-    return F.when(held.isNull(), "inserted").when(offered >= held, "updated").otherwise(otherwise)
-
-
-def _shaped_like(stored: DataFrame, facts: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
-    """``facts`` with the stored table's columns and types; an extra column that they lack is null."""
+def _offers(stored: DataFrame, updates: DataFrame, per: Sequence[str] = ()) -> DataFrame:
+    """The best update per id and ``per``, with the stored table's columns and types; null where it lacks one."""
+    facts = build_facts(updates, per=per)
     kinds = dict(facts.dtypes)
 
-    def conform(name: str, kind: str) -> Column | str:
+    def conformed(name: str, kind: str) -> Column | str:
         if kinds.get(name) == kind:
             return quoted(name)
         return (column(name) if name in kinds else F.lit(None)).try_cast(kind).alias(name)
 
-    return facts.select(*(conform(name, kind) for name, kind in stored.dtypes), *keep)
+    return materialize(facts.select(*(conformed(name, kind) for name, kind in stored.dtypes), *per))
+
+
+def _with_held(offers: DataFrame, stored: DataFrame, *also: Column) -> DataFrame:
+    """Add ``held``, the progress of the stored row with the same id; null if there is none."""
+    touched = stored.join(offers.select(ID), ID, "semi")
+    return offers.join(touched.select(ID, lifecycle.progress().alias("held"), *also), ID, "left")
+
+
+def _outcome() -> Column:
+    held = F.col("held")
+    return F.when(held.isNull(), "inserted").when(lifecycle.progress() >= held, "updated").otherwise("stale")

@@ -15,6 +15,7 @@ from lanewise.schema import REQUIRED_COLUMNS
 
 ACCEPTED = "ok"
 EXTRA_COLUMNS = ("sender_id", "memo")
+LARGE_FILE_BYTES = 4 * 2**20
 
 
 def verdicts(uploads: DataFrame) -> DataFrame:
@@ -30,16 +31,16 @@ def verdicts(uploads: DataFrame) -> DataFrame:
 
 
 def accepted_records(uploads: DataFrame, extra_columns: Sequence[str] = EXTRA_COLUMNS) -> DataFrame:
-    """The records of all accepted files as text cells, matched to columns by each file's own header."""
+    """The records of all accepted files as text cells, matched to columns by each file's own header.
+
+    Ordinary files are parsed where they are read. The records of a very large one are spread over the
+    cluster first, so that one upload cannot hold up the delivery.
+    """
     names = [*REQUIRED_COLUMNS, *extra_columns]
-    places = F.transform(F.lit(names), lambda name: F.array_position("header", name).cast("int") - 1)
-    body = F.when(_verdict() == ACCEPTED, F.slice("records", 2, F.size("records")))
-    split = (
-        _inspect(uploads)
-        .withColumn("places", places)
-        .select("file_id", "places", F.posexplode(body).alias("index", "record"))
-        .withColumn("fields", computed_once(csv_text.fields(F.col("record"))))
-    )
+    is_large = F.octet_length("content") > LARGE_FILE_BYTES
+    spread = _record_texts(uploads.where(is_large), names).repartition("file_id", "index")
+    texts = _record_texts(uploads.where(~is_large), names).union(spread)
+    split = texts.withColumn("fields", computed_once(csv_text.fields(F.col("record"))))
     by_name = (f"get(fields, places[{index}]) AS {quoted(name)}" for index, name in enumerate(names))
     records = split.selectExpr("file_id", "index + 1 AS record_no", *by_name)
     return records.withColumns({name: cells.text(name) for name in names})
@@ -50,6 +51,14 @@ def upload_facts(records: DataFrame) -> DataFrame:
     return build_facts(records, order=["file_id", "record_no"])
 
 
+def _record_texts(uploads: DataFrame, names: Sequence[str]) -> DataFrame:
+    """Each ``record`` of each accepted file, with the ``places`` of the names in that file's header."""
+    places = F.transform(F.lit(names), lambda name: F.array_position("header", name).cast("int") - 1)
+    body = F.when(_verdict() == ACCEPTED, F.slice("records", 2, F.size("records")))
+    files = _inspect(uploads).withColumn("places", places)
+    return files.select("file_id", "places", F.posexplode(body).alias("index", "record"))
+
+
 def _inspect(uploads: DataFrame) -> DataFrame:
     widest = F.array_max(F.transform("records", csv_text.field_count))
     unclosed = csv_text.opens_quote(F.try_element_at("records", F.lit(-1)))

@@ -9,6 +9,8 @@ SETTINGS = {
     "spark.ui.showConsoleProgress": "false",
     # Recording the Python call site of every column expression triples the time it takes to build a plan.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
+    # Streams and iterations repeat more generated classes than the default of 100 keeps compiled.
+    "spark.sql.codegen.cache.maxEntries": "2000",
 }
 
 

@@ -17,6 +17,7 @@ _CSV_OPTIONS = {
     "ignoreLeadingWhiteSpace": "false",
     "ignoreTrailingWhiteSpace": "false",
     "timestampNTZFormat": "yyyy-MM-dd HH:mm:ss.SSSSSS",
+    "timestampFormat": "yyyy-MM-dd HH:mm:ss.SSSSSSXXX",
 }
 # A CSV file with quoted line breaks is read back by one task, so files are kept moderate.
 _CSV_ROWS_PER_FILE = 1_000_000

@@ -76,14 +76,14 @@ class VersionedTable:
             staged.move_to(target)
             target.mark_complete()
 
-    def compact(self, up_to: int | None = None, max_layers: int = MAX_LAYERS) -> None:
-        """Fold the newest folders into one when a read would need more than ``max_layers`` of them.
+    def compact(self, up_to: int | None = None) -> None:
+        """Fold the newest folders into one when a read would need more than ``MAX_LAYERS`` of them.
 
         An older folder joins in only if the newer ones together have reached its size, so a large table
         is not rewritten for a few small changes.
         """
         layers = self._layers(up_to)
-        if len(layers) <= max_layers:
+        if len(layers) <= MAX_LAYERS:
             return
         sizes = [(self.root / layer.name).size() for layer in layers]
         count = 2

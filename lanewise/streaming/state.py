@@ -14,8 +14,6 @@ from lanewise.sources.versioned import VersionedTable
 # Superseded versions stay this many batches longer, for readers that are still using them.
 KEPT_VERSIONS = 8
 
-Fold = Callable[[DataFrame], DataFrame]
-
 
 def exact_usd(amount: Column) -> Column:
     """An amount as a decimal, so that adding it to a total and taking it back leaves no trace."""
@@ -28,36 +26,39 @@ def publish(table: VersionedTable, version: int, rows: DataFrame) -> DataFrame:
     return table.replace(version, rows)
 
 
-def fold_batch(table: VersionedTable, version: int, batch: DataFrame, fold: Fold) -> DataFrame:
-    """Upsert a batch into a table of items, and return the new rows of the items that it touched.
+@contextmanager
+def looked_up(
+    table: VersionedTable, version: int, arrived: DataFrame, columns: Sequence[str] = ("*",)
+) -> Iterator[DataFrame]:
+    """The ``columns`` of the rows that the ``arrived`` items, one row each, had in the table before this batch.
 
-    ``fold`` reduces any rows of an item, earlier results included, to one, whatever their order. It runs
-    on the batch first, which shrinks a flood of reports on the map side.
+    Both are cached for the duration. The planner then knows the true size of the arrivals and broadcasts
+    their keys only if they are few, and files outside their range of keys are skipped.
     """
     if table.version(version - 1) is None:
-        return table.upsert(version, fold(batch))
+        yield arrived.select(*columns).limit(0)
+        return
     table.forget_before(version - KEPT_VERSIONS)
     table.compact(version - 1)
-    with _measured(fold(batch)) as arrived:
-        return table.upsert(version, fold(stacked(earlier_rows(table, version, arrived), arrived)))
-
-
-def earlier_rows(table: VersionedTable, version: int, items: DataFrame) -> DataFrame:
-    """The rows that ``items`` had before this batch."""
-    return table.read(version - 1).join(items.select(*table.key), table.key, "semi")
+    with _cached(arrived):
+        nearby = table.read(version - 1).where(_in_range_of(arrived, table.key[0]))
+        earlier = nearby.join(arrived.select(*table.key), table.key, "semi")
+        with _cached(earlier.select(*columns)) as rows:
+            yield rows
 
 
 @dataclass(frozen=True)
 class TotalsRule:
     """Totals per ``group_key`` over items that later reports may change or move to another group.
 
-    ``fold`` reduces reports to one row per ``item_key``, ``tallies`` gives what such a row adds to its
-    group's sums, and ``figures`` derives the published columns from the sums.
+    ``fold`` is an aggregate that reduces reports, and its own earlier results, to one row per ``item_key``
+    whatever their order. ``tallies`` gives what such a row adds to its group's sums, and ``figures`` derives
+    the published columns from those sums and from ``items``, the group's number of rows.
     """
 
     item_key: Sequence[str]
     group_key: Sequence[str]
-    fold: Fold
+    fold: Callable[[DataFrame], DataFrame]
     tallies: Callable[[], dict[str, Column]]
     figures: Callable[[], dict[str, Column]]
 
@@ -85,13 +86,13 @@ class RunningTotals:
 
     def apply(self, batch: DataFrame, version: int) -> None:
         """Bring both tables up to date with a micro-batch."""
-        touched = fold_batch(self._items, version, batch, self._rule.fold)
-        entries = self._tallied(touched)
-        if self._totals.version(version - 1) is not None:
-            carried = self._totals.read(version - 1).select(*self._rule.group_key, "sums.*")
-            withdrawn = self._tallied(earlier_rows(self._items, version, touched))
-            entries = stacked(entries, carried, negated(withdrawn, list(self._tallies)))
-        self._publish(version, entries)
+        arrived = self._rule.fold(batch)
+        with looked_up(self._items, version, arrived) as earlier:
+            current = self._items.upsert(version, self._rule.fold(stacked(earlier, arrived)))
+            entries = [self._tallied(current), negated(self._tallied(earlier), list(self._tallies))]
+            if self._totals.version(version - 1) is not None:
+                entries.append(self._totals.read(version - 1).select(*self._rule.group_key, "sums.*"))
+            self._publish(version, stacked(*entries))
 
     def read(self) -> DataFrame:
         """The latest figures."""
@@ -108,10 +109,15 @@ class RunningTotals:
         publish(self._totals, version, totals)
 
 
+def _in_range_of(rows: DataFrame, name: str) -> Column:
+    """The column lies between its extremes in ``rows``; they travel as text, which keeps times free of zones."""
+    extremes = rows.agg(F.min(name).cast("string"), F.max(name).cast("string")).first()
+    return F.col(name).between(*(F.lit(text).cast(rows.schema[name].dataType) for text in extremes))
+
+
 @contextmanager
-def _measured(rows: DataFrame) -> Iterator[DataFrame]:
-    """Cache rows that are used twice; the planner then knows their size when it chooses to broadcast."""
-    rows.persist().count()
+def _cached(rows: DataFrame) -> Iterator[DataFrame]:
+    rows.persist()
     try:
         yield rows
     finally:

@@ -9,7 +9,7 @@ from lanewise.plans.cleaning import type_cells
 from lanewise.schema import FINAL_STATUSES, ID
 from lanewise.sources.versioned import VersionedTable
 from lanewise.streaming.runner import CATCH_UP, LogStream, Pace
-from lanewise.streaming.state import fold_batch, publish
+from lanewise.streaming.state import looked_up, publish
 
 DEADLINE_HOURS = 72
 
@@ -26,7 +26,9 @@ def watch_stuck_transfers(spark: SparkSession, log_path: str, output: str, pace:
     watchlist, clock, stuck = (VersionedTable(spark, f"{output}/{name}") for name in ("watchlist", "clock", "stuck"))
 
     def apply(batch: DataFrame, version: int) -> None:
-        touched = fold_batch(transfers, version, batch.dropna(subset=[ID]), _earliest_times)
+        arrived = _earliest_times(batch.dropna(subset=[ID]))
+        with looked_up(transfers, version, arrived) as earlier:
+            touched = transfers.upsert(version, _earliest_times(stacked(earlier, arrived)))
         watched = _not_resolved_in_time(touched)
         times = batch.selectExpr("first_received_at AS now")
         if version > 1:

@@ -1,5 +1,7 @@
 """Every query that SQL can state returns the columns, types and rows of its plain SQL statement."""
 
+from concurrent.futures import ThreadPoolExecutor
+
 import pytest
 
 from lanewise import plain_sql
@@ -9,14 +11,29 @@ from tests.support import assert_same_rows, run_sql
 STATED = [name for name in named_queries() if name in plain_sql.statement_files()]
 
 
+@pytest.fixture(scope="module")
+def result_of(spark, data_dir):
+    """Gives a query's result. The next few start meanwhile, since one small query leaves most cores idle."""
+    started = {}
+
+    def run(name):
+        return named_queries()[name](spark, data_dir).toArrow()
+
+    def result(name):
+        for upcoming in STATED[STATED.index(name) :][:6]:
+            if upcoming not in started:
+                started[upcoming] = threads.submit(run, upcoming)
+        return started[name].result()
+
+    with ThreadPoolExecutor(4) as threads:
+        yield result
+
+
 @pytest.mark.parametrize("name", STATED)
-def test_query_equals_its_statement(spark, data_dir, name):
+def test_query_equals_its_statement(result_of, data_dir, name):
     statement = plain_sql.statement(name)
-    expected = run_sql(data_dir, statement)
-    actual = named_queries()[name](spark, data_dir).toArrow()
+    actual, expected = result_of(name), run_sql(data_dir, statement)
 
     assert expected.num_rows > 0
-    assert [(field.name, field.type) for field in actual.schema] == [
-        (field.name, field.type) for field in expected.schema
-    ]
+    assert (actual.schema.names, actual.schema.types) == (expected.schema.names, expected.schema.types)
     assert_same_rows(actual, expected, in_order=statement.rstrip().endswith("ORDER BY position"))

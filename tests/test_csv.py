@@ -47,7 +47,8 @@ def test_uploads_are_judged_and_read_by_the_rules(spark, data_dir):
     assert {"ok", "unparseable"} <= assert_uploads_are_read_by_the_rules(spark, data_dir)
 
 
-def test_random_punctuation_and_very_long_fields(spark, tmp_path):
+def test_random_punctuation_and_very_long_fields(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(uploads, "LARGE_FILE_BYTES", len(HEADER) + 10)
     chance = random.Random(3)
     starts = ("", "\ufeff", "\ufeff\n \n", f"{HEADER}\n", f'\ufeff"memo",{HEADER},memo\r\n')
     contents = [chance.choice(starts) + "".join(chance.choices(PIECES, k=chance.randrange(14))) for _ in range(3000)]
@@ -113,6 +114,7 @@ def test_a_large_file_reads_the_same_however_it_is_split(spark, settings, tmp_pa
 
 def test_every_value_survives_the_csv_round_trip(spark, tmp_path):
     memos = [" outer ", "a,b", '"', 'a "b" c', "\\", '\\"', "a\nb", "a\r\nb", "\r", "\n", "送金 ✓", "NA", "#1", None]
+    memos += ["a\0b", "\0", "\ufeffa", "\t", "a\u2028b", 'x",\n' * 100_000]
     at = datetime(2026, 3, 8, 2, 30, 0, 123_456)
     facts = facts_of(spark, [fact(f"{number:03}", 0.1 * number, at=at, memo=memo) for number, memo in enumerate(memos)])
     assert set(tuples(write_csv(facts, str(tmp_path)))) == set(tuples(facts))

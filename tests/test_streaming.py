@@ -1,6 +1,7 @@
 """Streams give the batch result whatever the arrival order, the batch size and the restarts."""
 
 import os
+from datetime import date
 from pathlib import Path
 
 import pyarrow.parquet as pq
@@ -8,10 +9,11 @@ import pytest
 
 from lanewise import plain_sql
 from lanewise.errors import InputError
+from lanewise.sources import versioned
 from lanewise.sources.tables import EVENTS, FACTS, UPDATES, table_path
-from lanewise.streaming import alerts, fact_table, landing, lane_kpis, payouts, quality, stuck
+from lanewise.streaming import alerts, fact_table, landing, lane_kpis, payouts, quality, state, stuck
 from lanewise.streaming.runner import Pace
-from tests.support import arrow_table, assert_same_rows, run_sql, stored_rows
+from tests.support import arrow_table, assert_same_rows, event, run_sql, stored_rows, tuples, write_table
 
 ONE_FILE_PER_BATCH = Pace(batch_bytes=1)
 STREAMS = {
@@ -56,6 +58,27 @@ def test_stream_survives_shuffled_batches_and_a_replay(spark, awkward_dir, tmp_p
         assert_same_rows(landing.read_landed(spark, f"{output}/quarantine"), unidentified)
 
 
+def test_a_long_run_corrects_its_totals_and_tidies_its_tables(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(versioned, "MAX_LAYERS", 2)
+    monkeypatch.setattr(state, "KEPT_VERSIONS", 1)
+    batches = [
+        [event(9, "T1", amount_usd="1000000"), event(8, "T2", amount_usd="0.1")],
+        [event(7, "T3", status="failed")],
+        [event(5, "T1", send_country="East")],
+        [event(3, "T1", amount_usd="0.2")],
+        [event(4, "T1", amount_usd="77")],
+    ]
+    for number, batch in enumerate(batches, start=1):
+        path = write_table(tmp_path / "log" / f"delivery={number}", EVENTS, batch)
+        os.utime(path, (number, number))
+
+    totals = payouts.total_payouts(spark, str(tmp_path / "log"), str(tmp_path / "out"), ONE_FILE_PER_BATCH)
+
+    assert tuples(totals) == [("North -> South", date(2026, 3, 1), 2, 0, 0.3, 0.0)]
+    assert len(list((tmp_path / "out" / "totals").iterdir())) == 2
+    assert len(list((tmp_path / "out" / "items").iterdir())) < len(batches)
+
+
 def test_stream_checks_the_required_columns(spark, tmp_path):
     spark.range(1).write.parquet(str(tmp_path / "log"))
     with pytest.raises(InputError, match="lacks required columns"):

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from lanewise.errors import InputError, OutputError
 from lanewise.jobs import daily_load, daily_summary, merging
 from lanewise.plans.merging import merge_updates
+from lanewise.sources import versioned
 from lanewise.sources.files import Location
 from lanewise.sources.inputs import read_facts
 from lanewise.sources.tables import FACTS, UPDATES, read_table, table_path
@@ -102,7 +103,7 @@ def test_summary_refresh_replaces_only_affected_days_and_empties_deserted_ones(s
     assert untouched and list(output.glob("initiated_date=2026-02-28/part-*")) == untouched
 
 
-def test_versioned_table_keeps_its_rows_through_compaction_and_clean_up(spark, tmp_path):
+def test_versioned_table_keeps_its_rows_through_compaction_and_clean_up(spark, tmp_path, monkeypatch):
     VersionedTable(spark, str(tmp_path)).replace(0, spark.range(50_000).selectExpr("id", "0 AS version"))
     table = VersionedTable(spark, str(tmp_path), ["id"])
     for version in (1, 2, 3):
@@ -112,7 +113,8 @@ def test_versioned_table_keeps_its_rows_through_compaction_and_clean_up(spark, t
         return [version for _, version in sorted(tuples(table.read(up_to).where("id < 5")))]
 
     assert (versions(2), versions()) == ([0, 1, 2, 2, 0], [0, 1, 2, 3, 0])
-    table.compact(max_layers=2)
+    monkeypatch.setattr(versioned, "MAX_LAYERS", 2)
+    table.compact()
     table.forget_before(3)
     assert sorted(path.name for path in tmp_path.iterdir()) == ["v00000000-00000000", "v00000001-00000003"]
     assert versions() == [0, 1, 2, 3, 0]
