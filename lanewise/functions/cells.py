@@ -37,8 +37,9 @@ WHITE_SPACE = (
 )
 
 # Spark's casts accept more than a log may hold ("12f", "2026-3"), so the form is checked first.
-_DATE = r"(?!0000)\d{4}-\d\d-\d\d"
-_TIME = rf"^({_DATE}(?:\z|[ T]\d\d:\d\d:\d\d(?:\.\d{{1,6}})?))(?:Z|[+-]\d\d:\d\d)?\z"
+_DATE = r"(?!0000)\d\d\d\d-\d\d-\d\d"
+_TIME_OF_DAY = r"[ T]\d\d:\d\d:\d\d(?:\.\d{1,6}+)?+"
+_ZONE = r"(?:Z|[+-]\d\d:\d\d)"
 _NUMBER = r"^\s*+[+-]?(?:\d++\.?\d*+|\.\d++)(?:[eE][+-]?\d++)?\s*+\z"
 _MISSING_LIST = ", ".join(f"'{token}'" for token in MISSING_TOKENS)
 
@@ -59,8 +60,11 @@ def text(name: str) -> Column:
 
 def label(name: str) -> Column:
     """The cell without outer white space, or ``unknown`` if that leaves nothing meaningful."""
-    trimmed = F.btrim(text(name), F.lit(WHITE_SPACE))
-    # Because the condition uses the trimmed text twice, Spark computes it once for the result as well.
+    cell, spaces = _raw(name), F.lit(WHITE_SPACE)
+    # Looking at both ends costs half as much as trimming, and few cells are padded.
+    is_padded = spaces.contains(cell.substr(1, 1)) | spaces.contains(cell.substr(-1, 1))
+    trimmed = F.when(is_missing(name), None).when(is_padded, F.btrim(cell, spaces)).otherwise(cell)
+    # Because the condition uses the trimmed text twice, Spark computes it once, in a method of its own.
     return F.when(trimmed.isNull() | trimmed.isin(*BLANK_LABELS), UNKNOWN).otherwise(trimmed)
 
 
@@ -79,7 +83,10 @@ def number(name: str) -> Column:
 
 def timestamp(name: str) -> Column:
     """An ISO date with an optional time of day; a zone suffix is ignored, as logs keep wall-clock times."""
-    return F.nullif(F.regexp_extract(_raw(name), _TIME, 1), F.lit("")).try_cast("timestamp_ntz")
+    cell = _raw(name)
+    has_no_zone = cell.rlike(rf"^{_DATE}(?:{_TIME_OF_DAY})?+\z")
+    before_zone = F.regexp_substr(cell, F.lit(rf"^{_DATE}{_TIME_OF_DAY}(?={_ZONE}\z)"))
+    return F.when(has_no_zone, cell).otherwise(before_zone).try_cast("timestamp_ntz")
 
 
 def date(name: str) -> Column:

@@ -40,10 +40,12 @@ def accepted_records(uploads: DataFrame, extra_columns: Sequence[str] = EXTRA_CO
     is_large = F.octet_length("content") > LARGE_FILE_BYTES
     spread = _record_texts(uploads.where(is_large), names).repartition("file_id", "index")
     texts = _record_texts(uploads.where(~is_large), names).union(spread)
-    split = texts.withColumn("fields", computed_once(csv_text.fields(F.col("record"))))
-    by_name = (f"get(fields, places[{index}]) AS {quoted(name)}" for index, name in enumerate(names))
-    records = split.selectExpr("file_id", "index + 1 AS record_no", *by_name)
-    return records.withColumns({name: cells.text(name) for name in names})
+    by_name = (f"get(cells, {index}) AS {quoted(name)}" for index, name in enumerate(names))
+    return (
+        texts.withColumn("fields", csv_text.fields(F.col("record")))
+        .withColumn("cells", computed_once(F.transform("places", _cell_at)))
+        .selectExpr("file_id", "index + 1 AS record_no", *by_name)
+    )
 
 
 def upload_facts(records: DataFrame) -> DataFrame:
@@ -51,6 +53,11 @@ def upload_facts(records: DataFrame) -> DataFrame:
     return build_facts(records, order=["file_id", "record_no"])
 
 
+def _cell_at(place: Column) -> Column:
+    field = F.get("fields", place)
+    return F.when(~field.isin(*cells.MISSING_TOKENS), field)
+
+
 def _record_texts(uploads: DataFrame, names: Sequence[str]) -> DataFrame:
     """Each ``record`` of each accepted file, with the ``places`` of the names in that file's header."""
     places = F.transform(F.lit(names), lambda name: F.array_position("header", name).cast("int") - 1)

@@ -11,6 +11,8 @@ SETTINGS = {
     "spark.python.sql.dataFrameDebugging.enabled": "false",
     # Streams and iterations repeat more generated classes than the default of 100 keeps compiled.
     "spark.sql.codegen.cache.maxEntries": "2000",
+    # The JVM never compiles a longer method, which a log with very many extra columns could produce.
+    "spark.sql.codegen.hugeMethodLimit": "8000",
 }
 
 

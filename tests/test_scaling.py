@@ -6,7 +6,7 @@ from types import SimpleNamespace
 import pytest
 
 from lanewise.errors import LanewiseError
-from lanewise.plans import cleaning, queries, report
+from lanewise.plans import cleaning, quality, queries, report, uploads
 from lanewise.sources.tables import EVENTS, FACTS, read_table
 from lanewise.sources.workspace import materialize, work_folder
 from tests.support import assert_same_rows, tuples
@@ -16,8 +16,8 @@ from tests.support import assert_same_rows, tuples
 def plan_of(capsys, settings):
     settings("spark.sql.maxMetadataStringLength", "2000")
 
-    def explain(rows):
-        rows.explain()
+    def explain(rows, mode="simple"):
+        rows.explain(mode)
         return capsys.readouterr().out
 
     return explain
@@ -28,6 +28,13 @@ def test_cleaning_shuffles_once_after_combining_on_the_map_side(spark, awkward_d
     assert plan.count("Exchange") == 1 and plan.index("Exchange") < plan.index("partial_max_by")
 
 
+def test_the_code_generated_for_typing_is_short_enough_for_the_jvm_to_compile(spark, awkward_dir, plan_of, settings):
+    settings("spark.sql.adaptive.enabled", "false")
+    log, records = read_table(spark, awkward_dir, EVENTS), queries.read_csv_events(spark, awkward_dir)
+    for rows in (cleaning.type_cells(log), quality.defective_cells(log), uploads.upload_facts(records)):
+        assert max(map(int, re.findall(r"maxMethodCodeSize:(\d+)", plan_of(rows, "codegen")))) < 8000
+
+
 def test_a_view_reads_only_the_columns_that_it_needs(spark, awkward_dir, plan_of):
     plan = plan_of(queries.dropoff_by_corridor(spark, awkward_dir))
     assert re.findall("ReadSchema: (.*)", plan) == ["struct<corridor:string,is_dropped_off:boolean>"]
