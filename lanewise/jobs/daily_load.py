@@ -34,7 +34,8 @@ def load_days(
     """Merge each unfinished day of the updates into the table at ``output``, and return the ledger.
 
     The first run starts the table from ``facts_path``. Days are dates of ``received_at``; a finished day
-    is never read again, so give ``through`` if the log's last day is still being written.
+    is never applied again, so give ``through`` if the log's last day is still being written. The updates
+    need to cover only the unfinished days.
     """
     require_apart(spark, output, facts_path, updates_path)
     updates = read_event_log(spark, updates_path, also_required=["received_at"])

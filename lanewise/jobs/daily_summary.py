@@ -8,12 +8,12 @@ from lanewise.plans.kpis import daily_lane_summary
 from lanewise.plans.merging import winning_updates
 from lanewise.schema import ID, LANE
 from lanewise.session import shuffle_width
+from lanewise.sources.date_partitions import DAY
 from lanewise.sources.files import Location
 from lanewise.sources.inputs import REPORTING_COLUMNS, read_event_log, read_facts
 from lanewise.sources.outputs import replace_partitions, require_apart, write_parquet
 from lanewise.sources.workspace import materialize
 
-DAY = "initiated_date"
 _NEEDED = (ID, DAY, "status", *REPORTING_COLUMNS)
 
 
@@ -40,8 +40,9 @@ def _restated_days(stored: DataFrame, updates: DataFrame) -> DataFrame:
     """The new summary of the affected days; an emptied day gets one row of zeros to replace its partition."""
     changes = materialize(winning_updates(stored, updates))
     days = changes.select(F.explode(F.array(DAY, "previous_date")).alias(DAY)).dropna().distinct()
-    days = materialize(days)
-    unchanged = stored.join(days, DAY, "semi").join(changes, ID, "anti")
+    # As literals, the affected dates prune the partitions and files of the stored table.
+    dates = days.agg(F.collect_list(DAY)).first()[0]
+    unchanged = stored.where(F.col(DAY).isin(dates)).join(changes, ID, "anti")
     restated = daily_lane_summary(stacked(unchanged, changes))
     figures = [name for name in restated.columns if name not in (DAY, *LANE)]
     return days.join(restated, DAY, "left").fillna(0, subset=figures)

@@ -6,8 +6,9 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lanewise.errors import InputError, explained_as
+from lanewise.errors import InputError, OutputError, explained_as
 from lanewise.plans import cleaning, quality, uploads
+from lanewise.sources.date_partitions import DAY
 from lanewise.sources.inputs import read_event_log, read_uploads
 from lanewise.sources.outputs import WRITERS, require_apart, write_parquet
 from lanewise.sources.workspace import small_table
@@ -37,6 +38,8 @@ def load_event_log(
     The log is counted before anything is written, so a useless log leaves the earlier table in place.
     Partitioning the table by date costs a second shuffle and lets queries on recent weeks skip the rest.
     """
+    if by_date and file_format != "parquet":
+        raise OutputError("only a Parquet table can be partitioned by date")
     require_apart(spark, output, log_path)
     log = read_event_log(spark, log_path)
     counting = quality.input_counts(log)
@@ -47,11 +50,11 @@ def load_event_log(
     if read.rows_in == read.missing_ids:
         raise InputError(f"no row of '{log_path}' remains after cleaning: none has a transaction_id")
 
-    cleaned, write = cleaning.build_facts(log), WRITERS[file_format]
+    cleaned = cleaning.build_facts(log)
     if by_date:
-        facts = write(cleaned.hint("rebalance", "initiated_date"), output, partition_by=["initiated_date"])
+        facts = write_parquet(cleaned.hint("rebalance", DAY), output, partition_by=[DAY])
     else:
-        facts = write(cleaned, output)
+        facts = WRITERS[file_format](cleaned, output)
     report = quality.load_report(small_table(spark, [read.asDict()], counting.schema.toDDL()), facts)
     counts = dict(report.collect())
     logger.info("Wrote %s: %s", output, ", ".join(f"{metric}={count}" for metric, count in counts.items()))

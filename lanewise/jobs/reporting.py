@@ -55,7 +55,7 @@ def report_text(spark: SparkSession, facts_path: str, output: str | None = None)
 
 def selection_text(spark: SparkSession, facts_path: str, selection: Selection) -> str:
     """Every figure of the dashboard for one setting of its filters, as text."""
-    facts = read_facts(spark, facts_path, required=_FILTERED_COLUMNS).where(selection.condition())
+    facts = selection.of(read_facts(spark, facts_path, required=_FILTERED_COLUMNS))
     figures = report.kpi_report(facts, dashboard.DASHBOARD_VIEWS).collect()
     return _as_text(figures, dashboard.DASHBOARD_VIEWS) if figures else "No transfer passes these filters."
 

@@ -31,4 +31,5 @@ def with_group_summary(
     whole = partial.withColumns(
         {name: aggregate(name).over(group) for name, (aggregate, _) in summaries.items()}
     )
-    return salted.join(whole, [key, "_salt"], "left").drop("_salt")
+    # There are about as many summaries as rows, so they must not be broadcast on a low estimate.
+    return salted.join(whole.hint("merge"), [key, "_salt"], "left").drop("_salt")

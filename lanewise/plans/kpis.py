@@ -152,7 +152,7 @@ def speed_comparison(facts: DataFrame) -> DataFrame:
 
 def atv_trend(facts: DataFrame) -> DataFrame:
     """Each corridor's mean paid amount in the last 30 days of data against the 30 before, worst first."""
-    return TREND.of(facts)
+    return TREND.of_tallies(tallies.with_outcomes(tallies.in_either_period(facts)))
 
 
 def problem_areas(facts: DataFrame, top: int | None = None) -> DataFrame:

@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from lanewise.functions.columns import all_of
 from lanewise.schema import ID
+from lanewise.sources.date_partitions import skip_other_days
 
 DRILL_THROUGH_COLUMNS = (ID, "corridor", "payout_method", "status", "initiated_at", "amount_usd")
 
@@ -29,19 +30,22 @@ class Selection:
     min_amount: float | None = None
     max_amount: float | None = None
 
-    def condition(self) -> Column:
-        """The test for a fact row; it folds to plain comparisons that reach the Parquet scan."""
+    def of(self, facts: DataFrame) -> DataFrame:
+        """The fact rows that pass; the test folds to plain comparisons that reach the Parquet scan."""
+        start, end = F.lit(self.start_date).cast("date"), F.lit(self.end_date).cast("date")
+        if self.start_date and self.end_date:
+            facts = skip_other_days(facts, start, end)
         chosen = {"corridor": self.corridors, "payout_method": self.payout_methods, "status": self.statuses}
-        return (
+        return facts.where(
             all_of(F.col(name).isin(*values) for name, values in chosen.items() if values)
-            & _within_dates(F.lit(self.start_date).cast("date"), F.lit(self.end_date).cast("date"))
+            & _within_dates(start, end)
             & _within_amounts(F.lit(self.min_amount).cast("double"), F.lit(self.max_amount).cast("double"))
         )
 
 
 def drill_through(facts: DataFrame, selection: Selection) -> DataFrame:
     """The transfers behind one selection."""
-    return facts.where(selection.condition()).select(*DRILL_THROUGH_COLUMNS)
+    return selection.of(facts).select(*DRILL_THROUGH_COLUMNS)
 
 
 def passing_rows(facts: DataFrame, saved: DataFrame) -> DataFrame:

@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from lanewise.functions.lifecycle import is_paid
 from lanewise.functions.times import days
 from lanewise.operators.totals import add_up
+from lanewise.sources.date_partitions import skip_other_days
 
 PERIOD_DAYS = 30
 
@@ -45,6 +46,13 @@ def latest_paid_time(facts: DataFrame) -> Column:
     return facts.where(is_paid()).agg(F.max("initiated_at")).scalar()
 
 
+def in_either_period(facts: DataFrame) -> DataFrame:
+    """The rows of the two periods with their ``PERIOD_FIGURES``; partitions of older days are skipped."""
+    anchor = latest_paid_time(facts)
+    start = anchor - days(2 * PERIOD_DAYS)
+    return with_periods(skip_other_days(facts, start.cast("date")).where(F.col("initiated_at") >= start), anchor)
+
+
 def with_outcomes(facts: DataFrame) -> DataFrame:
     """Add the ``OUTCOME_FIGURES`` of each row."""
     return _with_tallies(facts, _OUTCOME_TALLIES)
@@ -70,14 +78,8 @@ def outcome_totals(facts: DataFrame, keys: Sequence[str]) -> DataFrame:
 
 
 def period_totals(facts: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """The ``PERIOD_FIGURES`` per key with a row in either period; null is a key like any other.
-
-    The start of the prior period is pushed down to the scan, so older history is skipped.
-    """
-    anchor = latest_paid_time(facts)
-    start = facts.where(is_paid()).agg(F.max("initiated_at") - days(2 * PERIOD_DAYS)).scalar()
-    recent = facts.where(F.col("initiated_at") >= start)
-    return add_up(with_periods(recent, anchor), keys, PERIOD_FIGURES)
+    """The ``PERIOD_FIGURES`` per key with a row in either period; null is a key like any other."""
+    return add_up(in_either_period(facts), keys, PERIOD_FIGURES)
 
 
 def mean_amount() -> Column:

@@ -10,6 +10,7 @@ from lanewise.errors import InputError, explained_as
 from lanewise.functions import cells
 from lanewise.schema import FACT_TYPES, FILE_POSITION, ID, REQUIRED_COLUMNS, require_columns
 from lanewise.sources.csv_files import read_csv_cells
+from lanewise.sources.date_partitions import marked_if_partitioned
 from lanewise.sources.files import Location
 from lanewise.sources.tables import SELECTIONS, TABLE_TYPES, UPLOADS
 from lanewise.sources.versioned import VersionedTable
@@ -76,7 +77,7 @@ def read_facts(
     elif (location / "_temporary").exists() and not location.is_complete():
         raise InputError(f"'{path}' is incomplete: the job that writes it has not finished")
     elif location.holds_parquet():
-        stored = read_parquet(spark, path)
+        stored = marked_if_partitioned(read_parquet(spark, path), location)
     else:
         stored = _read_csv(spark, path).drop(FILE_POSITION)
     require_columns(stored, required, f"'{path}'")

@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from lanewise.functions.lifecycle import times_run_backwards
 from lanewise.functions.times import slot_start
+from lanewise.operators.totals import add_up, stacked
 from lanewise.plans.cleaning import type_cells
 from lanewise.schema import ID, LABEL_COLUMNS, UNKNOWN
 from lanewise.sources.versioned import VersionedTable
@@ -15,25 +16,28 @@ from lanewise.streaming.state import publish
 def watch_quality(spark: SparkSession, log_path: str, output: str, pace: Pace = CATCH_UP) -> DataFrame:
     """Keep hourly counts of the log's defects in the table ``counters``, and return that table.
 
-    The state is one row per hour, so Spark's own streaming aggregation holds it.
+    Counts only ever add up, so the table itself is all that has to be remembered.
     """
     stream = LogStream(spark, log_path, output, pace)
     table = VersionedTable(spark, f"{output}/counters")
-    stream.run(hourly_counters(stream.rows), lambda rows, version: publish(table, version, rows), "complete")
+
+    def count(batch: DataFrame, version: int) -> None:
+        entries = stacked(batch, table.read(version - 1)) if version > 1 else batch
+        publish(table, version, add_up(entries, ["hour_start"], batch.drop("hour_start").columns))
+
+    stream.run(_defect_tallies(stream.rows), count)
     return table.read()
 
 
-def hourly_counters(log: DataFrame) -> DataFrame:
-    """Rows and defects per hour of receipt, repeats included; works on batches and streams alike."""
-    return (
-        type_cells(log)
-        .groupBy(slot_start("received_at", 60).alias("hour_start"))
-        .agg(
-            F.count("*").alias("rows_in"),
-            F.count_if(F.col(ID).isNull()).alias("missing_ids"),
-            F.count_if(~F.col("amount_is_valid")).alias("bad_amounts"),
-            F.count_if(F.col("initiated_at").isNull()).alias("missing_initiated_at"),
-            F.count_if(F.array_contains(F.array(*LABEL_COLUMNS), UNKNOWN)).alias("unknown_labels"),
-            F.count_if(times_run_backwards()).alias("out_of_order"),
-        )
-    )
+def _defect_tallies(log: DataFrame) -> DataFrame:
+    """What each row, repeats included, adds to the counters of its hour of receipt."""
+    counted = {
+        "rows_in": F.lit(True),
+        "missing_ids": F.col(ID).isNull(),
+        "bad_amounts": ~F.col("amount_is_valid"),
+        "missing_initiated_at": F.col("initiated_at").isNull(),
+        "unknown_labels": F.array_contains(F.array(*LABEL_COLUMNS), UNKNOWN),
+        "out_of_order": times_run_backwards(),
+    }
+    tallies = (condition.cast("int").alias(name) for name, condition in counted.items())
+    return type_cells(log).select(slot_start("received_at", 60).alias("hour_start"), *tallies)

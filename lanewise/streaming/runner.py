@@ -33,13 +33,12 @@ class LogStream:
         self._checkpoint = f"{output}/checkpoint"
         self._pace = pace
 
-    def run(self, rows: DataFrame, apply: Callable[[DataFrame, int], object], mode: str = "append") -> None:
+    def run(self, rows: DataFrame, apply: Callable[[DataFrame, int], None]) -> None:
         """Call ``apply(batch, version)`` for each micro-batch of ``rows``; versions count from 1."""
         every = self._pace.every_seconds
         trigger = {"processingTime": f"{every} seconds"} if every else {"availableNow": True}
         query = (
-            rows.writeStream.outputMode(mode)
-            .foreachBatch(lambda batch, batch_id: apply(batch, batch_id + 1))
+            rows.writeStream.foreachBatch(lambda batch, batch_id: apply(batch, batch_id + 1))
             .option("checkpointLocation", self._checkpoint)
             .trigger(**trigger)
             .start()

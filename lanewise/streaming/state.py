@@ -33,7 +33,7 @@ def looked_up(
     """The ``columns`` of the rows that the ``arrived`` items, one row each, had in the table before this batch.
 
     Both are cached for the duration. The planner then knows the true size of the arrivals and broadcasts
-    their keys only if they are few, and files outside their range of keys are skipped.
+    their keys only if they are few, and files outside their range of the first key column are skipped.
     """
     if table.version(version - 1) is None:
         yield arrived.select(*columns).limit(0)
@@ -41,7 +41,8 @@ def looked_up(
     table.forget_before(version - KEPT_VERSIONS)
     table.compact(version - 1)
     with _cached(arrived):
-        nearby = table.read(version - 1).where(_in_range_of(arrived, table.key[0]))
+        leading = F.col(table.key[0])
+        nearby = table.read(version - 1).where(leading.between(*arrived.agg(F.min(leading), F.max(leading)).first()))
         earlier = nearby.join(arrived.select(*table.key), table.key, "semi")
         with _cached(earlier.select(*columns)) as rows:
             yield rows
@@ -109,12 +110,6 @@ class RunningTotals:
         publish(self._totals, version, totals)
 
 
-def _in_range_of(rows: DataFrame, name: str) -> Column:
-    """The column lies between its extremes in ``rows``; they travel as text, which keeps times free of zones."""
-    extremes = rows.agg(F.min(name).cast("string"), F.max(name).cast("string")).first()
-    return F.col(name).between(*(F.lit(text).cast(rows.schema[name].dataType) for text in extremes))
-
-
 @contextmanager
 def _cached(rows: DataFrame) -> Iterator[DataFrame]:
     rows.persist()

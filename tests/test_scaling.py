@@ -1,15 +1,19 @@
 """The physical plans have the shape that large tables need."""
 
 import re
+from datetime import timedelta
 from types import SimpleNamespace
 
 import pytest
 
 from lanewise.errors import LanewiseError
-from lanewise.plans import cleaning, quality, queries, report, uploads
+from lanewise.plans import cleaning, quality, queries, report, uploads, value_shift
+from lanewise.plans.selections import Selection
+from lanewise.sources.inputs import read_facts
+from lanewise.sources.outputs import write_parquet
 from lanewise.sources.tables import EVENTS, FACTS, read_table
 from lanewise.sources.workspace import materialize, work_folder
-from tests.support import assert_same_rows, tuples
+from tests.support import NOON, assert_same_rows, fact, facts_of, tuples
 
 
 @pytest.fixture
@@ -45,6 +49,20 @@ def test_the_report_scans_once_for_its_anchor_and_once_for_all_views(spark, awkw
     assert len(set(re.findall("ReadSchema: (.*)", plan))) == 2
 
 
+def test_a_table_stored_by_date_is_read_only_on_the_days_in_question(spark, settings, tmp_path):
+    year = facts_of(spark, [fact(day, at=NOON - timedelta(days=day)) for day in range(0, 365, 20)] + [fact(1, at=None)])
+    write_parquet(year, str(tmp_path), partition_by=["initiated_date"])
+    by_date = read_facts(spark, str(tmp_path))
+    one_day = Selection(start_date=NOON.date(), end_date=NOON.date())
+    settings("spark.sql.adaptive.enabled", "false")
+
+    for analysis, rows_read in ((value_shift.size_and_count_effects, 5), (one_day.of, 2)):
+        result = analysis(by_date)
+        assert_same_rows(result.collect(), analysis(year))
+        scan = result._jdf.queryExecution().executedPlan().collectLeaves().head()
+        assert scan.metrics().apply("numOutputRows").value() == rows_read
+
+
 def test_a_selection_reaches_the_scan(spark, awkward_dir, plan_of):
     pushed = re.search("PushedFilters: (.*), ReadSchema", plan_of(queries.filter_transactions(spark, awkward_dir)))[1]
     for test in ("In(payout_method", "In(status", "LessThan(initiated_at", "GreaterThanOrEqual(amount_usd"):

@@ -95,7 +95,9 @@ def test_summary_refresh_replaces_only_affected_days_and_empties_deserted_ones(s
     untouched = list(output.glob("initiated_date=2026-02-28/part-*"))
 
     updates = write_table(tmp_path, UPDATES, [event(1, "moves", payout_method="mobile_wallet")])
-    for _ in range(2):
+    for stopped_midway in (False, False, True):
+        if stopped_midway:
+            next(output.glob("initiated_date=2026-03-01/part-*")).unlink()
         assert sorted(tuples(daily_summary.refresh_daily_summary(spark, facts_path, updates, str(output)))) == [
             (date(2026, 2, 28), "North -> South", "cash_pickup", 1, 1, 0, 1, 100.0),
             (date(2026, 3, 1), "North -> South", "mobile_wallet", 1, 1, 0, 1, 100.0),
