@@ -37,6 +37,12 @@ def field_count(record: Column) -> Column:
     return F.when(record.contains('"'), F.size(_raw_fields(record))).otherwise(commas + 1)
 
 
+def is_ordinary(line: Column) -> Column:
+    """The line is a whole record whose quotes only enclose fields, which every CSV reader takes alike."""
+    field = rf'(?:"{_IN_QUOTES}"|[^,"]*+)'
+    return ~line.contains("\r") & (~line.contains('"') | line.rlike(rf"^{field}(?:,{field})*+\z"))
+
+
 def opens_quote(text: Column) -> Column:
     """Read from the start of a record, the text ends inside a quoted field."""
     return text.contains('"') & ~text.rlike(rf"^{_FIELD}{_MORE_FIELDS}\z")

@@ -2,7 +2,7 @@
 
 from collections.abc import Iterable, Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from lanewise.functions import cells, lifecycle
@@ -52,22 +52,25 @@ def most_advanced(reports: DataFrame, order: Sequence[str], per: Sequence[str] =
 
 
 def enrich(reports: DataFrame) -> DataFrame:
-    """Add the flags, duration, stage and date that the analyses use to typed reports."""
+    """Add the :func:`derived_columns` to typed reports."""
+    return reports.withColumns(derived_columns())
+
+
+def derived_columns() -> dict[str, Column]:
+    """The flags, duration, stage and date that the analyses use."""
     completed = F.col("status") == "completed"
     consistent = ~lifecycle.times_run_backwards()
     duration = hours_between(F.col("initiated_at"), F.col("completed_at"))
-    return reports.withColumns(
-        {
-            "timestamps_consistent": consistent,
-            "corridor": lifecycle.corridor(),
-            "is_completed": completed,
-            "is_failed": F.col("status") == "failed",
-            "is_dropped_off": ~completed,
-            "time_to_completion_hours": F.when(completed & consistent, duration),
-            "lifecycle_stage": lifecycle.lifecycle_stage(),
-            "initiated_date": day_of("initiated_at"),
-        }
-    )
+    return {
+        "timestamps_consistent": consistent,
+        "corridor": lifecycle.corridor(),
+        "is_completed": completed,
+        "is_failed": F.col("status") == "failed",
+        "is_dropped_off": ~completed,
+        "time_to_completion_hours": F.when(completed & consistent, duration),
+        "lifecycle_stage": lifecycle.lifecycle_stage(),
+        "initiated_date": day_of("initiated_at"),
+    }
 
 
 def build_facts(log: DataFrame, order: Sequence[str] | None = None, per: Sequence[str] = ()) -> DataFrame:

@@ -1,4 +1,4 @@
-"""How clean an event log is: load counts, column profiles, defective cells and times that run backwards."""
+"""How clean the data is: load counts, column profiles, defective cells, backward times and stale flags."""
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -9,6 +9,7 @@ from lanewise.functions.times import hours_between
 from lanewise.operators.totals import add_up, stacked
 from lanewise.plans.cleaning import (
     DECIDING_COLUMNS,
+    derived_columns,
     log_order,
     most_advanced,
     type_cells,
@@ -16,6 +17,9 @@ from lanewise.plans.cleaning import (
 )
 from lanewise.schema import ID, LABEL_COLUMNS, REQUIRED_COLUMNS, STAGE_TIMES, STAGES, STATUS_ORDER, UNKNOWN
 
+# Durations that differ by no more than this were merely rounded differently.
+_SAME_HOURS = 1e-6
+
 
 def quality_report(log: DataFrame) -> DataFrame:
     """Account for every row that loading ``log`` would read, drop, merge, flag and write."""
@@ -122,6 +126,27 @@ def column_profile(log: DataFrame) -> DataFrame:
     )
 
 
+def derived_column_audit(facts: DataFrame) -> DataFrame:
+    """For each derived column of a stored fact table, the rows in which it disagrees with its sources.
+
+    The analyses trust these columns, so a row that was edited after the load skews them unnoticed.
+    """
+    derived = {"amount_is_valid": cells.is_valid_amount(F.col("amount_usd")), **derived_columns()}
+
+    def finding(name: str) -> Column:
+        differs = ~F.col(name).eqNullSafe(derived[name])
+        if name == "time_to_completion_hours":
+            differs = F.coalesce(F.abs(F.col(name) - derived[name]) > _SAME_HOURS, differs)
+        return record(
+            column_name=name,
+            row_count=F.count("*"),
+            disagreeing=F.count_if(differs),
+            example_id=F.min(F.when(differs, F.col(ID))),
+        )
+
+    return facts.agg(one_row_each(map(finding, derived)))
+
+
 def _kept_times(log: DataFrame) -> DataFrame:
     """Status and stage times of the report that a load keeps for each id."""
     order, later_times = log_order(log), STAGE_TIMES[1:]

@@ -109,7 +109,7 @@ def approx_log_heavy_hitters(spark: SparkSession, data_dir: str) -> DataFrame:
     return estimates.heavy_hitters(read_table(spark, data_dir, EVENTS))
 
 
-# Uploaded and older files
+# Uploaded and stored files
 
 
 def validate_csv_files(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -127,6 +127,11 @@ def load_legacy_facts(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_facts(spark, table_path(data_dir, LEGACY_FACTS))
 
 
+def fact_table_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How often each derived column of the stored fact table disagrees with its sources."""
+    return quality.derived_column_audit(read_table(spark, data_dir, FACTS))
+
+
 # The standard views
 
 

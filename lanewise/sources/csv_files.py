@@ -1,12 +1,14 @@
 """Strict reading of CSV files of any size.
 
-With quoted line breaks allowed, Spark's CSV reader gives each file to a single task and lets an unclosed
-quote swallow the rest of it. Here the files are read as text lines, which splits freely, and lines that
-belong to one record are joined afterwards, so a single huge log still uses the whole cluster.
+A first pass over the lines checks the form of the files. If every line is one ordinary record, Spark's CSV
+reader does the rest. With quoted line breaks, though, that reader would give each file to a single task and
+let an unclosed quote swallow the rest of it. Such files are read as text lines, which split freely, and the
+lines of each record are joined afterwards, so a single huge log still uses the whole cluster.
 """
 
-from pyspark.sql import DataFrame, SparkSession, Window, WindowSpec
+from pyspark.sql import DataFrame, Row, SparkSession, Window, WindowSpec
 from pyspark.sql import functions as F
+from pyspark.sql.types import StringType, StructField, StructType
 
 from lanewise.errors import InputError
 from lanewise.functions import csv_text
@@ -26,68 +28,84 @@ def read_csv_cells(spark: SparkSession, path: str) -> DataFrame:
     The files must share one header. Empty cells, and those that a short record lacks, are null. An unclosed
     quote or a record with more fields than the header raises :class:`InputError`.
     """
-    text = F.col("text")
-    records = _read_records(spark, path).select("file", F.struct(*_BLOCK, "line").alias(FILE_POSITION), text)
-    files = materialize(
-        records.groupBy("file").agg(
-            F.min(FILE_POSITION).alias("header_position"),
-            csv_text.fields(F.min_by(text, FILE_POSITION)).alias("header"),
-            F.max(csv_text.field_count(text)).alias("widest"),
-        )
+    lines = _read_lines(spark, path)
+    form = _overall_form(_file_forms(_non_blank(lines)))
+    if form.is_ordinary is None:
+        raise InputError(f"'{path}' is empty")
+    if not form.is_ordinary:
+        return _cells_of_joined_lines(lines, path)
+
+    schema = StructType([StructField(name, StringType()) for name in _column_names(form, path)])
+    cells = spark.read.csv(path, schema, header=True, escape='"', recursiveFileLookup=True)
+    position = F.struct("_metadata.file_path", "_metadata.file_block_start", F.monotonically_increasing_id())
+    return cells.withColumn(FILE_POSITION, position)
+
+
+def _read_lines(spark: SparkSession, path: str) -> DataFrame:
+    scanned = spark.read.text(path, lineSep="\n", recursiveFileLookup=True)
+    return scanned.withColumn("line", F.monotonically_increasing_id()).select(
+        F.col("_metadata.file_path").alias("file"),
+        F.struct("_metadata.file_block_start", F.expr(f"line div {LINES_PER_BLOCK} AS part")).alias("block"),
+        "line",
+        F.col("value").alias("text"),
     )
-    names = _column_names(_shared_header(files, path))
-    cells = (f"nullif(get(fields, {index}), '') AS {quoted(name)}" for index, name in enumerate(names))
-    return (
-        records.join(files, "file")
-        .where(F.col(FILE_POSITION) != F.col("header_position"))
-        .withColumn("fields", computed_once(csv_text.fields(text)))
-        .selectExpr(*cells, FILE_POSITION)
+
+
+def _non_blank(records: DataFrame) -> DataFrame:
+    """The file, position and text, without a carriage return at its end, of every record that has any."""
+    return records.where(~F.col("text").rlike(r"^[ \t]*+\r?\z")).select(
+        "file",
+        F.struct(*_BLOCK, "line").alias(FILE_POSITION),
+        F.expr("if(endswith(text, char(13)), left(text, length(text) - 1), text) AS text"),
+    )
+
+
+def _file_forms(records: DataFrame) -> DataFrame:
+    text = F.col("text")
+    return records.groupBy("file").agg(
+        F.min(FILE_POSITION).alias("header_position"),
+        csv_text.fields(F.min_by(text, FILE_POSITION)).alias("header"),
+        F.max(csv_text.field_count(text)).alias("widest"),
+        F.bool_and(csv_text.is_ordinary(text)).alias("is_ordinary"),
     )
 
 
-def _shared_header(files: DataFrame, path: str) -> list[str]:
-    found = files.agg(
-        F.min("header").alias("header"),
-        (F.min("header") != F.max("header")).alias("headers_differ"),
-        F.min(F.when(F.col("widest") > F.size("header"), F.col("file"))).alias("too_wide"),
+def _overall_form(files: DataFrame) -> Row:
+    return files.selectExpr(
+        "min(header) AS header",
+        "min(header) != max(header) AS headers_differ",
+        "min(file) FILTER (WHERE widest > size(header)) AS too_wide",
+        "bool_and(is_ordinary) AS is_ordinary",
     ).first()
-    if found.header is None:
-        raise InputError(f"'{path}' is empty")
-    if found.too_wide:
-        raise InputError(f"'{found.too_wide}' cannot be parsed: a record has more fields than the header")
-    if found.headers_differ:
-        raise InputError(f"the files in '{path}' have different headers; load them as uploads instead")
-    return found.header
 
 
-def _column_names(header: list[str]) -> list[str]:
-    """Header names made unique: of a repeated name the first counts, and later ones get their position."""
+def _column_names(form: Row, path: str) -> list[str]:
+    """The names in the header of well-formed files; of a repeated name the first counts."""
+    if form.too_wide:
+        raise InputError(f"'{form.too_wide}' cannot be parsed: a record has more fields than the header")
+    if form.headers_differ:
+        raise InputError(f"the files in '{path}' have different headers; load them as uploads instead")
     names: list[str] = []
-    for position, name in enumerate(header, start=1):
+    for position, name in enumerate(form.header, start=1):
         while not name or name.lower() in map(str.lower, names):
             name = f"{name or 'column'}_{position}"
         names.append(name)
     return names
 
 
-def _read_records(spark: SparkSession, path: str) -> DataFrame:
-    """The text of every non-blank record, with the file, block and line at which it starts."""
-    text = F.col("value")
+def _cells_of_joined_lines(lines: DataFrame, path: str) -> DataFrame:
+    text = F.col("text")
+    quoting = {"opens": csv_text.opens_quote(text), "keeps_open": csv_text.keeps_quote_open(text)}
     # Line numbers depend on how a scan splits the files, so they are fixed by writing them down.
-    scanned = spark.read.text(path, lineSep="\n", recursiveFileLookup=True)
-    lines = materialize(
-        scanned.withColumn("line", F.monotonically_increasing_id()).select(
-            F.col("_metadata.file_path").alias("file"),
-            F.struct("_metadata.file_block_start", F.expr(f"line div {LINES_PER_BLOCK} AS part")).alias("block"),
-            "line",
-            text.alias("text"),
-            csv_text.opens_quote(text).alias("opens"),
-            csv_text.keeps_quote_open(text).alias("keeps_open"),
-        )
-    )
-    records = lines if lines.where("opens").isEmpty() else materialize(_join_broken_records(lines))
-    return records.where(~F.col("text").rlike(r"^[ \t]*+\r?\z")).withColumn(
-        "text", F.expr("if(endswith(text, char(13)), left(text, length(text) - 1), text)")
+    records = materialize(_non_blank(_join_broken_records(materialize(lines.withColumns(quoting)))))
+    files = materialize(_file_forms(records))
+    names = _column_names(_overall_form(files), path)
+    cells = (f"nullif(get(fields, {index}), '') AS {quoted(name)}" for index, name in enumerate(names))
+    return (
+        records.join(files, "file")
+        .where(F.col(FILE_POSITION) != F.col("header_position"))
+        .withColumn("fields", computed_once(csv_text.fields(text)))
+        .selectExpr(*cells, FILE_POSITION)
     )
 
 

@@ -35,6 +35,10 @@ def accepted_records(data_dir):
                 yield file["file_id"], number, *values
 
 
+def three_cells_each(text):
+    return [tuple(cell or None for cell in [*record, "", ""][:3]) for record in csv_rules.parse(text)[1:]]
+
+
 def assert_uploads_are_read_by_the_rules(spark, data_dir):
     files = stored_rows(data_dir, UPLOADS)
     verdicts = [(file["file_id"], file["file_name"], *csv_rules.verdict(file["content"])) for file in files]
@@ -108,8 +112,28 @@ def test_a_large_file_reads_the_same_however_it_is_split(spark, settings, tmp_pa
     cells = read_csv_cells(spark, str(tmp_path / "log.csv"))
     settings("spark.sql.files.maxPartitionBytes", 10**6)
 
-    expected = [tuple(cell or None for cell in [*record, "", ""][:3]) for record in csv_rules.parse(text)[1:]]
-    assert tuples(cells.orderBy(FILE_POSITION).select("a", "b", "c")) == expected
+    assert tuples(cells.orderBy(FILE_POSITION).select("a", "b", "c")) == three_cells_each(text)
+
+
+def test_files_of_ordinary_lines_go_to_the_built_in_reader_and_read_by_the_same_rules(spark, settings, tmp_path):
+    chance = random.Random(6)
+
+    def field():
+        text = "".join(chance.choices(("a", "é", " ", "\t", ",", '"', '"', "\\", "#", "NA"), k=chance.randrange(5)))
+        return '"' + text.replace('"', '""') + '"' if set(text) & set(',"') or chance.random() < 0.2 else text
+
+    expected = []
+    for name, line_end in (("1.csv", "\n"), ("2.csv", "\r\n")):
+        lines = [",".join(field() for _ in range(chance.randrange(4))) for _ in range(4000)]
+        text = line_end.join(["\ufeff", 'a,"b",a', *lines])
+        (tmp_path / name).write_bytes(text.encode())
+        expected += three_cells_each(text)
+    settings("spark.sql.files.maxPartitionBytes", 5000)
+
+    cells = read_csv_cells(spark, str(tmp_path))
+
+    assert [file[-4:] for file in cells.inputFiles()] == [".csv", ".csv"]
+    assert tuples(cells.orderBy(FILE_POSITION).select("a", "b", "a_3")) == expected
 
 
 def test_every_value_survives_the_csv_round_trip(spark, tmp_path):
