@@ -1,6 +1,6 @@
 """The form of CSV text, as expressions.
 
-Spark's CSV reader cannot tell an unclosed quote from a long field and cannot judge files one by one, which
+Spark's CSV reader cannot tell an unclosed quote from a long field and cannot check files one by one, which
 validation needs. The form used here: a field that starts with a double quote may hold commas, line breaks
 and doubled quotes; in any other field a quote is plain text; records end with LF or CRLF. The patterns are
 possessive, so they take linear time and constant stack on fields of any length.

@@ -46,6 +46,10 @@ class Location:
         """A Spark write into this folder has finished."""
         return (self / "_SUCCESS").exists()
 
+    def make_folder(self) -> None:
+        """Create this folder and its parents, if absent."""
+        self._fs.mkdirs(self._hadoop_path)
+
     def mark_complete(self) -> None:
         """Mark a partition of a finished write as a finished table of its own."""
         self._fs.createNewFile((self / "_SUCCESS")._hadoop_path)

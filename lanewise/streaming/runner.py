@@ -1,17 +1,21 @@
 """Reading the event log as a stream, and running a job on its micro-batches."""
 
+import logging
 import posixpath
 from collections.abc import Callable
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 
+from lanewise.errors import OutputError
 from lanewise.schema import REQUIRED_COLUMNS
 from lanewise.sources.files import Location
 from lanewise.sources.inputs import read_parquet
 from lanewise.sources.outputs import require_apart
 from lanewise.sources.tables import EVENTS, table_schema
 
+logger = logging.getLogger(__name__)
+
 
 @dataclass(frozen=True)
 class Pace:
@@ -30,25 +34,35 @@ class LogStream:
     def __init__(self, spark: SparkSession, log_path: str, output: str, pace: Pace = CATCH_UP) -> None:
         require_apart(spark, output, log_path)
         self.rows = _read_stream(spark, log_path, pace.batch_bytes)
-        self._checkpoint = f"{output}/checkpoint"
+        self._checkpoint = _checkpoint_in(Location(spark, output))
         self._pace = pace
 
     def run(self, rows: DataFrame, apply: Callable[[DataFrame, int], None]) -> None:
         """Call ``apply(batch, version)`` for each micro-batch of ``rows``; versions count from 1."""
+
+        def apply_batch(batch: DataFrame, batch_id: int) -> None:
+            apply(batch, batch_id + 1)
+            logger.info("Wrote version %d", batch_id + 1)
+
         every = self._pace.every_seconds
         trigger = {"processingTime": f"{every} seconds"} if every else {"availableNow": True}
-        query = (
-            rows.writeStream.foreachBatch(lambda batch, batch_id: apply(batch, batch_id + 1))
-            .option("checkpointLocation", self._checkpoint)
-            .trigger(**trigger)
-            .start()
-        )
+        writer = rows.writeStream.foreachBatch(apply_batch).option("checkpointLocation", self._checkpoint)
+        query = writer.trigger(**trigger).start()
         try:
             query.awaitTermination()
         finally:
             query.stop()
 
 
+def _checkpoint_in(output: Location) -> str:
+    """Versions are numbered by the checkpoint, so tables that have lost theirs cannot be continued."""
+    checkpoint = output / "checkpoint"
+    if output.names() and not checkpoint.exists():
+        raise OutputError(f"'{output.path}' is not empty but has no checkpoint; choose another path")
+    checkpoint.make_folder()
+    return checkpoint.path
+
+
 def _read_stream(spark: SparkSession, path: str, batch_bytes: int) -> DataFrame:
     """The log with the columns of its files, or with the declared ones while no file has arrived."""
     log = Location(spark, path)

@@ -155,3 +155,4 @@ def test_every_transfer_gets_a_finite_score(spark, awkward_dir):
     facts = read_table(spark, awkward_dir, FACTS)
     scores = [score for (score,) in tuples(unusual.unusualness(facts).select("score"))]
     assert len(scores) == facts.count() and all(0 <= score < float("inf") for score in scores)
+    assert queries.unusual_transfers(spark, awkward_dir).first().score == max(scores)

@@ -1,6 +1,8 @@
 """Streams give the batch result whatever the arrival order, the batch size and the restarts."""
 
 import os
+import time
+from concurrent.futures import ThreadPoolExecutor
 from datetime import date
 from pathlib import Path
 
@@ -8,7 +10,7 @@ import pyarrow.parquet as pq
 import pytest
 
 from lanewise import plain_sql
-from lanewise.errors import InputError
+from lanewise.errors import InputError, OutputError
 from lanewise.sources import versioned
 from lanewise.sources.tables import EVENTS, FACTS, UPDATES, table_path
 from lanewise.streaming import alerts, fact_table, landing, lane_kpis, payouts, quality, state, stuck
@@ -34,6 +36,13 @@ def forget_commit(output, batch):
             file.unlink()
 
 
+def wait_for(condition, seconds=120):
+    deadline = time.monotonic() + seconds
+    while not condition():
+        assert time.monotonic() < deadline
+        time.sleep(0.1)
+
+
 @pytest.mark.parametrize("name", STREAMS)
 def test_stream_survives_shuffled_batches_and_a_replay(spark, awkward_dir, tmp_path, name):
     follows_updates = name == "stream_lane_kpis"
@@ -79,6 +88,27 @@ def test_a_long_run_corrects_its_totals_and_tidies_its_tables(spark, tmp_path, m
     assert len(list((tmp_path / "out" / "items").iterdir())) < len(batches)
 
 
+def test_a_following_stream_picks_up_files_that_arrive_in_an_empty_folder(spark, tmp_path):
+    (tmp_path / "log").mkdir()
+    counters = versioned.VersionedTable(spark, str(tmp_path / "out" / "counters"))
+    with ThreadPoolExecutor(1) as thread:
+        job = thread.submit(quality.watch_quality, spark, f"{tmp_path}/log", f"{tmp_path}/out", Pace(every_seconds=1))
+        try:
+            wait_for(lambda: spark.streams.active)
+            os.link(write_table(tmp_path, EVENTS, [event(1), event(2, None)]), tmp_path / "log" / "1.parquet")
+            wait_for(counters.version)
+        finally:
+            for query in spark.streams.active:
+                query.stop()
+    assert [row[1:3] for row in tuples(job.result())] == [(2, 1)]
+
+
+def test_tables_without_their_checkpoint_are_not_continued(spark, tmp_path):
+    (tmp_path / "out" / "counters").mkdir(parents=True)
+    with pytest.raises(OutputError, match="has no checkpoint"):
+        quality.watch_quality(spark, write_table(tmp_path, EVENTS, [event(1)]), str(tmp_path / "out"))
+
+
 def test_stream_checks_the_required_columns(spark, tmp_path):
     spark.range(1).write.parquet(str(tmp_path / "log"))
     with pytest.raises(InputError, match="lacks required columns"):
