@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from lanewise.functions.times import day_of
 from lanewise.plans.merging import daily_ledger, daily_outcomes
 from lanewise.schema import ID, REQUIRED_COLUMNS
+from lanewise.session import shuffle_width
 from lanewise.sources.files import Location
 from lanewise.sources.inputs import read_event_log, read_facts
 from lanewise.sources.outputs import require_apart, write_parquet
@@ -69,11 +70,10 @@ def commit_day(day: date, staging: Location, table: VersionedTable, ledger: Loca
 
     After a stop between the two, the next run stages the day again from the table as it stood before it.
     """
-    partition = f"load_date={day}"
-    changes = staging / "outcomes" / "is_applied=true" / partition
+    changes, entry = staging / "outcomes" / f"applied_on={day}", f"load_date={day}"
     if changes.exists():
         table.upsert_folder(version_of(day), changes)
-    (staging / "ledger" / partition).move_to(ledger / partition)
+    (staging / "ledger" / entry).move_to(ledger / entry)
     logger.info("Finished %s", day)
 
 
@@ -93,10 +93,11 @@ def version_of(day: date) -> int:
 
 def _stage_days(stored: DataFrame, table_rows: int, updates: DataFrame, staging: Location) -> None:
     """Write the changes and the ledger entry of every pending day, with one scan of the table for all."""
-    folders = ["is_applied", "load_date"]
-    outcomes = daily_outcomes(stored, updates).withColumn("is_applied", F.expr("string(load_outcome != 'stale')"))
-    staged = write_parquet(outcomes.hint("rebalance", *folders), (staging / "outcomes").path, partition_by=folders)
-    write_parquet(daily_ledger(updates, staged, table_rows), (staging / "ledger").path, partition_by=["load_date"])
+    applied_on = F.expr("if(load_outcome = 'stale', NULL, load_date)")
+    outcomes = daily_outcomes(stored, updates).withColumn("applied_on", applied_on).hint("rebalance", "applied_on")
+    staged = write_parquet(outcomes, (staging / "outcomes").path, partition_by=["applied_on"])
+    entries = daily_ledger(updates, staged, table_rows).repartition(shuffle_width(staging.spark), "load_date")
+    write_parquet(entries, (staging / "ledger").path, partition_by=["load_date"])
 
 
 def _days(ledger: Location) -> list[date]:
