@@ -8,8 +8,9 @@ from lanewise.functions.columns import named, record
 from lanewise.functions.numbers import FLOAT_NOISE
 from lanewise.sources.workspace import materialize
 
-SEED_SENDERS = 4096
-SEED_TRIALS = 8
+# Starts are compared on a grid of 17 x 17 x 17 cells, each half a standard deviation wide.
+GRID_STEP, GRID_REACH = 0.5, 8
+STARTS = 8
 MAX_PASSES = 100
 # The fit has settled when no more than this share of senders is nearer to another segment's mean.
 SETTLED_SHARE = 0.01
@@ -22,8 +23,8 @@ Centres = list[list[float]]
 def segment_senders(facts: DataFrame, segments: int = 4) -> DataFrame:
     """One row per sender with its behaviour and its ``segment``, numbered from 1.
 
-    Several starts are tried on a small, repeatable sample to choose the initial centres. Spark then
-    refines them over all senders, which from a good start takes a few passes rather than dozens.
+    All senders are first counted into a coarse grid of fixed size, on which several starts are cheap to
+    try. The best is then refined over the senders themselves, which takes a few passes rather than dozens.
     """
     senders = materialize(
         facts.where("sender_id IS NOT NULL AND amount_is_valid AND amount_usd > 0")
@@ -35,10 +36,11 @@ def segment_senders(facts: DataFrame, segments: int = 4) -> DataFrame:
         )
     )
     points = _standardised(senders)
-    sample = points.orderBy(F.xxhash64("sender_id")).limit(SEED_SENDERS).select(*_COORDINATES).collect()
-    if not sample:
+    grid = _grid(points).collect()
+    if not grid:
         return senders.withColumn("segment", F.lit(1))
-    centres = _refine(points, _initial_centres(np.array(sample), segments), segments)
+    cells, weights = (np.array([cell[name] for cell in sorted(grid)]) for name in ("mean", "members"))
+    centres = _refine(points, _initial_centres(cells, weights, segments), segments)
     return points.select(*senders.columns, (_nearest(centres)["index"] + 1).alias("segment"))
 
 
@@ -53,18 +55,27 @@ def _standardised(senders: DataFrame) -> DataFrame:
     return raw.withColumns(scaled)
 
 
+def _grid(points: DataFrame) -> DataFrame:
+    """The number and the mean of the points in each cell; the outermost cells are open-ended."""
+    place = (
+        F.greatest(F.least(F.rint(F.col(name) / GRID_STEP), F.lit(GRID_REACH)), F.lit(-GRID_REACH))
+        for name in _COORDINATES
+    )
+    return points.groupBy(*place).agg(*_size_and_mean())
+
+
+def _size_and_mean() -> list[Column]:
+    return named({"members": F.count("*"), "mean": F.array(*map(F.avg, _COORDINATES))})
+
+
 def _refine(points: DataFrame, centres: Centres, segments: int) -> Centres:
     """Lloyd's passes over all points; returns centres whose segments have settled."""
     previous = None
     for _ in range(MAX_PASSES):
         has_moved = F.col("nearest.index") != _nearest(previous)["index"] if previous else F.lit(True)
-        description = {
-            "members": F.count("*"),
-            "moved": F.count_if(has_moved),
-            "mean": F.array(*map(F.avg, _COORDINATES)),
-        }
+        description = (*_size_and_mean(), F.count_if(has_moved).alias("moved"))
         assigned = points.withColumn("nearest", _nearest(centres))
-        clusters = sorted(assigned.groupBy("nearest.index").agg(*named(description)).collect())
+        clusters = sorted(assigned.groupBy("nearest.index").agg(*description).collect())
         means = [cluster.mean for cluster in clusters]
         spare = _farthest_point(assigned) if len(means) < segments else None
         moved, members = (sum(cluster[name] for cluster in clusters) for name in ("moved", "members"))
@@ -93,21 +104,22 @@ def _nearest(centres: Centres) -> Column:
     return F.array_min(F.array(*(record(distance=distance(at), index=index) for index, at in enumerate(centres))))
 
 
-def _initial_centres(sample: np.ndarray, segments: int) -> Centres:
-    """The tightest of several k-means++ runs on the sample, sorted so that the numbering is stable."""
+def _initial_centres(cells: np.ndarray, weights: np.ndarray, segments: int) -> Centres:
+    """The tightest of several weighted k-means++ runs on the grid, sorted so that the numbering is stable."""
     random = np.random.default_rng(0)
 
     def distances(centres: list[np.ndarray]) -> np.ndarray:
-        return np.stack([((sample - centre) ** 2).sum(axis=1) for centre in centres])
+        return np.stack([((cells - centre) ** 2).sum(axis=1) for centre in centres])
 
     def trial() -> list[np.ndarray]:
-        centres = [random.choice(sample)]
-        while len(centres) < segments and (gaps := distances(centres).min(axis=0)).max() > FLOAT_NOISE:
-            centres.append(random.choice(sample, p=gaps / gaps.sum()))
+        centres = [random.choice(cells, p=weights / weights.sum())]
+        while len(centres) < min(segments, len(cells)):
+            costs = weights * distances(centres).min(axis=0)
+            centres.append(random.choice(cells, p=costs / costs.sum()))
         for _ in range(25):
             nearest = distances(centres).argmin(axis=0)
-            centres = [sample[nearest == index].mean(axis=0) for index in np.unique(nearest)]
+            centres = [np.average(cells, axis=0, weights=weights * (nearest == each)) for each in np.unique(nearest)]
         return centres
 
-    best = min((trial() for _ in range(SEED_TRIALS)), key=lambda centres: distances(centres).min(axis=0).sum())
+    best = min((trial() for _ in range(STARTS)), key=lambda centres: weights @ distances(centres).min(axis=0))
     return sorted(centre.tolist() for centre in best)

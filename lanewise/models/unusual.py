@@ -13,6 +13,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from lanewise.functions.columns import record
+from lanewise.functions.numbers import rounded
 from lanewise.operators.group_summary import with_group_summary
 from lanewise.schema import ID, LANE, STAGE_TIMES
 from lanewise.sources.workspace import materialize
@@ -62,14 +63,14 @@ def unusualness(facts: DataFrame) -> DataFrame:
             "lifecycle",
         )
     )
-    strengths = {name: F.round(F.coalesce(F.abs(name), F.lit(0.0)), 3) for name in SIGNALS}
+    strengths = {name: rounded(F.coalesce(F.abs(name), F.lit(0.0)), 3) for name in SIGNALS}
     strongest = F.greatest(*(record(strength=F.col(name), reason=name) for name in SIGNALS))
     return (
         _with_sender_signal(in_lane)
         .withColumns(strengths)
         .select(
             *_CONTEXT,
-            F.round(F.sqrt(sum(F.col(name) ** 2 for name in SIGNALS)), 3).alias("score"),
+            rounded(F.sqrt(sum(F.col(name) ** 2 for name in SIGNALS)), 3).alias("score"),
             strongest["reason"].alias("reason"),
             *(F.col(name).alias(f"{name}_signal") for name in SIGNALS),
         )

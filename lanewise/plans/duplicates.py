@@ -13,7 +13,6 @@ def superseded_reports(log: DataFrame) -> DataFrame:
     """Every report that a load discards, the report that it keeps instead, and what decided."""
     reports = (
         typed_reports(log, DECIDING_COLUMNS, keep=["event_seq"])
-        .where("event_seq IS NOT NULL")
         .distinct()
         .withColumn("progress", lifecycle.progress())
     )

@@ -6,12 +6,10 @@ never completes, and each extra spelling of a label splits off a tiny corridor o
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from lanewise.functions import cells
-from lanewise.functions.columns import record
-from lanewise.operators.group_summary import with_group_summary
 from lanewise.plans.cleaning import typed_reports
 from lanewise.schema import ID, LABEL_COLUMNS
 
@@ -29,11 +27,11 @@ def id_variants(log: DataFrame) -> DataFrame:
             F.bool_or(F.col("status") == "completed").alias("is_completed"),
         )
     )
-    return _variants(spellings, ID, _folded(ID), weight="reports", carry=["is_completed"]).selectExpr(
+    return _variants(spellings, ID, _folded(ID), weight="reports").selectExpr(
         ID,
         "reports",
-        "usual.spelling AS usual_id",
-        "usual.weight AS usual_reports",
+        "usual.transaction_id AS usual_id",
+        "usual.reports AS usual_reports",
         "is_completed != usual.is_completed AS false_dropoff",
     )
 
@@ -49,7 +47,7 @@ def label_variants(facts: DataFrame, labels: Sequence[str] = LABEL_COLUMNS) -> D
     )
     meaning = F.concat("column_name", F.lit("="), _folded("label"))
     return _variants(spellings, "label", meaning, weight="transactions").selectExpr(
-        "column_name", "label", "transactions", "usual.spelling AS usual_label", "usual.weight AS usual_transactions"
+        "column_name", "label", "transactions", "usual.label AS usual_label", "usual.transactions AS usual_transactions"
     )
 
 
@@ -58,15 +56,15 @@ def _folded(name: str) -> Column:
     return F.nullif(F.lower(F.btrim(name, F.lit(cells.WHITE_SPACE))), F.lit(""))
 
 
-def _variants(spellings: DataFrame, name: str, meaning: Column, weight: str, carry: Sequence[str] = ()) -> DataFrame:
-    """The spellings that are not the ``usual`` one of their meaning: the heaviest, then shortest, then first."""
-    candidate = record(
-        rarity=-F.col(weight),
-        length=F.length(name),
-        spelling=F.col(name),
-        weight=F.col(weight),
-        **{carried: F.col(carried) for carried in carry},
+def _variants(spellings: DataFrame, name: str, meaning: Column, weight: str) -> DataFrame:
+    """The spellings that are not the ``usual`` one of their meaning: the heaviest, then shortest, then first.
+
+    The window sees one row per distinct spelling, however often each occurs.
+    """
+    commonest_first = Window.partitionBy("meaning").orderBy(F.desc(weight), F.length(name), name)
+    return (
+        spellings.withColumn("meaning", meaning)
+        .where("meaning IS NOT NULL")
+        .withColumn("usual", F.first(F.struct(*spellings.columns)).over(commonest_first))
+        .where(F.col(name) != F.col("usual")[name])
     )
-    keyed = spellings.withColumn("meaning", meaning).where("meaning IS NOT NULL")
-    compared = with_group_summary(keyed, "meaning", spread_by=name, summaries={"usual": (F.min, candidate)})
-    return compared.where(F.col(name) != F.col("usual.spelling"))

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Iterator
 from dataclasses import dataclass
+from functools import cached_property
 
 from py4j.java_gateway import JavaObject
 from pyspark.sql import SparkSession
@@ -25,14 +26,13 @@ class DataFile:
 class Location:
     """A file, a folder or a glob pattern; ``location / "name"`` is a child."""
 
-    def __init__(self, spark: SparkSession, path: str) -> None:
+    def __init__(self, spark: SparkSession, path: str, file_system: JavaObject | None = None) -> None:
         self.spark = spark
         self.path = str(path)
-        self._hadoop_path = spark._jvm.org.apache.hadoop.fs.Path(self.path)
-        self._fs = self._hadoop_path.getFileSystem(spark._jsc.hadoopConfiguration())
+        self._fs = file_system or self._hadoop_path.getFileSystem(spark._jsc.hadoopConfiguration())
 
     def __truediv__(self, name: str) -> Location:
-        return Location(self.spark, f"{self.path.rstrip('/')}/{name}")
+        return Location(self.spark, f"{self.path.rstrip('/')}/{name}", self._fs)
 
     def exists(self) -> bool:
         """There is a file or folder at this path."""
@@ -100,6 +100,10 @@ class Location:
         """Like :meth:`remove_own`, but only when the application ends."""
         self._fs.deleteOnExit(self._hadoop_path)
 
+    @cached_property
+    def _hadoop_path(self) -> JavaObject:
+        return getattr(self.spark._jvm, "org.apache.hadoop.fs.Path")(self.path)
+
     def _qualified(self) -> str:
         return self._fs.makeQualified(self._hadoop_path).toString().rstrip("/") + "/"
 

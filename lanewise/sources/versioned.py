@@ -1,4 +1,8 @@
-"""A Parquet table that changes by adding folders, so that a stopped job never damages it."""
+"""A Parquet table that changes by adding folders, so that a stopped job never damages it.
+
+The updating jobs need an atomic replace and an upsert, which plain Parquet lacks. Where a table format such as
+Delta Lake or Iceberg is available, this is the one class to swap for it.
+"""
 
 import re
 from collections.abc import Sequence

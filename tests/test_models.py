@@ -122,8 +122,8 @@ def test_segments_are_tight_settled_and_repeatable(spark, data_dir):
 
 
 @pytest.mark.parametrize("distinct", [0, 1, 4])
-def test_every_distinct_point_gets_a_segment_even_if_the_seed_sample_misses_it(spark, monkeypatch, distinct):
-    monkeypatch.setattr(segments, "SEED_SENDERS", 2)
+def test_every_distinct_point_gets_a_segment_even_if_all_share_a_grid_cell(spark, monkeypatch, distinct):
+    monkeypatch.setattr(segments, "GRID_STEP", 100.0)
     amounts = [10.0] * 50 * bool(distinct) + [20.0, 30.0, 40.0][: max(distinct - 1, 0)]
     facts = facts_of(spark, [fact(sender, amount, sender_id=sender) for sender, amount in enumerate(amounts)])
     assert {row.segment for row in segments.segment_senders(facts).collect()} == set(range(1, distinct + 1))
