@@ -1 +1,5 @@
-"""The analyses: functions from DataFrames to DataFrames that know nothing of paths or formats."""
+"""The analyses: functions from DataFrames to DataFrames that know nothing of paths or formats.
+
+Most are lazy. Those that iterate, or that join a small result back to the facts, run jobs when they are called
+and keep working tables in the shared folder; see :mod:`lanewise.sources.workspace`.
+"""

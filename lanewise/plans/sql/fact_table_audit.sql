@@ -16,8 +16,8 @@ WITH reports AS (
            s.lifecycle_stage IS DISTINCT FROM d.lifecycle_stage AS lifecycle_stage,
            s.initiated_date IS DISTINCT FROM d.initiated_date AS initiated_date
     FROM processed_transactions s JOIN ({{enriched_reports}}) d USING (transaction_id)
+), listed AS (
+    SELECT count(*) AS row_count, list(if(COLUMNS(* EXCLUDE (transaction_id)), transaction_id, NULL)) FROM compared
 )
-SELECT column_name, count(*) AS row_count, count(*) FILTER (differs) AS disagreeing,
-       min(transaction_id) FILTER (differs) AS example_id
-FROM compared UNPIVOT (differs FOR column_name IN (COLUMNS(* EXCLUDE (transaction_id))))
-GROUP BY column_name
+SELECT column_name, row_count, coalesce(list_count(ids), 0) AS disagreeing, list_min(ids) AS example_id
+FROM listed UNPIVOT INCLUDE NULLS (ids FOR column_name IN (COLUMNS(* EXCLUDE (row_count))))

@@ -8,9 +8,10 @@ from lanewise.plans import dashboard, kpis, report
 from lanewise.plans.selections import Selection, drill_through
 from tests.support import assert_same_rows, fact, facts_of, tuples
 
+SPEEDS = {"cash": "instant", "bank": "slow"}
 ROWS = [
-    fact(name, amount, status, at and datetime.fromisoformat(at), corridor=corridor, payout_method=method,
-         delivery_speed_label={"cash": "instant", "bank": "slow"}[method])
+    fact(name, amount, status, at and datetime.fromisoformat(at))
+    | {"corridor": corridor, "payout_method": method, "delivery_speed_label": SPEEDS[method]}
     for name, corridor, method, amount, status, at in [
         ("prior", "A", "cash", 200.0, "completed", "2025-04-10"),
         ("last edge", "A", "cash", 100.0, "completed", "2025-05-02"),
