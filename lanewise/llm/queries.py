@@ -3,9 +3,20 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lanewise.llm import bpe, decontamination, exact_dedup, near_dedup, toxicity
+from lanewise.llm import bpe, decontamination, exact_dedup, licenses, near_dedup, quality, token_counts, toxicity
 from lanewise.llm.samples import is_held_out
-from lanewise.llm.tables import BENCHMARK, BYTE_BPE_FILE, DOCUMENTS, LABELS, read_text_table, tokenizer_path
+from lanewise.llm.tables import (
+    BENCHMARK,
+    BYTE_BPE_FILE,
+    DOCUMENTS,
+    LABELS,
+    PIECES_FILE,
+    read_text_table,
+    tokenizer_path,
+)
+
+# The scale that the two labels of a document make together.
+JUNK, READABLE_BUT_TOXIC, GOOD = GRADES = (0, 1, 2)
 
 
 def exact_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -35,6 +46,28 @@ def bpe_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def document_token_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document's number of tokens under a unigram model of the SentencePiece vocabulary."""
+    model = token_counts.UnigramModel.from_file(tokenizer_path(PIECES_FILE))
+    counted = token_counts.with_token_counts(read_text_table(spark, data_dir, DOCUMENTS), model)
+    return counted.select("doc_id", "lang", "source", "n_tokens")
+
+
+def document_licenses(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document with the licenses whose notices it holds."""
+    return licenses.scan_licenses(read_text_table(spark, data_dir, DOCUMENTS))
+
+
+def quality_grades(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document's expected grade, and whether it is likely better than junk; a third of the labels is held out."""
+    docs, labels = (read_text_table(spark, data_dir, name) for name in (DOCUMENTS, LABELS))
+    readable_grade = F.when(F.col("toxic") == 1, READABLE_BUT_TOXIC).otherwise(GOOD)
+    grade = F.when(F.col("quality") == 0, JUNK).when(F.col("quality") == 1, readable_grade)
+    model = quality.fit_quality(docs, labels.where(~is_held_out()).withColumn("grade", grade), GRADES)
+    graded = quality.with_quality(docs, model, least_grade=READABLE_BUT_TOXIC)
+    return graded.select("doc_id", "expected_grade", "tail_probability", "selected", is_held_out().alias("held_out"))
+
+
 def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document's toxicity, from a model that has not seen the labels of the held-out third."""
     docs = read_text_table(spark, data_dir, DOCUMENTS)
