@@ -5,6 +5,9 @@ from pyspark.sql import functions as F
 
 from lanewise.functions.columns import column, record
 
+# Bounds the broadcast of a Bloom filter, which is then 32 MB of bits and selective up to some 50 million keys.
+MAX_FILTER_WORDS = 1 << 22
+
 
 def text_of(text_col: str) -> Column:
     """The text column, empty where it is null."""
@@ -26,6 +29,20 @@ def keyed_rows(docs: DataFrame, id_col: str, text_col: str) -> DataFrame:
     return docs.select(document_key(id_col, text_col).alias("key"), F.struct("*").alias("row"))
 
 
+def possibly_among(rows: DataFrame, keys: DataFrame) -> DataFrame:
+    """The rows whose ``key`` is in ``keys``, and a few others, without shuffling the rows.
+
+    This is a Bloom filter with three bits of one 64-bit word per key. It spares a later join most of its shuffle;
+    with too many keys for its size it merely lets more rows through.
+    """
+    key_hash = F.xxhash64("key")
+    word = F.shiftrightunsigned(key_hash, 18) % min(keys.count() // 4 + 1, MAX_FILTER_WORDS)
+    bits = F.expr(" | ".join(f"shiftleft(1L, int(shiftright(xxhash64(key), {shift}) & 63))" for shift in (0, 6, 12)))
+    words = keys.groupBy(word.alias("word")).agg(F.bit_or(bits).alias("set_bits"))
+    probed = rows.withColumn("word", word).join(F.broadcast(words), "word")
+    return probed.where(bits.bitwiseAND(F.col("set_bits")) == bits).drop("word", "set_bits")
+
+
 def one_row_for_each(keys: DataFrame, docs: DataFrame, id_col: str, text_col: str) -> DataFrame:
     """One whole row for each document in ``keys``; of repeated rows it is always the same one.
 

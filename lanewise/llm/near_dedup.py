@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 
 from lanewise.llm.batches import offsets_of
 from lanewise.llm.components import connected_components, renamed
-from lanewise.llm.documents import keyed_texts, one_row_for_each
+from lanewise.llm.documents import keyed_texts, one_row_for_each, possibly_among
 from lanewise.llm.minhash import Similarity, shingles, sketch
 from lanewise.sources.workspace import materialize
 
@@ -63,9 +63,8 @@ def _verdicts(texts: DataFrame, rule: Similarity) -> DataFrame:
     )
     members = _shared_buckets(nodes)
     candidates = materialize(nodes.join(members.select("node").distinct(), "node").select("key", "node"))
-    sets = materialize(
-        texts.join(candidates, "key").dropDuplicates(["key"]).select("node", shingles("text", rule).alias("shingles"))
-    )
+    wanted = possibly_among(texts, candidates).dropDuplicates(["key"]).join(candidates, "key")
+    sets = materialize(wanted.select("node", shingles("text", rule).alias("shingles")))
     by_stars = connected_components(_star_links(members, sets, rule))
     by_pools = connected_components(_pool_links(_pools(members, by_stars), sets, rule))
 

@@ -11,6 +11,7 @@ import pytest
 
 from lanewise.llm import near_dedup, queries
 from lanewise.llm.components import connected_components
+from lanewise.llm.documents import possibly_among
 from lanewise.llm.minhash import OnePermutationHasher, Similarity, shingle_sets
 from lanewise.llm.near_dedup import drop_near_copies, near_copies
 from tests.llm.corpora import documents, edited, made_up_words, prose, with_clashing_columns
@@ -63,6 +64,14 @@ def test_a_long_chain_and_a_large_star_are_one_component_each(spark, settings):
     assert sorted(map(sorted, groups.values())) == [[-1, *range(1000, 1600)], list(range(601)), [5000]]
 
 
+@pytest.mark.parametrize(("words", "most_passed"), [(1 << 22, 1300), (1, 10_000)])
+def test_the_key_filter_loses_no_row_however_full_it_is(spark, monkeypatch, words, most_passed):
+    monkeypatch.setattr("lanewise.llm.documents.MAX_FILTER_WORDS", words)
+    rows = spark.range(10_000).toDF("key")
+    passed = {key for (key,) in tuples(possibly_among(rows, rows.where("key % 10 = 0")))}
+    assert passed >= set(range(0, 10_000, 10)) and len(passed) <= most_passed
+
+
 @pytest.fixture(scope="module")
 def families():
     """A large family of edited copies, a chain of drifting ones, and short texts that share only boilerplate."""
