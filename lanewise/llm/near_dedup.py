@@ -23,6 +23,7 @@ from lanewise.llm.batches import offsets_of
 from lanewise.llm.components import connected_components, renamed
 from lanewise.llm.documents import keyed_texts, one_row_for_each, possibly_among
 from lanewise.llm.minhash import Similarity, shingles, sketch
+from lanewise.session import shuffle_width
 from lanewise.sources.workspace import materialize
 
 SHINGLES_PER_BLOCK = 1 << 16
@@ -119,7 +120,9 @@ def _pool_links(pools: DataFrame, sets: DataFrame, rule: Similarity) -> DataFram
     def compare(tile: pa.Table) -> pa.Table:
         return _joining_links(tile, rule)
 
-    return _tiles(entrants).groupBy("host", "tile").applyInArrow(compare, "a bigint, b bigint")
+    # Without the explicit shuffle, Spark would keep the rows dealt by host, with all tiles of a pool in one task.
+    tiles = _tiles(entrants).repartition(shuffle_width(pools.sparkSession), "host", "tile")
+    return tiles.groupBy("host", "tile").applyInArrow(compare, "a bigint, b bigint")
 
 
 def _linkable(sets: DataFrame, rule: Similarity) -> DataFrame:
