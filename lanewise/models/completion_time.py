@@ -5,47 +5,45 @@ from pyspark.ml.regression import LinearRegression
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from lanewise.models.training import FEATURES, Trained, fit_cells, split_by_time, with_features
+from lanewise.models.training import FEATURES, MAX_STEPS, Trained, fit_cells, split_by_time, with_features
 from lanewise.operators.totals import stacked
 from lanewise.schema import ID
 from lanewise.sources.workspace import small_table
 
-# For training, durations are held between one minute and 30 days; beyond that they are clock errors.
-PLAUSIBLE_HOURS = (1 / 60, 720.0)
-
+# Added to every duration, so that one of zero has a logarithm.
+_ONE_SECOND = 1 / 3600
 _PRIOR_WEIGHT = 3.0
 
 
 def train(facts: DataFrame) -> Trained:
     """Fit a regression of log duration to the transfers before the hold-out, and test it on the rest.
 
-    Durations spread by factors rather than by hours, so the mean logarithm estimates the median, which is
-    the prediction with the least absolute error.
+    Durations spread by factors rather than by hours, so logarithms are fitted. Each cell of features
+    gives its median, which has the least absolute error and which a few absurd durations do not move.
     """
     hours = F.col("time_to_completion_hours")
     training, held_out = split_by_time(facts.where(hours >= 0))
-    shortest, longest = map(F.lit, PLAUSIBLE_HOURS)
-    # Whole thousandths add up to the same sum in any order, so the same input gives the same model.
-    log_thousandths = F.rint(F.log(F.least(F.greatest(hours, shortest), longest)) * 1000).cast("bigint")
+    # In whole thousandths there are few distinct values, so the exact median needs little memory.
+    log_thousandths = F.rint(F.log(hours + _ONE_SECOND) * 1000).try_cast("bigint")
     cells = (
         with_features(training)
         .groupBy(*FEATURES)
         .agg(
-            (F.sum(log_thousandths * F.col("weight")) / F.sum("weight") / 1000).alias("label"),
+            (F.percentile(log_thousandths, 0.5, F.col("weight")) / 1000).alias("label"),
             F.sum("weight").alias("weight"),
         )
+        .dropna(subset="label")
     )
     # Two imagined transfers of different length keep the fit defined when there is no history.
     vague_prior = [{"label": 0.0, "weight": 0.01}, {"label": 3.0, "weight": 0.01}]
     cells = stacked(cells, small_table(facts.sparkSession, vague_prior, "label double, weight double"))
-    model = fit_cells(cells, LinearRegression(solver="l-bfgs", maxIter=40, tol=1e-4), _PRIOR_WEIGHT)
+    model = fit_cells(cells, LinearRegression(solver="l-bfgs", maxIter=MAX_STEPS, tol=1e-4), _PRIOR_WEIGHT)
     return Trained(model, score(model, held_out).select(ID, hours.alias("actual_hours"), "predicted_hours"))
 
 
 def score(model: PipelineModel, transfers: DataFrame) -> DataFrame:
     """Add ``predicted_hours``."""
-    hours = F.least(F.exp("prediction"), F.lit(PLAUSIBLE_HOURS[1]))
-    scored = model.transform(with_features(transfers)).withColumn("predicted_hours", F.round(hours, 3))
+    scored = model.transform(with_features(transfers)).withColumn("predicted_hours", F.round(F.exp("prediction"), 3))
     return scored.drop(*FEATURES, "features", "prediction")
 
 

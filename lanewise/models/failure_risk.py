@@ -6,7 +6,7 @@ from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from lanewise.models.training import FEATURES, Trained, fit_cells, split_by_time, with_features
+from lanewise.models.training import FEATURES, MAX_STEPS, Trained, fit_cells, split_by_time, with_features
 from lanewise.operators.totals import stacked
 from lanewise.schema import ID
 from lanewise.sources.workspace import small_table
@@ -26,7 +26,7 @@ def train(facts: DataFrame) -> Trained:
     # One imagined transfer of each outcome keeps the fit defined when history shows only one, or none.
     even_odds = [{"label": 0.0, "weight": 1}, {"label": 1.0, "weight": 1}]
     cells = stacked(cells, small_table(facts.sparkSession, even_odds, "label double, weight bigint"))
-    model = fit_cells(cells, LogisticRegression(family="binomial", maxIter=40, tol=1e-5), _PRIOR_WEIGHT)
+    model = fit_cells(cells, LogisticRegression(family="binomial", maxIter=MAX_STEPS, tol=1e-5), _PRIOR_WEIGHT)
     return Trained(model, score(model, held_out).select(ID, "is_failed", "failure_probability"))
 
 

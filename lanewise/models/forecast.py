@@ -1,30 +1,26 @@
 """Each corridor's daily paid value a week ahead.
 
-A small corridor has too few transfers to show its own pattern, so the forecast goes from the top down. The
-value of all corridors on a day is the recent level, times that weekday's traffic, times the share of the
-day's transfers that will have completed when the week ends. Each corridor gets its usual part of that.
-"""
+A small corridor has too few transfers to show its own pattern, so the forecast goes from the top down. The value
+of all corridors on a day is the expected number of transfers on that weekday, times their typical amount, times
+the share that will have completed when the week ends. Each corridor gets its usual part of that.
 
-from collections import Counter
-from collections.abc import Sequence
-from statistics import fmean
+All history counts, with weights that fade week by week. No amount is capped, but a single huge transfer is not
+expected to recur: the typical amount is a median of daily means, and a corridor's part rests on a geometric mean.
+"""
 
-from pyspark.sql import Column, DataFrame, Row
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from lanewise.functions.lifecycle import is_paid
 from lanewise.functions.numbers import sum_where
 from lanewise.functions.times import day_of
+from lanewise.operators.totals import add_up
 from lanewise.sources.workspace import materialize
 
 WEEK = 7
-HISTORY_WEEKS = 8
 # The weight of a week of history relative to the week after it. The overall level rests on many transfers
-# and can follow changes quickly; a corridor's part is noisy and needs a longer memory.
+# and can follow changes quickly; the parts of corridors, weekdays and delays are noisy and need a longer memory.
 LEVEL_DECAY, PART_DECAY = 0.3, 0.8
-# Amounts are capped this many standard deviations above the mean of their logarithms, so that a single
-# huge transfer is not expected to recur.
-CAP_DEVIATIONS = 4
 
 
 def backtest_week(facts: DataFrame) -> DataFrame:
@@ -42,7 +38,7 @@ def backtest_week(facts: DataFrame) -> DataFrame:
 
 
 def _daily_cells(facts: DataFrame) -> DataFrame:
-    """Paid transfers per corridor, day, days to completion, and band of amounts narrow enough to be capped."""
+    """Paid transfers per corridor, day and days to completion, where a week stands for a week or more."""
     days_taken = F.datediff(day_of("completed_at"), "initiated_date")
     return (
         facts.where(is_paid() & F.col("initiated_date").isNotNull())
@@ -50,58 +46,57 @@ def _daily_cells(facts: DataFrame) -> DataFrame:
             "corridor",
             F.col("initiated_date").alias("day"),
             F.when(days_taken >= 0, F.least(days_taken, F.lit(WEEK))).alias("days_taken"),
-            F.floor(F.log2("amount_usd") * 2).alias("band"),
         )
-        .agg(F.count("*").alias("transfers"), F.sum("amount_usd").alias("usd"))
+        .agg(F.count("*").alias("transfers"), F.sum("amount_usd").alias("usd"), F.expr("sum(ln(amount_usd)) AS logs"))
     )
 
 
+def _faded(figure: str, decay: float) -> Column:
+    return F.col(figure) * F.pow(F.lit(decay), F.floor((-1 - F.col("offset")) / WEEK))
+
+
 def _forecast(history: DataFrame) -> DataFrame:
     """``forecast_usd`` per corridor and ``offset`` 0 to 6, from cells whose offsets are negative."""
-    is_recent = F.col("offset") >= -WEEK * HISTORY_WEEKS
-    cap = history.where(is_recent).agg(_amount_cap()).scalar()
-    capped = F.least("usd", F.col("transfers") * cap)
-    weeks_back = F.floor((-1 - F.col("offset")) / WEEK)
-    history = history.withColumns({"usd": capped, "part": capped * F.pow(F.lit(PART_DECAY), weeks_back)})
-
-    # At most 56 days times 9 delays, whatever the size of the table.
-    sums = (F.sum(name).alias(name) for name in ("transfers", "usd", "part"))
-    pooled = history.where(is_recent).groupBy("offset", "days_taken").agg(*sums).collect()
-    share = F.try_divide(sum_where(is_recent, F.col("part")), F.lit(sum(cell.part for cell in pooled)))
+    transfers, logs = (F.sum(_faded(figure, PART_DECAY)) for figure in ("transfers", "logs"))
+    parts = history.groupBy("corridor").agg((transfers * F.exp(F.try_divide(logs, transfers))).alias("part"))
+    week = [usd * paid for usd, paid in zip(_overall_week(history), _paid_by_end_of_week(history), strict=True)]
     return (
-        history.groupBy("corridor")
-        .agg(share.alias("share"))
-        .select("*", F.posexplode(F.lit(_overall_week(pooled))).alias("offset", "overall_usd"))
+        parts.withColumn("share", F.try_divide("part", parts.agg(F.sum("part")).scalar()))
+        .select("*", F.posexplode(F.lit(week)).alias("offset", "overall_usd"))
         .withColumn("forecast_usd", F.expr("round(greatest(share * overall_usd, 0), 2)"))
     )
 
 
-def _amount_cap() -> Column:
-    log_amount, transfers = F.expr("ln(usd / transfers)"), F.col("transfers")
-    mean, mean_square = (F.sum(log_amount**power * transfers) / F.sum(transfers) for power in (1, 2))
-    return F.exp(mean + CAP_DEVIATIONS * F.sqrt(F.greatest(mean_square - mean**2, F.lit(0.0))))
+def _overall_week(history: DataFrame) -> list[float]:
+    """The value that all corridors will initiate on each day of the coming week."""
+    by_weekday = (sum_where(F.pmod("offset", WEEK) == day, _faded("transfers", PART_DECAY)) for day in range(WEEK))
+    recent = _faded("transfers", LEVEL_DECAY)
+    first, weekdays, recent_transfers, typical_usd = (
+        add_up(history, ["offset"], ["transfers", "usd"])
+        .agg(
+            F.min("offset"),
+            F.array(*by_weekday),
+            F.sum(recent),
+            F.percentile(F.expr("usd / transfers"), 0.5, F.ceil(recent * 1000)),
+        )
+        .first()
+    )
+    if not recent_transfers:
+        return [0.0] * WEEK
 
+    def weeks_seen(day: int, decay: float) -> float:
+        """The weights of all such weekdays since history began, with or without transfers."""
+        return (1 - decay ** ((day - first) // WEEK)) / (1 - decay)
+
+    seen = [weeks_seen(day, PART_DECAY) for day in range(WEEK)]
+    traffic = [weekdays[day] / seen[day] if seen[day] else sum(weekdays) / sum(seen) for day in range(WEEK)]
+    level = recent_transfers / sum(traffic[day] * weeks_seen(day, LEVEL_DECAY) for day in range(WEEK))
+    return [level * transfers * typical_usd for transfers in traffic]
 
-def _overall_week(pooled: Sequence[Row]) -> list[float]:
-    """The value of all corridors on each day of the coming week, as far as it is paid by the week's end."""
-    transfers, usd, delays = Counter(), Counter(), Counter()
-    for cell in pooled:
-        transfers[cell.offset] += cell.transfers
-        usd[cell.offset] += cell.usd
-        if cell.days_taken is not None:
-            delays[cell.days_taken] += cell.transfers
-    if not transfers:
-        return [0.0] * WEEK
 
-    def paid_within(days: int) -> float:
-        return sum(delays[delay] for delay in range(days + 1)) / delays.total() if delays else 1.0
-
-    offsets = range(min(transfers), 0)
-    traffic = [
-        fmean([transfers[offset] for offset in offsets if offset % WEEK == weekday] or transfers.values())
-        for weekday in range(WEEK)
-    ]
-    weights = {offset: LEVEL_DECAY ** ((-1 - offset) // WEEK) for offset in offsets}
-    weighted_usd = sum(weight * usd[offset] for offset, weight in weights.items())
-    level = weighted_usd / sum(weight * traffic[offset % WEEK] for offset, weight in weights.items())
-    return [level * traffic[day] * paid_within(WEEK - 1 - day) for day in range(WEEK)]
+def _paid_by_end_of_week(history: DataFrame) -> list[float]:
+    """For each day of the coming week, the share of its transfers that complete before the week is over."""
+    days_taken, transfers = F.col("days_taken"), _faded("transfers", PART_DECAY)
+    timed = sum_where(days_taken.isNotNull(), transfers)
+    shares = (F.try_divide(sum_where(days_taken < WEEK - day, transfers), timed) for day in range(WEEK))
+    return list(history.agg(*(F.coalesce(share, F.lit(1.0)) for share in shares)).first())

@@ -29,5 +29,5 @@ def sender_segments(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def unusual_transfers(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The transfers whose amount, timing or lifecycle is most unusual for their lane or sender."""
-    return unusual.most_unusual(read_table(spark, data_dir, FACTS))
+    """All transfers, ranked by how unusual their amount, timing or lifecycle is for their lane or sender."""
+    return unusual.ranked_by_unusualness(read_table(spark, data_dir, FACTS))

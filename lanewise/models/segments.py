@@ -1,5 +1,7 @@
 """Behaviour segments of senders, by k-means on how often they send, how much, and how often they fail."""
 
+import logging
+
 import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -8,6 +10,8 @@ from lanewise.functions.columns import named, record
 from lanewise.functions.numbers import FLOAT_NOISE
 from lanewise.sources.workspace import materialize
 
+logger = logging.getLogger(__name__)
+
 # Starts are compared on a grid of 17 x 17 x 17 cells, each half a standard deviation wide.
 GRID_STEP, GRID_REACH = 0.5, 8
 STARTS = 8
@@ -69,7 +73,7 @@ def _size_and_mean() -> list[Column]:
 
 
 def _refine(points: DataFrame, centres: Centres, segments: int) -> Centres:
-    """Lloyd's passes over all points; returns centres whose segments have settled."""
+    """Lloyd's passes over all points; returns centres whose segments have settled, or else warns."""
     previous = None
     for _ in range(MAX_PASSES):
         has_moved = F.col("nearest.index") != _nearest(previous)["index"] if previous else F.lit(True)
@@ -85,6 +89,7 @@ def _refine(points: DataFrame, centres: Centres, segments: int) -> Centres:
             return previous
         else:
             previous, centres = centres, means
+    logger.warning("The segments had not settled after %d passes", MAX_PASSES)
     return centres
 
 

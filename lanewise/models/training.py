@@ -4,6 +4,7 @@ All features are categories, so training rows are first counted per combination
 then iterates over those few weighted cells instead of scanning the transfers again and again.
 """
 
+import logging
 from typing import NamedTuple
 
 from pyspark.ml import Pipeline, PipelineModel, Predictor
@@ -14,8 +15,11 @@ from pyspark.sql import functions as F
 from lanewise.functions.times import days
 from lanewise.sources.workspace import materialize
 
+logger = logging.getLogger(__name__)
+
 HOLD_OUT_DAYS = 14
 RECENT_DAYS = 30
+MAX_STEPS = 100
 
 _FEATURES = {
     "x_corridor": "corridor",
@@ -63,7 +67,10 @@ def fit_cells(cells: DataFrame, learner: Predictor, prior_weight: float) -> Pipe
     laid_out = cells.repartition(count // _CELLS_PER_TASK + 1, *FEATURES).sortWithinPartitions(*cells.columns)
     learner.setParams(weightCol="weight", regParam=prior_weight / weight, standardization=False)
     hasher = FeatureHasher(inputCols=list(FEATURES), outputCol="features", numFeatures=_HASHED_FEATURES)
-    return Pipeline(stages=[hasher, learner]).fit(laid_out)
+    model = Pipeline(stages=[hasher, learner]).fit(laid_out)
+    if model.stages[-1].summary.totalIterations >= learner.getMaxIter():
+        logger.warning("The fit had not settled after %d steps", learner.getMaxIter())
+    return model
 
 
 def _recency_weight(age: Column) -> Column:

@@ -28,21 +28,9 @@ _QUARTILE_RANGE_IN_DEVIATIONS = 1.349
 _CONTEXT = (ID, "sender_id", *LANE, "status", "initiated_at", "amount_usd", "time_to_completion_hours")
 
 
-def most_unusual(facts: DataFrame, per_reason: int = 50, min_score: float = 3.5) -> DataFrame:
-    """A ranked list to look through: for each ``reason``, the transfers with the highest scores.
-
-    Amounts can stray much further than an hour or a lifecycle can, so a single top list would show nothing
-    else. :func:`unusualness` scores every transfer.
-    """
-    order = (F.desc("score"), ID)
-    shortlist = (
-        unusualness(facts)
-        .where(F.col("score") >= min_score)
-        .withColumn("place", F.row_number().over(Window.partitionBy("reason").orderBy(*order)))
-        .where(F.col("place") <= per_reason)
-        .drop("place")
-    )
-    return shortlist.select(F.row_number().over(Window.orderBy(*order)).alias("position"), "*")
+def ranked_by_unusualness(facts: DataFrame, min_score: float = 3.5) -> DataFrame:
+    """Every transfer, the most unusual first; ``is_unusual`` marks those that reach ``min_score``."""
+    return unusualness(facts).withColumn("is_unusual", F.col("score") >= min_score).orderBy(F.desc("score"), ID)
 
 
 def unusualness(facts: DataFrame) -> DataFrame:

@@ -11,8 +11,7 @@ from lanewise.schema import LANE, UNKNOWN
 from lanewise.sources.workspace import materialize
 
 BANK = "bank_transfer"
-MAX_LANES_PER_TASK = 100_000
-_PASSES_PER_JOB = 13
+_PASSES_PER_JOB = 5
 
 
 def failure_trend(facts: DataFrame) -> DataFrame:
@@ -104,23 +103,18 @@ def daily_anomalies(
     )
 
 
-def corridor_and_method_effects(
-    facts: DataFrame, passes: int = 25, max_lanes_per_task: int = MAX_LANES_PER_TASK
-) -> DataFrame:
+def corridor_and_method_effects(facts: DataFrame, passes: int = 25) -> DataFrame:
     """Fit each lane's failures as total x corridor factor x method factor, by iterative proportional fitting.
 
     A lane that fails more than expected has a problem of its own. The facts are summed per lane once. The
-    passes then regroup those sums by corridor and by method in turn; when the lanes are counted to be few,
-    they stay in one partition, which saves two shuffles per pass.
+    passes then regroup those sums by corridor and by method in turn.
     """
     lanes = materialize(outcome_totals(facts, LANE).selectExpr(*LANE, "transactions AS total", "failed"))
-    is_small = lanes.count() <= max_lanes_per_task
     by_corridor = _fitted_factor("corridor", other="method_factor")
     by_method = _fitted_factor("payout_method", other="corridor_factor")
     lanes = lanes.withColumns({"corridor_factor": F.lit(1.0), "method_factor": F.lit(1.0)})
     for done in range(0, passes, _PASSES_PER_JOB):
         lanes = materialize(lanes) if done else lanes
-        lanes = lanes.coalesce(1) if is_small else lanes
         for _ in range(min(_PASSES_PER_JOB, passes - done)):
             lanes = lanes.withColumn("corridor_factor", by_corridor).withColumn("method_factor", by_method)
     return lanes.withColumn("expected_failed", F.expr("total * corridor_factor * method_factor"))

@@ -72,9 +72,10 @@ def test_effects_equal_brute_force(spark, data_dir):
     assert_same_rows(queries.failure_corridor_method_effects(spark, data_dir), expected)
 
 
-def test_effects_are_the_same_when_the_lanes_are_too_many_for_one_task(spark, awkward_dir):
-    fitted = failures.corridor_and_method_effects(read_table(spark, awkward_dir, FACTS), 3, max_lanes_per_task=1)
-    assert_same_rows(fitted, fit_effects(stored_rows(awkward_dir, FACTS), passes=3))
+def test_effects_are_the_same_when_the_lanes_stay_spread_over_tasks(spark, awkward_dir, settings):
+    settings("spark.sql.adaptive.enabled", "false")
+    fitted = failures.corridor_and_method_effects(read_table(spark, awkward_dir, FACTS))
+    assert_same_rows(fitted, fit_effects(stored_rows(awkward_dir, FACTS), passes=25))
 
 
 def test_drilldown_equals_brute_force(spark, data_dir):

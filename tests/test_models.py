@@ -74,6 +74,32 @@ def test_models_predict_even_without_history(spark, model):
     assert 0 < model.train(facts_of(spark, [only])).predictions.first()[2] < 10
 
 
+def test_a_very_slow_lane_is_predicted_as_slow_and_a_few_absurd_durations_do_not_count(spark):
+    def timed(number, method, hours):
+        return fact(number, at=NOON - timedelta(days=number % 60), payout_method=method, time_to_completion_hours=hours)
+
+    rows = [timed(number, "slow", 1000.0) for number in range(3000)]
+    rows += [timed(number, "fast", 2.0 if number % 7 else 400_000.0) for number in range(3000, 6000)]
+    for row in completion_time.train(facts_of(spark, rows)).predictions.collect():
+        assert row.predicted_hours == pytest.approx(1000 if row.actual_hours == 1000 else 2, rel=0.02)
+
+
+def test_fits_that_reach_their_limit_say_so(spark, awkward_dir, monkeypatch, caplog):
+    monkeypatch.setattr(failure_risk, "MAX_STEPS", 1)
+    monkeypatch.setattr(segments, "MAX_PASSES", 1)
+    failure_risk.train(read_table(spark, awkward_dir, FACTS))
+    segments.segment_senders(read_table(spark, awkward_dir, FACTS))
+    assert caplog.messages == ["The fit had not settled after 1 steps", "The segments had not settled after 1 passes"]
+
+
+def test_history_of_any_age_counts_in_the_forecast(spark):
+    rows = [fact(0, at=NOON - timedelta(days=day)) for day in range(84)]
+    rows += [fact(0, at=NOON - timedelta(days=80), corridor="Old")] * 70
+    week = dict(tuples(forecast.backtest_week(facts_of(spark, rows)).groupBy("corridor").sum("forecast_usd")))
+    # Ten weeks back, 70 transfers weigh 70 * 0.8^10, against seven a week for eleven weeks.
+    assert week["Old"] / week["North -> South"] == pytest.approx(70 * 0.8**10 / (35 * (1 - 0.8**11)), rel=1e-3)
+
+
 def test_forecast_beats_repeating_last_week(spark, large_dir):
     daily = Counter()
     for row in stored_rows(large_dir, FACTS):
@@ -145,10 +171,17 @@ def test_planted_oddities_lead_the_ranking_with_the_right_reason(spark):
     ]
     facts = facts_of(spark, [normal(number, number % 100) for number in range(5000)] + planted)
 
-    ranking = unusual.most_unusual(facts).collect()[:5]
+    ranking = unusual.ranked_by_unusualness(facts).collect()
+
+    assert ranking == sorted(ranking, key=lambda row: (-row.score, row.transaction_id)) and len(ranking) == 5005
+    assert {row.transaction_id: row.reason for row in ranking[:5]} == {name: name for name in unusual.SIGNALS}
+
 
-    assert [row.position for row in ranking] == [1, 2, 3, 4, 5]
-    assert {row.transaction_id: row.reason for row in ranking} == {name: name for name in unusual.SIGNALS}
+def test_any_number_of_oddities_of_one_kind_is_listed_without_a_single_task(spark):
+    facts = facts_of(spark, [fact(number, 100.0 + number % 7 if number >= 300 else 9000.0) for number in range(5000)])
+    ranking = unusual.ranked_by_unusualness(facts)
+    assert [int(row.transaction_id) < 300 for row in ranking.collect() if row.is_unusual] == [True] * 300
+    assert "SinglePartition" not in ranking._jdf.queryExecution().executedPlan().toString()
 
 
 def test_every_transfer_gets_a_finite_score(spark, awkward_dir):
