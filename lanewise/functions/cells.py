@@ -81,6 +81,11 @@ def number(name: str) -> Column:
     return F.when(cell.rlike(_NUMBER), F.when(F.abs(value) < float("inf"), value))
 
 
+def whole_number(name: str) -> Column:
+    """An integer of up to 64 bits."""
+    return _raw(name).try_cast("bigint")
+
+
 def timestamp(name: str) -> Column:
     """An ISO date with an optional time of day; a zone suffix is ignored, as logs keep wall-clock times."""
     cell = _raw(name)

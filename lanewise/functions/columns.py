@@ -1,7 +1,7 @@
 """Small helpers for composing column expressions."""
 
 import operator
-from collections.abc import Iterable, Mapping
+from collections.abc import Container, Iterable, Mapping
 from functools import reduce
 
 from pyspark.sql import Column
@@ -18,6 +18,19 @@ def column(name: str) -> Column:
     return F.col(quoted(name))
 
 
+def distinct_names(wanted: Iterable[str], exact: Container[str] = ()) -> list[str]:
+    """Column names that Spark, which ignores case, can tell apart; one that clashes gets its position as a suffix.
+
+    The first of equal names keeps it, but the lower-case names in ``exact`` are reserved for just that spelling.
+    """
+    names: list[str] = []
+    for position, name in enumerate(wanted, start=1):
+        while not name or name.lower() in map(str.lower, names) or (name.lower() in exact and name not in exact):
+            name = f"{name or 'column'}_{position}"
+        names.append(name)
+    return names
+
+
 def named(values: Mapping[str, object]) -> list[Column]:
     """Expressions or literals, each under its key."""
     return [F.lit(value).alias(name) for name, value in values.items()]

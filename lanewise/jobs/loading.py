@@ -3,7 +3,7 @@
 import logging
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from lanewise.errors import InputError, OutputError, explained_as
@@ -11,13 +11,13 @@ from lanewise.plans import cleaning, quality, uploads
 from lanewise.sources.date_partitions import DAY
 from lanewise.sources.inputs import read_event_log, read_uploads
 from lanewise.sources.outputs import WRITERS, require_apart, write_parquet
-from lanewise.sources.workspace import small_table
+from lanewise.sources.workspace import materialize
 
 logger = logging.getLogger(__name__)
 
 
 class LoadedLog(NamedTuple):
-    """The written fact table, and the metrics of :func:`quality.load_report`."""
+    """The written fact table, and the metrics of :func:`quality.quality_report`."""
 
     facts: DataFrame
     counts: dict[str, int]
@@ -35,28 +35,25 @@ def load_event_log(
 ) -> LoadedLog:
     """Clean a Parquet or CSV event log into a fact table, replacing an earlier one.
 
-    The log is counted before anything is written, so a useless log leaves the earlier table in place.
+    A useless log is refused before anything is written, and the counts are taken during the write.
     Partitioning the table by date costs a second shuffle and lets queries on recent weeks skip the rest.
     """
     if by_date and file_format != "parquet":
         raise OutputError("only a Parquet table can be partitioned by date")
     require_apart(spark, output, log_path)
     log = read_event_log(spark, log_path)
-    counting = quality.input_counts(log)
     with explained_as(InputError, f"'{log_path}' cannot be read"):
-        read = counting.first()
-    if read.rows_in == 0:
-        raise InputError(f"'{log_path}' has a header but no rows")
-    if read.rows_in == read.missing_ids:
-        raise InputError(f"no row of '{log_path}' remains after cleaning: none has a transaction_id")
+        if cleaning.identified(log).isEmpty():
+            if log.isEmpty():
+                raise InputError(f"'{log_path}' has a header but no rows")
+            raise InputError(f"no row of '{log_path}' remains after cleaning: none has a transaction_id")
 
-    cleaned = cleaning.build_facts(log)
+    observation = Observation()
     if by_date:
-        facts = write_parquet(cleaned.hint("rebalance", DAY), output, partition_by=[DAY])
+        facts = write_parquet(quality.observed_facts(log, observation, grouped_by=DAY), output, partition_by=[DAY])
     else:
-        facts = WRITERS[file_format](cleaned, output)
-    report = quality.load_report(small_table(spark, [read.asDict()], counting.schema.toDDL()), facts)
-    counts = dict(report.collect())
+        facts = WRITERS[file_format](quality.observed_facts(log, observation), output)
+    counts = observation.get
     logger.info("Wrote %s: %s", output, ", ".join(f"{metric}={count}" for metric, count in counts.items()))
     return LoadedLog(facts, counts)
 
@@ -65,18 +62,19 @@ def load_uploads(spark: SparkSession, uploads_path: str, output: str) -> LoadedU
     """Load the valid files of a delivery into one fact table, and set the others aside.
 
     The output folder holds ``facts`` and ``rejected_files``, which gives the reason for each rejection.
+    The delivery is read and split into records once.
     """
     require_apart(spark, output, uploads_path)
-    files = read_uploads(spark, uploads_path)
+    files = materialize(uploads.inspect(read_uploads(spark, uploads_path)))
     rejected_path = f"{output}/rejected_files"
     rejected = write_parquet(uploads.verdicts(files).where(F.col("verdict") != uploads.ACCEPTED), rejected_path)
     for verdict, count, example in rejected.groupBy("verdict").agg(F.count("*"), F.min("file_name")).collect():
         logger.warning("%d files rejected as %s, such as %s; see %s", count, verdict, example, rejected_path)
 
-    records = uploads.accepted_records(files)
-    if cleaning.identified(records).isEmpty():
+    if not uploads.names_a_transfer(files):
         raise InputError(f"no row of '{uploads_path}' remains after cleaning; see {rejected_path}")
-    return LoadedUploads(write_parquet(uploads.upload_facts(records), f"{output}/facts"), rejected)
+    facts = uploads.upload_facts(uploads.accepted_records(files))
+    return LoadedUploads(write_parquet(facts, f"{output}/facts"), rejected)
 
 
 def quarantine_cells(spark: SparkSession, log_path: str, output: str) -> DataFrame:

@@ -5,15 +5,15 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from lanewise.functions.columns import quoted
+from lanewise.functions.columns import named, quoted
 
 
-def greatest_row(rows: DataFrame, keys: Sequence[str], order: Sequence[Column | str]) -> DataFrame:
-    """For each key, the row that sorts last by ``order`` (nulls sort first).
+def greatest_row(rows: DataFrame, keys: Sequence[str], order: Sequence[Column | str], **totals: Column) -> DataFrame:
+    """For each key, the row that sorts last by ``order`` (nulls sort first), with ``totals`` over all its rows.
 
     This is an aggregate, so every map task sends on one row per key, however often the key repeats.
     """
-    return _pick(rows, keys, order, F.max_by)
+    return _pick(rows, keys, order, F.max_by, **totals)
 
 
 def least_row(rows: DataFrame, keys: Sequence[str], order: Sequence[Column | str]) -> DataFrame:
@@ -26,7 +26,8 @@ def _pick(
     keys: Sequence[str],
     order: Sequence[Column | str],
     choose: Callable[[Column, Column], Column],
+    **totals: Column,
 ) -> DataFrame:
     payload = F.struct(*(quoted(name) for name in rows.columns if name not in keys))
-    chosen = rows.groupBy(*keys).agg(choose(payload, F.struct(*order)).alias("_chosen"))
-    return chosen.select(*keys, "_chosen.*").selectExpr(*map(quoted, rows.columns))
+    chosen = rows.groupBy(*keys).agg(choose(payload, F.struct(*order)).alias("_chosen"), *named(totals))
+    return chosen.select(*keys, "_chosen.*", *totals).selectExpr(*map(quoted, rows.columns), *totals)

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from lanewise.functions.numbers import uniform_draw
 from lanewise.session import shuffle_width
 
+PIECE = "_piece"
 MAX_FENCES = 65_535
 _FENCES_PER_PARTITION = 15
 
@@ -20,23 +21,28 @@ def with_next_row(rows: DataFrame, key: str, order: Sequence[str], carry: Sequen
     Each fence is the first row of its piece, so it is also the row that follows the piece before. The
     draw only affects the balance, never the result, and the rows are shuffled once.
     """
+    return with_next_row_and_piece(rows, key, order, carry).drop(PIECE)
+
+
+def with_next_row_and_piece(rows: DataFrame, key: str, order: Sequence[str], carry: Sequence[str]) -> DataFrame:
+    """:func:`with_next_row` with the number of each row's ``PIECE``; more windows per piece need no shuffle."""
     fence_count = min(MAX_FENCES, _FENCES_PER_PARTITION * shuffle_width(rows.sparkSession))
     entry = F.struct(*order, *carry)
     fenced = rows.join(F.broadcast(_draw_fences(rows, key, entry, fence_count)), key, "left")
 
     # A binary search, unrolled into projections, counts the fences at or before each row.
-    piece = F.col("_piece")
-    placed = fenced.withColumn("_piece", F.lit(0))
+    piece = F.col(PIECE)
+    placed = fenced.withColumn(PIECE, F.lit(0))
     for step in (2**bit for bit in reversed(range(fence_count.bit_length()))):
         passed = F.get("_fences", piece + (step - 1)) <= entry
-        placed = placed.withColumn("_piece", F.when(passed, piece + step).otherwise(piece))
+        placed = placed.withColumn(PIECE, F.when(passed, piece + step).otherwise(piece))
 
-    within_piece = Window.partitionBy(key, "_piece").orderBy(*order)
+    within_piece = Window.partitionBy(key, PIECE).orderBy(*order)
     return (
         placed.withColumn("_next_fence", F.get("_fences", piece))
         .drop("_fences")
         .withColumn("next", F.coalesce(F.lead(entry).over(within_piece), "_next_fence"))
-        .drop("_piece", "_next_fence")
+        .drop("_next_fence")
     )
 
 

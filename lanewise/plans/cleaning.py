@@ -42,8 +42,9 @@ def typed_reports(log: DataFrame, names: Sequence[str], keep: Sequence[str] = ()
 
 
 def log_order(log: DataFrame) -> list[str]:
-    """The columns that tell which of two rows came later in this log."""
-    return [name for name in ("event_seq", FILE_POSITION) if name in log.columns]
+    """The columns that tell which of two rows came later in this log; an ``event_seq`` left as text does not."""
+    order = [name for name in ("event_seq", FILE_POSITION) if name in log.columns]
+    return order[-1:] if ("event_seq", "string") in log.dtypes else order
 
 
 def most_advanced(reports: DataFrame, order: Sequence[str], per: Sequence[str] = ()) -> DataFrame:
@@ -80,7 +81,11 @@ def build_facts(log: DataFrame, order: Sequence[str] | None = None, per: Sequenc
     never parsed in full. ``order`` breaks ties and defaults to the log's own order.
     """
     order = log_order(log) if order is None else order
-    kept = most_advanced(type_cells(identified(log), DECIDING_COLUMNS), order, per)
+    return as_facts(most_advanced(type_cells(identified(log), DECIDING_COLUMNS), order, per), order)
+
+
+def as_facts(kept: DataFrame, order: Sequence[str]) -> DataFrame:
+    """Finish the chosen reports, of which only the deciding cells are typed so far, as fact rows."""
     remaining = [name for name in REQUIRED_COLUMNS if name not in (ID, *DECIDING_COLUMNS)]
     return enrich(type_cells(_in_fact_layout(kept.drop(FILE_POSITION), order), remaining))
 

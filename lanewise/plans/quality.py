@@ -1,14 +1,17 @@
 """How clean the data is: load counts, column profiles, defective cells, backward times and stale flags."""
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 
 from lanewise.functions import cells, lifecycle
 from lanewise.functions.columns import named, one_row_each, record
+from lanewise.functions.numbers import sum_where
 from lanewise.functions.times import hours_between
-from lanewise.operators.totals import add_up, stacked
+from lanewise.operators.best_row import greatest_row
+from lanewise.operators.totals import stacked
 from lanewise.plans.cleaning import (
     DECIDING_COLUMNS,
+    as_facts,
     derived_columns,
     log_order,
     most_advanced,
@@ -23,37 +26,20 @@ _SAME_HOURS = 1e-6
 
 def quality_report(log: DataFrame) -> DataFrame:
     """Account for every row that loading ``log`` would read, drop, merge, flag and write."""
-    return load_report(input_counts(log), _kept_times(log))
-
+    counts = _accounted_facts(log).agg(*_load_counts())
+    return counts.unpivot([], counts.columns, "metric", "value")
 
-def input_counts(log: DataFrame) -> DataFrame:
-    """One row that counts an untyped log's rows, repeats included, and their defects."""
-    return type_cells(log, ["amount_usd"]).agg(
-        F.count("*").alias("rows_in"),
-        F.count_if(~F.col("amount_is_valid")).alias("bad_amounts"),
-        F.count_if(cells.is_missing(ID)).alias("missing_ids"),
-    )
 
+def observed_facts(log: DataFrame, counts: Observation, grouped_by: str | None = None) -> DataFrame:
+    """The log's fact table; writing it fills ``counts`` with the metrics of :func:`quality_report`.
 
-def load_report(read: DataFrame, facts: DataFrame) -> DataFrame:
-    """``metric`` and ``value`` rows from a load's :func:`input_counts` and the facts that it kept."""
-    backwards = lifecycle.times_run_backwards()
-    ends_before_start = F.expr("status = 'completed' AND completed_at < initiated_at")
-    kept = facts.agg(
-        F.count("*").alias("rows_out"),
-        F.count_if(backwards).alias("out_of_order"),
-        F.expr("count_if(initiated_at IS NULL) AS missing_initiated_at"),
-        F.count_if(ends_before_start & ~backwards).alias("negative_durations"),
-        F.expr("count_if(status = 'completed') AS completed"),
-        F.expr("count_if(status = 'failed') AS failed"),
-    )
-    counts = add_up(stacked(read, kept), [], [*read.columns, *kept.columns]).selectExpr(
-        *read.columns,
-        "rows_in - missing_ids - rows_out AS duplicates_removed",
-        *kept.columns,
-        "rows_out - completed - failed AS other",
-    )
-    return counts.unpivot([], counts.columns, "metric", "value")
+    The counts of raw rows travel through the shuffles, including one that brings equal values of ``grouped_by``
+    together. They are observed in the stage that writes, so tasks that are repeated after the loss of an executor
+    do not count twice.
+    """
+    facts = _accounted_facts(log)
+    facts = facts.hint("rebalance", grouped_by) if grouped_by else facts
+    return facts.observe(counts, *_load_counts()).where(F.col(ID).isNotNull()).drop("_reports", "_bad_amounts")
 
 
 def backward_stage_times(log: DataFrame) -> DataFrame:
@@ -147,6 +133,35 @@ def derived_column_audit(facts: DataFrame) -> DataFrame:
     return facts.agg(one_row_each(map(finding, derived)))
 
 
+def _accounted_facts(log: DataFrame) -> DataFrame:
+    """The facts, and one row for the reports without an id, each with counts of the raw rows that it stands for."""
+    order = log_order(log)
+    bad_amounts = F.count_if(~cells.is_valid_amount(cells.number("amount_usd")))
+    reports = type_cells(log, [ID, *DECIDING_COLUMNS])
+    kept = greatest_row(reports, [ID], [lifecycle.progress(), *order], _reports=F.count("*"), _bad_amounts=bad_amounts)
+    return as_facts(kept, order)
+
+
+def _load_counts() -> list[Column]:
+    has_id, reports, consistent = F.col(ID).isNotNull(), F.col("_reports"), F.col("timestamps_consistent")
+    counts = {
+        "rows_in": sum_where(F.lit(True), reports),
+        "bad_amounts": sum_where(F.lit(True), F.col("_bad_amounts")),
+        "missing_ids": sum_where(~has_id, reports),
+        "duplicates_removed": sum_where(has_id, reports - 1),
+    }
+    among_facts = {
+        "rows_out": F.lit(True),
+        "out_of_order": ~consistent,
+        "missing_initiated_at": F.col("initiated_at").isNull(),
+        "negative_durations": F.col("time_to_completion_hours") < 0,
+        "completed": F.col("is_completed"),
+        "failed": F.col("is_failed"),
+        "other": ~F.col("is_completed") & ~F.col("is_failed"),
+    }
+    return named(counts | {name: F.count_if(has_id & condition) for name, condition in among_facts.items()})
+
+
 def _kept_times(log: DataFrame) -> DataFrame:
     """Status and stage times of the report that a load keeps for each id."""
     order, later_times = log_order(log), STAGE_TIMES[1:]

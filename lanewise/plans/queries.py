@@ -8,6 +8,7 @@ from lanewise.plans import (
     arrivals,
     cleaning,
     clipping,
+    confidence,
     dashboard,
     delivery,
     drilldown,
@@ -17,6 +18,7 @@ from lanewise.plans import (
     findings,
     kpis,
     quality,
+    recovery,
     senders,
     spellings,
     uploads,
@@ -114,12 +116,12 @@ def approx_log_heavy_hitters(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def validate_csv_files(spark: SparkSession, data_dir: str) -> DataFrame:
     """The verdict on each uploaded CSV file."""
-    return uploads.verdicts(read_table(spark, data_dir, UPLOADS))
+    return uploads.verdicts(uploads.inspect(read_table(spark, data_dir, UPLOADS)))
 
 
 def read_csv_events(spark: SparkSession, data_dir: str) -> DataFrame:
     """The records of the accepted uploads as text cells."""
-    return uploads.accepted_records(read_table(spark, data_dir, UPLOADS))
+    return uploads.accepted_records(uploads.inspect(read_table(spark, data_dir, UPLOADS)))
 
 
 def load_legacy_facts(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -170,6 +172,11 @@ def top_problem_areas(spark: SparkSession, data_dir: str) -> DataFrame:
     return kpis.problem_areas(read_table(spark, data_dir, FACTS), top=kpis.TOP_LANES)
 
 
+def problem_area_confidence(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each lane's likely range of revenue risk, and its chance of being among the top three."""
+    return confidence.ranking_confidence(read_table(spark, data_dir, FACTS))
+
+
 def atv_trend_long(spark: SparkSession, data_dir: str) -> DataFrame:
     """The 30-day trend with one row per corridor and period."""
     return kpis.trend_by_period(atv_trend_30v30(spark, data_dir))
@@ -307,6 +314,11 @@ def next_transfer_after_failure(spark: SparkSession, data_dir: str) -> DataFrame
     return senders.reaction_to_outcome(read_table(spark, data_dir, FACTS))
 
 
+def failed_value_recovery(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The money that each lane loses to failures, and what retries bring back."""
+    return recovery.retry_chains(read_table(spark, data_dir, FACTS))
+
+
 # Failures
 
 

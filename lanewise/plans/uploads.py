@@ -1,6 +1,7 @@
 """CSV files uploaded by payout desks, each judged on its own so that a bad file never affects another.
 
-``uploads`` has one row per file: ``file_id`` (higher is later), ``file_name`` and ``content``.
+``uploads`` has one row per file: ``file_id`` (higher is later), ``file_name`` and ``content``. Only
+:func:`inspect` reads the content; the other functions take its result.
 """
 
 from collections.abc import Sequence
@@ -11,41 +12,63 @@ from pyspark.sql import functions as F
 from lanewise.functions import cells, csv_text
 from lanewise.functions.columns import computed_once, quoted
 from lanewise.plans.cleaning import build_facts
-from lanewise.schema import REQUIRED_COLUMNS
+from lanewise.schema import ID, REQUIRED_COLUMNS
 
 ACCEPTED = "ok"
 EXTRA_COLUMNS = ("sender_id", "memo")
-LARGE_FILE_BYTES = 4 * 2**20
 
 
-def verdicts(uploads: DataFrame) -> DataFrame:
-    """Whether each file can be loaded and, if not, the first reason why."""
+def inspect(uploads: DataFrame) -> DataFrame:
+    """Each file with its :func:`verdicts`, its ``header`` and, if it is accepted, the records of its ``body``."""
+    widest = F.array_max(F.transform("records", csv_text.field_count))
+    unclosed = csv_text.opens_quote(F.try_element_at("records", F.lit(-1)))
+    form_defect = (
+        F.when(F.col("content").isNull(), "unreadable")
+        .when(F.size("records") == 0, "empty")
+        .when(unclosed | (widest > F.size("header")), "unparseable")
+    )
+    verdict = F.coalesce(
+        "form_defect",
+        F.when(F.size("records") == 1, "header_only"),
+        F.when(F.size("lacking") > 0, "missing_columns"),
+        F.lit(ACCEPTED),
+    )
     parsed = F.col("form_defect").isNull()
-    return _inspect(uploads).select(
-        "file_id",
-        "file_name",
-        _verdict().alias("verdict"),
-        F.when(parsed, F.size("records") - 1).alias("record_count"),
-        F.when(parsed, F.array_join("lacking", ",")).alias("missing_columns"),
+    return (
+        uploads.withColumn("records", computed_once(csv_text.records(F.col("content"))))
+        .withColumn("header", csv_text.fields(F.get("records", 0)))
+        .withColumn("form_defect", form_defect)
+        .withColumn("lacking", F.array_except(F.lit(sorted(REQUIRED_COLUMNS)), "header"))
+        .withColumn("verdict", verdict)
+        .select(
+            "file_id",
+            "file_name",
+            "verdict",
+            F.when(parsed, F.size("records") - 1).alias("record_count"),
+            F.when(parsed, F.array_join("lacking", ",")).alias("missing_columns"),
+            "header",
+            F.when(F.col("verdict") == ACCEPTED, F.slice("records", 2, F.size("records"))).alias("body"),
+        )
     )
 
 
-def accepted_records(uploads: DataFrame, extra_columns: Sequence[str] = EXTRA_COLUMNS) -> DataFrame:
+def verdicts(inspected: DataFrame) -> DataFrame:
+    """Whether each file can be loaded and, if not, the first reason why."""
+    return inspected.drop("header", "body")
+
+
+def accepted_records(inspected: DataFrame, extra_columns: Sequence[str] = EXTRA_COLUMNS) -> DataFrame:
     """The records of all accepted files as text cells, matched to columns by each file's own header.
 
-    Ordinary files are parsed where they are read. The records of a very large one are spread over the
-    cluster first, so that one upload cannot hold up the delivery.
+    The records are spread over the cluster before they are parsed, so that one upload cannot hold up the delivery.
     """
     names = [*REQUIRED_COLUMNS, *extra_columns]
-    is_large = F.octet_length("content") > LARGE_FILE_BYTES
-    spread = _record_texts(uploads.where(is_large), names).repartition("file_id", "index")
-    texts = _record_texts(uploads.where(~is_large), names).union(spread)
-    by_name = (f"get(cells, {index}) AS {quoted(name)}" for index, name in enumerate(names))
-    return (
-        texts.withColumn("fields", csv_text.fields(F.col("record")))
-        .withColumn("cells", computed_once(F.transform("places", _cell_at)))
-        .selectExpr("file_id", "index + 1 AS record_no", *by_name)
-    )
+    return _cells(_record_texts(inspected, names).repartition("file_id", "index"), names)
+
+
+def names_a_transfer(inspected: DataFrame) -> bool:
+    """Whether some accepted record has an id; reading stops at the first."""
+    return not _cells(_record_texts(inspected, [ID]), [ID]).dropna(subset=ID).isEmpty()
 
 
 def upload_facts(records: DataFrame) -> DataFrame:
@@ -53,39 +76,22 @@ def upload_facts(records: DataFrame) -> DataFrame:
     return build_facts(records, order=["file_id", "record_no"])
 
 
-def _cell_at(place: Column) -> Column:
-    field = F.get("fields", place)
-    return F.when(~field.isin(*cells.MISSING_TOKENS), field)
-
-
-def _record_texts(uploads: DataFrame, names: Sequence[str]) -> DataFrame:
+def _record_texts(inspected: DataFrame, names: Sequence[str]) -> DataFrame:
     """Each ``record`` of each accepted file, with the ``places`` of the names in that file's header."""
     places = F.transform(F.lit(names), lambda name: F.array_position("header", name).cast("int") - 1)
-    body = F.when(_verdict() == ACCEPTED, F.slice("records", 2, F.size("records")))
-    files = _inspect(uploads).withColumn("places", places)
-    return files.select("file_id", "places", F.posexplode(body).alias("index", "record"))
+    files = inspected.withColumn("places", places)
+    return files.select("file_id", "places", F.posexplode("body").alias("index", "record"))
 
 
-def _inspect(uploads: DataFrame) -> DataFrame:
-    widest = F.array_max(F.transform("records", csv_text.field_count))
-    unclosed = csv_text.opens_quote(F.try_element_at("records", F.lit(-1)))
-    form_defect = (
-        F.when(F.col("content").isNull(), "unreadable")
-        .when(F.size("records") == 0, "empty")
-        .when(unclosed | (widest > F.size("header")), "unparseable")
-    )
+def _cells(texts: DataFrame, names: Sequence[str]) -> DataFrame:
+    by_name = (f"get(cells, {index}) AS {quoted(name)}" for index, name in enumerate(names))
     return (
-        uploads.withColumn("records", computed_once(csv_text.records(F.col("content"))))
-        .withColumn("header", csv_text.fields(F.get("records", 0)))
-        .withColumn("form_defect", form_defect)
-        .withColumn("lacking", F.array_except(F.lit(sorted(REQUIRED_COLUMNS)), "header"))
+        texts.withColumn("fields", csv_text.fields(F.col("record")))
+        .withColumn("cells", computed_once(F.transform("places", _cell_at)))
+        .selectExpr("file_id", "index + 1 AS record_no", *by_name)
     )
 
 
-def _verdict() -> Column:
-    return F.coalesce(
-        "form_defect",
-        F.when(F.size("records") == 1, "header_only"),
-        F.when(F.size("lacking") > 0, "missing_columns"),
-        F.lit(ACCEPTED),
-    )
+def _cell_at(place: Column) -> Column:
+    field = F.get("fields", place)
+    return F.when(~field.isin(*cells.MISSING_TOKENS), field)

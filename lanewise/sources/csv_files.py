@@ -1,48 +1,62 @@
 """Strict reading of CSV files of any size.
 
-A first pass over the lines checks the form of the files. If every line is one ordinary record, Spark's CSV
-reader does the rest. With quoted line breaks, though, that reader would give each file to a single task and
-let an unclosed quote swallow the rest of it. Such files are read as text lines, which split freely, and the
-lines of each record are joined afterwards, so a single huge log still uses the whole cluster.
+A first pass over the lines checks the form of each file. If every line of a file is one ordinary record, Spark's
+CSV reader does the rest. With quoted line breaks, though, that reader would give the file to a single task and let
+an unclosed quote swallow the rest of it. Just those files are read as text lines, which split freely, and the lines
+of each record are joined afterwards, so a single huge log still uses the whole cluster.
 """
 
-from pyspark.sql import DataFrame, Row, SparkSession, Window, WindowSpec
+from collections.abc import Container
+from functools import reduce
+
+from pyspark.sql import Column, DataFrame, Row, SparkSession, Window, WindowSpec
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
 from lanewise.errors import InputError
 from lanewise.functions import csv_text
-from lanewise.functions.columns import computed_once, quoted
+from lanewise.functions.columns import computed_once, distinct_names, quoted
 from lanewise.schema import FILE_POSITION
 from lanewise.sources.workspace import materialize
 
 # Lines are joined within blocks of at most this many, and then across the blocks' edges.
 LINES_PER_BLOCK = 32_768
+# A longer record could not be held as a row; it comes from two stray quotes far apart.
+MAX_RECORD_BYTES = 512 * 2**20
 
 _BLOCK = ("file", "block")
 
 
-def read_csv_cells(spark: SparkSession, path: str) -> DataFrame:
+def read_csv_cells(spark: SparkSession, path: str, exact_names: Container[str] = ()) -> DataFrame:
     """The records of the CSV files at ``path`` as text cells, with their position in the files.
 
-    The files must share one header. Empty cells, and those that a short record lacks, are null. An unclosed
-    quote or a record with more fields than the header raises :class:`InputError`.
+    The files must share one header. Of a repeated name the first counts, and ``exact_names`` win over other
+    spellings of themselves. Empty cells, and those that a short record lacks, are null. An unclosed quote or a
+    record with more fields than the header raises :class:`InputError`.
     """
-    lines = _read_lines(spark, path)
-    form = _overall_form(_file_forms(_non_blank(lines)))
-    if form.is_ordinary is None:
-        raise InputError(f"'{path}' is empty")
-    if not form.is_ordinary:
-        return _cells_of_joined_lines(lines, path)
-
-    schema = StructType([StructField(name, StringType()) for name in _column_names(form, path)])
-    cells = spark.read.csv(path, schema, header=True, escape='"', recursiveFileLookup=True)
-    position = F.struct("_metadata.file_path", "_metadata.file_block_start", F.monotonically_increasing_id())
-    return cells.withColumn(FILE_POSITION, position)
-
-
-def _read_lines(spark: SparkSession, path: str) -> DataFrame:
     scanned = spark.read.text(path, lineSep="\n", recursiveFileLookup=True)
+    files = _file_forms(_non_blank(_numbered_lines(scanned)))
+    # The paths are among those that Spark's own listing of the input holds already.
+    others = F.collect_list(F.when(~F.col("is_ordinary"), F.col("file"))).alias("other_files")
+    ordinary = files.agg(*_overall_form("is_ordinary"), others).first()
+    if not ordinary.header and not ordinary.other_files:
+        raise InputError(f"'{path}' is empty")
+    is_other = F.col("_metadata.file_path").isin(ordinary.other_files)
+
+    parts = []
+    if ordinary.header:
+        schema = StructType([StructField(name, StringType()) for name in _column_names(ordinary, path, exact_names)])
+        cells = spark.read.csv(path, schema, header=True, escape='"', recursiveFileLookup=True).where(~is_other)
+        position = F.struct("_metadata.file_path", "_metadata.file_block_start", F.monotonically_increasing_id())
+        parts.append(cells.withColumn(FILE_POSITION, position))
+    if ordinary.other_files:
+        parts.append(_cells_of_joined_lines(_numbered_lines(scanned.where(is_other)), path, exact_names))
+    if parts[0].columns != parts[-1].columns:
+        raise _different_headers(path)
+    return reduce(DataFrame.union, parts)
+
+
+def _numbered_lines(scanned: DataFrame) -> DataFrame:
     return scanned.withColumn("line", F.monotonically_increasing_id()).select(
         F.col("_metadata.file_path").alias("file"),
         F.struct("_metadata.file_block_start", F.expr(f"line div {LINES_PER_BLOCK} AS part")).alias("block"),
@@ -70,41 +84,41 @@ def _file_forms(records: DataFrame) -> DataFrame:
     )
 
 
-def _overall_form(files: DataFrame) -> Row:
-    return files.selectExpr(
-        "min(header) AS header",
-        "min(header) != max(header) AS headers_differ",
-        "min(file) FILTER (WHERE widest > size(header)) AS too_wide",
-        "bool_and(is_ordinary) AS is_ordinary",
-    ).first()
+def _overall_form(counts: str = "true") -> list[Column]:
+    """Aggregates over the forms of those files for which the condition ``counts`` holds."""
+    header = F.expr(f"if({counts}, header, NULL)")
+    return [
+        F.min(header).alias("header"),
+        (F.min(header) != F.max(header)).alias("headers_differ"),
+        F.expr(f"min(file) FILTER (WHERE {counts} AND widest > size(header)) AS too_wide"),
+    ]
 
 
-def _column_names(form: Row, path: str) -> list[str]:
-    """The names in the header of well-formed files; of a repeated name the first counts."""
+def _column_names(form: Row, path: str, exact_names: Container[str]) -> list[str]:
     if form.too_wide:
         raise InputError(f"'{form.too_wide}' cannot be parsed: a record has more fields than the header")
     if form.headers_differ:
-        raise InputError(f"the files in '{path}' have different headers; load them as uploads instead")
-    names: list[str] = []
-    for position, name in enumerate(form.header, start=1):
-        while not name or name.lower() in map(str.lower, names):
-            name = f"{name or 'column'}_{position}"
-        names.append(name)
-    return names
+        raise _different_headers(path)
+    return distinct_names(form.header, exact_names)
+
 
+def _different_headers(path: str) -> InputError:
+    return InputError(f"the files in '{path}' have different headers; load them as uploads instead")
 
-def _cells_of_joined_lines(lines: DataFrame, path: str) -> DataFrame:
+
+def _cells_of_joined_lines(lines: DataFrame, path: str, exact_names: Container[str]) -> DataFrame:
     text = F.col("text")
     quoting = {"opens": csv_text.opens_quote(text), "keeps_open": csv_text.keeps_quote_open(text)}
     # Line numbers depend on how a scan splits the files, so they are fixed by writing them down.
     records = materialize(_non_blank(_join_broken_records(materialize(lines.withColumns(quoting)))))
     files = materialize(_file_forms(records))
-    names = _column_names(_overall_form(files), path)
+    names = _column_names(files.agg(*_overall_form()).first(), path, exact_names)
     cells = (f"nullif(get(fields, {index}), '') AS {quoted(name)}" for index, name in enumerate(names))
     return (
         records.join(files, "file")
         .where(F.col(FILE_POSITION) != F.col("header_position"))
         .withColumn("fields", computed_once(csv_text.fields(text)))
+        .withColumn(FILE_POSITION, F.struct("file", f"{FILE_POSITION}.block.file_block_start", f"{FILE_POSITION}.line"))
         .selectExpr(*cells, FILE_POSITION)
     )
 
@@ -135,6 +149,7 @@ def _block_starts(traced_lines: DataFrame) -> DataFrame:
         F.max_by("keeps_open", "line").alias("keeps_open"),
         F.count_if(~F.col("opens")).alias("ends_from_outside"),
         F.count_if(~F.col("keeps_open")).alias("ends_from_inside"),
+        F.sum(F.octet_length("text")).alias("bytes"),
     )
     in_file = Window.partitionBy("file").orderBy("block")
     ends = F.expr("if(starts_open, ends_from_inside, ends_from_outside)")
@@ -146,11 +161,15 @@ def _block_starts(traced_lines: DataFrame) -> DataFrame:
             "starts_open",
             (F.sum(ends).over(in_file) - ends).alias("records_before"),
             (F.col("opens") & F.lead("block").over(in_file).isNull()).alias("never_closes"),
+            F.when(ends == 0, F.col("bytes")).alias("bytes_in_one_record"),
         )
     )
-    unclosed = starts.where("never_closes").first()
-    if unclosed:
-        raise InputError(f"'{unclosed.file}' cannot be parsed: a quote is never closed")
+    spans = starts.groupBy("file", "records_before").agg(
+        F.bool_or("never_closes").alias("never_closes"), F.sum("bytes_in_one_record").alias("bytes")
+    )
+    if broken := spans.where(F.col("never_closes") | (F.col("bytes") > MAX_RECORD_BYTES)).first():
+        problem = "is never closed" if broken.never_closes else f"stays open for over {MAX_RECORD_BYTES} bytes"
+        raise InputError(f"'{broken.file}' cannot be parsed: a quote {problem}")
     return starts
 
 

@@ -1,20 +1,19 @@
 """Job inputs, checked before use. Every problem is raised as an :class:`InputError` that names the path."""
 
-from collections.abc import Iterable
-from dataclasses import asdict
+from collections.abc import Callable, Iterable, Mapping
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lanewise.errors import InputError, explained_as
 from lanewise.functions import cells
-from lanewise.schema import FACT_TYPES, FILE_POSITION, ID, REQUIRED_COLUMNS, require_columns
+from lanewise.schema import FACT_TYPES, FILE_POSITION, ID, LOG_TYPES, REQUIRED_COLUMNS, require_columns
 from lanewise.sources.csv_files import read_csv_cells
 from lanewise.sources.date_partitions import marked_if_partitioned
 from lanewise.sources.files import Location
 from lanewise.sources.tables import SELECTIONS, TABLE_TYPES, UPLOADS
 from lanewise.sources.versioned import VersionedTable
-from lanewise.sources.workspace import small_table
+from lanewise.sources.workspace import materialize, small_table
 
 # What the standard views need of a fact table.
 REPORTING_COLUMNS = (
@@ -27,6 +26,8 @@ REPORTING_COLUMNS = (
     "is_failed",
     "is_dropped_off",
 )
+# What the dashboard's filters need as well.
+FILTERED_COLUMNS = (*REPORTING_COLUMNS, "status")
 
 _CELL_READERS = {
     "string": cells.text,
@@ -35,6 +36,7 @@ _CELL_READERS = {
     "date": cells.date,
     "boolean": cells.flag,
 }
+_BOOKKEEPING_READERS = {"event_seq": cells.whole_number, "received_at": cells.timestamp}
 
 
 def read_parquet(spark: SparkSession, path: str, required: Iterable[str] = ()) -> DataFrame:
@@ -49,19 +51,18 @@ def read_event_log(spark: SparkSession, path: str, also_required: Iterable[str]
     """An untyped event log from Parquet or CSV, with all its extra columns.
 
     Unless a Parquet log numbers its rows in ``event_seq``, each row also gets its position in the files,
-    so that the later line can win a tie.
+    so that the later line can win a tie. In CSV, ``event_seq`` and ``received_at`` stay text unless all their cells
+    can be read; that is an error only if they are ``also_required``.
     """
     if Location(spark, path).holds_parquet():
         log = read_parquet(spark, path)
         if "event_seq" not in log.columns:
             log = log.withColumn(FILE_POSITION, F.struct("_metadata.file_path", "_metadata.row_index"))
     else:
-        log = _read_csv(spark, path)
-        bookkeeping = {
-            "event_seq": cells.text("event_seq").try_cast("bigint"),
-            "received_at": cells.timestamp("received_at"),
-        }
-        log = log.withColumns({name: typed for name, typed in bookkeeping.items() if name in log.columns})
+        log = _typed_if_readable(_read_csv(spark, path), _BOOKKEEPING_READERS)
+        for name in also_required:
+            if name in _BOOKKEEPING_READERS and (name, "string") in log.dtypes:
+                raise InputError(f"'{path}' has cells in {name} that cannot be read as {LOG_TYPES[name]}")
     require_columns(log, (*REQUIRED_COLUMNS, *also_required), f"'{path}'")
     return log
 
@@ -90,12 +91,14 @@ def read_facts(
 def restore_fact_types(stored: DataFrame) -> DataFrame:
     """Type a fact table that was kept as text, and supply the amount flag that older tables lack.
 
-    Labels stay as they were stored. Without the flag, every amount that is present counts as valid.
+    Labels stay as they were stored, and so do sender ids unless all are numbers. Without the flag, every amount
+    that is present counts as valid.
     """
     facts = stored
     if all(kind == "string" for _, kind in stored.dtypes):
         readers = {name: _CELL_READERS.get(FACT_TYPES.get(name)) for name in stored.columns}
         facts = stored.withColumns({name: read(name) for name, read in readers.items() if read})
+        facts = _typed_if_readable(facts, {"sender_id": cells.whole_number})
     if "amount_is_valid" in facts.columns:
         return facts
     return facts.withColumn("amount_is_valid", F.col("amount_usd").isNotNull())
@@ -109,8 +112,8 @@ def read_selections(spark: SparkSession, path: str) -> DataFrame:
 def read_uploads(spark: SparkSession, path: str) -> DataFrame:
     """A delivery of small CSV files as ``file_id``, ``file_name`` and ``content``.
 
-    ``path`` is a Parquet table with those columns, or a folder of the files themselves. There, files are
-    numbered by modification time, and the content of one that cannot be read as UTF-8 is null.
+    ``path`` is a Parquet table with those columns, or a folder of the files themselves. There, ids rise
+    with modification time, empty files come last, and the content of one that cannot be read as UTF-8 is null.
     """
     location = Location(spark, path)
     first = next(location.data_files(), None)
@@ -119,21 +122,34 @@ def read_uploads(spark: SparkSession, path: str) -> DataFrame:
     if first.path.endswith(".parquet"):
         return read_parquet(spark, path, TABLE_TYPES[UPLOADS])
 
-    # Spark's file sources leave out empty and unreadable files, so the listing says which files there are.
-    files = sorted(location.data_files(), key=lambda file: (file.modified_ms, file.path))
-    listing = [{"file_id": number, **asdict(file)} for number, file in enumerate(files, start=1)]
-    reader = spark.read.format("binaryFile").options(recursiveFileLookup=True, ignoreCorruptFiles=True)
+    def uri(path: str) -> Column:
+        return F.regexp_replace(path, r"^(\w+):///", "$1:/").alias("uri")
+
+    scanned = spark.read.format("binaryFile").options(recursiveFileLookup=True, ignoreCorruptFiles=True).load(path)
+    # A scan leaves out empty files, and one of the content also unreadable ones; only the listing has them all.
+    listed = small_table(spark, [{"uri": name} for name in scanned.inputFiles()], "uri string").select(uri("uri"))
+    times = scanned.select(uri("_metadata.file_path"), "modificationTime")
+    in_order = listed.join(times, "uri", "left").orderBy(F.asc_nulls_last("modificationTime"), "uri")
     return (
-        small_table(spark, listing, "file_id bigint, path string, size bigint")
-        .join(reader.load(path), "path", "left")
+        materialize(in_order.withColumn("file_id", F.monotonically_increasing_id() + 1))
+        .join(scanned.select(uri("_metadata.file_path"), "content"), "uri", "left")
         .selectExpr(
             "file_id",
-            "path AS file_name",
-            "if(size = 0, '', try_validate_utf8(CAST(content AS STRING))) AS content",
+            "url_decode(replace(uri, '+', '%2B')) AS file_name",
+            "if(modificationTime IS NULL, '', try_validate_utf8(CAST(content AS STRING))) AS content",
         )
     )
 
 
+def _typed_if_readable(table: DataFrame, readers: Mapping[str, Callable[[str], Column]]) -> DataFrame:
+    """Type those of the optional text columns in which that would lose no cell."""
+    typed = {name: read(name) for name, read in readers.items() if name in table.columns}
+    if not typed:
+        return table
+    lost = table.agg(*(F.count_if(typed[name].isNull() & ~cells.is_missing(name)) for name in typed)).first()
+    return table.withColumns({name: typed[name] for name, count in zip(typed, lost, strict=True) if not count})
+
+
 def _read_csv(spark: SparkSession, path: str) -> DataFrame:
     with explained_as(InputError, f"'{path}' cannot be read"):
-        return read_csv_cells(spark, path)
+        return read_csv_cells(spark, path, exact_names=LOG_TYPES | FACT_TYPES)

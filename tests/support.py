@@ -1,7 +1,9 @@
 """Building small tables and comparing results."""
 
 import math
+from contextlib import contextmanager
 from datetime import datetime, timedelta
+from itertools import takewhile
 from pathlib import Path
 
 import duckdb
@@ -120,6 +122,26 @@ def assert_same_rows(actual, expected, in_order=False):
     assert len(actual) == len(expected)
 
 
+@contextmanager
+def counting_rows(spark):
+    """Gives a dictionary that afterwards holds the rows that Spark has read, shuffled and written meanwhile."""
+    context = spark.sparkContext._jsc.sc()
+
+    def stages():
+        context.listenerBus().waitUntilEmpty()
+        no_quantiles = spark.sparkContext._gateway.new_array(spark._jvm.double, 0)
+        newest_first = context.statusStore().stageList(None, False, False, no_quantiles, None).iterator()
+        while newest_first.hasNext():
+            yield newest_first.next()
+
+    counts, before = {}, next((stage.stageId() for stage in stages()), -1)
+    yield counts
+    new = list(takewhile(lambda stage: stage.stageId() > before, stages()))
+    counts["read"] = sum(stage.inputRecords() for stage in new)
+    counts["shuffled"] = sum(stage.shuffleWriteRecords() for stage in new)
+    counts["written"] = sum(stage.outputRecords() for stage in new)
+
+
 def _sort_key(row):
     exact = [repr(value) for value in row if not isinstance(value, float)]
     return exact, [round(value, 6) for value in row if isinstance(value, float)]

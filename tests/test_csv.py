@@ -5,6 +5,7 @@ import random
 from datetime import datetime
 
 import pytest
+from pyspark.sql import functions as F
 
 from lanewise import plain_sql
 from lanewise.errors import InputError
@@ -13,8 +14,9 @@ from lanewise.jobs import exports, loading
 from lanewise.jobs.queries import etl_csv_files
 from lanewise.plans import queries, uploads
 from lanewise.schema import FILE_POSITION, REQUIRED_COLUMNS
+from lanewise.sources import csv_files
 from lanewise.sources.csv_files import read_csv_cells
-from lanewise.sources.inputs import read_facts
+from lanewise.sources.inputs import read_event_log, read_facts
 from lanewise.sources.outputs import write_csv
 from lanewise.sources.tables import EVENTS, FACTS, UPLOADS
 from tests import csv_rules
@@ -51,8 +53,7 @@ def test_uploads_are_judged_and_read_by_the_rules(spark, data_dir):
     assert {"ok", "unparseable"} <= assert_uploads_are_read_by_the_rules(spark, data_dir)
 
 
-def test_random_punctuation_and_very_long_fields(spark, tmp_path, monkeypatch):
-    monkeypatch.setattr(uploads, "LARGE_FILE_BYTES", len(HEADER) + 10)
+def test_random_punctuation_and_very_long_fields(spark, tmp_path):
     chance = random.Random(3)
     starts = ("", "\ufeff", "\ufeff\n \n", f"{HEADER}\n", f'\ufeff"memo",{HEADER},memo\r\n')
     contents = [chance.choice(starts) + "".join(chance.choices(PIECES, k=chance.randrange(14))) for _ in range(3000)]
@@ -82,7 +83,7 @@ def test_a_folder_of_uploads_is_loaded_in_the_order_of_delivery(spark, tmp_path)
     files = {
         "z first.csv": f"{HEADER}\nT1,North\n".encode(),
         "a second.csv": f"{HEADER}\nT1,East\n".encode(),
-        "empty.csv": b"",
+        "empty 1+1.csv": b"",
         "binary.csv": b"\xff\xfe\x00",
         "short.csv": b"transaction_id\nT2\n",
     }
@@ -93,8 +94,11 @@ def test_a_folder_of_uploads_is_loaded_in_the_order_of_delivery(spark, tmp_path)
     loaded = loading.load_uploads(spark, str(folder), str(tmp_path / "out"))
 
     assert tuples(loaded.facts.select("transaction_id", "send_country", "file_id")) == [("T1", "East", 2)]
-    rejected = dict(tuples(loaded.rejected.select("file_id", "verdict")))
-    assert rejected == {3: "empty", 4: "unreadable", 5: "missing_columns"}
+    assert {row.file_id: (os.path.basename(row.file_name), row.verdict) for row in loaded.rejected.collect()} == {
+        3: ("binary.csv", "unreadable"),
+        4: ("short.csv", "missing_columns"),
+        5: ("empty 1+1.csv", "empty"),
+    }
     with pytest.raises(InputError, match="no row .* remains"):
         loading.load_uploads(spark, str(folder / "short.csv"), str(tmp_path / "out"))
 
@@ -136,15 +140,49 @@ def test_files_of_ordinary_lines_go_to_the_built_in_reader_and_read_by_the_same_
     assert tuples(cells.orderBy(FILE_POSITION).select("a", "b", "a_3")) == expected
 
 
+def test_files_with_and_without_quoted_line_breaks_keep_their_order(spark, tmp_path):
+    for name, text in (("1.csv", "a,b\n1,x"), ("2 b.csv", 'a,b\n2,"y\nz"\n3'), ("3.csv", "a,b\n4,w")):
+        (tmp_path / name).write_text(text)
+    cells = read_csv_cells(spark, str(tmp_path)).orderBy(FILE_POSITION).drop(FILE_POSITION)
+    assert tuples(cells) == [("1", "x"), ("2", "y\nz"), ("3", None), ("4", "w")]
+
+    (tmp_path / "2 b.csv").write_text('a,c\n2,"y\nz"')
+    with pytest.raises(InputError, match="different headers"):
+        read_csv_cells(spark, str(tmp_path))
+
+
+def test_two_stray_quotes_far_apart_are_refused_before_their_lines_are_gathered(spark, settings, tmp_path, monkeypatch):
+    monkeypatch.setattr(csv_files, "MAX_RECORD_BYTES", 500)
+    settings("spark.sql.files.maxPartitionBytes", 200)
+    (tmp_path / "log.csv").write_text('a,b\n1,"x\n' + "2,y\n" * 400 + '3,z"\n')
+    with pytest.raises(InputError, match="stays open"):
+        read_csv_cells(spark, str(tmp_path))
+
+
+def test_extra_columns_keep_their_cells_whatever_their_names_and_contents(spark, tmp_path):
+    path = str(tmp_path / "log.csv")
+    lines = [f"Status,event_seq,received_at,{HEADER}", "old,A-9,2026-03-01,T1", "VIP,A-17,03/01/2026 10:00,T1"]
+    (tmp_path / "log.csv").write_text("\n".join(lines))
+
+    facts = loading.load_event_log(spark, path, str(tmp_path / "facts")).facts
+
+    carried = facts.select("status", "Status_1", "event_seq", "received_at")
+    assert tuples(carried) == [("unknown", "VIP", "A-17", "03/01/2026 10:00")]
+    with pytest.raises(InputError, match="cells in received_at that cannot be read"):
+        read_event_log(spark, path, also_required=["received_at"])
+
+
 def test_every_value_survives_the_csv_round_trip(spark, tmp_path):
     memos = [" outer ", "a,b", '"', 'a "b" c', "\\", '\\"', "a\nb", "a\r\nb", "\r", "\n", "送金 ✓", "NA", "#1", None]
     memos += ["a\0b", "\0", "\ufeffa", "\t", "a\u2028b", 'x",\n' * 100_000]
     at = datetime(2026, 3, 8, 2, 30, 0, 123_456)
     facts = facts_of(spark, [fact(f"{number:03}", 0.1 * number, at=at, memo=memo) for number, memo in enumerate(memos)])
+    facts = facts.withColumn("sender_id", F.expr("bigint(nullif(transaction_id, '000'))"))
     assert set(tuples(write_csv(facts, str(tmp_path)))) == set(tuples(facts))
 
     reread = read_facts(spark, str(tmp_path))
-    assert set(tuples(reread.drop("memo", "sender_id"))) == set(tuples(facts.drop("memo", "sender_id")))
+    assert set(tuples(reread.drop("memo"))) == set(tuples(facts.drop("memo")))
+    assert reread.dtypes == facts.dtypes
 
 
 def test_export_replaces_an_earlier_one(spark, tmp_path):
