@@ -15,6 +15,7 @@ from lanewise.functions.times import day_of
 from lanewise.plans.merging import daily_ledger, daily_outcomes
 from lanewise.schema import ID, REQUIRED_COLUMNS
 from lanewise.session import shuffle_width
+from lanewise.sources.date_partitions import DAY
 from lanewise.sources.files import Location
 from lanewise.sources.inputs import read_event_log, read_facts
 from lanewise.sources.outputs import require_apart, write_parquet
@@ -36,18 +37,19 @@ def load_days(
 
     The first run starts the table from ``facts_path``. Days are dates of ``received_at``; a finished day
     is never applied again, so give ``through`` if the log's last day is still being written. The updates
-    need to cover only the unfinished days.
+    need to cover only the unfinished days; a finished day whose rows have changed since is reported.
     """
     require_apart(spark, output, facts_path, updates_path)
     updates = read_event_log(spark, updates_path, also_required=["received_at"])
     table = VersionedTable(spark, f"{output}/facts", [ID])
     if table.version() is None:
-        table.replace(0, read_facts(spark, facts_path, required=REQUIRED_COLUMNS, allow_empty=True))
+        table.replace(0, read_facts(spark, facts_path, required=(*REQUIRED_COLUMNS, DAY), allow_empty=True))
 
     ledger = Location(spark, f"{output}/ledger")
     if _days(ledger):
         finished = read_ledger(spark, output).orderBy(F.desc("load_date")).first()
         version, table_rows = version_of(finished.load_date), finished.table_rows
+        _report_skipped(updates.where(day_of("received_at") <= finished.load_date), read_ledger(spark, output))
         updates = updates.where(day_of("received_at") > finished.load_date)
     else:
         version, table_rows = 0, table.read(0).count()
@@ -91,6 +93,14 @@ def version_of(day: date) -> int:
     return int(day.strftime("%Y%m%d"))
 
 
+def _report_skipped(skipped: DataFrame, ledger: DataFrame) -> None:
+    """Warn of each finished day for which the log now holds other rows than were loaded."""
+    days = skipped.groupBy(day_of("received_at").alias("load_date")).count().join(ledger, "load_date", "left")
+    differing = days.fillna(0, subset="rows_read").where("count != rows_read").orderBy("load_date")
+    for day, count, loaded in differing.select("load_date", "count", "rows_read").collect():
+        logger.warning("%s is finished and not applied again: the log has %d rows, %d were loaded", day, count, loaded)
+
+
 def _stage_days(stored: DataFrame, table_rows: int, updates: DataFrame, staging: Location) -> None:
     """Write the changes and the ledger entry of every pending day, with one scan of the table for all."""
     applied_on = F.expr("if(load_outcome = 'stale', NULL, load_date)")

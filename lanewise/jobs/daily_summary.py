@@ -3,12 +3,14 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from lanewise.functions.times import day_of
 from lanewise.operators.totals import stacked
+from lanewise.plans.cleaning import typed_reports
 from lanewise.plans.kpis import daily_lane_summary
 from lanewise.plans.merging import winning_updates
 from lanewise.schema import ID, LANE
 from lanewise.session import shuffle_width
-from lanewise.sources.date_partitions import DAY
+from lanewise.sources.date_partitions import DAY, PREVIOUS_DAY
 from lanewise.sources.files import Location
 from lanewise.sources.inputs import REPORTING_COLUMNS, read_event_log, read_facts
 from lanewise.sources.outputs import replace_partitions, require_apart, write_parquet
@@ -20,9 +22,9 @@ _NEEDED = (ID, DAY, "status", *REPORTING_COLUMNS)
 def refresh_daily_summary(spark: SparkSession, facts_path: str, updates_path: str, output: str) -> DataFrame:
     """Bring the summary of a fact table up to date with the updates that have not been merged into it.
 
-    The first run summarises the whole table. After that only the days that a transfer enters or leaves
-    are replaced. They are recomputed from the inputs, never from the summary itself, so a stopped or
-    repeated refresh can simply be run again.
+    The first run summarises the whole table. After that only the days that a transfer enters, passes
+    through or leaves are replaced, so the log may grow between runs. They are recomputed from the inputs,
+    never from the summary itself, so a stopped or repeated refresh can simply be run again.
     """
     require_apart(spark, output, facts_path, updates_path)
     stored = read_facts(spark, facts_path, required=_NEEDED, allow_empty=True).select(*_NEEDED, "amount_is_valid")
@@ -39,7 +41,10 @@ def refresh_daily_summary(spark: SparkSession, facts_path: str, updates_path: st
 def _restated_days(stored: DataFrame, updates: DataFrame) -> DataFrame:
     """The new summary of the affected days; an emptied day gets one row of zeros to replace its partition."""
     changes = materialize(winning_updates(stored, updates))
-    days = changes.select(F.explode(F.array(DAY, "previous_date")).alias(DAY)).dropna().distinct()
+    # An earlier refresh may have counted a transfer on the day of an update that has been superseded since.
+    reported = typed_reports(updates, ["initiated_at"]).select(ID, day_of("initiated_at").alias(DAY)).distinct()
+    visited = reported.join(changes, ID, "semi").select(DAY)
+    days = visited.union(changes.select(PREVIOUS_DAY)).dropna().distinct()
     # As literals, the affected dates prune the partitions and files of the stored table.
     dates = days.agg(F.collect_list(DAY)).first()[0]
     unchanged = stored.where(F.col(DAY).isin(dates)).join(changes, ID, "anti")

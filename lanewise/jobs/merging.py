@@ -5,9 +5,11 @@ from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 
+from lanewise.errors import InputError
 from lanewise.functions import cells
-from lanewise.plans.merging import merge_updates
+from lanewise.plans.merging import merge_updates, winning_updates, with_changes
 from lanewise.schema import ID, REQUIRED_COLUMNS
+from lanewise.sources.date_partitions import DAY
 from lanewise.sources.inputs import read_event_log, read_facts
 from lanewise.sources.outputs import require_apart
 from lanewise.sources.versioned import VersionedTable
@@ -25,17 +27,33 @@ class Merged(NamedTuple):
 def merge_into_facts(spark: SparkSession, facts_path: str, updates_path: str, output: str) -> Merged:
     """Write the fact table with the updates merged in, as a new version at ``output``.
 
-    Readers see the earlier version until the new one is finished, so a stopped merge does no harm. The
-    output of one merge may be both the input and the output of the next.
+    Readers see the earlier version until the new one is finished, so a stopped merge does no harm. If the
+    output of one merge is both the input and the output of the next, only the changed rows are written.
     """
-    table = VersionedTable(spark, output)
+    table = VersionedTable(spark, output, [ID])
     in_place = facts_path == output and table.is_started()
     require_apart(spark, output, *([updates_path] if in_place else [facts_path, updates_path]))
-    stored = read_facts(spark, facts_path, required=REQUIRED_COLUMNS, allow_empty=True)
+    if in_place:
+        table.compact()
+    stored = read_facts(spark, facts_path, required=(*REQUIRED_COLUMNS, DAY), allow_empty=True)
     updates = read_event_log(spark, updates_path)
 
     version = (table.version() or 0) + 1
-    merged = table.replace(version, merge_updates(stored, updates))
+    if in_place:
+        merged = with_changes(stored, table.upsert(version, winning_updates(stored, updates)))
+    else:
+        merged = table.replace(version, merge_updates(stored, updates))
     without_id = updates.where(cells.is_missing(ID)).count()
     logger.info("Wrote version %d of %s; dropped %d updates without an id", version, output, without_id)
     return Merged(merged, without_id)
+
+
+def superseded_folders(spark: SparkSession, table_path: str, kept_versions: int = 2) -> str:
+    """List the folders of a versioned table that its latest versions no longer need, one to a line.
+
+    No job removes what an earlier run wrote, so this list is what a retention policy may delete.
+    """
+    table = VersionedTable(spark, table_path)
+    if not table.is_started():
+        raise InputError(f"'{table_path}' is not a versioned table")
+    return "\n".join(table.superseded(kept_versions))

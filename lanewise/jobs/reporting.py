@@ -12,8 +12,9 @@ from lanewise.plans import dashboard, kpis, report
 from lanewise.plans.kpis import View
 from lanewise.plans.selections import Selection
 from lanewise.sources.files import Location
-from lanewise.sources.inputs import REPORTING_COLUMNS, read_facts, read_selections
+from lanewise.sources.inputs import FILTERED_COLUMNS, read_facts, read_selections
 from lanewise.sources.outputs import require_apart, write_parquet
+from lanewise.sources.versioned import VersionedTable
 from lanewise.sources.workspace import materialize
 
 logger = logging.getLogger(__name__)
@@ -32,8 +33,6 @@ EMPTY_SECTION_NOTES = {
     "problems": "History is too short for a ranking: no lane has paid transfers in both 30-day periods.",
 }
 
-_FILTERED_COLUMNS = (*REPORTING_COLUMNS, "status")
-
 
 def write_report(spark: SparkSession, facts_path: str, output: str | None = None) -> DataFrame:
     """Compute the six standard views of a fact table as one report; without ``output``, as a working table."""
@@ -55,7 +54,7 @@ def report_text(spark: SparkSession, facts_path: str, output: str | None = None)
 
 def selection_text(spark: SparkSession, facts_path: str, selection: Selection) -> str:
     """Every figure of the dashboard for one setting of its filters, as text."""
-    facts = selection.of(read_facts(spark, facts_path, required=_FILTERED_COLUMNS))
+    facts = selection.of(read_facts(spark, facts_path, required=FILTERED_COLUMNS))
     figures = report.kpi_report(facts, dashboard.DASHBOARD_VIEWS).collect()
     return _as_text(figures, dashboard.DASHBOARD_VIEWS) if figures else "No transfer passes these filters."
 
@@ -63,14 +62,19 @@ def selection_text(spark: SparkSession, facts_path: str, selection: Selection) -
 def refresh_dashboard(spark: SparkSession, facts_path: str, selections_path: str, output: str) -> DataFrame:
     """Write every figure of the dashboard for each saved selection, and name those that match nothing."""
     require_apart(spark, output, facts_path, selections_path)
-    facts = read_facts(spark, facts_path, required=_FILTERED_COLUMNS)
+    facts = read_facts(spark, facts_path, required=FILTERED_COLUMNS)
     saved = read_selections(spark, selections_path)
     figures = write_parquet(dashboard.selection_reports(facts, saved), output)
-    for unmatched in saved.select("filter_id").join(figures, "filter_id", "anti").toLocalIterator():
-        logger.warning("No transfer matches the saved filter %d", unmatched.filter_id)
+    name_unmatched(saved, figures)
     return figures
 
 
+def name_unmatched(saved: DataFrame, matched: DataFrame) -> None:
+    """Warn of each saved selection whose ``filter_id`` is not among the matched rows."""
+    for unmatched in saved.select("filter_id").join(matched, "filter_id", "anti").toLocalIterator():
+        logger.warning("No transfer matches the saved filter %d", unmatched.filter_id)
+
+
 def rank_problem_lanes(
     spark: SparkSession, facts_path: str, log_path: str | None = None, top: int = kpis.TOP_LANES
 ) -> DataFrame:
@@ -78,7 +82,7 @@ def rank_problem_lanes(
     if log_path:
         load_event_log(spark, log_path, facts_path)
     table = Location(spark, facts_path)
-    if not table.is_complete():
+    if not table.is_complete() and VersionedTable(spark, facts_path).version() is None:
         state = "is incomplete" if table.exists() else "does not exist"
         raise InputError(f"the fact table '{facts_path}' {state}; run again with the event log")
     return kpis.problem_areas(read_facts(spark, facts_path), top)

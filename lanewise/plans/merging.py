@@ -1,8 +1,8 @@
 """Applying late status reports to a stored fact table without ever moving a transfer backwards.
 
 An update replaces the stored row if it got at least as far; see :func:`lifecycle.progress`. The updates are
-reduced to one offer per id and written down first. While their ids are few enough to broadcast, the stored
-table is then only scanned and never shuffled.
+reduced to one offer per id and written down first. Finding the stored rows of those ids reads only the columns
+that decide, and shuffles nothing while the ids are few enough to broadcast.
 """
 
 from collections.abc import Sequence
@@ -16,6 +16,7 @@ from lanewise.functions.times import day_of
 from lanewise.operators.totals import add_up, stacked
 from lanewise.plans.cleaning import build_facts
 from lanewise.schema import ID
+from lanewise.sources.date_partitions import DAY, PREVIOUS_DAY, without_replaced
 from lanewise.sources.workspace import materialize
 
 _OUTCOMES = ("inserted", "updated", "stale")
@@ -23,19 +24,19 @@ _OUTCOMES = ("inserted", "updated", "stale")
 
 def merge_updates(stored: DataFrame, updates: DataFrame) -> DataFrame:
     """The whole table after the updates; ``change`` is ``inserted``, ``updated`` or ``kept``."""
-    stored = stored.drop("change")
-    offers = _offers(stored, updates)
-    offered = offers.select(ID, lifecycle.progress().alias("offered"))
-    holds_out = F.col("offered").isNull() | (F.col("offered") < lifecycle.progress())
-    kept = stored.join(offered, ID, "left").where(holds_out).drop("offered").withColumn("change", F.lit("kept"))
-    applied = _with_held(offers, stored).withColumn("change", _outcome()).where("change != 'stale'")
-    return kept.unionByName(applied.drop("held"))
+    return with_changes(stored, materialize(winning_updates(stored, updates)))
 
 
 def winning_updates(stored: DataFrame, updates: DataFrame) -> DataFrame:
-    """Only the rows that the updates add or replace, with the ``previous_date`` of a replaced row."""
-    previous_date = F.col("initiated_date").alias("previous_date")
-    return _with_held(_offers(stored, updates), stored, previous_date).where(_outcome() != "stale").drop("held")
+    """Only the rows that the updates add or replace, with their ``change`` and a replaced row's ``previous_date``."""
+    offers = _with_held(_offers(stored.drop("change"), updates), stored)
+    return offers.withColumn("change", _outcome()).where("change != 'stale'").drop("held")
+
+
+def with_changes(stored: DataFrame, changes: DataFrame) -> DataFrame:
+    """The stored table with its :func:`winning_updates` in place, and all other rows marked as ``kept``."""
+    kept = without_replaced(stored.drop("change"), changes, [ID]).withColumn("change", F.lit("kept"))
+    return kept.unionByName(changes.drop(PREVIOUS_DAY))
 
 
 def daily_outcomes(stored: DataFrame, updates: DataFrame) -> DataFrame:
@@ -79,10 +80,11 @@ def _offers(stored: DataFrame, updates: DataFrame, per: Sequence[str] = ()) -> D
     return materialize(facts.select(*(conformed(name, kind) for name, kind in stored.dtypes), *per))
 
 
-def _with_held(offers: DataFrame, stored: DataFrame, *also: Column) -> DataFrame:
-    """Add ``held``, the progress of the stored row with the same id; null if there is none."""
+def _with_held(offers: DataFrame, stored: DataFrame) -> DataFrame:
+    """Add ``held``, the progress of the stored row with the same id, and that row's day; null if there is none."""
     touched = stored.join(offers.select(ID), ID, "semi")
-    return offers.join(touched.select(ID, lifecycle.progress().alias("held"), *also), ID, "left")
+    held = touched.select(ID, lifecycle.progress().alias("held"), F.col(DAY).alias(PREVIOUS_DAY))
+    return offers.join(held, ID, "left")
 
 
 def _outcome() -> Column:

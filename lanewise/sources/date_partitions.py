@@ -5,12 +5,16 @@ every file. It can be repeated on the date, but only where that is known to be t
 as it is in the partitioned tables that the load writes. Other tables are taken as they are stored.
 """
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from lanewise.sources.files import Location
 
 DAY = "initiated_date"
+# In a table of changed rows: the day of the row that each one replaces.
+PREVIOUS_DAY = "previous_date"
 _MARK = {"partitions_by_date_of": "initiated_at"}
 
 
@@ -20,12 +24,29 @@ def marked_if_partitioned(facts: DataFrame, folder: Location) -> DataFrame:
     return facts.withMetadata(DAY, _MARK) if is_partitioned else facts
 
 
+def is_stored_by_date(facts: DataFrame) -> bool:
+    """The rows come from a table that :func:`marked_if_partitioned` has marked."""
+    return DAY in facts.columns and facts.schema[DAY].metadata == _MARK
+
+
 def skip_other_days(facts: DataFrame, first: Column, last: Column | None = None) -> DataFrame:
     """Leave out the partitions before ``first`` and after ``last``, if the table has partitions.
 
     This only saves reading: the caller still applies its own condition on ``initiated_at``.
     """
-    if DAY not in facts.columns or facts.schema[DAY].metadata != _MARK:
+    if not is_stored_by_date(facts):
         return facts
     day = F.col(DAY)
     return facts.where(day.isNull() | (day >= first if last is None else day.between(first, last)))
+
+
+def without_replaced(stored: DataFrame, changes: DataFrame, key: Sequence[str]) -> DataFrame:
+    """The stored rows whose key is not among the changes.
+
+    If the changes have ``PREVIOUS_DAY``, only those days enter the join, so the others are never shuffled.
+    """
+    if PREVIOUS_DAY not in changes.columns:
+        return stored.join(changes.select(*key), list(key), "anti")
+    # As literals, of which there is at most one per calendar day, the days prune partitions and row groups.
+    is_affected = F.col(DAY).isNull() | F.col(DAY).isin(changes.agg(F.collect_set(PREVIOUS_DAY)).first()[0])
+    return stored.where(~is_affected).unionByName(stored.where(is_affected).join(changes, list(key), "anti"))

@@ -14,6 +14,13 @@ from pyspark.sql import functions as F
 from lanewise.errors import InputError
 from lanewise.functions.columns import quoted
 from lanewise.operators.totals import stacked
+from lanewise.sources.date_partitions import (
+    DAY,
+    PREVIOUS_DAY,
+    is_stored_by_date,
+    marked_if_partitioned,
+    without_replaced,
+)
 from lanewise.sources.files import Location
 from lanewise.sources.outputs import write_parquet
 
@@ -37,7 +44,8 @@ class VersionedTable:
 
     A version counts once Spark has marked its folder complete, and until then readers see the version
     before. Writing a version again replaces it, which makes a repeated step harmless. There must be one
-    writer at a time. ``key`` identifies rows and is needed only for tables that take upserts.
+    writer at a time. ``key`` identifies rows and is needed only for tables that take upserts. Facts that
+    come from a table partitioned by date stay partitioned.
     """
 
     def __init__(self, spark: SparkSession, path: str, key: Sequence[str] = ()) -> None:
@@ -102,36 +110,58 @@ class VersionedTable:
             (self.root / layer.name).remove_own()
         self._written -= spent
 
+    def superseded(self, kept_versions: int = 1) -> list[str]:
+        """The version folders that none of the latest ``kept_versions`` needs, whichever run wrote them."""
+        if kept_versions < 1:
+            raise InputError("at least one version must be kept")
+        finished = {layer.last for layer in self._present() if (self.root / layer.name).is_complete()}
+        oldest_kept = min(sorted(finished)[-kept_versions:], default=-1)
+        spent = {layer for layer in self._present() if layer.last <= oldest_kept} - set(self._layers(oldest_kept))
+        return [(self.root / layer.name).path for layer in sorted(spent)]
+
     def _write(self, layer: _Layer, rows: DataFrame) -> DataFrame:
-        written = write_parquet(rows, (self.root / layer.name).path)
+        path = (self.root / layer.name).path
+        if layer.first == 0 and is_stored_by_date(rows):
+            written = write_parquet(rows.hint("rebalance", DAY), path, partition_by=[DAY])
+        else:
+            written = write_parquet(rows, path)
         self._written.add(layer)
         return written
 
+    def _present(self) -> list[_Layer]:
+        names = filter(None, map(_LAYER_NAME.fullmatch, self.root.names()))
+        return [_Layer(int(name[1]), int(name[2])) for name in names]
+
     def _layers(self, up_to: int | None) -> list[_Layer]:
         """The fewest finished layers that make up a version, newest first."""
-        names = filter(None, map(_LAYER_NAME.fullmatch, self.root.names()))
-        present = [_Layer(int(name[1]), int(name[2])) for name in names]
         needed = []
-        for layer in sorted(present, key=lambda layer: (-layer.last, layer.first)):
+        for layer in sorted(self._present(), key=lambda layer: (-layer.last, layer.first)):
             if (up_to is None or layer.last <= up_to) and (self.root / layer.name).is_complete():
                 needed.append(layer)
                 up_to = layer.first - 1
         return needed
 
     def _overlay(self, layers: list[_Layer]) -> DataFrame:
-        """The newest row of every key; the oldest layer, usually most of the table, is only filtered."""
-        *newer, oldest = (self.root / layer.name for layer in layers)
-        base = self.spark.read.parquet(oldest.path)
+        """The newest row of every key; a layer with the whole table, usually most of the rows, is only filtered."""
+        *newer, oldest = layers
+        if oldest.first:
+            return self._newest(self._changes(layers))
+        folder = self.root / oldest.name
+        base = marked_if_partitioned(self.spark.read.parquet(folder.path), folder)
         if not newer:
             return base
-        reader = self.spark.read.schema(base.schema)
-        changes = stacked(
-            *(reader.parquet(folder.path).withColumn("_age", F.lit(age)) for age, folder in enumerate(newer))
-        )
-        newest = (
-            changes.withColumn("_age", F.row_number().over(Window.partitionBy(*self.key).orderBy("_age")))
-            .where("_age = 1")
-            .drop("_age")
-        )
-        unchanged = base.join(changes.select(*self.key), self.key, "anti")
-        return unchanged.unionByName(newest).selectExpr(*map(quoted, base.columns))
+        changes = self._changes(newer)
+        rows = stacked(without_replaced(base, changes, self.key), self._newest(changes))
+        return rows.selectExpr(*map(quoted, base.columns))
+
+    def _changes(self, layers: list[_Layer]) -> DataFrame:
+        tables = [self.spark.read.parquet((self.root / layer.name).path) for layer in layers]
+        changes = stacked(*(table.withColumn("_age", F.lit(age)) for age, table in enumerate(tables)))
+        return changes if all(PREVIOUS_DAY in table.columns for table in tables) else changes.drop(PREVIOUS_DAY)
+
+    def _newest(self, changes: DataFrame) -> DataFrame:
+        """The latest change of each key; what it replaces in older layers is what the earliest one did."""
+        of_key = Window.partitionBy(*self.key)
+        if PREVIOUS_DAY in changes.columns:
+            changes = changes.withColumn(PREVIOUS_DAY, F.max_by(PREVIOUS_DAY, "_age").over(of_key))
+        return changes.withColumn("_age", F.col("_age") - F.min("_age").over(of_key)).where("_age = 0").drop("_age")

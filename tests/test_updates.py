@@ -7,15 +7,17 @@ import pytest
 from pyspark.sql import functions as F
 
 from lanewise.errors import InputError, OutputError
-from lanewise.jobs import daily_load, daily_summary, merging
+from lanewise.jobs import daily_load, daily_summary, merging, reporting
 from lanewise.plans.merging import merge_updates
+from lanewise.plans.selections import Selection
 from lanewise.sources import versioned
 from lanewise.sources.files import Location
 from lanewise.sources.inputs import read_facts
+from lanewise.sources.outputs import write_parquet
 from lanewise.sources.tables import FACTS, UPDATES, read_table, table_path
 from lanewise.sources.versioned import VersionedTable
 from lanewise.sources.workspace import materialize
-from tests.support import NOON, assert_same_rows, event, fact, tuples, write_table
+from tests.support import NOON, assert_same_rows, counting_rows, event, fact, facts_of, stored_rows, tuples, write_table
 
 
 class Stopped(Exception):
@@ -38,6 +40,36 @@ def test_merge_never_moves_a_transfer_backwards_and_can_be_repeated(spark, tmp_p
     assert_same_rows(again.facts.drop("change"), merged.facts.drop("change"))
 
 
+def test_later_merges_write_only_changes_and_the_table_keeps_its_partitions(spark, tmp_path, settings, monkeypatch):
+    monkeypatch.setattr(versioned, "MAX_LAYERS", 2)
+    stored = [fact(number, status="initiated", at=NOON - timedelta(days=number % 10)) for number in range(1000)]
+    write_parquet(facts_of(spark, stored).coalesce(1), str(tmp_path / "facts"), partition_by=["initiated_date"])
+    table = str(tmp_path / "merged")
+    merging.merge_into_facts(spark, str(tmp_path / "facts"), write_table(tmp_path, UPDATES, [event(1, "new")]), table)
+
+    # Transfer 3 is stored on February 26, and each update moves it to another day.
+    for day, status in ((2, "authorized"), (3, "in_transit"), (4, "completed")):
+        updates = write_table(tmp_path / status, UPDATES, [event(day, "3", status=status, initiated_at=f"2026-03-0{day}")])
+        with counting_rows(spark) as moved:
+            merged = merging.merge_into_facts(spark, table, updates, table)
+        assert moved["written"] <= 3
+    assert tuples(merged.facts.where("change != 'kept'").select("transaction_id", "change")) == [("3", "updated")]
+
+    settings("spark.sql.autoBroadcastJoinThreshold", "-1")
+    facts = read_facts(spark, table)
+    with counting_rows(spark) as moved:
+        assert len(tuples(Selection(start_date=date(2026, 2, 26), end_date=date(2026, 2, 26)).of(facts))) == 99
+    assert moved["read"] < 110
+    with counting_rows(spark) as moved:
+        assert len(tuples(facts)) == 1001
+    assert moved["shuffled"] < 110
+
+    assert tuples(reporting.rank_problem_lanes(spark, table)) == []
+    folded = [f"{table}/v0000000{version}-0000000{version}" for version in (2, 3)]
+    assert merging.superseded_folders(spark, table).split() == folded and all(Path(path).is_dir() for path in folded)
+    assert merging.superseded_folders(spark, table, kept_versions=3) == ""
+
+
 def test_a_stopped_merge_leaves_the_earlier_table_readable(spark, tmp_path, monkeypatch):
     paths = write_table(tmp_path, FACTS, [fact(1)]), write_table(tmp_path, UPDATES, [event(1)]), str(tmp_path / "out")
     earlier = tuples(merging.merge_into_facts(spark, *paths).facts)
@@ -84,6 +116,30 @@ def test_a_stopped_daily_load_resumes_to_the_result_of_merging_day_by_day(spark,
     assert_same_rows(read_facts(spark, f"{output}/facts"), table.drop("change"))
 
 
+def test_rows_that_arrive_for_a_finished_day_are_reported_and_not_applied(spark, tmp_path, caplog):
+    facts, output = write_table(tmp_path, FACTS, []), str(tmp_path / "out")
+    ledger = tuples(daily_load.load_days(spark, facts, write_table(tmp_path / "a", UPDATES, [event(1)]), output))
+    longer = write_table(tmp_path / "b", UPDATES, [event(1), event(2, "T2")])
+    assert tuples(daily_load.load_days(spark, facts, longer, output)) == ledger
+    assert "2026-03-01 is finished and not applied again: the log has 2 rows, 1 were loaded" in caplog.messages
+
+
+def test_a_transfer_that_moves_twice_counts_only_on_its_last_day(spark, tmp_path):
+    facts = write_table(tmp_path, FACTS, [fact("T1", status="initiated", at=NOON.replace(month=2))])
+    for day, status in ((2, "authorized"), (3, "completed")):
+        write_table(tmp_path / "log" / f"part={day}", UPDATES, [event(day, status=status, initiated_at=f"2026-02-0{day}")])
+        summary = daily_summary.refresh_daily_summary(spark, facts, str(tmp_path / "log"), str(tmp_path / "out"))
+        assert tuples(summary.select("initiated_date", "transactions")) == [(date(2026, 2, day), 1)]
+
+
+def test_a_summary_refreshed_after_every_append_equals_one_made_at_the_end(spark, awkward_dir, tmp_path):
+    facts, log = table_path(awkward_dir, FACTS), tmp_path / "log"
+    for part in range(3):
+        write_table(log / f"part={part}", UPDATES, stored_rows(awkward_dir, UPDATES)[part::3])
+        refreshed = daily_summary.refresh_daily_summary(spark, facts, str(log), str(tmp_path / "kept"))
+    assert_same_rows(refreshed, daily_summary.refresh_daily_summary(spark, facts, str(log), str(tmp_path / "new")))
+
+
 def test_summary_refresh_replaces_only_affected_days_and_empties_deserted_ones(spark, tmp_path):
     stored = [
         fact("moves", status="initiated", at=NOON - timedelta(days=2)),
