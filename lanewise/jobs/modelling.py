@@ -15,8 +15,7 @@ from lanewise.sources.outputs import require_apart, write_parquet
 logger = logging.getLogger(__name__)
 
 MODELS = {"failure-risk": failure_risk, "completion-time": completion_time}
-
-_KNOWN_AT_INITIATION = ("corridor", "payout_method", "delivery_speed_label", "amount_usd", "initiated_at")
+KNOWN_AT_INITIATION = ("corridor", "payout_method", "delivery_speed_label", "amount_usd", "initiated_at")
 
 
 def train_model(spark: SparkSession, kind: str, facts_path: str, output: str) -> DataFrame:
@@ -40,7 +39,15 @@ def train_model(spark: SparkSession, kind: str, facts_path: str, output: str) ->
 def score_transfers(spark: SparkSession, kind: str, trained_path: str, facts_path: str, output: str) -> DataFrame:
     """Write transfers with the prediction of the model that :func:`train_model` kept at ``trained_path``."""
     require_apart(spark, output, facts_path, trained_path)
-    with explained_as(InputError, f"no model can be read from '{trained_path}'"):
-        model = PipelineModel.load(f"{trained_path}/model")
-    transfers = read_facts(spark, facts_path, required=_KNOWN_AT_INITIATION)
+    model = load_model(spark, trained_path)
+    transfers = read_facts(spark, facts_path, required=KNOWN_AT_INITIATION)
     return write_parquet(MODELS[kind].score(model, transfers), output)
+
+
+def load_model(spark: SparkSession, trained_path: str) -> PipelineModel:
+    """The model that :func:`train_model` kept."""
+    path = f"{trained_path}/model"
+    if not Location(spark, path).exists():
+        raise InputError(f"'{trained_path}' holds no model")
+    with explained_as(InputError, f"no model can be read from '{trained_path}'"):
+        return PipelineModel.load(path)

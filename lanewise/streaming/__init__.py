@@ -1,6 +1,6 @@
 """Jobs that follow the live event log with Structured Streaming.
 
-No report is ever too late, so there are no watermarks. What must be remembered per transfer is kept in
-Parquet tables beside the results rather than in executor memory. Micro-batch ``n`` writes version
-``n + 1`` of each table from version ``n``, so a batch that is repeated after a stop changes nothing.
+No report is ever too late, so there are no watermarks. What must be remembered per transfer is kept in Spark's
+RocksDB state store, so a micro-batch touches only the transfers that it mentions, however long the history is.
+Micro-batch ``n`` writes version ``n + 1`` of each table, so a batch that is repeated after a stop changes nothing.
 """

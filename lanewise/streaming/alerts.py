@@ -4,19 +4,16 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lanewise.functions.lifecycle import corridor
-from lanewise.functions.times import day_of
 from lanewise.plans.cleaning import identified, type_cells
 from lanewise.schema import FINAL_STATUSES, ID
 from lanewise.streaming.runner import CATCH_UP, LogStream, Pace
-from lanewise.streaming.state import RunningTotals, TotalsRule
+from lanewise.streaming.state import TotalsRule, keep_totals
 
 WINDOW_LENGTH, WINDOW_STEP = "24 hours", "6 hours"
 MIN_FINISHED = 10
 ALERT_PERCENT = 40
 
 _GROUP = ("window_start", "corridor")
-# The date leads because Parquet statistics can skip old files by a date, but not by a time without a zone.
-_ITEM = ("window_date", *_GROUP, ID)
 
 
 def watch_failures(spark: SparkSession, log_path: str, output: str, pace: Pace = CATCH_UP) -> DataFrame:
@@ -25,9 +22,8 @@ def watch_failures(spark: SparkSession, log_path: str, output: str, pace: Pace =
     The counts are exact: a transfer is remembered per window and corridor, so retries count once.
     """
     stream = LogStream(spark, log_path, output, pace)
-    windows = RunningTotals(spark, output, TotalsRule(_ITEM, _GROUP, _any_failure, _tallies, _figures))
-    stream.run(_outcomes(stream.rows), windows.apply)
-    return windows.read()
+    rule = TotalsRule([*_GROUP, ID], _GROUP, _any_failure, _tallies, _figures)
+    return keep_totals(stream, _outcomes(stream.rows), rule)
 
 
 def _outcomes(log: DataFrame) -> DataFrame:
@@ -36,13 +32,12 @@ def _outcomes(log: DataFrame) -> DataFrame:
         .where(F.col("status").isin(*FINAL_STATUSES))
         .select(ID, "received_at", corridor().alias("corridor"), F.expr("status = 'failed' AS has_failed"))
         .withColumn("window_start", F.window("received_at", WINDOW_LENGTH, WINDOW_STEP)["start"])
-        .withColumn("window_date", day_of("window_start"))
         .drop("received_at")
     )
 
 
-def _any_failure(outcomes: DataFrame) -> DataFrame:
-    return outcomes.groupBy(*_ITEM).agg(F.bool_or("has_failed").alias("has_failed"))
+def _any_failure() -> Column:
+    return F.struct(*_GROUP, F.bool_or("has_failed").alias("has_failed"))
 
 
 def _tallies() -> dict[str, Column]:

@@ -1,32 +1,20 @@
 """The fact table, kept current as reports arrive."""
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
-from lanewise.functions.lifecycle import progress
-from lanewise.plans.cleaning import DECIDING_COLUMNS, build_facts
+from lanewise.plans.cleaning import build_facts
 from lanewise.schema import ID
-from lanewise.sources.versioned import VersionedTable
 from lanewise.streaming.runner import CATCH_UP, LogStream, Pace
-from lanewise.streaming.state import looked_up
+from lanewise.streaming.state import publish_changes
 
 
 def maintain_facts(spark: SparkSession, log_path: str, output: str, pace: Pace = CATCH_UP) -> DataFrame:
     """Upsert each transfer's most advanced report into the table ``facts``, and return that table.
 
-    A batch reads only the columns that decide between reports, and writes only the transfers that it
-    advances. Every job that reads facts accepts the folder.
+    This is the batch load's own aggregate, run as a stream. A batch writes only the transfers that it mentions.
+    Every job that reads facts accepts the folder.
     """
     stream = LogStream(spark, log_path, output, pace)
-    table = VersionedTable(spark, f"{output}/facts", [ID])
-    precedence = F.struct(progress(), "event_seq")
-
-    def upsert(batch: DataFrame, version: int) -> None:
-        arrived = build_facts(batch)
-        with looked_up(table, version, arrived, [ID, *DECIDING_COLUMNS, "event_seq"]) as earlier:
-            compared = arrived.join(earlier.select(ID, precedence.alias("held")), ID, "left")
-            advances = F.col("held").isNull() | (precedence > F.col("held"))
-            table.upsert(version, compared.where(advances).drop("held"))
-
-    stream.run(stream.rows, upsert)
+    table = stream.table("facts", [ID])
+    stream.run(build_facts(stream.rows), lambda batch, version: publish_changes(table, version, batch))
     return table.read()

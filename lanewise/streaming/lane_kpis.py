@@ -3,13 +3,13 @@
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lanewise.functions.lifecycle import is_paid
-from lanewise.plans.cleaning import DECIDING_COLUMNS, enrich, identified, most_advanced, type_cells
+from lanewise.functions.lifecycle import is_paid, progress
+from lanewise.plans.cleaning import DECIDING_COLUMNS, enrich, identified, type_cells
 from lanewise.schema import ID, LANE
 from lanewise.sources.inputs import REPORTING_COLUMNS, read_facts
 from lanewise.sources.outputs import require_apart
 from lanewise.streaming.runner import CATCH_UP, LogStream, Pace
-from lanewise.streaming.state import RunningTotals, TotalsRule, exact_usd
+from lanewise.streaming.state import TotalsRule, exact_usd, keep_totals
 
 
 def track_lanes(
@@ -18,13 +18,14 @@ def track_lanes(
     """Start from a stored fact table, follow its update log, and keep each lane's figures in ``totals``."""
     require_apart(spark, output, facts_path)
     stream = LogStream(spark, log_path, output, pace)
-    lanes = RunningTotals(spark, output, TotalsRule([ID], LANE, _keep_best, _tallies, _figures))
-    if not lanes.is_started():
+
+    def stored_states() -> DataFrame:
         stored = read_facts(spark, facts_path, required=(ID, "status", *REPORTING_COLUMNS), allow_empty=True)
         # A stored row has no place in the log, so any update that gets as far replaces it.
-        lanes.start_from(_transfer_states(stored.withColumn("event_seq", F.lit(None).cast("bigint"))))
-    stream.run(_transfer_states(enrich(type_cells(identified(stream.rows)))), lanes.apply)
-    return lanes.read()
+        return _transfer_states(stored.withColumn("event_seq", F.lit(None).cast("bigint")))
+
+    states = _transfer_states(enrich(type_cells(identified(stream.rows)))).union(stream.starting_rows(stored_states))
+    return keep_totals(stream, states, TotalsRule([ID], LANE, _best_state, _tallies, _figures))
 
 
 def _transfer_states(facts: DataFrame) -> DataFrame:
@@ -32,8 +33,8 @@ def _transfer_states(facts: DataFrame) -> DataFrame:
     return facts.select(ID, *DECIDING_COLUMNS, "event_seq", *LANE, "is_failed", "is_dropped_off", paid_amount)
 
 
-def _keep_best(states: DataFrame) -> DataFrame:
-    return most_advanced(states, ["event_seq"])
+def _best_state() -> Column:
+    return F.max_by(F.struct(*LANE, "is_failed", "is_dropped_off", "paid_amount"), F.struct(progress(), "event_seq"))
 
 
 def _tallies() -> dict[str, Column]:

@@ -5,14 +5,15 @@ from pyspark.sql import functions as F
 
 from lanewise.functions.lifecycle import corridor
 from lanewise.functions.times import day_of, hours
-from lanewise.operators.best_row import least_row
 from lanewise.plans.cleaning import identified, type_cells
 from lanewise.schema import ID
 from lanewise.streaming.runner import CATCH_UP, LogStream, Pace
-from lanewise.streaming.state import RunningTotals, TotalsRule, exact_usd
+from lanewise.streaming.state import TotalsRule, exact_usd, keep_totals
 
 LATE_AFTER_HOURS = 24
 
+_GROUP = ("corridor", "completed_date")
+
 
 def total_payouts(spark: SparkSession, log_path: str, output: str, pace: Pace = CATCH_UP) -> DataFrame:
     """Keep the on-time and late payouts of each corridor and day in ``totals``, and return that table.
@@ -20,10 +21,8 @@ def total_payouts(spark: SparkSession, log_path: str, output: str, pace: Pace =
     A transfer counts once, by its first completion report in the log, even if that one arrives last.
     """
     stream = LogStream(spark, log_path, output, pace)
-    rule = TotalsRule([ID], ["corridor", "completed_date"], _keep_first, _tallies, _figures)
-    payouts = RunningTotals(spark, output, rule)
-    stream.run(_completions(stream.rows), payouts.apply)
-    return payouts.read()
+    rule = TotalsRule([ID], _GROUP, _first_completion, _tallies, _figures)
+    return keep_totals(stream, _completions(stream.rows), rule)
 
 
 def _completions(log: DataFrame) -> DataFrame:
@@ -41,8 +40,8 @@ def _completions(log: DataFrame) -> DataFrame:
     )
 
 
-def _keep_first(completions: DataFrame) -> DataFrame:
-    return least_row(completions, [ID], ["event_seq"])
+def _first_completion() -> Column:
+    return F.min_by(F.struct(*_GROUP, "is_late", "valid_usd"), "event_seq")
 
 
 def _tallies() -> dict[str, Column]:

@@ -8,7 +8,6 @@ from lanewise.functions.times import slot_start
 from lanewise.operators.totals import add_up, stacked
 from lanewise.plans.cleaning import type_cells
 from lanewise.schema import ID, LABEL_COLUMNS, UNKNOWN
-from lanewise.sources.versioned import VersionedTable
 from lanewise.streaming.runner import CATCH_UP, LogStream, Pace
 from lanewise.streaming.state import publish
 
@@ -19,7 +18,7 @@ def watch_quality(spark: SparkSession, log_path: str, output: str, pace: Pace =
     Counts only ever add up, so the table itself is all that has to be remembered.
     """
     stream = LogStream(spark, log_path, output, pace)
-    table = VersionedTable(spark, f"{output}/counters")
+    table = stream.table("counters")
 
     def count(batch: DataFrame, version: int) -> None:
         entries = stacked(batch, table.read(version - 1)) if version > 1 else batch

@@ -2,9 +2,10 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from lanewise.jobs.modelling import train_model
 from lanewise.sources.tables import EVENTS, FACTS, UPDATES, table_path
 from lanewise.sources.workspace import work_folder
-from lanewise.streaming import alerts, fact_table, landing, lane_kpis, payouts, quality, stuck
+from lanewise.streaming import alerts, fact_table, landing, lane_kpis, payouts, quality, scores, stuck
 
 
 def stream_fact_table(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -41,3 +42,10 @@ def stream_failure_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
 def stream_stuck_transfers(spark: SparkSession, data_dir: str) -> DataFrame:
     """The transfers without a final status three days after they first appeared."""
     return stuck.watch_stuck_transfers(spark, table_path(data_dir, EVENTS), work_folder(spark, "live-stuck"))
+
+
+def stream_failure_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The failure probability of each new transfer in the live updates, from a model saved beforehand."""
+    facts, updates, trained = table_path(data_dir, FACTS), table_path(data_dir, UPDATES), work_folder(spark, "model")
+    train_model(spark, "failure-risk", facts, trained)
+    return scores.score_new_transfers(spark, trained, facts, updates, work_folder(spark, "live-scores"))

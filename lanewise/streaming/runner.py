@@ -2,7 +2,9 @@
 
 import logging
 import posixpath
-from collections.abc import Callable
+import threading
+from collections.abc import Callable, Iterator, Sequence
+from contextlib import contextmanager
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -11,11 +13,24 @@ from lanewise.errors import OutputError
 from lanewise.schema import REQUIRED_COLUMNS
 from lanewise.sources.files import Location
 from lanewise.sources.inputs import read_parquet
-from lanewise.sources.outputs import require_apart
+from lanewise.sources.outputs import require_apart, write_parquet
 from lanewise.sources.tables import EVENTS, table_schema
+from lanewise.sources.versioned import VersionedTable
+from lanewise.sources.workspace import small_table
 
 logger = logging.getLogger(__name__)
 
+STATE_SETTINGS = {
+    # State lives on the executors' disks, and a batch adds only its own changes to the checkpoint.
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+    # Spark refuses an aggregate over the updates of another, lest it take them for new rows; here that is the aim.
+    "spark.sql.streaming.statefulOperator.checkCorrectness.enabled": "false",
+}
+_STARTING = threading.Lock()
+
 
 @dataclass(frozen=True)
 class Pace:
@@ -34,11 +49,25 @@ class LogStream:
     def __init__(self, spark: SparkSession, log_path: str, output: str, pace: Pace = CATCH_UP) -> None:
         require_apart(spark, output, log_path)
         self.rows = _read_stream(spark, log_path, pace.batch_bytes)
-        self._checkpoint = _checkpoint_in(Location(spark, output))
-        self._pace = pace
+        self._spark, self._output, self._pace = spark, Location(spark, output), pace
+        self._checkpoint = _checkpoint_in(self._output)
+
+    def table(self, name: str, key: Sequence[str] = ()) -> VersionedTable:
+        """A table of this job's output."""
+        return VersionedTable(self._spark, (self._output / name).path, key)
+
+    def starting_rows(self, known: Callable[[], DataFrame]) -> DataFrame:
+        """A stream that delivers, once, the rows that are known before the log begins; the first run copies them."""
+        start = self._output / "start"
+        if not start.is_complete():
+            write_parquet(known(), start.path)
+        return self._spark.readStream.schema(read_parquet(self._spark, start.path).schema).parquet(start.path)
+
+    def run(self, rows: DataFrame, apply: Callable[[DataFrame, int], object]) -> None:
+        """Call ``apply(batch, version)`` with the new or changed ``rows`` of each micro-batch.
 
-    def run(self, rows: DataFrame, apply: Callable[[DataFrame, int], None]) -> None:
-        """Call ``apply(batch, version)`` for each micro-batch of ``rows``; versions count from 1."""
+        Versions count from 1. If nothing has ever arrived, an empty batch is applied as version 0.
+        """
 
         def apply_batch(batch: DataFrame, batch_id: int) -> None:
             apply(batch, batch_id + 1)
@@ -46,21 +75,41 @@ class LogStream:
 
         every = self._pace.every_seconds
         trigger = {"processingTime": f"{every} seconds"} if every else {"availableNow": True}
-        writer = rows.writeStream.foreachBatch(apply_batch).option("checkpointLocation", self._checkpoint)
-        query = writer.trigger(**trigger).start()
+        writer = rows.writeStream.outputMode("update").foreachBatch(apply_batch).trigger(**trigger)
+        with _state_settings(self._spark):
+            query = writer.start(checkpointLocation=self._checkpoint.path)
         try:
             query.awaitTermination()
         finally:
             query.stop()
+        if not (self._checkpoint / "offsets").names():
+            apply(small_table(self._spark, [], rows.schema.toNullable().toDDL()), 0)
+
+
+@contextmanager
+def _state_settings(spark: SparkSession) -> Iterator[None]:
+    """Hold ``STATE_SETTINGS`` while a query starts and takes its own copy of the session's settings."""
+    with _STARTING:
+        before = {name: spark.conf.get(name, None) for name in STATE_SETTINGS}
+        try:
+            for name, value in STATE_SETTINGS.items():
+                spark.conf.set(name, value)
+            yield
+        finally:
+            for name, value in before.items():
+                if value is None:
+                    spark.conf.unset(name)
+                else:
+                    spark.conf.set(name, value)
 
 
-def _checkpoint_in(output: Location) -> str:
+def _checkpoint_in(output: Location) -> Location:
     """Versions are numbered by the checkpoint, so tables that have lost theirs cannot be continued."""
     checkpoint = output / "checkpoint"
     if output.names() and not checkpoint.exists():
         raise OutputError(f"'{output.path}' is not empty but has no checkpoint; choose another path")
     checkpoint.make_folder()
-    return checkpoint.path
+    return checkpoint
 
 
 def _read_stream(spark: SparkSession, path: str, batch_bytes: int) -> DataFrame:

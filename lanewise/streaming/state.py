@@ -1,15 +1,15 @@
-"""What the streaming jobs remember between micro-batches: one row per item, and totals over the items."""
+"""What the streaming jobs write for a micro-batch, and totals over items that later reports may change."""
 
-from collections.abc import Callable, Iterator, Sequence
-from contextlib import contextmanager
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from lanewise.functions.columns import named
-from lanewise.operators.totals import add_up, negated, stacked
+from lanewise.functions.columns import named, one_row_each, record
+from lanewise.operators.totals import add_up, stacked
 from lanewise.sources.versioned import VersionedTable
+from lanewise.streaming.runner import LogStream
 
 # Superseded versions stay this many batches longer, for readers that are still using them.
 KEPT_VERSIONS = 8
@@ -26,94 +26,62 @@ def publish(table: VersionedTable, version: int, rows: DataFrame) -> DataFrame:
     return table.replace(version, rows)
 
 
-@contextmanager
-def looked_up(
-    table: VersionedTable, version: int, arrived: DataFrame, columns: Sequence[str] = ("*",)
-) -> Iterator[DataFrame]:
-    """The ``columns`` of the rows that the ``arrived`` items, one row each, had in the table before this batch.
-
-    Both are cached for the duration. The planner then knows the true size of the arrivals and broadcasts
-    their keys only if they are few, and files outside their range of the first key column are skipped.
-    """
-    if table.version(version - 1) is None:
-        yield arrived.select(*columns).limit(0)
-        return
+def publish_changes(table: VersionedTable, version: int, rows: DataFrame) -> DataFrame:
+    """Upsert the rows of this batch; returns them as written."""
     table.forget_before(version - KEPT_VERSIONS)
     table.compact(version - 1)
-    with _cached(arrived):
-        leading = F.col(table.key[0])
-        nearby = table.read(version - 1).where(leading.between(*arrived.agg(F.min(leading), F.max(leading)).first()))
-        earlier = nearby.join(arrived.select(*table.key), table.key, "semi")
-        with _cached(earlier.select(*columns)) as rows:
-            yield rows
+    return table.upsert(version, rows)
 
 
 @dataclass(frozen=True)
 class TotalsRule:
     """Totals per ``group_key`` over items that later reports may change or move to another group.
 
-    ``fold`` is an aggregate that reduces reports, and its own earlier results, to one row per ``item_key``
-    whatever their order. ``tallies`` gives what such a row adds to its group's sums, and ``figures`` derives
-    the published columns from those sums and from ``items``, the group's number of rows.
+    ``fold`` is an aggregate that reduces the reports of an ``item_key``, in any order, to a struct that includes the
+    group. ``tallies`` gives what that struct's fields add to the group's sums, and ``figures`` derives the published
+    columns from those sums and from ``items``, the group's number of items.
     """
 
     item_key: Sequence[str]
     group_key: Sequence[str]
-    fold: Callable[[DataFrame], DataFrame]
+    fold: Callable[[], Column]
     tallies: Callable[[], dict[str, Column]]
     figures: Callable[[], dict[str, Column]]
 
 
-class RunningTotals:
-    """Keeps the tables ``items`` and ``totals`` under ``output`` current by a :class:`TotalsRule`.
+def keep_totals(stream: LogStream, reports: DataFrame, rule: TotalsRule) -> DataFrame:
+    """Run the stream, keep the table ``totals`` current by the rule, and return its figures.
 
-    A batch takes back what its items contributed before and adds what they contribute now, so the totals
-    are never recomputed from all items.
+    A batch takes back what its items contributed before and adds what they contribute now.
     """
+    table, key = stream.table("totals"), list(rule.group_key)
+    tallies = {"items": F.lit(1), **rule.tallies()}
+    signed = {name: F.when(F.col("is_current"), tally).otherwise(-tally) for name, tally in tallies.items()}
+
+    def apply(batch: DataFrame, version: int) -> None:
+        sides = one_row_each(record(is_current=side == "after", item=F.col(side)) for side in ("before", "after"))
+        entries = batch.select(sides).select("is_current", "item.*").dropna(subset=key).select(*key, *named(signed))
+        if version > 1:
+            entries = stacked(entries, table.read(version - 1).select(*key, "sums.*"))
+        sums = add_up(entries, key, list(tallies)).where("items > 0")
+        publish(table, version, sums.select(*key, *named(rule.figures()), F.struct(*tallies).alias("sums")))
+
+    stream.run(before_and_after(reports, rule.item_key, rule.fold()), apply)
+    return table.read().drop("sums")
 
-    def __init__(self, spark: SparkSession, output: str, rule: TotalsRule) -> None:
-        self._rule = rule
-        self._items = VersionedTable(spark, f"{output}/items", rule.item_key)
-        self._totals = VersionedTable(spark, f"{output}/totals")
-        self._tallies = {"items": F.lit(1), **rule.tallies()}
-
-    def is_started(self) -> bool:
-        """Totals have been published."""
-        return self._totals.version() is not None
-
-    def start_from(self, items: DataFrame) -> None:
-        """Begin with items that are known before the stream starts, one row each."""
-        self._publish(0, self._tallied(self._items.replace(0, items)))
-
-    def apply(self, batch: DataFrame, version: int) -> None:
-        """Bring both tables up to date with a micro-batch."""
-        arrived = self._rule.fold(batch)
-        with looked_up(self._items, version, arrived) as earlier:
-            current = self._items.upsert(version, self._rule.fold(stacked(earlier, arrived)))
-            entries = [self._tallied(current), negated(self._tallied(earlier), list(self._tallies))]
-            if self._totals.version(version - 1) is not None:
-                entries.append(self._totals.read(version - 1).select(*self._rule.group_key, "sums.*"))
-            self._publish(version, stacked(*entries))
-
-    def read(self) -> DataFrame:
-        """The latest figures."""
-        return self._totals.read().drop("sums")
-
-    def _tallied(self, items: DataFrame) -> DataFrame:
-        key = list(self._rule.group_key)
-        return items.dropna(subset=key).select(*key, *named(self._tallies))
-
-    def _publish(self, version: int, entries: DataFrame) -> None:
-        key, names = self._rule.group_key, list(self._tallies)
-        sums = add_up(entries, key, names).where("items > 0")
-        totals = sums.select(*key, *named(self._rule.figures()), F.struct(*names).alias("sums"))
-        publish(self._totals, version, totals)
-
-
-@contextmanager
-def _cached(rows: DataFrame) -> Iterator[DataFrame]:
-    rows.persist()
-    try:
-        yield rows
-    finally:
-        rows.unpersist()
+
+def before_and_after(reports: DataFrame, key: Sequence[str], fold: Column) -> DataFrame:
+    """For each key in a micro-batch, its aggregate ``before`` that batch (null if it is new) and ``after`` it.
+
+    An aggregate in update mode emits only the new value, once per batch that mentions the key. A second aggregate
+    numbers those emissions, and a third keeps the latest odd and the latest even one, which are the last two. All
+    three share one shuffle, and the state of a key has a fixed size however many reports it gets.
+    """
+    current = reports.groupBy(*key).agg(fold.alias("value"), F.count("*").alias("reports"))
+    numbered = current.groupBy(*key).agg(F.max_by("value", "reports").alias("value"), F.count("*").alias("turn"))
+    last_two = numbered.groupBy(*key).agg(
+        F.expr("max_by(value, if(turn % 2 = 1, turn, NULL)) AS odd"),
+        F.expr("max_by(value, if(turn % 2 = 0, turn, NULL)) AS even"),
+        F.expr("max(turn) % 2 = 1 AS is_odd"),
+    )
+    return last_two.selectExpr("if(is_odd, even, odd) AS before", "if(is_odd, odd, even) AS after")

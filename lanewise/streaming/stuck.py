@@ -9,50 +9,52 @@ from lanewise.plans.cleaning import type_cells
 from lanewise.schema import FINAL_STATUSES, ID
 from lanewise.sources.versioned import VersionedTable
 from lanewise.streaming.runner import CATCH_UP, LogStream, Pace
-from lanewise.streaming.state import looked_up, publish
+from lanewise.streaming.state import publish, publish_changes
 
 DEADLINE_HOURS = 72
 
 
 def watch_stuck_transfers(spark: SparkSession, log_path: str, output: str, pace: Pace = CATCH_UP) -> DataFrame:
-    """Keep the transfers that missed their deadline in the table ``stuck``, and return that table.
+    """Keep the transfers' ``deadlines`` and the log's ``clock`` current, and return those that missed theirs.
 
-    Time is the log's own: the latest ``received_at`` so far. Deadlines also pass for transfers that a
-    batch does not mention, so those not yet resolved in time are kept on a ``watchlist``, and only that
-    short list is held against the clock.
+    Time is the log's own: the latest ``received_at`` so far. A batch writes only the transfers that it mentions.
+    The deadlines of all others pass by the clock alone, without a row being rewritten; see :func:`read_stuck`.
     """
     stream = LogStream(spark, log_path, output, pace)
-    transfers = VersionedTable(spark, f"{output}/items", [ID])
-    watchlist, clock, stuck = (VersionedTable(spark, f"{output}/{name}") for name in ("watchlist", "clock", "stuck"))
+    deadlines, clock = stream.table("deadlines", [ID]), stream.table("clock")
 
     def apply(batch: DataFrame, version: int) -> None:
-        arrived = _earliest_times(batch.dropna(subset=[ID]))
-        with looked_up(transfers, version, arrived) as earlier:
-            touched = transfers.upsert(version, _earliest_times(stacked(earlier, arrived)))
-        watched = _not_resolved_in_time(touched)
-        times = batch.selectExpr("first_received_at AS now")
+        times = publish_changes(deadlines, version, batch).selectExpr("last_received_at AS now")
         if version > 1:
-            watched = stacked(watched, watchlist.read(version - 1).join(touched, ID, "anti"))
             times = stacked(times, clock.read(version - 1))
-        now = publish(clock, version, times.agg(F.max("now").alias("now"))).scalar()
-        publish(stuck, version, publish(watchlist, version, watched).where(F.col("deadline_at") < now))
+        publish(clock, version, times.agg(F.max("now").alias("now")))
 
-    stream.run(_sightings(stream.rows), apply)
-    return stuck.read()
+    stream.run(_timelines(stream.rows), apply)
+    return read_stuck(spark, output)
 
 
-def _sightings(log: DataFrame) -> DataFrame:
-    received = F.col("received_at")
-    resolved = F.when(F.col("status").isin(*FINAL_STATUSES), received)
-    reports = type_cells(log, [ID, "status"])
-    return reports.select(ID, received.alias("first_received_at"), resolved.alias("resolved_at"))
-
+def read_stuck(spark: SparkSession, output: str) -> DataFrame:
+    """The list as of the last batch that the stream at ``output`` has finished."""
+    clock = VersionedTable(spark, f"{output}/clock")
+    version = clock.version()
+    transfers = VersionedTable(spark, f"{output}/deadlines", [ID]).read(version)
+    return (
+        transfers.where(F.col("deadline_at") < clock.read(version).scalar())
+        .where(f"{ID} IS NOT NULL AND (resolved_at IS NULL OR resolved_at > deadline_at)")
+        .select(ID, "first_received_at", "deadline_at", "resolved_at")
+    )
 
-def _earliest_times(sightings: DataFrame) -> DataFrame:
-    return sightings.groupBy(ID).agg(*(F.min(name).alias(name) for name in ("first_received_at", "resolved_at")))
 
-
-def _not_resolved_in_time(transfers: DataFrame) -> DataFrame:
-    deadline = F.col("first_received_at") + hours(DEADLINE_HOURS)
-    timed = transfers.select(ID, "first_received_at", deadline.alias("deadline_at"), "resolved_at")
-    return timed.where("resolved_at IS NULL OR resolved_at > deadline_at")
+def _timelines(log: DataFrame) -> DataFrame:
+    """One row per transfer, and one for the reports without an id, which only move the clock."""
+    received = F.col("received_at")
+    return (
+        type_cells(log, [ID, "status"])
+        .groupBy(ID)
+        .agg(
+            F.min(received).alias("first_received_at"),
+            F.max(received).alias("last_received_at"),
+            F.min(F.when(F.col("status").isin(*FINAL_STATUSES), received)).alias("resolved_at"),
+        )
+        .withColumn("deadline_at", F.col("first_received_at") + hours(DEADLINE_HOURS))
+    )

@@ -11,11 +11,24 @@ import pytest
 
 from lanewise import plain_sql
 from lanewise.errors import InputError, OutputError
+from lanewise.jobs.modelling import load_model, train_model
+from lanewise.models import failure_risk
+from lanewise.plans.cleaning import enrich, type_cells
 from lanewise.sources import versioned
-from lanewise.sources.tables import EVENTS, FACTS, UPDATES, table_path
-from lanewise.streaming import alerts, fact_table, landing, lane_kpis, payouts, quality, state, stuck
+from lanewise.sources.tables import EVENTS, FACTS, UPDATES, read_table, table_path
+from lanewise.streaming import alerts, fact_table, landing, lane_kpis, payouts, quality, scores, state, stuck
 from lanewise.streaming.runner import Pace
-from tests.support import arrow_table, assert_same_rows, event, run_sql, stored_rows, tuples, write_table
+from tests.support import (
+    arrow_table,
+    assert_same_rows,
+    counting_rows,
+    event,
+    fact,
+    run_sql,
+    stored_rows,
+    tuples,
+    write_table,
+)
 
 ONE_FILE_PER_BATCH = Pace(batch_bytes=1)
 STREAMS = {
@@ -85,7 +98,61 @@ def test_a_long_run_corrects_its_totals_and_tidies_its_tables(spark, tmp_path, m
 
     assert tuples(totals) == [("North -> South", date(2026, 3, 1), 2, 0, 0.3, 0.0)]
     assert len(list((tmp_path / "out" / "totals").iterdir())) == 2
-    assert len(list((tmp_path / "out" / "items").iterdir())) < len(batches)
+
+    facts = fact_table.maintain_facts(spark, str(tmp_path / "log"), str(tmp_path / "live"), ONE_FILE_PER_BATCH)
+
+    assert_same_rows(facts.select("transaction_id", "event_seq"), [("T1", 9), ("T2", 8), ("T3", 7)])
+    assert len(list((tmp_path / "live" / "facts").iterdir())) < len(batches)
+
+
+@pytest.mark.parametrize("name", ["fact_table", "lane_kpis", "daily_payouts", "stuck_transfers"])
+def test_a_small_batch_costs_the_same_after_ten_times_the_history(spark, tmp_path, settings, name):
+    settings("spark.sql.shuffle.partitions", "2")
+
+    def rows_moved_by_a_batch_after(history):
+        folder = tmp_path / str(history)
+        stored = [write_table(folder, FACTS, map(fact, range(history)))] if name == "lane_kpis" else []
+        paths = (*stored, str(folder / "log"), str(folder / "out"))
+        write_table(folder / "log" / "delivery=1", EVENTS, [event(seq, f"T{seq}") for seq in range(history)])
+        STREAMS[f"stream_{name}"](spark, *paths)
+        write_table(folder / "log" / "delivery=2", EVENTS, [event(-1, "T0"), event(9999, "T99"), event(-2, "new")])
+        with counting_rows(spark) as moved:
+            STREAMS[f"stream_{name}"](spark, *paths)
+        return moved
+
+    short, long = rows_moved_by_a_batch_after(200), rows_moved_by_a_batch_after(2000)
+    assert short == long and 3 <= short["read"] < 20 and short["written"] < 10
+
+
+def test_catching_up_with_an_empty_folder_gives_empty_tables_that_later_fill(spark, tmp_path, settings):
+    settings("spark.sql.shuffle.partitions", "2")
+    log = tmp_path / "log"
+    log.mkdir()
+    for name, stream in STREAMS.items():
+        stored = [write_table(tmp_path, FACTS, [])] if name == "stream_lane_kpis" else []
+        assert tuples(stream(spark, *stored, str(log), str(tmp_path / name))) == []
+
+    write_table(log, EVENTS, [event(1)])
+    for name in ("stream_fact_table", "stream_daily_payouts"):
+        assert STREAMS[name](spark, str(log), str(tmp_path / name)).count() == 1
+    assert spark.conf.get("spark.sql.streaming.statefulOperator.checkCorrectness.enabled") == "true"
+
+
+def test_new_transfers_get_the_saved_models_score_for_their_first_report(spark, awkward_dir, tmp_path):
+    facts, trained, log = table_path(awkward_dir, FACTS), str(tmp_path / "trained"), tmp_path / "log"
+    train_model(spark, "failure-risk", facts, trained)
+    rows = sorted(stored_rows(awkward_dir, UPDATES), key=lambda row: -row["event_seq"])
+    for number, part in enumerate((rows[: len(rows) // 2], rows[len(rows) // 3 :])):
+        write_table(log / f"delivery={number}", UPDATES, part)
+        result = scores.score_new_transfers(spark, trained, facts, str(log), str(tmp_path / "out"))
+        forget_commit(tmp_path / "out", batch=number)
+
+    stored = {row["transaction_id"] for row in stored_rows(awkward_dir, FACTS)} | {None}
+    reports = enrich(type_cells(read_table(spark, awkward_dir, UPDATES)))
+    scored = failure_risk.score(load_model(spark, trained), reports).select(result.columns)
+    first = {row[0]: row for row in sorted(tuples(scored), key=lambda row: -row[1]) if row[0] not in stored}
+    assert len(first) > 5
+    assert_same_rows(result, first.values())
 
 
 def test_a_following_stream_picks_up_files_that_arrive_in_an_empty_folder(spark, tmp_path):
