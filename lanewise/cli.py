@@ -17,7 +17,7 @@ from lanewise.plans.selections import Selection
 from lanewise.session import build_session
 from lanewise.sources.outputs import WRITERS, require_apart
 from lanewise.sources.tables import TABLE_TYPES, table_path
-from lanewise.streaming import alerts, fact_table, landing, lane_kpis, payouts, quality, stuck
+from lanewise.streaming import alerts, fact_table, landing, lane_kpis, payouts, quality, scores, stuck
 from lanewise.streaming.runner import Pace
 
 SHOWN_ROWS = 40
@@ -45,7 +45,9 @@ COMMANDS: dict[str, Callable[..., object]] = {
     "merge": merging.merge_into_facts,
     "load-days": daily_load.load_days,
     "daily-summary": daily_summary.refresh_daily_summary,
+    "superseded": merging.superseded_folders,
     "export-charts": exports.export_chart_tables,
+    "export-dashboard-charts": exports.export_dashboard_charts,
     "export-csv": exports.export_facts_csv,
     "sample": exports.export_sample,
     "select": exports.export_selection,
@@ -58,6 +60,7 @@ COMMANDS: dict[str, Callable[..., object]] = {
     "stream-payouts": payouts.total_payouts,
     "stream-alerts": alerts.watch_failures,
     "stream-stuck": stuck.watch_stuck_transfers,
+    "stream-scores": scores.score_new_transfers,
     "query": run_query,
 }
 
@@ -69,6 +72,7 @@ FLAGS = {
     "updates_path": ("--updates", {"metavar": "PATH", "help": "the log of later status reports"}),
     "selections_path": ("--selections", {"metavar": "PATH", "help": "the saved dashboard filters"}),
     "trained_path": ("--trained", {"metavar": "PATH", "help": 'the output of the command "train"'}),
+    "table_path": ("--table", {"metavar": "PATH", "help": "a versioned table"}),
     "data_dir": ("--data", {"metavar": "PATH", "help": "a folder of <table>.parquet"}),
     "output": ("--output", {"metavar": "PATH", "help": "the folder to write"}),
     "file_format": ("--format", {"choices": list(WRITERS), "help": "the format to write"}),
@@ -76,6 +80,8 @@ FLAGS = {
     "name": ("--name", {"choices": list(named_queries()), "metavar": "QUERY", "help": "the query to run"}),
     "kind": ("--model", {"choices": list(modelling.MODELS), "help": "what the model predicts"}),
     "top": ("--top", {"type": int, "help": "how many lanes to name"}),
+    "heatmap_methods": ("--heatmap-methods", {"nargs": "+", "metavar": "LABEL", "help": "the heat map's columns"}),
+    "kept_versions": ("--keep", {"type": int, "help": "how many of the latest versions must stay readable"}),
     "percent": ("--percent", {"type": int, "help": "the share of each corridor to draw"}),
     "through": ("--through", {"type": date.fromisoformat, "metavar": "DATE", "help": "the last day to load"}),
     "pace": (

@@ -1,5 +1,6 @@
 """Data sets for use outside the cluster: chart tables, a CSV copy of the facts, a sample or a selection."""
 
+from collections.abc import Sequence
 from concurrent.futures import ThreadPoolExecutor
 
 from pyspark import inheritable_thread_target
@@ -9,38 +10,48 @@ from pyspark.sql import functions as F
 from lanewise.errors import OutputError
 from lanewise.functions.columns import column
 from lanewise.functions.numbers import sum_where
+from lanewise.jobs.reporting import name_unmatched
 from lanewise.operators.totals import stacked
-from lanewise.plans import kpis, report, sampling
+from lanewise.plans import dashboard, kpis, report, sampling
 from lanewise.plans.selections import DRILL_THROUGH_COLUMNS, Selection, drill_through
-from lanewise.schema import ID
-from lanewise.sources.inputs import REPORTING_COLUMNS, read_facts
+from lanewise.schema import ID, UNKNOWN
+from lanewise.sources.inputs import FILTERED_COLUMNS, REPORTING_COLUMNS, read_facts, read_selections
 from lanewise.sources.outputs import WRITERS, require_apart, write_csv, write_parquet
 from lanewise.sources.workspace import materialize
 
 
 def export_chart_tables(
-    spark: SparkSession, facts_path: str, output: str, file_format: str = "parquet"
+    spark: SparkSession,
+    facts_path: str,
+    output: str,
+    file_format: str = "parquet",
+    selection: Selection = Selection(),
+    heatmap_methods: Sequence[str] = (),
 ) -> DataFrame:
     """Write the six data sets behind the published charts, and return a manifest of what was written.
 
-    The facts are summed once, and the six small writes then run side by side. Row counts and control totals
-    come from the written files.
+    They cover the transfers that pass the selection. The heat map has a column for each of ``heatmap_methods``,
+    by default for every payout method among those transfers. The facts are summed once, and the six small writes
+    then run side by side. Row counts and control totals come from the written files.
     """
     require_apart(spark, output, facts_path)
-    facts = read_facts(spark, facts_path, allow_empty=True)
+    needed = FILTERED_COLUMNS if selection.statuses else REPORTING_COLUMNS
+    facts = selection.of(read_facts(spark, facts_path, required=needed, allow_empty=True))
     totals = materialize(report.label_totals(kpis.tallied(facts)))
+    methods = heatmap_methods or sorted(totals.agg(F.collect_set("payout_method")).first()[0]) or [UNKNOWN]
+    heatmap = kpis.failure_grid(kpis.FAILURES.of_tallies(totals), methods)
     charts = {
         "dropoff_by_corridor": (kpis.DROPOFF.of_tallies(totals), ["dropoff_rate_pct"]),
         "atv_by_payout_method": (kpis.TRANSFER_SIZE.of_tallies(totals), ["atv_usd"]),
         "atv_trend_long": (kpis.trend_by_period(kpis.TREND.of_tallies(totals)), ["atv_usd"]),
-        "failure_heatmap": (kpis.failure_grid(kpis.FAILURES.of_tallies(totals)), kpis.HEATMAP_METHODS),
+        "failure_heatmap": (heatmap, heatmap.columns[1:]),
         "speed_failure_atv": (kpis.SPEED.of_tallies(totals), ["failure_rate_pct"]),
         "top_problem_areas": (kpis.TOP_RISK.of_tallies(totals), ["risk_score"]),
     }
 
     def export(name: str) -> DataFrame:
         table, totalled = charts[name]
-        control_total = sum(F.coalesce(F.sum(figure), F.lit(0.0)) for figure in totalled)
+        control_total = sum(F.coalesce(F.sum(column(figure)), F.lit(0.0)) for figure in totalled)
         return WRITERS[file_format](table, f"{output}/{name}").agg(
             F.lit(name).alias("dataset"),
             F.count("*").alias("row_count"),
@@ -52,6 +63,27 @@ def export_chart_tables(
     return stacked(*(entry.result() for entry in entries))
 
 
+def export_dashboard_charts(
+    spark: SparkSession, facts_path: str, selections_path: str, output: str, file_format: str = "parquet"
+) -> DataFrame:
+    """Write the ``trend`` and the ``heatmap`` of every saved selection, and return the cells of both.
+
+    Selections that match nothing are named. Each table has one row per selection, corridor and series.
+    """
+    require_apart(spark, output, facts_path, selections_path)
+    facts = read_facts(spark, facts_path, required=FILTERED_COLUMNS, allow_empty=True)
+    saved = read_selections(spark, selections_path)
+    totals = materialize(dashboard.selection_lane_totals(facts, saved))
+    name_unmatched(saved, totals)
+
+    def export(chart: str, table: DataFrame) -> DataFrame:
+        cells = WRITERS[file_format](table, f"{output}/{chart}").toDF("filter_id", "corridor", "series", "value")
+        return cells.select("filter_id", F.lit(chart).alias("chart"), *cells.columns[1:])
+
+    trend, heatmap = dashboard.selection_trend_bars(totals), dashboard.selection_heatmaps(totals)
+    return stacked(export("trend", trend), export("heatmap", heatmap))
+
+
 def export_facts_csv(spark: SparkSession, facts_path: str, output: str) -> DataFrame:
     """Export a fact table as CSV, prove that it reads back unchanged, and return totals per corridor."""
     require_apart(spark, output, facts_path)

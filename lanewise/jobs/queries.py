@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from lanewise.jobs import daily_load, daily_summary, exports, loading, merging, reporting
+from lanewise.plans.kpis import HEATMAP_METHODS
 from lanewise.sources.tables import EVENTS, FACTS, SELECTIONS, UPDATES, UPLOADS, table_path
 from lanewise.sources.workspace import work_folder
 
@@ -40,7 +41,14 @@ def raw_log_to_problem_areas(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def chart_tables_export(spark: SparkSession, data_dir: str) -> DataFrame:
     """The manifest of an export of the six data sets behind the published charts."""
-    return exports.export_chart_tables(spark, table_path(data_dir, FACTS), work_folder(spark, "charts"))
+    facts, output = table_path(data_dir, FACTS), work_folder(spark, "charts")
+    return exports.export_chart_tables(spark, facts, output, heatmap_methods=HEATMAP_METHODS)
+
+
+def dashboard_chart_export(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The cells of the exported trend chart and failure heat map of each saved selection."""
+    facts, selections = table_path(data_dir, FACTS), table_path(data_dir, SELECTIONS)
+    return exports.export_dashboard_charts(spark, facts, selections, work_folder(spark, "dashboard-charts"))
 
 
 def fact_csv_export(spark: SparkSession, data_dir: str) -> DataFrame:

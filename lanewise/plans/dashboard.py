@@ -11,6 +11,7 @@ from lanewise.operators.totals import add_up, stacked
 from lanewise.plans import kpis, tallies
 from lanewise.plans.report import long_report
 from lanewise.plans.selections import passing_rows
+from lanewise.schema import LANE
 from lanewise.sources.workspace import materialize
 
 FACETS = ("corridor", "payout_method", "status")
@@ -95,6 +96,33 @@ def selection_reports(facts: DataFrame, saved: DataFrame) -> DataFrame:
     return long_report(_tallied_per_selection(facts, saved), DASHBOARD_VIEWS, scope=["filter_id"])
 
 
+def selection_lane_totals(facts: DataFrame, saved: DataFrame) -> DataFrame:
+    """The summed tallies of each lane within every saved selection that passes any row."""
+    return add_up(_tallied_per_selection(facts, saved), ["filter_id", *LANE], tallies.ALL_FIGURES)
+
+
+def selection_trend_bars(lane_totals: DataFrame) -> DataFrame:
+    """From :func:`selection_lane_totals`, each selection's ATV per corridor and period."""
+    return kpis.trend_by_period(_view_of(lane_totals, kpis.TREND, ["filter_id"]), scope=["filter_id"])
+
+
+def selection_heatmaps(lane_totals: DataFrame) -> DataFrame:
+    """From :func:`selection_lane_totals`, each selection's failure rates as a full grid.
+
+    It has every corridor by every payout method that the selection's rows hold; a pair without rows is null.
+    """
+    lanes = _view_of(lane_totals, kpis.FAILURES, ["filter_id"])
+    rates = F.map_from_entries(F.collect_list(F.struct("payout_method", "failure_rate_pct")))
+    methods = lanes.groupBy("filter_id").agg(F.collect_set("payout_method").alias("methods"))
+    return (
+        lanes.groupBy("filter_id", "corridor")
+        .agg(rates.alias("rates"))
+        .join(methods, "filter_id")
+        .withColumn("payout_method", F.explode("methods"))
+        .select("filter_id", *LANE, F.try_element_at("rates", "payout_method").alias("failure_rate_pct"))
+    )
+
+
 def _valid_amount_range() -> tuple[Column, Column]:
     valid = F.when(F.col("amount_is_valid"), F.col("amount_usd"))
     least, most = map(F.lit, FALLBACK_AMOUNTS)
@@ -104,11 +132,16 @@ def _valid_amount_range() -> tuple[Column, Column]:
 def _tallied_per_selection(facts: DataFrame, saved: DataFrame) -> DataFrame:
     """Passing rows with their tallies; each selection's periods end at the latest paid row that it passes."""
     paid = passing_rows(facts.where(is_paid()), saved)
-    anchors = materialize(paid.groupBy("filter_id").agg(F.max("initiated_at").alias("anchor_at")))
-    return kpis.tallied(passing_rows(facts, saved).join(anchors, "filter_id", "left"), F.col("anchor_at"))
+    anchors = paid.groupBy("filter_id").agg(F.max("initiated_at").alias("anchor_at"))
+    anchored = materialize(saved.join(anchors, "filter_id", "left"))
+    return kpis.tallied(passing_rows(facts, anchored), F.col("anchor_at"))
 
 
 def _view_per_selection(facts: DataFrame, saved: DataFrame, view: kpis.View) -> DataFrame:
-    keys = ["filter_id", "anchor_at", *view.labels]
-    rows = _tallied_per_selection(facts, saved).dropna(subset=keys)
-    return add_up(rows, keys, tallies.ALL_FIGURES).where(view.condition).select(*keys, *named(view.figures()))
+    return _view_of(_tallied_per_selection(facts, saved), view, ["filter_id", "anchor_at"])
+
+
+def _view_of(tallied: DataFrame, view: kpis.View, scope: Sequence[str]) -> DataFrame:
+    keys = [*scope, *view.labels]
+    totals = add_up(tallied.dropna(subset=keys), keys, tallies.ALL_FIGURES)
+    return totals.where(view.condition).select(*keys, *named(view.figures()))

@@ -2,17 +2,21 @@
 
 from dataclasses import replace
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from lanewise.functions.columns import one_row_each, record
 from lanewise.functions.numbers import percent_change, rounded
 from lanewise.operators.totals import add_up, stacked
 from lanewise.plans import kpis, tallies
+from lanewise.plans.failures import BANK
 from lanewise.plans.report import label_totals
 from lanewise.schema import LANE
 from lanewise.sources.workspace import materialize
 
+# Payout methods are held against bank transfer in this many corridors with the highest drop-off.
+WORST_CORRIDORS = 3
+
 
 def key_findings(facts: DataFrame, min_percent: int = 1) -> DataFrame:
     """``finding``, ``subject`` and ``value`` rows: did transfers shrink everywhere, and where do they leak?
@@ -24,16 +28,37 @@ def key_findings(facts: DataFrame, min_percent: int = 1) -> DataFrame:
     totals = materialize(label_totals(kpis.tallied(facts)))
     transfers = totals.agg(F.sum("transactions")).first()[0] or 0
     is_sizeable = f"100 * transactions >= {min_percent * transfers}"
-    extremes = (
-        _extremes(replace(view, condition=f"({view.condition}) AND {is_sizeable}"), totals)
+    trend, dropoff, size = (
+        replace(view, condition=f"({view.condition}) AND {is_sizeable}")
         for view in (kpis.TREND, kpis.DROPOFF, kpis.TRANSFER_SIZE)
     )
-    recoverable = kpis.TOP_RISK.of_tallies(totals).select(
-        F.lit("recoverable_monthly_usd").alias("finding"),
-        F.concat_ws(" by ", *LANE).alias("subject"),
-        F.col("est_recoverable_monthly_usd").alias("value"),
+    extremes = (_extremes(view, totals) for view in (trend, dropoff, size))
+    worst = replace(dropoff, top=WORST_CORRIDORS).of_tallies(totals)
+    methods = add_up(totals, ["payout_method"], ["transactions"]).where(is_sizeable)
+    multiples = _failure_multiples(totals.join(worst, "corridor", "semi"), methods)
+    return stacked(_overall_changes(totals), *extremes, multiples, _recoverable(totals)).dropna()
+
+
+def _failure_multiples(totals: DataFrame, methods: DataFrame) -> DataFrame:
+    """How many times as often each of the methods fails as bank transfer does in the same corridor."""
+    lanes = add_up(totals, LANE, ["transactions", "failed"]).withColumn("rate", F.expr("failed / transactions"))
+    is_bank = F.col("payout_method") == BANK
+    bank_rate = F.max(F.when(is_bank, F.col("rate"))).over(Window.partitionBy("corridor"))
+    return (
+        lanes.withColumn("value", rounded(F.try_divide("rate", bank_rate), 1))
+        .join(methods.where(~is_bank), "payout_method", "semi")
+        .select(F.lit("failure_times_bank").alias("finding"), F.concat_ws(" by ", *LANE).alias("subject"), "value")
+    )
+
+
+def _recoverable(totals: DataFrame) -> DataFrame:
+    """What each of the riskiest lanes could recover in a month, and all of them together."""
+    top = kpis.TOP_RISK.of_tallies(totals).withColumn("lane", F.concat_ws(" by ", *LANE))
+    return (
+        top.rollup("lane")
+        .agg(F.sum("est_recoverable_monthly_usd").alias("value"))
+        .selectExpr("'recoverable_monthly_usd' AS finding", "coalesce(lane, 'top lanes together') AS subject", "value")
     )
-    return stacked(_overall_changes(totals), *extremes, recoverable).dropna()
 
 
 def _overall_changes(totals: DataFrame) -> DataFrame:

@@ -10,7 +10,7 @@ from dataclasses import dataclass, replace
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from lanewise.functions.columns import named, one_row_each, record
+from lanewise.functions.columns import distinct_names, named, one_row_each, record
 from lanewise.functions.numbers import percent, percent_change, rounded
 from lanewise.operators.totals import add_up
 from lanewise.plans import tallies
@@ -160,21 +160,23 @@ def problem_areas(facts: DataFrame, top: int | None = None) -> DataFrame:
     return replace(RISK, top=top).of(facts)
 
 
-def trend_by_period(trend: DataFrame) -> DataFrame:
-    """:func:`atv_trend` with one row per corridor and period, as grouped bar charts need it."""
+def trend_by_period(trend: DataFrame, scope: Sequence[str] = ()) -> DataFrame:
+    """:func:`atv_trend` with one row per ``scope``, corridor and period, as grouped bar charts need it."""
     periods = (
         record(period="Prior 30 days", atv_usd=F.col("atv_prior_30d")),
         record(period="Last 30 days", atv_usd=F.col("atv_last_30d")),
     )
-    return trend.select("corridor", one_row_each(periods))
+    return trend.select(*scope, "corridor", one_row_each(periods))
 
 
 def failure_grid(failures: DataFrame, methods: Sequence[str] = HEATMAP_METHODS) -> DataFrame:
-    """:func:`failure_by_lane` as corridors by payout methods; a lane without traffic is null."""
+    """:func:`failure_by_lane` as corridors by payout methods; a lane without traffic is null.
+
+    Of methods that differ only in case, the later columns get their position as a suffix.
+    """
     rate, method = F.col("failure_rate_pct"), F.col("payout_method")
-    return failures.groupBy("corridor").agg(
-        *(F.max(F.when(method == name, rate)).alias(name) for name in methods)
-    )
+    grid = failures.groupBy("corridor").agg(*(F.max(F.when(method == name, rate)) for name in methods))
+    return grid.toDF(*distinct_names(["corridor", *methods], exact=HEATMAP_METHODS))
 
 
 def kpi_cube(facts: DataFrame, dimensions: Sequence[str] = (*LANE, "status")) -> DataFrame:

@@ -7,6 +7,7 @@ inclusive, and a row without a time or an amount passes that range.
 from collections.abc import Sequence
 from dataclasses import dataclass
 from datetime import date
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -16,6 +17,8 @@ from lanewise.schema import ID
 from lanewise.sources.date_partitions import skip_other_days
 
 DRILL_THROUGH_COLUMNS = (ID, "corridor", "payout_method", "status", "initiated_at", "amount_usd")
+# Saved selections are broadcast in blocks of about this size.
+BYTES_PER_BLOCK = 4 * 2**20
 
 
 @dataclass(frozen=True)
@@ -51,24 +54,21 @@ def drill_through(facts: DataFrame, selection: Selection) -> DataFrame:
 def passing_rows(facts: DataFrame, saved: DataFrame) -> DataFrame:
     """Each fact row once for every saved selection that it passes, with that selection's columns.
 
-    Selections are keyed by the corridors that they name, or by null if they name none, and a fact row
-    looks up its own corridor and null. That makes this an equi-join, which Spark broadcasts while the
-    selections fit under its size threshold and shuffles beyond it.
+    The selections are measured and sent to the facts in blocks of bounded size, usually just one. The facts are
+    never shuffled, so neither a busy corridor nor a selection that passes everything can overload a task.
     """
-    named_corridors = F.array_distinct(F.array_compact("corridors"))
-    keys = F.when(F.size("corridors") > 0, named_corridors).otherwise(F.array(F.lit(None)))
-    selections = saved.withColumn("_wanted", F.explode(keys)).drop("corridors")
-    rows = facts.withColumn("_by_name", F.explode(F.lit([False, True]))).where(
-        "NOT _by_name OR corridor IS NOT NULL"
-    )
+    size = saved.agg(F.sum(F.octet_length(F.to_json(F.struct("*"))))).first()[0] or 0
+    blocks = size // BYTES_PER_BLOCK + 1
     passes = (
-        F.expr("if(_by_name, corridor, NULL) <=> _wanted")
+        _is_chosen("corridor", "corridors")
         & _is_chosen("payout_method", "payout_methods")
         & _is_chosen("status", "statuses")
         & _within_dates(F.col("start_date"), F.col("end_date"))
         & _within_amounts(F.col("min_amount"), F.col("max_amount"))
     )
-    return rows.join(selections, passes).drop("_by_name", "_wanted")
+    block_of = F.pmod(F.xxhash64("filter_id"), F.lit(blocks))
+    passing = (facts.join(F.broadcast(saved.where(block_of == block)), passes) for block in range(blocks))
+    return reduce(DataFrame.union, passing)
 
 
 def _is_chosen(label: str, choices: str) -> Column:

@@ -10,6 +10,8 @@ WITH overall AS (
           UNION ALL SELECT 'dropoff_rate_pct', corridor, dropoff_rate_pct FROM ({{dropoff_by_corridor}})
           UNION ALL SELECT 'atv_usd', payout_method, atv_usd FROM ({{atv_by_payout_method}}))
     SEMI JOIN sizeable USING (subject)
+), worst AS (
+    SELECT subject AS corridor FROM compared WHERE figure = 'dropoff_rate_pct' ORDER BY value DESC, subject LIMIT 3
 ), findings AS (
     SELECT unnest(['paid_value_change_pct', 'paid_count_change_pct', 'atv_change_pct']) AS finding, 'all' AS subject,
            round_even(round(1000 * (unnest([mean_last * count_last / (mean_prior * count_prior),
@@ -23,6 +25,13 @@ WITH overall AS (
     UNION ALL
     SELECT 'recoverable_monthly_usd', corridor || ' by ' || payout_method, est_recoverable_monthly_usd
     FROM ({{top_problem_areas}})
+    UNION ALL
+    SELECT 'recoverable_monthly_usd', 'top lanes together', sum(est_recoverable_monthly_usd)
+    FROM ({{top_problem_areas}})
+    UNION ALL
+    SELECT 'failure_times_bank', corridor || ' by ' || payout_method, round_even(round(times_bank * 10, 7), 0) / 10
+    FROM ({{method_failure_vs_bank}}) SEMI JOIN worst USING (corridor)
+    WHERE payout_method IN (FROM sizeable)
 )
 FROM findings
 WHERE value IS NOT NULL

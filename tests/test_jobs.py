@@ -9,7 +9,7 @@ from lanewise.cli import COMMANDS, main
 from lanewise.jobs import exports, loading
 from lanewise.schema import REQUIRED_COLUMNS
 from lanewise.sources.tables import EVENTS, FACTS, SELECTIONS, table_path
-from tests.support import NOON, event, fact, log_of, tuples, write_table
+from tests.support import NOON, assert_same_rows, event, fact, log_of, tuples, write_table
 
 HEADER = ",".join(REQUIRED_COLUMNS)
 ROW = "North,South,AAA->BBB,cash_pickup,instant,{},completed,{},,,"
@@ -82,6 +82,16 @@ def test_a_useless_log_stops_the_load_and_spares_the_earlier_table(run, tmp_path
     assert (tmp_path / "facts" / "part-0").exists()
 
 
+def test_a_broken_file_late_in_the_log_spares_the_earlier_table(run, tmp_path):
+    write_table(tmp_path / "log", EVENTS, [event(1)])
+    run("etl", "--log", tmp_path / "log", "--output", tmp_path / "facts")
+    earlier = sorted((tmp_path / "facts").iterdir())
+    (tmp_path / "log" / "z.parquet").write_text("not a Parquet file")
+
+    assert "z.parquet" in run("etl", "--log", tmp_path / "log", "--output", tmp_path / "facts", fails=True)
+    assert sorted((tmp_path / "facts").iterdir()) == earlier
+
+
 def test_outputs_never_replace_inputs_or_unrelated_files(run, tmp_path):
     log = write_table(tmp_path / "in", EVENTS, [event(1)])
     (tmp_path / "mine").mkdir()
@@ -149,6 +159,36 @@ def test_chart_export_writes_empty_data_sets_and_replaces_earlier_ones(spark, tm
     assert spark.read.csv(f"{charts}/atv_trend_long", header=True).columns == ["corridor", "period", "atv_usd"]
 
 
+def test_charts_follow_a_selection_and_the_payout_methods_of_the_data(spark, run, tmp_path):
+    rows = [fact(1, payout_method="pix.v2"), fact(2, 90.0, "failed", payout_method="PIX.v2"), fact(3, 10.0)]
+    arguments = ("export-charts", "--facts", write_table(tmp_path, FACTS, rows), "--output", tmp_path / "charts")
+
+    def heatmap():
+        return spark.read.parquet(f"{tmp_path}/charts/failure_heatmap").first().asDict()
+
+    run(*arguments, "--min-amount", 50)
+    assert heatmap() == {"corridor": "North -> South", "PIX.v2": 100.0, "pix.v2_3": 0.0}
+    run(*arguments, "--heatmap-methods", "cash_pickup", "cheque")
+    assert heatmap() == {"corridor": "North -> South", "cash_pickup": 0.0, "cheque": None}
+
+
+def test_each_saved_selection_gets_its_own_trend_and_a_full_grid(spark, tmp_path, caplog):
+    rows = [fact(1, 80.0), fact(2, at=NOON - timedelta(days=40)), fact(3, 5.0, "failed", corridor="B", payout_method="pix")]
+    saved = [{"filter_id": 1}, {"filter_id": 2, "max_amount": 90.0, "corridors": ["B"]}, {"filter_id": 3, "max_amount": 1.0}]
+    paths = write_table(tmp_path, FACTS, rows), write_table(tmp_path, SELECTIONS, saved), str(tmp_path / "charts")
+    expected = [
+        (1, "trend", "North -> South", "Prior 30 days", 100.0),
+        (1, "trend", "North -> South", "Last 30 days", 80.0),
+        (1, "heatmap", "North -> South", "cash_pickup", 0.0),
+        (1, "heatmap", "North -> South", "pix", None),
+        (1, "heatmap", "B", "cash_pickup", None),
+        (1, "heatmap", "B", "pix", 100.0),
+        (2, "heatmap", "B", "pix", 100.0),
+    ]
+    assert_same_rows(exports.export_dashboard_charts(spark, *paths), expected)
+    assert caplog.messages == ["No transfer matches the saved filter 3"]
+
+
 def test_select_and_query_write_their_results(spark, run, tmp_path):
     facts = write_table(tmp_path, FACTS, [fact(1, 10.0), fact(2, 90.0), fact(3, 90.0, "failed")])
     run("select", "--facts", facts, "--output", tmp_path / "chosen", "--statuses", "completed", "--min-amount", 50)

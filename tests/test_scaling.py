@@ -7,13 +7,15 @@ from types import SimpleNamespace
 import pytest
 
 from lanewise.errors import LanewiseError
-from lanewise.plans import cleaning, quality, queries, report, uploads, value_shift
+from lanewise.jobs import loading
+from lanewise.plans import cleaning, dashboard, quality, queries, report, selections, uploads, value_shift
 from lanewise.plans.selections import Selection
+from lanewise.schema import REQUIRED_COLUMNS
 from lanewise.sources.inputs import read_facts
 from lanewise.sources.outputs import write_parquet
-from lanewise.sources.tables import EVENTS, FACTS, read_table
+from lanewise.sources.tables import EVENTS, FACTS, SELECTIONS, read_table
 from lanewise.sources.workspace import materialize, work_folder
-from tests.support import NOON, assert_same_rows, fact, facts_of, tuples
+from tests.support import NOON, assert_same_rows, counting_rows, fact, facts_of, tuples, write_table
 
 
 @pytest.fixture
@@ -69,7 +71,7 @@ def test_a_selection_reaches_the_scan(spark, awkward_dir, plan_of):
         assert test in pushed
 
 
-@pytest.mark.parametrize("query", [queries.filtered_problem_areas, queries.money_in_flight, queries.stage_dwell_times])
+@pytest.mark.parametrize("query", [queries.money_in_flight, queries.stage_dwell_times])
 def test_joins_shuffle_on_keys_when_nothing_may_be_broadcast(spark, awkward_dir, plan_of, settings, query):
     expected = tuples(query(spark, awkward_dir))
     settings("spark.sql.autoBroadcastJoinThreshold", "-1")
@@ -78,6 +80,42 @@ def test_joins_shuffle_on_keys_when_nothing_may_be_broadcast(spark, awkward_dir,
     assert_same_rows(shuffled, expected)
 
 
+@pytest.mark.parametrize(
+    "analysis",
+    [
+        dashboard.selection_headlines,
+        dashboard.selection_trends,
+        dashboard.selection_problem_areas,
+        dashboard.selection_reports,
+    ],
+)
+def test_saved_selections_never_shuffle_the_facts(spark, tmp_path, settings, monkeypatch, analysis):
+    facts = facts_of(spark, [fact(number, at=NOON - timedelta(days=number % 60)) for number in range(6000)])
+    write_table(tmp_path, SELECTIONS, [{"filter_id": number, "min_amount": 10.0 * number} for number in range(5)])
+    saved = read_table(spark, tmp_path, SELECTIONS)
+    expected = tuples(analysis(facts, saved))
+
+    settings("spark.sql.autoBroadcastJoinThreshold", "-1")
+    monkeypatch.setattr(selections, "BYTES_PER_BLOCK", 100)
+    with counting_rows(spark) as moved:
+        assert_same_rows(analysis(facts, saved), expected)
+    assert expected and moved["shuffled"] < 300
+
+
+def test_loads_read_their_input_no_more_often_than_they_must(spark, awkward_dir, tmp_path, plan_of):
+    (tmp_path / "log").mkdir()
+    header = ",".join(REQUIRED_COLUMNS)
+    (tmp_path / "log" / "plain.csv").write_text("\n".join([header, *(f"T{number}" for number in range(5000))]))
+    (tmp_path / "log" / "broken line.csv").write_text(f'{header}\nT1,"North\nEast"')
+
+    with counting_rows(spark) as moved:
+        loaded = loading.load_event_log(spark, str(tmp_path / "log"), str(tmp_path / "facts"))
+
+    assert 2 * 5000 < moved["read"] < 2 * 5000 + 100 and moved["written"] < 5000 + 100
+    assert (loaded.counts["rows_in"], loaded.counts["rows_out"]) == (5001, 5000)
+    assert plan_of(queries.read_csv_events(spark, awkward_dir)).count("FileScan") == 1
+
+
 def test_working_tables_go_to_the_shared_folder(spark):
     files = materialize(spark.range(3)).inputFiles()
     assert files and all(spark.conf.get("spark.checkpoint.dir") in file for file in files)
