@@ -52,18 +52,18 @@ class Pattern:
         """Where a piece starts."""
         return piece * len(self.text) // (self.budget + 1)
 
-    def distance_at(self, text: str, origin: int, piece: int) -> int | None:
-        """The distance of the occurrence that a hit of ``piece`` places at ``origin``; none beyond the budget."""
-        pieces = self.budget + 1
-        for size in (*(size for size in _GROUP_SIZES if size < pieces), pieces):
-            first = piece - piece % size
-            count = min(size, pieces - first)
-            start, stop, allowed = self.cut(first), self.cut(first + count), count - 1
-            group, around = self.text[start:stop], text[max(0, origin + start - allowed) : origin + stop + allowed]
-            distance = 0 if group in around else substring_distance(group, around)
-            if distance > allowed:
-                return None
-        return distance
+    def is_plausible(self, text: str, origin: int, piece: int) -> bool:
+        """Whether the small groups around a piece fit the text, if the pattern is to start near ``origin``."""
+        groups = ((piece - piece % size, size) for size in _GROUP_SIZES if size <= self.budget)
+        return all(self.distance_at(text, origin, first, size) is not None for first, size in groups)
+
+    def distance_at(self, text: str, origin: int, first: int, count: int) -> int | None:
+        """The edits that ``count`` pieces from ``first`` on need there; none unless they are fewer than the pieces."""
+        count = min(count, self.budget + 1 - first)
+        start, stop, allowed = self.cut(first), self.cut(first + count), count - 1
+        group, around = self.text[start:stop], text[max(0, origin + start - allowed) : origin + stop + allowed]
+        distance = 0 if group in around else substring_distance(group, around)
+        return distance if distance <= allowed else None
 
 
 class PatternSet:
@@ -87,11 +87,10 @@ class PatternSet:
         verified = set()
         for hit_end, uses in self._pieces.iter(text):
             for number, piece, piece_end in uses:
-                origin = hit_end - piece_end
-                if found.get(number) == 0 or (number, origin) in verified:
-                    continue
-                distance = self._patterns[number].distance_at(text, origin, piece)
-                if distance is not None:
-                    found[number] = min(distance, found.get(number, distance))
+                pattern, origin = self._patterns[number], hit_end - piece_end
+                is_settled = found.get(number) == 0 or (number, origin) in verified
+                if not is_settled and pattern.is_plausible(text, origin, piece):
                     verified.add((number, origin))
+                    if (distance := pattern.distance_at(text, origin, 0, pattern.budget + 1)) is not None:
+                        found[number] = min(distance, found.get(number, distance))
         return found

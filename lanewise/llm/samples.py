@@ -39,6 +39,7 @@ def labelled_sample(
     sample = materialize(texts.join(F.broadcast(drawn), "id").withColumn("turn", turn))
 
     first = sample.select("turn", F.octet_length("text").alias("size")).distinct().orderBy("turn").limit(bound.rows)
-    total = F.sum("size").over(Window.partitionBy(F.col("turn").isNull()).orderBy("turn"))
+    # This one window sees only the sizes of the bounded sample.
+    total = F.sum("size").over(Window.orderBy("turn"))
     within = first.withColumn("total", total).where(F.col("total") <= bound.text_bytes).select("turn")
     return materialize(sample.join(F.broadcast(within), "turn").dropDuplicates(["turn"]).select("text", "label"))
