@@ -1,6 +1,7 @@
 """What the content model sees of each node of a page. Nothing here depends on the language of the text."""
 
 import re
+from collections import Counter
 from typing import NamedTuple
 
 from lanewise.llm.dom import TEXT, Node
@@ -40,8 +41,12 @@ class Description(NamedTuple):
     size: int
     link_share: int
     page_share: int
-    # Its place relative to the headline, the container with the most running text, and the least one with both.
+    # Whether its container has a sibling of the same tag and names, as the items of a list of comments do.
+    in_series: bool
+    # Its place relative to the headline; to the least container of the headline and the first running text after it;
+    # to the container with the most running text; and to the least one that holds both that and the headline.
     by_headline: str
+    by_lead: str
     by_densest: str
     by_story: str
 
@@ -60,6 +65,8 @@ class Description(NamedTuple):
             (is_text, is_plain, self.page_share),
             (is_text, is_plain, self.by_headline),
             (is_text, is_plain, self.by_densest),
+            (is_text, is_plain, self.by_lead, self.by_densest == "own"),
+            (is_text, is_plain, self.by_lead, self.in_series, self.in_content),
             (is_text, is_plain, self.by_story, self.in_content),
         ]
 
@@ -83,9 +90,19 @@ def describe(nodes: list[Node]) -> list[Description]:
     headlines = [n for n, node in enumerate(nodes) if node.tag == "h1" and chars[n] and furniture[n] in ("", "header")]
     # A page's header often has an h1 of its own, so the last one up to the running text is the likeliest.
     headline = max((number for number in headlines if number <= last[densest]), default=None)
-    story = densest
-    while headline is not None and story > headline:
-        story = nodes[story].parent
+    siblings = Counter((node.parent, node.tag, node.names) for node in nodes)
+    has_twin = [siblings[node.parent, node.tag, node.names] > 1 for node in nodes]
+
+    def with_headline(number: int) -> int:
+        while number > headline:
+            number = nodes[number].parent
+        return number
+
+    lead, story = None, densest
+    if headline is not None:
+        later = range(last[headline] + 1, len(nodes))
+        lead = with_headline(next((n for n in later if nodes[n].text and plain[n] and not furniture[n]), densest))
+        story = with_headline(densest)
 
     def place(number: int, landmark: int | None) -> str:
         if landmark is None:
@@ -105,7 +122,9 @@ def describe(nodes: list[Node]) -> list[Description]:
             min(chars[number].bit_length() // 2, 6),
             3 * (chars[number] - plain[number]) // max(chars[number], 1),
             4 * plain[number] // max(plain[0], 1),
+            has_twin[containers[number]],
             place(number, headline),
+            place(number, lead),
             "own" if containers[number] == densest else place(number, densest),
             place(number, story),
         )
