@@ -8,7 +8,7 @@ from dataclasses import dataclass
 import numpy as np
 import pyarrow as pa
 
-from lanewise.llm.batches import offsets_of, struct_array
+from lanewise.llm.batches import offsets_from, offsets_of, positions, struct_array
 
 SPARSE_ROW_TYPE = "array<struct<feature: int, value: float>>"
 
@@ -53,6 +53,13 @@ class SparseRows:
         """Each row's value, once for each of its entries."""
         return np.repeat(per_row, np.diff(self.offsets))
 
+    def thinned(self, rows: np.ndarray, keep_chances: np.ndarray) -> "SparseRows":
+        """The given rows, each keeping every entry with its own chance; the draws are the same each time."""
+        lengths = np.diff(self.offsets)[rows]
+        kept = np.flatnonzero(np.random.default_rng(0).random(lengths.sum()) < np.repeat(keep_chances, lengths))
+        entries = positions(self.offsets[rows], lengths)[kept]
+        return SparseRows(np.searchsorted(kept, offsets_from(lengths)), self.features[entries], self.values[entries])
+
     def times(self, weights: np.ndarray) -> np.ndarray:
         """The matrix times a vector."""
         sums, filled = np.zeros(len(self.offsets) - 1), np.flatnonzero(np.diff(self.offsets))

@@ -1,7 +1,8 @@
 """A toxicity classifier with counterfactual regularisation.
 
 The model is a logistic regression on the words and word stems of the whole text. Its weights are sparse and never
-negative, so abuse cannot be diluted with harmless text, and a long harmless text gathers no evidence.
+negative, so abuse cannot be diluted with harmless text, and a long harmless text gathers no evidence. Toxic
+examples are shown with some features left out (dropout), so that each abusive word carries weight of its own.
 
 Labelled data tends to mention some groups mostly in abuse, which teaches a plain classifier that their names are
 toxic. So in each labelled sentence that has an identity term, the term is swapped for every other of its kind,
@@ -44,6 +45,7 @@ IDENTITY_TERMS = (
 MAX_FEATURES = 1 << 15
 MAX_SWAPS = 200_000
 
+_DROPOUT_COPIES = 8
 _STEM_BYTES = (4, 5, 6, 7)
 _WORD_BYTES = np.array([byte >= 0x80 or chr(byte).isalnum() for byte in range(256)])
 _NON_ASCII_SIGN = r"[^\x00-\x7f\pL\pN\pM]"
@@ -77,6 +79,7 @@ def fit_toxicity(
     identity_terms: Sequence[Sequence[str]] = IDENTITY_TERMS,
     swap_penalty: float = 1.0,
     sparsity: float = 0.1,
+    dropout: float = 0.3,
     bound: SampleBound = SampleBound(),
     id_col: str = "doc_id",
     text_col: str = "text",
@@ -101,16 +104,19 @@ def fit_toxicity(
     swaps = swaps.select(features("original").alias("original"), features("swapped").alias("swapped")).toArrow()
 
     texts, original, swapped = map(SparseRows.from_arrow, (examples["text"], swaps["original"], swaps["swapped"]))
-    toxic, width = examples["toxic"].to_numpy().astype(float), len(vocabulary)
+    copies = np.where(examples["toxic"].to_numpy(), _DROPOUT_COPIES, 1)
+    shown, width = np.repeat(np.arange(len(copies)), copies), len(vocabulary)
+    toxic, shares = examples["toxic"].to_numpy()[shown].astype(float), 1 / copies[shown]
+    texts = texts.thinned(shown, 1 - dropout * toxic)
 
     def objective(point: np.ndarray) -> tuple[float, np.ndarray]:
         # Weights are the squares of free parameters, which keeps them from being negative and makes L1 smooth.
         bias, roots = point[0], point[1:]
         weights = roots**2
         logits, shifts = bias + texts.times(weights), original.times(weights) - swapped.times(weights)
-        errors, pulls = sigmoid(logits) - toxic, 2 * swap_penalty * shifts
+        errors, pulls = shares * (sigmoid(logits) - toxic), 2 * swap_penalty * shifts
         # One imagined empty text, half toxic, keeps the bias finite when a class is absent.
-        loss = np.sum(np.logaddexp(0, logits) - toxic * logits) + np.logaddexp(0, bias) - bias / 2
+        loss = shares @ (np.logaddexp(0, logits) - toxic * logits) + np.logaddexp(0, bias) - bias / 2
         loss += swap_penalty * shifts @ shifts + sparsity * weights.sum()
         slopes = texts.transposed_times(errors, width) + sparsity
         slopes += original.transposed_times(pulls, width) - swapped.transposed_times(pulls, width)
