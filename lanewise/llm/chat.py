@@ -88,8 +88,9 @@ def format_chats(
     turns_per_part: int = 1024,
     id_col: str = "conv_id",
 ) -> DataFrame:
-    """From rows of an id, ``turn``, ``role`` and ``text``: the id, ``part``, ``n_turns``, ``formatted``, ``loss_spans``.
+    """Format rows of an id, ``turn``, ``role`` and ``text``.
 
+    The result has the id, ``part``, ``n_turns``, ``formatted`` and ``loss_spans``.
     The spans cover the texts of the trained roles, in code points of ``formatted``. Null roles and texts are empty.
     Null turn numbers come last, in a null part, and rows with a null id form one conversation. Tied turns are
     ordered by role and text, and repeated rows are all kept. Other columns are ignored; no rows give no rows.

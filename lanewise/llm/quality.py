@@ -128,7 +128,8 @@ def _feature_rows(texts: pa.Array) -> SparseRows:
     together = owners[1:] == owners[:-1]
     pairs = chained([shapes[:-1], shapes[1:], repeats])[together]
     slots = np.concatenate((spellings % _WORD_SLOTS, _WORD_SLOTS + np.append(shapes, pairs) % _SHAPE_SLOTS))
-    counts = SparseRows.counting(np.concatenate((owners, owners, owners[1:][together])), slots.view(np.int64), len(texts))
+    rows = np.concatenate((owners, owners, owners[1:][together]))
+    counts = SparseRows.counting(rows, slots.view(np.int64), len(texts))
     return replace(counts, values=np.sqrt(counts.values / counts.per_entry(np.diff(words.offsets))))
 
 

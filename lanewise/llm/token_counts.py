@@ -48,10 +48,11 @@ class UnigramModel:
         serialized = Path(path).read_bytes()
         stored = SentencePieceProcessor(model_proto=serialized)
         numbers = range(stored.get_piece_size())
+        kinds = (stored.is_unknown, stored.is_control, stored.is_unused, stored.is_byte)
         scores = {
             stored.id_to_piece(number): stored.get_score(number)
             for number in numbers
-            if not any(test(number) for test in (stored.is_unknown, stored.is_control, stored.is_unused, stored.is_byte))
+            if not any(is_kind(number) for is_kind in kinds)
         }
         if not all(map(_PRE_TOKEN.fullmatch, scores)):
             raise ValueError(f"'{path}' has pieces that span words")

@@ -21,7 +21,8 @@ def test_every_template_is_found_wherever_the_windows_fall(spark):
     for row in scan_licenses(documents(spark, enumerate(texts))).collect():
         name, text, lead = placements[row.doc_id]
         last_word = lead + len(spaced_words(text).split()) - 1
-        assert [(m.license, m.first_word, m.last_word, m.containment) for m in row.matches] == [(name, lead, last_word, 1)]
+        (match,) = row.matches
+        assert (match.license, match.first_word, match.last_word, match.containment) == (name, lead, last_word, 1)
 
 
 @pytest.mark.parametrize("scan", [Scan(), Scan(band_rows=2, window=4, stride=2)])

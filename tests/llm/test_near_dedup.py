@@ -37,7 +37,7 @@ def by_all_pairs(rows):
 
 
 def test_hashed_shingles_overlap_like_the_plain_ones():
-    texts = ["", " \t\n", "a", "A b", "a  B", "a b c d e", "a b c d e a b c d e", "É x", "é x", "a b", "a\0", "a"]
+    texts = ["", " \t\n", "a", "A b", "a  B", "a b c d e", "a b c d e a b c d e", "É x", "é x", "a\xa0b", "a\0", "a"]
     texts += ["abcdefgh12345678 b", "12345678abcdefgh b", "x" * 5000, "x" * 5001, prose(50, 1), prose(60, 1)]
     hashed = [set(hashes) for hashes in shingle_sets(pa.array(["skipped", *texts])[1:], 5)]
     plain = [plain_shingles(text) for text in texts]

@@ -57,7 +57,8 @@ def test_each_prefix_is_scored_once(small_model):
 
 def test_odd_rows_and_their_totals(spark, small_model):
     library = SentencePieceProcessor(model_proto=small_model.serialized)
-    rows = [(1, None), (1, ""), (None, "  ab   c\n🙂 "), (2, "abc"), (2, "abc"), (3, prose(9000, 1)), (4, "cab" * 70_000)]
+    rows = [(1, None), (1, ""), (None, "  ab   c\n🙂 "), (2, "abc"), (2, "abc")]
+    rows += [(3, prose(9000, 1)), (4, "cab" * 70_000)]
     docs = with_clashing_columns(documents(spark, rows)).withColumnRenamed("key", "n_tokens")
     counted, counts = with_token_counts(docs, small_model), [len(library.encode(text or "")) for _, text in rows]
 
