@@ -34,7 +34,8 @@ def test_id_variants_name_the_usual_spelling_and_false_dropoffs(result):
 
 
 def test_label_variants_stay_within_their_column(result):
-    rows = [fact(1), fact(2), fact(3, payout_method="CASH_PICKUP"), fact(4, receive_country="north", payout_method=None)]
+    rows = [fact(1), fact(2), fact(3, payout_method="CASH_PICKUP")]
+    rows.append(fact(4, receive_country="north", payout_method=None))
     assert result(queries.label_spelling_variants, {FACTS: rows}) == [("payout_method", "CASH_PICKUP", 1, CASH, 2)]
 
 
@@ -71,7 +72,8 @@ def test_key_findings(result):
 
 
 def test_each_saved_selection_has_its_own_rows_anchor_and_failure_rate(result):
-    rows = [fact(1, 400.0, at=NOON - 75 * DAY), fact(2, 200.0, at=PRIOR), fact(3, 100.0), fact(4, None, "failed", at=None)]
+    rows = [fact(1, 400.0, at=NOON - 75 * DAY), fact(2, 200.0, at=PRIOR), fact(3, 100.0)]
+    rows.append(fact(4, None, "failed", at=None))
     saved = [
         {"filter_id": 1, "corridors": [WAY, WAY, None], "statuses": [], "start_date": date(2030, 1, 1)},
         {"filter_id": 2, "min_amount": 200.0, "statuses": ["completed"]},
@@ -137,7 +139,7 @@ def test_a_gap_of_exactly_thirty_minutes_continues_a_burst(result):
 def test_a_return_after_exactly_seven_days_counts(result):
     rows = [fact(1, 100.0, "failed", sender_id=1), fact(2, 60.0, at=NOON + 7 * DAY, sender_id=1, payout_method=BANK)]
     rows += [fact(3, 50.0, "failed", sender_id=2), fact(4, 9.0, "initiated", at=NOON + 7 * DAY + TICK, sender_id=2)]
-    rows += [fact(5, 7.0, "failed", payout_method=None), fact(6, 8.0, "failed", at=None, sender_id=1, payout_method=None)]
+    rows += [fact(5, 7.0, "failed", payout_method=None), fact(6, 8.0, "failed", None, sender_id=1, payout_method=None)]
 
     reactions = [(WAY, "failed", 2, 1, 1, 1, 1, -40.0), (WAY, "completed", 1, 0, 0, 0, 0, None)]
     assert_same_rows(result(queries.next_transfer_after_failure, {FACTS: rows}), reactions)
@@ -156,7 +158,8 @@ def test_chains_of_retries_run_across_the_pieces_of_a_bulk_sender(result):
 def test_the_funnel_places_each_transfer_at_its_furthest_stage(result):
     rows = [fact(1), fact(2, status="failed", lifecycle_stage="completed"), fact(3, status="in_transit")]
     rows += [fact(4, status="failed", lifecycle_stage="failed_authorized"), fact(5, status="on_hold")]
-    expected = [("initiated", 5, 0, None), ("authorized", 4, 1, 0.8), ("in_transit", 3, 0, 0.75), ("completed", 2, 1, 2 / 3)]
+    expected = [("initiated", 5, 0, None), ("authorized", 4, 1, 0.8), ("in_transit", 3, 0, 0.75)]
+    expected.append(("completed", 2, 1, 2 / 3))
     assert_same_rows(result(queries.lifecycle_funnel, {FACTS: rows}), [(WAY, CASH, *row) for row in expected])
 
 
@@ -184,7 +187,8 @@ def test_a_missing_stage_time_is_not_bridged(result):
 def test_a_completion_at_midnight_is_still_in_flight_on_the_day_before(result):
     rows = [fact(1, 1.0, completed_at=MIDNIGHT), fact(2, 2.0, completed_at=MIDNIGHT - TICK)]
     rows += [fact(3, 4.0, completed_at=NOON + 9 * DAY), fact(4, status="failed", at=NOON + 3 * DAY)]
-    assert_same_rows(result(queries.money_in_flight, {FACTS: rows}), [(TODAY, WAY, 2, 5.0), (TODAY + 3 * DAY, WAY, 1, 4.0)])
+    expected = [(TODAY, WAY, 2, 5.0), (TODAY + 3 * DAY, WAY, 1, 4.0)]
+    assert_same_rows(result(queries.money_in_flight, {FACTS: rows}), expected)
 
 
 def test_changes_in_value_split_into_parts_that_add_up(result):
@@ -226,7 +230,8 @@ def test_failure_rates_between_periods_and_against_bank_transfer(result):
     trend = [(WAY, CASH, 2, 0, 2, 1, 50.0, 2 / math.sqrt(3)), (WAY, "wallet", 1, 0, 1, 0, 0.0, None)]
     assert_same_rows(result(queries.failure_trend_30v30, tables), trend)
     multiples = [(WAY, CASH, 4, 0.25, 8, 0.125, 2.0, 0.5), (WAY, "wallet", 2, 0.0, 8, 0.125, 0.0, -0.25)]
-    assert_same_rows(result(queries.method_failure_vs_bank, tables), [*multiples, ("B", CASH, 1, 0.0, 0, None, None, None)])
+    multiples.append(("B", CASH, 1, 0.0, 0, None, None, None))
+    assert_same_rows(result(queries.method_failure_vs_bank, tables), multiples)
 
 
 def test_correlations_are_null_where_a_variable_is_constant(result):

@@ -173,8 +173,9 @@ def test_charts_follow_a_selection_and_the_payout_methods_of_the_data(spark, run
 
 
 def test_each_saved_selection_gets_its_own_trend_and_a_full_grid(spark, tmp_path, caplog):
-    rows = [fact(1, 80.0), fact(2, at=NOON - timedelta(days=40)), fact(3, 5.0, "failed", corridor="B", payout_method="pix")]
-    saved = [{"filter_id": 1}, {"filter_id": 2, "max_amount": 90.0, "corridors": ["B"]}, {"filter_id": 3, "max_amount": 1.0}]
+    rows = [fact(1, 80.0), fact(2, at=NOON - timedelta(days=40))]
+    rows.append(fact(3, 5.0, "failed", corridor="B", payout_method="pix"))
+    saved = [{"filter_id": 1}, {"filter_id": 2, "corridors": ["B"]}, {"filter_id": 3, "max_amount": 1.0}]
     paths = write_table(tmp_path, FACTS, rows), write_table(tmp_path, SELECTIONS, saved), str(tmp_path / "charts")
     expected = [
         (1, "trend", "North -> South", "Prior 30 days", 100.0),

@@ -49,7 +49,8 @@ def test_later_merges_write_only_changes_and_the_table_keeps_its_partitions(spar
 
     # Transfer 3 is stored on February 26, and each update moves it to another day.
     for day, status in ((2, "authorized"), (3, "in_transit"), (4, "completed")):
-        updates = write_table(tmp_path / status, UPDATES, [event(day, "3", status=status, initiated_at=f"2026-03-0{day}")])
+        update = event(day, "3", status=status, initiated_at=f"2026-03-0{day}")
+        updates = write_table(tmp_path / status, UPDATES, [update])
         with counting_rows(spark) as moved:
             merged = merging.merge_into_facts(spark, table, updates, table)
         assert moved["written"] <= 3
@@ -127,7 +128,8 @@ def test_rows_that_arrive_for_a_finished_day_are_reported_and_not_applied(spark,
 def test_a_transfer_that_moves_twice_counts_only_on_its_last_day(spark, tmp_path):
     facts = write_table(tmp_path, FACTS, [fact("T1", status="initiated", at=NOON.replace(month=2))])
     for day, status in ((2, "authorized"), (3, "completed")):
-        write_table(tmp_path / "log" / f"part={day}", UPDATES, [event(day, status=status, initiated_at=f"2026-02-0{day}")])
+        update = event(day, status=status, initiated_at=f"2026-02-0{day}")
+        write_table(tmp_path / "log" / f"part={day}", UPDATES, [update])
         summary = daily_summary.refresh_daily_summary(spark, facts, str(tmp_path / "log"), str(tmp_path / "out"))
         assert tuples(summary.select("initiated_date", "transactions")) == [(date(2026, 2, day), 1)]
 
