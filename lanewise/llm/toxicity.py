@@ -13,6 +13,7 @@ import re
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass, replace
 from functools import partial
+from itertools import islice
 
 import numpy as np
 import pyarrow as pa
@@ -43,9 +44,10 @@ IDENTITY_TERMS = (
 )
 
 MAX_FEATURES = 1 << 15
-MAX_SWAPS = 200_000
+MAX_SWAPS = 50_000
 
 _DROPOUT_COPIES = 8
+_SWAPS_PER_BATCH = 4096
 _STEM_BYTES = (4, 5, 6, 7)
 _WORD_BYTES = np.array([byte >= 0x80 or chr(byte).isalnum() for byte in range(256)])
 _NON_ASCII_SIGN = r"[^\x00-\x7f\pL\pN\pM]"
@@ -196,12 +198,12 @@ def _swaps(identity_terms: Sequence[Sequence[str]], batches: Iterator[pa.RecordB
     mention = re.compile(rf"\b(?:{'|'.join(map(re.escape, others))})\b")
     for batch in batches:
         texts = pc.utf8_lower(batch["text"])
-        for text in texts.filter(pc.match_substring_regex(texts, mention.pattern)).to_pylist():
-            pairs = [
-                {"original": sentence, "swapped": sentence[: found.start()] + other + sentence[found.end() :]}
-                for sentence in dict.fromkeys(_SENTENCE.findall(text))
-                for found in mention.finditer(sentence)
-                for other in others.get(found[0], ())
-            ]
-            if pairs:
-                yield pa.RecordBatch.from_pylist(pairs)
+        pairs = (
+            {"original": sentence, "swapped": sentence[: found.start()] + other + sentence[found.end() :]}
+            for text in texts.filter(pc.match_substring_regex(texts, mention.pattern)).to_pylist()
+            for sentence in dict.fromkeys(_SENTENCE.findall(text))
+            for found in mention.finditer(sentence)
+            for other in others.get(found[0], ())
+        )
+        while some := list(islice(pairs, _SWAPS_PER_BATCH)):
+            yield pa.RecordBatch.from_pylist(some)
