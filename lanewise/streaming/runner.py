@@ -26,6 +26,8 @@ STATE_SETTINGS = {
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
     ),
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+    # Otherwise every part of the state reserves megabytes of disk, however little it holds.
+    "spark.sql.streaming.stateStore.rocksdb.allowFAllocate": "false",
     # Spark refuses an aggregate over the updates of another, lest it take them for new rows; here that is the aim.
     "spark.sql.streaming.statefulOperator.checkCorrectness.enabled": "false",
 }
