@@ -55,11 +55,13 @@ _NON_ASCII_SIGN = r"[^\x00-\x7f\pL\pN\pM]"
 _SENTENCE = re.compile(r"(?:[^\s.!?]+[^\S\n]*){1,60}")
 # The value of the likelihood-ratio statistic that chance exceeds once in a hundred times.
 _LEAST_EVIDENCE = 6.63
+# Weight costs more the further a feature falls short of this, lest chance words make up for those left out.
+_FIRM_EVIDENCE = 50.0
 
 
 @dataclass(frozen=True)
 class ToxicityModel:
-    """A weight for each of the sorted feature hashes in ``vocabulary``, and the logit of a text without any."""
+    """A weight for each of the feature hashes in ``vocabulary``, and the logit of a text without any."""
 
     vocabulary: np.ndarray
     weights: np.ndarray
@@ -94,7 +96,8 @@ def fit_toxicity(
     """
     sample = labelled_sample(docs, labels, label_col, bound, id_col, text_col)
     sample = sample.select(F.make_valid_utf8("text").alias("text"), (F.col("label").cast("int") > 0).alias("toxic"))
-    vocabulary = _telling_features(sample)
+    vocabulary, evidence = _telling_features(sample)
+    costs = sparsity * (1 + _FIRM_EVIDENCE / evidence)
 
     def features(name: str) -> Column:
         return on_text(name, lambda: lambda texts: _feature_rows(texts, vocabulary).to_arrow(), SPARSE_ROW_TYPE)
@@ -106,28 +109,27 @@ def fit_toxicity(
     swaps = swaps.select(features("original").alias("original"), features("swapped").alias("swapped")).toArrow()
 
     texts, original, swapped = map(SparseRows.from_arrow, (examples["text"], swaps["original"], swaps["swapped"]))
-    copies = np.where(examples["toxic"].to_numpy(), _DROPOUT_COPIES, 1)
-    shown, width = np.repeat(np.arange(len(copies)), copies), len(vocabulary)
-    toxic, shares = examples["toxic"].to_numpy()[shown].astype(float), 1 / copies[shown]
-    texts = texts.thinned(shown, 1 - dropout * toxic)
+    toxic, width = examples["toxic"].to_numpy().astype(float), len(vocabulary)
+    copies = np.where(toxic, _DROPOUT_COPIES, 1)
+    shown = np.repeat(np.arange(len(toxic)), copies)
+    thinned = texts.thinned(shown, 1 - dropout * toxic[shown])
 
     def objective(point: np.ndarray) -> tuple[float, np.ndarray]:
         # Weights are the squares of free parameters, which keeps them from being negative and makes L1 smooth.
         bias, roots = point[0], point[1:]
         weights = roots**2
-        logits, shifts = bias + texts.times(weights), original.times(weights) - swapped.times(weights)
-        errors, pulls = shares * (sigmoid(logits) - toxic), 2 * swap_penalty * shifts
-        # One imagined empty text, half toxic, keeps the bias finite when a class is absent.
-        loss = shares @ (np.logaddexp(0, logits) - toxic * logits) + np.logaddexp(0, bias) - bias / 2
-        loss += swap_penalty * shifts @ shifts + sparsity * weights.sum()
-        slopes = texts.transposed_times(errors, width) + sparsity
-        slopes += original.transposed_times(pulls, width) - swapped.transposed_times(pulls, width)
-        return loss, np.append(errors.sum() + sigmoid(bias) - 0.5, 2 * roots * slopes)
-
-    point = minimize(objective, np.append(0.0, np.full(width, 0.1)))
-    weights = point[1:] ** 2
+        loss, by_bias, errors = _log_loss(bias, thinned.times(weights), toxic[shown], 1 / copies[shown])
+        shifts = original.times(weights) - swapped.times(weights)
+        pulls = original.transposed_times(shifts, width) - swapped.transposed_times(shifts, width)
+        slopes = thinned.transposed_times(errors, width) + 2 * swap_penalty * pulls + costs
+        return loss + swap_penalty * shifts @ shifts + costs @ weights, np.append(by_bias, 2 * roots * slopes)
+
+    weights = minimize(objective, np.append(0.0, np.full(width, 0.1)))[1:] ** 2
+    # Dropout makes toxic texts without evidence seem common, so the bias is fitted again on the whole examples.
+    sums = texts.times(weights)
+    (bias,) = minimize(lambda point: _log_loss(point[0], sums, toxic, 1.0)[:2], np.zeros(1))
     used = weights > 1e-3
-    return ToxicityModel(vocabulary[used], weights[used], float(point[0]))
+    return ToxicityModel(vocabulary[used], weights[used], float(bias))
 
 
 def with_toxicity(
@@ -145,31 +147,53 @@ def drop_toxic(
     return docs.where(model.score(column(text_col)) < threshold)
 
 
-def _occurrences(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-    """The text's number and the hash of every word and every stem, in lower case and without punctuation."""
+def _log_loss(
+    bias: float, sums: np.ndarray, toxic: np.ndarray, shares: np.ndarray | float
+) -> tuple[float, np.ndarray, np.ndarray]:
+    """The loss of examples that count by their shares, with its slopes along the bias and along their sums.
+
+    One imagined empty text, half toxic, keeps the best bias finite when a class is absent.
+    """
+    logits = bias + sums
+    errors = shares * (sigmoid(logits) - toxic)
+    loss = np.sum(shares * (np.logaddexp(0, logits) - toxic * logits)) + np.logaddexp(0, bias) - bias / 2
+    return loss, np.array([errors.sum() + sigmoid(bias) - 0.5]), errors
+
+
+def _occurrences(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """For every word and stem, in lower case and without punctuation: its text's number, its hash and its word's."""
     words = Words.of(pc.replace_substring_regex(pc.utf8_lower(texts), _NON_ASCII_SIGN, " "), _WORD_BYTES)
-    owners, stems = words.owners(), [words.stem_hashes(length) for length in _STEM_BYTES]
-    return (
-        np.concatenate([owners, *(owners[longer] for longer, _ in stems)]),
-        np.concatenate([words.hashes(), *(hashes for _, hashes in stems)]).view(np.int64),
-    )
+    whole, stems = words.hashes(), [words.stem_hashes(length) for length in _STEM_BYTES]
+    of_word = np.concatenate([np.arange(len(whole)), *(longer for longer, _ in stems)])
+    hashes = np.concatenate([whole, *(hashes for _, hashes in stems)])
+    return words.owners()[of_word], hashes.view(np.int64), whole[of_word].view(np.int64)
 
 
 def _feature_rows(texts: pa.Array, vocabulary: np.ndarray) -> SparseRows:
-    owners, hashes = _occurrences(texts)
+    owners, hashes, _ = _occurrences(texts)
     places = pc.index_in(hashes, pa.array(vocabulary)).fill_null(-1).to_numpy()
     known = np.flatnonzero(places >= 0)
     counts = SparseRows.counting(owners[known], places[known], len(texts))
     return replace(counts, values=1 + np.log(counts.values))
 
 
-def _telling_features(sample: DataFrame) -> np.ndarray:
-    """The sorted hashes of the features that are significantly more common in toxic texts."""
+def _telling_features(sample: DataFrame) -> tuple[np.ndarray, np.ndarray]:
+    """The hashes of the features that are significantly more common in toxic texts, and the evidence for each."""
     total, toxic_total = sample.agg(F.count("*"), F.count_if("toxic")).first()
     if not 0 < toxic_total < total:
-        return np.empty(0, np.int64)
-    counts = sample.mapInArrow(_texts_per_feature, "feature bigint, toxic boolean, texts bigint").groupBy("feature")
-    counts = counts.agg(F.sum("texts").alias("texts"), F.sum(F.when(F.col("toxic"), F.col("texts"))).alias("hits"))
+        return np.empty(0, np.int64), np.empty(0)
+    schema = "feature bigint, toxic boolean, texts bigint, word bigint, has_more_words boolean"
+    counts = (
+        sample.mapInArrow(_texts_per_feature, schema)
+        .groupBy("feature")
+        .agg(
+            F.sum("texts").alias("texts"),
+            F.expr("sum(texts) FILTER (WHERE toxic) AS hits"),
+            F.expr("min(word) = feature OR min(word) < max(word) OR any(has_more_words) AS is_useful"),
+        )
+        # A stem seen in just one word tells nothing that the word does not, but would also match harmless ones.
+        .where("is_useful")
+    )
     texts, hits, share = F.col("texts"), F.col("hits"), toxic_total / total
 
     def surprise(seen: Column, expected: Column) -> Column:
@@ -177,19 +201,28 @@ def _telling_features(sample: DataFrame) -> np.ndarray:
 
     evidence = surprise(hits, texts * share) + surprise(texts - hits, texts * (1 - share))
     telling = counts.where((hits > texts * share) & (evidence >= _LEAST_EVIDENCE))
-    best = telling.orderBy(evidence.desc(), "feature").limit(MAX_FEATURES)
-    return np.sort(best.toArrow()["feature"].to_numpy())
+    ranked = telling.select("feature", evidence.alias("evidence")).orderBy(F.desc("evidence"), "feature")
+    best = ranked.limit(MAX_FEATURES).toArrow()
+    return best["feature"].to_numpy(), best["evidence"].to_numpy()
 
 
 def _texts_per_feature(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         for toxic in (False, True):
             for texts in slices(batch["text"].filter(pc.equal(batch["toxic"], toxic))):
-                owners, hashes = _occurrences(texts)
+                owners, hashes, words = _occurrences(texts)
                 coded = pa.array(hashes).dictionary_encode()
-                counts = np.bincount(SparseRows.counting(owners, coded.indices.to_numpy(), len(texts)).features)
-                flags = np.full(len(counts), toxic)
-                yield pa.record_batch({"feature": coded.dictionary, "toxic": flags, "texts": counts})
+                codes, some_word = coded.indices.to_numpy(), np.empty(len(coded.dictionary), np.int64)
+                some_word[codes] = words
+                yield pa.record_batch(
+                    {
+                        "feature": coded.dictionary,
+                        "toxic": np.full(len(some_word), toxic),
+                        "texts": np.bincount(SparseRows.counting(owners, codes, len(texts)).features),
+                        "word": some_word,
+                        "has_more_words": np.bincount(codes, words != some_word[codes]) > 0,
+                    }
+                )
 
 
 def _swaps(identity_terms: Sequence[Sequence[str]], batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

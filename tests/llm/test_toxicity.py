@@ -51,6 +51,10 @@ def test_swapping_identity_terms_removes_false_alarms_on_neutral_mentions(spark,
     assert fair_mentioned == pytest.approx(fair_swapped, rel=0.05) and fair_mentioned < 0.05 and insult > 0.9
 
 
+def test_harmless_words_that_start_like_an_insult_do_not_count(spark, model):
+    assert max(scores(spark, model, ["Duncan knows a Moroccan idiom", "a foolproof plan"])) < 0.05
+
+
 def test_odd_rows_are_scored_and_filtered(spark, model):
     long = prose(300_000, "long").replace("o", "u")
     clean = [(1, None), (2, ""), (None, "hello"), (3, "twice"), (3, "twice"), (4, long.replace("i", "e"))]
