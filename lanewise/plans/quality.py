@@ -26,7 +26,8 @@ _SAME_HOURS = 1e-6
 
 def quality_report(log: DataFrame) -> DataFrame:
     """Account for every row that loading ``log`` would read, drop, merge, flag and write."""
-    counts = _accounted_facts(log).agg(*_load_counts())
+    kept = _accounted_reports(log.select(ID, "status", "amount_usd", *STAGE_TIMES, *log_order(log)))
+    counts = type_cells(kept, STAGE_TIMES[1:]).agg(*_load_counts())
     return counts.unpivot([], counts.columns, "metric", "value")
 
 
@@ -37,7 +38,7 @@ def observed_facts(log: DataFrame, counts: Observation, grouped_by: str | None =
     together. They are observed in the stage that writes, so tasks that are repeated after the loss of an executor
     do not count twice.
     """
-    facts = _accounted_facts(log)
+    facts = as_facts(_accounted_reports(log), log_order(log))
     facts = facts.hint("rebalance", grouped_by) if grouped_by else facts
     return facts.observe(counts, *_load_counts()).where(F.col(ID).isNotNull()).drop("_reports", "_bad_amounts")
 
@@ -133,17 +134,16 @@ def derived_column_audit(facts: DataFrame) -> DataFrame:
     return facts.agg(one_row_each(map(finding, derived)))
 
 
-def _accounted_facts(log: DataFrame) -> DataFrame:
-    """The facts, and one row for the reports without an id, each with counts of the raw rows that it stands for."""
-    order = log_order(log)
+def _accounted_reports(log: DataFrame) -> DataFrame:
+    """The report that a load keeps for each id, and one for all without an id, with counts of the rows behind it."""
+    order = [lifecycle.progress(), *log_order(log)]
     bad_amounts = F.count_if(~cells.is_valid_amount(cells.number("amount_usd")))
     reports = type_cells(log, [ID, *DECIDING_COLUMNS])
-    kept = greatest_row(reports, [ID], [lifecycle.progress(), *order], _reports=F.count("*"), _bad_amounts=bad_amounts)
-    return as_facts(kept, order)
+    return greatest_row(reports, [ID], order, _reports=F.count("*"), _bad_amounts=bad_amounts)
 
 
 def _load_counts() -> list[Column]:
-    has_id, reports, consistent = F.col(ID).isNotNull(), F.col("_reports"), F.col("timestamps_consistent")
+    has_id, reports, derived = F.col(ID).isNotNull(), F.col("_reports"), derived_columns()
     counts = {
         "rows_in": sum_where(F.lit(True), reports),
         "bad_amounts": sum_where(F.lit(True), F.col("_bad_amounts")),
@@ -152,12 +152,12 @@ def _load_counts() -> list[Column]:
     }
     among_facts = {
         "rows_out": F.lit(True),
-        "out_of_order": ~consistent,
+        "out_of_order": ~derived["timestamps_consistent"],
         "missing_initiated_at": F.col("initiated_at").isNull(),
-        "negative_durations": F.col("time_to_completion_hours") < 0,
-        "completed": F.col("is_completed"),
-        "failed": F.col("is_failed"),
-        "other": ~F.col("is_completed") & ~F.col("is_failed"),
+        "negative_durations": derived["time_to_completion_hours"] < 0,
+        "completed": derived["is_completed"],
+        "failed": derived["is_failed"],
+        "other": ~derived["is_completed"] & ~derived["is_failed"],
     }
     return named(counts | {name: F.count_if(has_id & condition) for name, condition in among_facts.items()})
 
