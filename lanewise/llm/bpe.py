@@ -23,10 +23,20 @@ import tiktoken
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from lanewise.functions.columns import column, computed_once
-from lanewise.llm.batches import Kernel, bytes_of, list_array, offsets_from, offsets_of, on_text, sliced_udf
+from lanewise.functions.columns import column
+from lanewise.llm.batches import (
+    Kernel,
+    bytes_of,
+    list_array,
+    offsets_from,
+    offsets_of,
+    on_text,
+    sliced_udf,
+    struct_array,
+)
 
 LEAF_BYTES = 8192
+THREADS = 2
 
 # The pre-tokens of byte-level BPE: contractions, letters, digits, other signs, white space. Long white space is
 # taken in blocks, which matches the same and keeps the matcher's stack small.
@@ -66,49 +76,63 @@ class Vocabulary:
         return pa.array([by_id.get(token_id, b"") for token_id in range(max(by_id) + 1)], pa.large_binary())
 
 
-def encode(text: Column | str, vocabulary: Vocabulary, leaf_bytes: int = LEAF_BYTES, threads: int = 2) -> Column:
+def encode(text: Column | str, vocabulary: Vocabulary, leaf_bytes: int = LEAF_BYTES, threads: int = THREADS) -> Column:
     """The token ids of each whole text, as ``array<int>``; none for a null or empty text.
 
     No token is added, and a special token's string in the text becomes that token. Each row is encoded by itself,
     so repeats and other columns play no part. ``leaf_bytes`` and ``threads`` (per task) never change the result.
     """
+    return on_text(text, lambda: _encoding(vocabulary, leaf_bytes, threads), "array<int>")
+
+
+def decode(ids: Column | str, vocabulary: Vocabulary) -> Column:
+    """The text of each array of ids, special tokens included.
+
+    A null array is empty, null and unknown ids are skipped, and bytes that are not UTF-8 become U+FFFD.
+    """
+    return sliced_udf(lambda: _decoding(vocabulary), "string")(F.coalesce(ids, F.array().cast("array<int>")))
+
+
+def with_round_trip(docs: DataFrame, vocabulary: Vocabulary, text_col: str = "text") -> DataFrame:
+    """Every row with its ``token_ids`` and the ``decoded`` text of those; columns so named are replaced.
+
+    This equals :func:`encode` followed by :func:`decode`, but the ids do not travel to a second Python worker.
+    """
 
     def make_kernel() -> Kernel:
-        encoder = TreeEncoder(vocabulary, leaf_bytes)
+        encoded, decoded = _encoding(vocabulary, LEAF_BYTES, THREADS), _decoding(vocabulary)
 
         def kernel(texts: pa.Array) -> pa.Array:
-            with ThreadPoolExecutor(threads) as pool:
-                return list_array([encoder.encode(data, pool.map) for data in texts.cast("binary").to_pylist()])
+            ids = encoded(texts)
+            return struct_array(token_ids=ids, decoded=decoded(ids))
 
         return kernel
 
-    return on_text(text, make_kernel, "array<int>")
+    both = on_text(column(text_col), make_kernel, "struct<token_ids: array<int>, decoded: string>")
+    return docs.withColumns({name: both[name] for name in ("token_ids", "decoded")})
 
 
-def with_token_ids(docs: DataFrame, vocabulary: Vocabulary, text_col: str = "text") -> DataFrame:
-    """Every row with its ``token_ids``, encoded once however often they are used; a column so named is replaced."""
-    return docs.withColumn("token_ids", computed_once(encode(column(text_col), vocabulary)))
+def _encoding(vocabulary: Vocabulary, leaf_bytes: int, threads: int) -> Kernel:
+    encoder = TreeEncoder(vocabulary, leaf_bytes)
 
+    def kernel(texts: pa.Array) -> pa.Array:
+        with ThreadPoolExecutor(threads) as pool:
+            return list_array([encoder.encode(data, pool.map) for data in texts.cast("binary").to_pylist()])
 
-def decode(ids: Column | str, vocabulary: Vocabulary) -> Column:
-    """The text of each array of ids, special tokens included.
+    return kernel
 
-    A null array is empty, null and unknown ids are skipped, and bytes that are not UTF-8 become U+FFFD.
-    """
-
-    def make_kernel() -> Kernel:
-        tokens = pa.concat_arrays([vocabulary.token_bytes(), pa.array([b""], pa.large_binary())])
-        unknown = len(tokens) - 1
 
-        def kernel(lists: pa.Array) -> pa.Array:
-            flat = lists.flatten().fill_null(unknown).to_numpy()
-            pieces = tokens.take(np.where((flat < 0) | (flat > unknown), unknown, flat))
-            data, bounds = bytes_of(pieces).tobytes(), offsets_of(pieces)[offsets_of(lists)].tolist()
-            return pa.array([data[start:stop].decode(errors="replace") for start, stop in pairwise(bounds)])
+def _decoding(vocabulary: Vocabulary) -> Kernel:
+    tokens = pa.concat_arrays([vocabulary.token_bytes(), pa.array([b""], pa.large_binary())])
+    unknown = len(tokens) - 1
 
-        return kernel
+    def kernel(lists: pa.Array) -> pa.Array:
+        flat = lists.flatten().fill_null(unknown).to_numpy()
+        pieces = tokens.take(np.where((flat < 0) | (flat > unknown), unknown, flat))
+        data, bounds = bytes_of(pieces).tobytes(), offsets_of(pieces)[offsets_of(lists)].tolist()
+        return pa.array([data[start:stop].decode(errors="replace") for start, stop in pairwise(bounds)])
 
-    return sliced_udf(make_kernel, "string")(F.coalesce(ids, F.array().cast("array<int>")))
+    return kernel
 
 
 @dataclass(frozen=True)

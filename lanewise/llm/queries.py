@@ -38,11 +38,11 @@ def benchmark_contamination(spark: SparkSession, data_dir: str) -> DataFrame:
 def bpe_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document's number of tokens, with digests of its ids and of the text that they decode to."""
     vocabulary = bpe.Vocabulary.from_file(tokenizer_path(BYTE_BPE_FILE))
-    return bpe.with_token_ids(read_text_table(spark, data_dir, DOCUMENTS), vocabulary).select(
+    return bpe.with_round_trip(read_text_table(spark, data_dir, DOCUMENTS), vocabulary).select(
         "doc_id",
         F.size("token_ids").cast("bigint").alias("n_tokens"),
         F.sha2(F.array_join(F.col("token_ids").cast("array<string>"), ","), 256).alias("ids_sha256"),
-        F.sha2(bpe.decode("token_ids", vocabulary), 256).alias("decoded_sha256"),
+        F.sha2("decoded", 256).alias("decoded_sha256"),
     )
 
 

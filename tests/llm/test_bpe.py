@@ -13,7 +13,7 @@ from lanewise.llm.tables import BYTE_BPE_FILE, tokenizer_path
 from tests.llm.corpora import documents, plan_of, prose, with_clashing_columns
 from tests.support import assert_same_rows, stored_rows, tuples
 
-PARTS = ["a", "the", "ing", " ", "\n", "\t", " ", "\x1c", "'", "'ll", "s", "0", "1", "=", "-", ".", "é", "語", "🙂"]
+PARTS = ["a", "the", "ing", " ", "\n", "\t", "\xa0", "\x1c", "'", "'ll", "s", "0", "1", "=", "-", ".", "é", "語", "🙂"]
 PARTS += ["<|endoftext|>", "<|", "|>", "\0"]
 
 
@@ -53,9 +53,15 @@ def test_odd_rows_encode_and_decode(spark, vocabulary, library):
     rows = [(1, None), (2, ""), (None, " two  words "), (3, "twice"), (3, "twice"), (4, "a<|endoftext|>🙂")]
     rows += [(5, prose(100_000, 1)), (6, prose(30_000, 2).replace(" ", "")), (7, "\n" * 1_200_001 + "x")]
     docs = with_clashing_columns(documents(spark, rows)).withColumnRenamed("key", "token_ids")
-    result = bpe.with_token_ids(docs, vocabulary).select("doc_id", "token_ids", bpe.decode("token_ids", vocabulary))
+    result = bpe.with_round_trip(docs, vocabulary).select("doc_id", "token_ids", "decoded")
     assert_same_rows(result, [(doc_id, library_ids(library, text), text or "") for doc_id, text in rows])
-    assert tuples(bpe.with_token_ids(documents(spark, []), vocabulary)) == []
+    assert tuples(bpe.with_round_trip(documents(spark, []), vocabulary)) == []
+
+
+def test_encoding_and_decoding_compose_as_column_functions(spark, vocabulary, library):
+    text, ids = prose(300, 1), bpe.encode("text", vocabulary, leaf_bytes=100, threads=3)
+    result = documents(spark, [(1, text)]).select(ids.alias("ids"), bpe.decode(ids, vocabulary).alias("decoded"))
+    assert tuples(result) == [(library_ids(library, text), text)]
 
 
 def test_decoding_skips_unknown_ids_and_replaces_broken_characters(spark, vocabulary, library):
@@ -78,4 +84,4 @@ def test_the_query_equals_the_library_and_does_not_shuffle(spark, small_dir, lib
         expected.append((row["doc_id"], len(ids), *(hashlib.sha256(text.encode()).hexdigest() for text in texts)))
     result = queries.bpe_round_trip(spark, small_dir)
     assert_same_rows(result, expected)
-    assert "Exchange" not in plan_of(result)
+    assert plan_of(result).count("evaluate(") == 1 and "Exchange" not in plan_of(result)
