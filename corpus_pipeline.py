@@ -6,12 +6,16 @@ and empty texts are harmless, count as copies of each other and encode to no tok
 second stage, and an empty table passes through all five.
 """
 
+import argparse
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lanewise.llm import bpe, decontamination, exact_dedup, near_dedup, toxicity
+from lanewise.llm.documents import text_of
 from lanewise.llm.queries import toxicity_model
 from lanewise.llm.tables import BENCHMARK, BYTE_BPE_FILE, DOCUMENTS, read_text_table, tokenizer_path
+from lanewise.session import build_session
 from lanewise.sources.workspace import materialize
 
 
@@ -38,15 +42,11 @@ def remove_benchmark_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
 def encode_tokens(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Every document with its ``token_ids``, ``n_tokens``, and ``round_trips``: the ids decode to the text.
 
-    Input columns of those names are replaced.
+    Input columns with those names, or named ``decoded``, give way.
     """
-    vocabulary = bpe.Vocabulary.from_file(tokenizer_path(BYTE_BPE_FILE))
-    return bpe.with_token_ids(docs, vocabulary).withColumns(
-        {
-            "n_tokens": F.size("token_ids").cast("bigint"),
-            "round_trips": bpe.decode("token_ids", vocabulary) == F.coalesce("text", F.lit("")),
-        }
-    )
+    encoded = bpe.with_round_trip(docs, bpe.Vocabulary.from_file(tokenizer_path(BYTE_BPE_FILE)))
+    checks = {"n_tokens": F.size("token_ids").cast("bigint"), "round_trips": F.col("decoded") == text_of("text")}
+    return encoded.withColumns(checks).drop("decoded")
 
 
 STAGES = [
@@ -64,3 +64,16 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     for _, stage in STAGES:
         docs = materialize(stage(spark, docs, sf_dir))
     return docs
+
+
+def main() -> None:
+    """Run the pipeline from the command line."""
+    parser = argparse.ArgumentParser(description=__doc__.splitlines()[0])
+    parser.add_argument("--data", required=True, metavar="PATH", help="a folder with documents, labels and benchmark")
+    parser.add_argument("--output", required=True, metavar="PATH", help="a new folder for the encoded documents")
+    options = parser.parse_args()
+    run(build_session("corpus-pipeline"), options.data).write.parquet(options.output)
+
+
+if __name__ == "__main__":
+    main()
