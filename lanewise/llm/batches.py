@@ -12,21 +12,21 @@ Kernel = Callable[[pa.Array], pa.Array]
 SLICE_SIZE = 1 << 19
 
 
-def sliced_udf(make_kernel: Callable[[], Kernel], return_type: str) -> Callable[[Column], Column]:
+def sliced_udf(make_kernel: Callable[[], Kernel], return_type: str, size: int = SLICE_SIZE) -> Callable[..., Column]:
     """A column function over strings or arrays; each task builds the kernel once and feeds it slices."""
 
     def evaluate(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         kernel = None
         for batch in batches:
             kernel = kernel or make_kernel()
-            yield from map(kernel, slices(batch))
+            yield from map(kernel, slices(batch, size))
 
     return F.arrow_udf(evaluate, return_type)
 
 
-def on_text(text: Column | str, make_kernel: Callable[[], Kernel], return_type: str) -> Column:
+def on_text(text: Column | str, make_kernel: Callable[[], Kernel], return_type: str, size: int = SLICE_SIZE) -> Column:
     """A kernel's result for each text; see :func:`readable` for what the kernel is given."""
-    return sliced_udf(make_kernel, return_type)(readable(text))
+    return sliced_udf(make_kernel, return_type, size)(readable(text))
 
 
 def readable(text: Column | str) -> Column:
@@ -34,11 +34,11 @@ def readable(text: Column | str) -> Column:
     return F.make_valid_utf8(F.coalesce(text, F.lit("")))
 
 
-def slices(values: pa.Array) -> Iterator[pa.Array]:
-    """Runs of whole strings or lists, each of at most ``SLICE_SIZE`` bytes or elements unless it is one value."""
+def slices(values: pa.Array, size: int = SLICE_SIZE) -> Iterator[pa.Array]:
+    """Runs of whole strings or lists, each of at most ``size`` bytes or elements unless it is one value."""
     offsets, start = offsets_of(values), 0
     while start < len(values):
-        stop = max(start + 1, int(np.searchsorted(offsets, offsets[start] + SLICE_SIZE, "right")) - 1)
+        stop = max(start + 1, int(np.searchsorted(offsets, offsets[start] + size, "right")) - 1)
         yield values[start:stop]
         start = stop
 

@@ -1,31 +1,32 @@
 """Token counts under a unigram model, by dynamic programming shared in a trie.
 
 A unigram model splits a pre-token into the pieces with the greatest total score. The forward score of a prefix,
-that of its best split, does not depend on what follows. So each task inserts the distinct pre-tokens that it meets
-into a trie and computes the forward score once per node. A new word costs only the characters beyond its longest
-known prefix, and a known word costs one look-up of its terminal count. Nothing is shuffled.
+that of its best split, does not depend on what follows. So the distinct pre-tokens of a few megabytes of text are
+inserted into a trie, the forward score is computed once per node, and every occurrence of a pre-token takes the
+count stored at its terminal node. The trie is a set of numpy arrays, and nothing is shuffled.
 """
 
-import math
 import re
-from array import array
 from collections.abc import Sequence
 from dataclasses import dataclass
+from itertools import pairwise
 from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from sentencepiece import SentencePieceProcessor
 
 from lanewise.functions.columns import column
-from lanewise.llm.batches import Kernel, on_text
+from lanewise.llm.batches import Kernel, bytes_of, offsets_from, offsets_of, on_text, positions
 
-# A trie of more nodes starts afresh, which costs time but changes no count.
-MAX_TRIE_NODES = 600_000
+# The texts that share one trie. More text shares more prefixes and needs more memory, but changes no count.
+BYTES_PER_TRIE = 4 << 20
 
-_PRE_TOKEN = re.compile("▁+[^▁]*|[^▁]+")
+_SPACE = "▁"
+_PRE_TOKEN = re.compile(f"{_SPACE}*[^{_SPACE}]*")
 # How far a character that is no piece scores below the worst piece, as in SentencePiece.
 _UNKNOWN_PENALTY = 10.0
 
@@ -70,14 +71,18 @@ def token_count(text: Column | str, model: UnigramModel) -> Column:
     """
 
     def make_kernel() -> Kernel:
-        normalize, counts = SentencePieceProcessor(model_proto=model.serialized).normalize, PreTokenTrie(model)
+        normalize, pieces = SentencePieceProcessor(model_proto=model.serialized).normalize, PieceScorer(model)
 
-        def count(text: str) -> int:
-            return sum(map(counts.__getitem__, _PRE_TOKEN.findall(normalize(text))))
+        def kernel(texts: pa.Array) -> pa.Array:
+            normalized = pa.array(map(normalize, texts.cast("binary").to_pylist()), pa.large_binary())
+            pre_tokens, bounds = _pre_tokens(normalized)
+            coded = pre_tokens.dictionary_encode()
+            counts = pieces.counts(coded.dictionary)[coded.indices.to_numpy()]
+            return pa.array(np.diff(offsets_from(counts)[bounds]))
 
-        return lambda texts: pa.array(map(count, texts.to_pylist()), pa.int64())
+        return kernel
 
-    return on_text(text, make_kernel, "bigint")
+    return on_text(text, make_kernel, "bigint", BYTES_PER_TRIE)
 
 
 def with_token_counts(docs: DataFrame, model: UnigramModel, text_col: str = "text") -> DataFrame:
@@ -90,54 +95,90 @@ def token_totals(counted: DataFrame, by: Sequence[str]) -> DataFrame:
     return counted.groupBy(*map(column, by)).agg(F.count("*").alias("documents"), F.sum("n_tokens").alias("tokens"))
 
 
-class PreTokenTrie(dict):
-    """Maps a pre-token to its terminal count, and inserts it into the trie when it is first asked for."""
+class Trie:
+    """One node per distinct prefix of some words, numbered level by level from the root at 0.
 
-    def __init__(self, model: UnigramModel, max_nodes: int = MAX_TRIE_NODES) -> None:
-        super().__init__()
-        self._max_nodes, self._has_byte_pieces = max_nodes, model.has_byte_pieces
+    Each node has its ``parent``, ``character`` and ``depth``; ``terminals`` gives the node of each word.
+    """
+
+    def __init__(self, words: pa.Array) -> None:
+        order = pc.sort_indices(words).to_numpy()
+        ordered = words.take(order)
+        characters = np.frombuffer(bytes_of(ordered).tobytes().decode().encode("utf-32-le"), "<u4")
+        lengths = pc.utf8_length(ordered).to_numpy().astype(np.int64)
+        starts, previous_lengths = offsets_from(lengths)[:-1], np.append(0, lengths)[:-1]
+
+        # Inserted in sorted order, a word adds nodes from the first place at which it leaves the word before it.
+        place, back = positions(np.zeros_like(lengths), lengths), np.repeat(previous_lengths, lengths)
+        departures = offsets_from((place >= back) | (characters != characters[np.arange(len(place)) - back]))
+        added = np.flatnonzero(departures[1:] > np.repeat(departures[starts], lengths))
+
+        # The node at some depth on a word's path is the last one that was added at that depth up to that word.
+        level_size = len(characters) + 1
+        keys = np.append(0, np.sort((place[added] + 1) * level_size + added))
+        self.depth, self.character = keys // level_size, np.append(0, characters[keys[1:] % level_size])
+        self.parent = np.maximum(np.searchsorted(keys, keys - level_size) - 1, 0)
+        self.terminals = np.zeros(len(words), np.int64)
+        self.terminals[order] = np.maximum(np.searchsorted(keys, lengths * level_size + starts + lengths) - 1, 0)
+
+
+class PieceScorer:
+    """Finds the best splits of many pre-tokens at once."""
+
+    def __init__(self, model: UnigramModel) -> None:
+        self._has_byte_pieces = model.has_byte_pieces
         self._unknown_score = min(model.scores.values()) - _UNKNOWN_PENALTY
-        # Every ending of a piece is listed, so that the search backwards can stop at the first string that is not.
-        endings = (piece[start:] for piece in model.scores for start in range(1, len(piece)))
-        self._endings = dict.fromkeys(endings, -math.inf) | model.scores
-        self._start_afresh()
-
-    def __missing__(self, pre_token: str) -> int:
-        if len(self.forward) > self._max_nodes:
-            self._start_afresh()
-        children, node, path = self._children, 0, [0]
-        for character in pre_token:
-            edge = node * 0x110001 + ord(character)
-            node = children.get(edge)
-            if node is None:
-                node = children[edge] = self._add_node(pre_token, path)
-            path.append(node)
-        self[pre_token] = self._tokens[node]
-        return self._tokens[node]
-
-    def _start_afresh(self) -> None:
-        self.clear()
-        self._children: dict[int, int] = {}
-        # For each node's prefix: its best score, the tokens of that split, and whether the last of them is unknown.
-        self.forward, self._tokens, self._ends_unknown = array("d", [0]), array("q", [0]), bytearray(1)
-
-    def _add_node(self, pre_token: str, path: list[int]) -> int:
-        """Add the node that follows ``path``; its best split is that of an ancestor and one more piece."""
-        forward, endings, end = self.forward, self._endings, len(path)
-        character, before = pre_token[end - 1], path[-1]
-        best = endings.get(character, -math.inf)
-        is_unknown = best == -math.inf
-        best = forward[before] + (self._unknown_score if is_unknown else best)
-        for start in range(end - 2, -1, -1):
-            score = endings.get(pre_token[start:end])
-            if score is None:
-                break
-            if (total := forward[path[start]] + score) >= best:
-                best, before, is_unknown = total, path[start], False
-        added = 1
-        if is_unknown:
-            added = len(character.encode()) if self._has_byte_pieces else 1 - self._ends_unknown[before]
-        forward.append(best)
-        self._tokens.append(self._tokens[before] + added)
-        self._ends_unknown.append(is_unknown)
-        return len(forward) - 1
+        # The pieces spelt backwards, so that walking up from a node meets every piece that ends there.
+        endings = Trie(pa.array([piece[::-1] for piece in model.scores]))
+        self._steps = pa.array((endings.parent << 21 | endings.character)[1:])
+        self._scores = np.full(len(endings.parent), -np.inf)
+        self._scores[endings.terminals] = list(model.scores.values())
+
+    def counts(self, pre_tokens: pa.Array) -> np.ndarray:
+        """The number of tokens of each pre-token."""
+        if not len(pre_tokens):
+            return np.zeros(0, np.int64)
+        trie = Trie(pre_tokens)
+        node, before, score = self._last_pieces(trie)
+        first_piece = np.searchsorted(node, np.arange(len(trie.parent) + 1))
+        forward = np.zeros(len(trie.parent))
+        for start, stop in pairwise(np.cumsum(np.bincount(trie.depth))):
+            level = slice(first_piece[start], first_piece[stop])
+            totals = forward[before[level]] + score[level]
+            forward[start:stop] = np.maximum.reduceat(totals, first_piece[start:stop] - level.start)
+
+        is_best = forward[before] + score == forward[node]
+        chosen = np.maximum.reduceat(np.arange(len(node)) * is_best, first_piece[1:-1])
+        before, is_unknown = np.append(0, before[chosen]), np.append(False, score[chosen] == self._unknown_score)
+        byte_counts = np.searchsorted([0, 0x80, 0x800, 0x10000], trie.character, "right")
+        tokens = np.where(is_unknown, byte_counts if self._has_byte_pieces else ~is_unknown[before], 1)
+        # Doubling the jumps adds up the tokens along every best split.
+        while before.any():
+            tokens, before = tokens + tokens[before] * (before > 0), before[before]
+        return tokens[trie.terminals]
+
+    def _last_pieces(self, trie: Trie) -> list[np.ndarray]:
+        """Each piece that ends at a node: that node, the node before the piece, and its score; by node and length."""
+        node = before = np.arange(1, len(trie.parent))
+        ending, found = np.zeros_like(node), []
+        while len(node):
+            steps = pc.index_in(ending << 21 | trie.character[before], self._steps)
+            ending, before = steps.fill_null(-1).to_numpy().astype(np.int64) + 1, trie.parent[before]
+            score = self._scores[ending] if found else np.maximum(self._scores[ending], self._unknown_score)
+            found.append([values[np.isfinite(score)] for values in (node, before, score)])
+            goes_on = np.flatnonzero((ending > 0) & (before > 0))
+            node, before, ending = node[goes_on], before[goes_on], ending[goes_on]
+        columns = [np.concatenate(values) for values in zip(*found)]
+        order = np.argsort(columns[0], kind="stable")
+        return [values[order] for values in columns]
+
+
+def _pre_tokens(texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
+    """The texts cut before each run of spaces, without copying, and which of the pieces belong to which text."""
+    data, text_offsets, space = bytes_of(texts), offsets_of(texts), _SPACE.encode()
+    spaces = np.flatnonzero((data[:-2] == space[0]) & (data[1:-1] == space[1]) & (data[2:] == space[2]))
+    is_cut = np.zeros(len(data) + 1, bool)
+    is_cut[spaces[np.diff(spaces, prepend=0) != len(space)]] = is_cut[spaces[:1]] = is_cut[text_offsets] = True
+    cuts = np.flatnonzero(is_cut)
+    pieces = pa.LargeStringArray.from_buffers(len(cuts) - 1, pa.py_buffer(cuts), pa.py_buffer(data))
+    return pieces, np.searchsorted(cuts, text_offsets)

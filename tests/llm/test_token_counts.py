@@ -3,6 +3,7 @@
 import random
 import struct
 
+import pyarrow as pa
 import pytest
 from hypothesis import given
 from hypothesis import settings as trials
@@ -11,7 +12,7 @@ from sentencepiece import SentencePieceProcessor
 
 from lanewise.llm import queries
 from lanewise.llm.tables import PIECES_FILE, tokenizer_path
-from lanewise.llm.token_counts import PreTokenTrie, UnigramModel, token_totals, with_token_counts
+from lanewise.llm.token_counts import PieceScorer, Trie, UnigramModel, token_totals, with_token_counts
 from tests.llm.corpora import documents, plan_of, prose, with_clashing_columns
 from tests.support import assert_same_rows, stored_rows, tuples
 
@@ -43,16 +44,21 @@ def small_model(request, tmp_path_factory):
 
 
 @trials(deadline=None, max_examples=200, database=None)
-@given(st.lists(st.text("aabbccé語", min_size=1, max_size=14), max_size=30), st.sampled_from([5, 1000]))
-def test_shared_prefixes_give_the_counts_of_the_library(small_model, words, max_nodes):
-    trie, library = PreTokenTrie(small_model, max_nodes), SentencePieceProcessor(model_proto=small_model.serialized)
-    assert [trie[f"▁{word}"] for word in words] == [len(library.encode(word)) for word in words]
-
-
-def test_each_prefix_is_scored_once(small_model):
-    trie, words = PreTokenTrie(small_model), ["▁abc", "▁abca", "▁ab", "▁abb", "▁abc"]
-    assert all(trie[word] for word in words)
-    assert len(trie.forward) == len({word[:end] for word in words for end in range(6)}) and set(trie) == set(words)
+@given(st.lists(st.text("aabbccé語", min_size=1, max_size=14), max_size=30))
+def test_shared_prefixes_give_the_counts_of_the_library(small_model, words):
+    library = SentencePieceProcessor(model_proto=small_model.serialized)
+    counts = PieceScorer(small_model).counts(pa.array([f"▁{word}" for word in words], pa.string()))
+    assert counts.tolist() == [len(library.encode(word)) for word in words]
+
+
+@trials(deadline=None, database=None)
+@given(st.lists(st.text("ab語\0", max_size=6), min_size=1, max_size=20))
+def test_the_trie_has_each_prefix_once(words):
+    trie, prefixes = Trie(pa.array(words)), [""]
+    for parent, character in zip(trie.parent[1:], trie.character[1:]):
+        prefixes.append(prefixes[parent] + chr(character))
+    assert sorted(prefixes) == sorted({word[:end] for word in words for end in range(7)})
+    assert [prefixes[node] for node in trie.terminals] == words
 
 
 def test_odd_rows_and_their_totals(spark, small_model):
