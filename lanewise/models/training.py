@@ -68,8 +68,11 @@ def fit_cells(cells: DataFrame, learner: Predictor, prior_weight: float) -> Pipe
     learner.setParams(weightCol="weight", regParam=prior_weight / weight, standardization=False)
     hasher = FeatureHasher(inputCols=list(FEATURES), outputCol="features", numFeatures=_HASHED_FEATURES)
     model = Pipeline(stages=[hasher, learner]).fit(laid_out)
-    if model.stages[-1].summary.totalIterations >= learner.getMaxIter():
+    fitted = model.stages[-1]
+    if fitted.summary.totalIterations >= learner.getMaxIter():
         logger.warning("The fit had not settled after %d steps", learner.getMaxIter())
+    # The summary holds the session, which Spark 4.1 cannot send to tasks once any query has used an Observation.
+    fitted._java_obj.setSummary(cells.sparkSession._jvm.scala.Option.empty())
     return model
 
 

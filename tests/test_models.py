@@ -9,10 +9,11 @@ import pytest
 from pyspark.sql import functions as F
 
 from lanewise.errors import OutputError
+from lanewise.jobs.loading import load_event_log
 from lanewise.jobs.modelling import score_transfers, train_model
 from lanewise.models import completion_time, failure_risk, forecast, queries, segments, unusual
-from lanewise.sources.tables import FACTS, read_table, table_path
-from tests.support import NOON, assert_same_rows, fact, facts_of, stored_rows, tuples
+from lanewise.sources.tables import EVENTS, FACTS, read_table, table_path
+from tests.support import NOON, assert_same_rows, event, fact, facts_of, stored_rows, tuples, write_table
 
 
 @pytest.fixture(scope="module")
@@ -74,6 +75,11 @@ def test_models_predict_even_without_history(spark, model):
     assert 0 < model.train(facts_of(spark, [only])).predictions.first()[2] < 10
 
 
+def test_a_model_can_score_in_a_session_that_has_loaded_a_log(spark, tmp_path):
+    facts = load_event_log(spark, write_table(tmp_path, EVENTS, [event(1)]), str(tmp_path / "facts")).facts
+    assert 0 < failure_risk.train(facts).predictions.first().failure_probability < 1
+
+
 def test_a_very_slow_lane_is_predicted_as_slow_and_a_few_absurd_durations_do_not_count(spark):
     def timed(number, method, hours):
         return fact(number, at=NOON - timedelta(days=number % 60), payout_method=method, time_to_completion_hours=hours)
