@@ -26,7 +26,7 @@ from lanewise.llm.minhash import Similarity, shingles, sketch
 from lanewise.session import shuffle_width
 from lanewise.sources.workspace import materialize
 
-SHINGLES_PER_BLOCK = 1 << 16
+SHINGLES_PER_BLOCK = 1 << 14
 
 
 def near_copies(
@@ -115,30 +115,34 @@ def _pools(members: DataFrame, components: DataFrame) -> DataFrame:
 
 
 def _pool_links(pools: DataFrame, sets: DataFrame, rule: Similarity) -> DataFrame:
-    entrants = materialize(pools.join(_linkable(sets.join(pools, "node", "semi"), rule), "node"))
-
     def compare(tile: pa.Table) -> pa.Table:
         return _joining_links(tile, rule)
 
-    # Without the explicit shuffle, Spark would keep the rows dealt by host, with all tiles of a pool in one task.
-    tiles = _tiles(entrants).repartition(shuffle_width(pools.sparkSession), "host", "tile")
+    # Left to itself, Spark would keep the rows dealt by host, with all tiles of a pool in one task.
+    tiles = _tiles(_entrants(pools, sets, rule)).repartitionByRange(shuffle_width(pools.sparkSession), "host", "tile")
     return tiles.groupBy("host", "tile").applyInArrow(compare, "a bigint, b bigint")
 
 
-def _linkable(sets: DataFrame, rule: Similarity) -> DataFrame:
-    """The sets that could reach the threshold with the shingles that they share with any of the others.
+def _entrants(pools: DataFrame, sets: DataFrame, rule: Similarity) -> DataFrame:
+    """The members of the pools, with their sets, that could reach the threshold at all.
 
-    This clears the large buckets of short texts that have only some boilerplate in common.
+    A partner has at best all the shingles that a set shares with any other, and is no smaller than the smallest
+    entrant of the pool. This clears the large buckets of short texts that have only some boilerplate in common.
     """
+    pooled = sets.join(pools, "node", "semi")
     holders = (
-        sets.select("node", F.explode("shingles").alias("shingle"))
+        pooled.select("node", F.explode("shingles").alias("shingle"))
         .groupBy("shingle")
         .agg(F.min("node").alias("node"), F.max("node").alias("last"))
     )
-    unshared = holders.where("node = last").groupBy("node").count()
+    unshared = holders.where("node = last").groupBy("node").agg(F.count("*").alias("unshared"))
     size = F.size("shingles").cast("bigint")
-    could_link = rule.reached_by(size - F.coalesce("count", F.lit(0)), size)
-    return sets.join(unshared, "node", "left").where(could_link).drop("count")
+    shareable = size - F.coalesce("unshared", F.lit(0))
+    hopeful = pooled.join(unshared, "node", "left").where(rule.reached_by(shareable, size))
+    hopeful = materialize(pools.join(hopeful, "node"))
+    smallest = materialize(hopeful.groupBy("host").agg(F.min(size).alias("smallest")))
+    least_union = size + F.col("smallest") - shareable
+    return materialize(hopeful.join(smallest, "host").where(rule.reached_by(shareable, least_union)))
 
 
 def _tiles(entrants: DataFrame) -> DataFrame:
