@@ -94,6 +94,17 @@ def minimize(objective: Objective, start: np.ndarray, tolerance: float = 1e-5, m
     return point
 
 
+def minimize_scaled(objective: Objective, curvatures: np.ndarray, tolerance: float) -> np.ndarray:
+    """:func:`minimize` from zero, in units in which the rough ``curvatures`` along all coordinates are equal."""
+    units = curvatures**-0.5
+
+    def scaled(point: np.ndarray) -> tuple[float, np.ndarray]:
+        value, gradient = objective(point * units)
+        return value, gradient * units
+
+    return minimize(scaled, np.zeros(len(units)), tolerance) * units
+
+
 def _newton_direction(gradient: np.ndarray, history: deque) -> np.ndarray:
     if not history:
         return gradient / max(np.linalg.norm(gradient), 1)

@@ -20,13 +20,15 @@ from pyspark.sql import functions as F
 
 from lanewise.functions.columns import column
 from lanewise.llm.batches import bytes_of, offsets_of, on_text
-from lanewise.llm.fitting import SPARSE_ROW_TYPE, SparseRows, minimize, sigmoid
+from lanewise.llm.fitting import SPARSE_ROW_TYPE, SparseRows, minimize_scaled, sigmoid
 from lanewise.llm.samples import SampleBound, labelled_sample
 from lanewise.llm.words import NOT_BLANK, Words, chained
 
 # Words and shapes hash into separate slots, so that a rare word never borrows the large weight of a shape.
 _WORD_SLOTS, _SHAPE_SLOTS = 1 << 17, 1 << 15
 _SLOTS = _WORD_SLOTS + _SHAPE_SLOTS
+# The loss of a well-fitted example is nearly flat. This guess at its curvature affects only the speed of the fit.
+_TYPICAL_CURVATURE = 3e-4
 
 _SHAPE_OF_BYTE = np.arange(256, dtype=np.uint8)
 _SHAPE_OF_BYTE[[*string.ascii_lowercase.encode(), *range(0x80, 0x100)]] = ord("a")
@@ -102,7 +104,8 @@ def fit_quality(
         by_weight = texts.transposed_times((sigmoid(-upper) - sigmoid(lower))[: -len(grades)], _SLOTS)
         return loss + ridge * weights @ weights, np.append(by_gap, by_weight + 2 * ridge * weights)
 
-    point = minimize(objective, np.zeros(cuts + _SLOTS), tolerance=1e-3)
+    squares = np.append(np.full(cuts, len(levels)), np.bincount(texts.features, texts.values**2, _SLOTS))
+    point = minimize_scaled(objective, _TYPICAL_CURVATURE * squares + ridge, tolerance=1e-3)
     return QualityModel(tuple(grades), tuple(thresholds_at(point).tolist()), point[cuts:])
 
 
