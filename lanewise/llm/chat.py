@@ -27,7 +27,8 @@ from pyspark.sql.types import StructType
 from lanewise.functions.columns import column
 from lanewise.llm.batches import bytes_of, offsets_from, positions, readable, slices, struct_array
 
-_PART_COLUMNS = "part bigint, n_turns bigint, formatted string, loss_spans array<struct<start: bigint, stop: bigint>>"
+_SPANS_TYPE = "array<struct<start: bigint, stop: bigint>>"
+_PART_COLUMNS = f"part bigint, overflow bigint, n_turns bigint, formatted string, loss_spans {_SPANS_TYPE}"
 _DIGEST_COLUMNS = "n_turns bigint, turns_sha256 string, loss_chars bigint, loss_sha256 string, formatted_chars bigint"
 _DIGESTS_PER_BATCH = 4096
 
@@ -90,7 +91,9 @@ def format_chats(
 ) -> DataFrame:
     """Format rows of an id, ``turn``, ``role`` and ``text``.
 
-    The result has the id, ``part``, ``n_turns``, ``formatted`` and ``loss_spans``.
+    The result has the id, ``part``, ``overflow``, ``n_turns``, ``formatted`` and ``loss_spans``. No row holds more
+    than ``turns_per_part`` turns: a part that ties make longer goes on in further rows, numbered by ``overflow``.
+
     The spans cover the texts of the trained roles, in code points of ``formatted``. Null roles and texts are empty.
     Null turn numbers come last, in a null part, and rows with a null id form one conversation. Tied turns are
     ordered by role and text, and repeated rows are all kept. Other columns are ignored; no rows give no rows.
@@ -103,13 +106,20 @@ def format_chats(
         readable("text").alias("text"),
     )
     order = [F.col("turn").asc_nulls_last(), "role", "text"]
-    opens = F.row_number().over(Window.partitionBy("id", "part").orderBy(*order)) == 1
-    rows = rows.withColumns({"opens": opens, "trained": F.col("role").isin(list(trained_roles))})
+    place = F.row_number().over(Window.partitionBy("id", "part").orderBy(*order)) - 1
+    rows = rows.withColumn("place", place).withColumns(
+        {
+            "overflow": F.floor(F.col("place") / turns_per_part),
+            "opens": F.col("place") % turns_per_part == 0,
+            "trained": F.col("role").isin(list(trained_roles)),
+        }
+    )
     schema = StructType([rows.schema["id"], *StructType.fromDDL(_PART_COLUMNS)])
 
     def assemble(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         return (_assembled(batch, template) for batch in _whole_parts(batches))
 
+    # The window leaves the rows in this order, repeated ones by their place, so they are not sorted again.
     return rows.sortWithinPartitions("id", "part", *order).mapInArrow(assemble, schema).withColumnRenamed("id", id_col)
 
 
@@ -120,9 +130,9 @@ def chat_digests(parts: DataFrame, template: ChatTemplate = ChatTemplate(), id_c
     ``loss_sha256`` cover the unescaped text under the spans. SHA-256 is sequential, so one task digests a
     conversation, but it streams the parts and never holds them all.
     """
-    rows = parts.select(column(id_col).alias("id"), "part", "formatted", "loss_spans")
+    rows = parts.select(column(id_col).alias("id"), "part", "overflow", "formatted", "loss_spans")
     schema = StructType([rows.schema["id"], *StructType.fromDDL(_DIGEST_COLUMNS)])
-    ordered = rows.repartition("id").sortWithinPartitions("id", F.col("part").asc_nulls_last())
+    ordered = rows.repartition("id").sortWithinPartitions("id", F.col("part").asc_nulls_last(), "overflow")
     digests = ordered.mapInArrow(partial(_digest_batches, template, to_arrow_schema(schema)), schema)
     return digests.withColumnRenamed("id", id_col)
 
@@ -173,6 +183,7 @@ def _assembled(turns: pa.RecordBatch, template: ChatTemplate) -> pa.RecordBatch:
         {
             "id": turns["id"].take(openings),
             "part": turns["part"].take(openings),
+            "overflow": turns["overflow"].take(openings),
             "n_turns": np.diff(bounds),
             "formatted": formatted,
             "loss_spans": pa.ListArray.from_arrays(pa.array(np.searchsorted(trained, bounds), pa.int32()), spans),

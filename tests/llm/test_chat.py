@@ -72,6 +72,14 @@ def test_odd_and_huge_conversations_read_back_whole(spark, settings, template, t
     assert parts.groupBy().max("n_turns").first()[0] == turns_per_part
 
 
+@pytest.mark.parametrize("turn", [3, None])
+def test_a_flood_of_tied_and_repeated_turns_overflows_into_bounded_rows(spark, turn):
+    texts = sorted([prose(2, seed) for seed in range(35)] * 3)
+    parts = format_chats(turns_of(spark, [(1, turn, "assistant", text) for text in texts]), turns_per_part=10)
+    assert_same_rows(parts.select("overflow", "n_turns"), [*((number, 10) for number in range(10)), (10, 5)])
+    assert tuples(chat_digests(parts).select("n_turns", "loss_sha256")) == [(105, digest("".join(texts)))]
+
+
 def test_an_empty_table_stays_empty(spark):
     assert tuples(chat_digests(format_chats(turns_of(spark, [])))) == []
 
