@@ -139,6 +139,7 @@ def counting_rows(spark):
     new = list(takewhile(lambda stage: stage.stageId() > before, stages()))
     counts["read"] = sum(stage.inputRecords() for stage in new)
     counts["shuffled"] = sum(stage.shuffleWriteRecords() for stage in new)
+    counts["shuffled_bytes"] = sum(stage.shuffleWriteBytes() for stage in new)
     counts["written"] = sum(stage.outputRecords() for stage in new)
 
 
