@@ -24,11 +24,13 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-from lanewise.functions.columns import column
+from lanewise.functions.columns import column, record
 from lanewise.llm.batches import bytes_of, offsets_from, positions, readable, slices, struct_array
 
-_SPANS_TYPE = "array<struct<start: bigint, stop: bigint>>"
-_PART_COLUMNS = f"part bigint, overflow bigint, n_turns bigint, formatted string, loss_spans {_SPANS_TYPE}"
+_PART_COLUMNS = (
+    "part bigint, overflow bigint, is_whole boolean, n_turns bigint, formatted string,"
+    " loss_spans array<struct<start: bigint, stop: bigint>>"
+)
 _DIGEST_COLUMNS = "n_turns bigint, turns_sha256 string, loss_chars bigint, loss_sha256 string, formatted_chars bigint"
 _DIGESTS_PER_BATCH = 4096
 
@@ -91,50 +93,65 @@ def format_chats(
 ) -> DataFrame:
     """Format rows of an id, ``turn``, ``role`` and ``text``.
 
-    The result has the id, ``part``, ``overflow``, ``n_turns``, ``formatted`` and ``loss_spans``. No row holds more
-    than ``turns_per_part`` turns: a part that ties make longer goes on in further rows, numbered by ``overflow``.
+    The result has the id, ``part``, ``overflow``, ``is_whole`` (the row is all of its conversation), ``n_turns``,
+    ``formatted`` and ``loss_spans``. No row holds more than ``turns_per_part`` turns: a part that ties make longer
+    goes on in further rows, numbered by ``overflow``.
 
     The spans cover the texts of the trained roles, in code points of ``formatted``. Null roles and texts are empty.
     Null turn numbers come last, in a null part, and rows with a null id form one conversation. Tied turns are
     ordered by role and text, and repeated rows are all kept. Other columns are ignored; no rows give no rows.
     """
-    rows = turns.select(
-        column(id_col).alias("id"),
-        F.floor(F.col("turn") / turns_per_part).cast("bigint").alias("part"),
-        "turn",
-        readable("role").alias("role"),
-        readable("text").alias("text"),
-    )
+    # Inside a struct, null ids and parts join like any others.
+    key = record(id=column(id_col), part=F.floor(F.col("turn") / turns_per_part).cast("bigint"))
+    rows = turns.select(key.alias("key"), "turn", readable("role").alias("role"), readable("text").alias("text"))
     order = [F.col("turn").asc_nulls_last(), "role", "text"]
-    place = F.row_number().over(Window.partitionBy("id", "part").orderBy(*order)) - 1
-    rows = rows.withColumn("place", place).withColumns(
-        {
-            "overflow": F.floor(F.col("place") / turns_per_part),
-            "opens": F.col("place") % turns_per_part == 0,
-            "trained": F.col("role").isin(list(trained_roles)),
-        }
+    # The join, the window and the last sort share one shuffle, and that sort leaves repeated rows in their places.
+    placed = (
+        rows.join(_divided(rows, turns_per_part), "key", "left")
+        .withColumn("place", F.row_number().over(Window.partitionBy("key").orderBy(*order)) - 1)
+        .sortWithinPartitions("key", *order)
+        .select(
+            "key.*",
+            "role",
+            "text",
+            F.floor(F.col("place") / turns_per_part).alias("overflow"),
+            F.col("is_divided").isNull().alias("is_whole"),
+            (F.col("place") % turns_per_part == 0).alias("opens"),
+            F.col("role").isin(list(trained_roles)).alias("trained"),
+        )
     )
-    schema = StructType([rows.schema["id"], *StructType.fromDDL(_PART_COLUMNS)])
+    schema = StructType([placed.schema["id"], *StructType.fromDDL(_PART_COLUMNS)])
 
     def assemble(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         return (_assembled(batch, template) for batch in _whole_parts(batches))
 
-    # The window leaves the rows in this order, repeated ones by their place, so they are not sorted again.
-    return rows.sortWithinPartitions("id", "part", *order).mapInArrow(assemble, schema).withColumnRenamed("id", id_col)
+    return placed.mapInArrow(assemble, schema).withColumnRenamed("id", id_col)
 
 
 def chat_digests(parts: DataFrame, template: ChatTemplate = ChatTemplate(), id_col: str = "conv_id") -> DataFrame:
     """What each conversation holds when it is read back from the ``formatted`` text and ``loss_spans`` of its parts.
 
     ``turns_sha256`` covers role, line break, text and line break of each of the ``n_turns``; ``loss_chars`` and
-    ``loss_sha256`` cover the unescaped text under the spans. SHA-256 is sequential, so one task digests a
-    conversation, but it streams the parts and never holds them all.
+    ``loss_sha256`` cover the unescaped text under the spans. A whole conversation is digested where it lies, so
+    only the texts of divided ones are shuffled. SHA-256 is sequential, so one task digests such a conversation,
+    but it streams the parts and never holds them all.
     """
-    rows = parts.select(column(id_col).alias("id"), "part", "overflow", "formatted", "loss_spans")
-    schema = StructType([rows.schema["id"], *StructType.fromDDL(_DIGEST_COLUMNS)])
-    ordered = rows.repartition("id").sortWithinPartitions("id", F.col("part").asc_nulls_last(), "overflow")
-    digests = ordered.mapInArrow(partial(_digest_batches, template, to_arrow_schema(schema)), schema)
-    return digests.withColumnRenamed("id", id_col)
+    rows = parts.select(column(id_col).alias("id"), "part", "overflow", "is_whole", "formatted", "loss_spans")
+    figures = StructType.fromDDL(_DIGEST_COLUMNS)
+    reduced, final = rows.schema.toNullable().add("digest", figures), StructType([rows.schema["id"], *figures])
+    return (
+        rows.mapInArrow(partial(_digest_whole_ones, template, to_arrow_schema(reduced)), reduced)
+        .repartition("id")
+        .sortWithinPartitions("id", F.col("part").asc_nulls_last(), "overflow")
+        .mapInArrow(partial(_digest_batches, template, to_arrow_schema(final)), final)
+        .withColumnRenamed("id", id_col)
+    )
+
+
+def _divided(rows: DataFrame, turns_per_part: int) -> DataFrame:
+    """The keys of the conversations that need more than one row; the window sees one count per part and no text."""
+    rows_needed = F.sum(F.ceil(F.col("count") / turns_per_part)).over(Window.partitionBy("key.id"))
+    return rows.groupBy("key").count().select("key", (rows_needed > 1).alias("is_divided")).where("is_divided")
 
 
 def _whole_parts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -181,9 +198,7 @@ def _assembled(turns: pa.RecordBatch, template: ChatTemplate) -> pa.RecordBatch:
     spans = struct_array(start=char_starts[trained, -2], stop=char_starts[trained, -1])
     return pa.record_batch(
         {
-            "id": turns["id"].take(openings),
-            "part": turns["part"].take(openings),
-            "overflow": turns["overflow"].take(openings),
+            **{name: turns[name].take(openings) for name in ("id", "part", "overflow", "is_whole")},
             "n_turns": np.diff(bounds),
             "formatted": formatted,
             "loss_spans": pa.ListArray.from_arrays(pa.array(np.searchsorted(trained, bounds), pa.int32()), spans),
@@ -191,6 +206,15 @@ def _assembled(turns: pa.RecordBatch, template: ChatTemplate) -> pa.RecordBatch:
     )
 
 
+def _digest_whole_ones(
+    template: ChatTemplate, schema: pa.Schema, batches: Iterator[pa.RecordBatch]
+) -> Iterator[pa.RecordBatch]:
+    def reduced(part: dict) -> dict:
+        return {"id": part["id"], "digest": _digest([part], template)} if part["is_whole"] else part
+
+    return (pa.RecordBatch.from_pylist([reduced(part) for part in batch.to_pylist()], schema) for batch in batches)
+
+
 def _digest_batches(
     template: ChatTemplate, schema: pa.Schema, batches: Iterator[pa.RecordBatch]
 ) -> Iterator[pa.RecordBatch]:
@@ -204,6 +228,8 @@ def _digest(parts: Iterable[dict], template: ChatTemplate) -> dict[str, object]:
     turns, loss = hashlib.sha256(), hashlib.sha256()
     counts = {"n_turns": 0, "loss_chars": 0, "formatted_chars": 0}
     for part in parts:
+        if finished := part.get("digest"):
+            return finished
         counts["formatted_chars"] += len(part["formatted"])
         for role, text in template.turns(part["formatted"]):
             counts["n_turns"] += 1

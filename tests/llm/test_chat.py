@@ -9,8 +9,8 @@ from hypothesis import settings as trials
 from hypothesis import strategies as st
 
 from lanewise.llm.chat import ChatTemplate, chat_digests, format_chats
-from tests.llm.corpora import plan_of, prose, with_clashing_columns
-from tests.support import assert_same_rows, tuples
+from tests.llm.corpora import prose, with_clashing_columns
+from tests.support import assert_same_rows, counting_rows, tuples
 
 OTHER_TEMPLATE = ChatTemplate("«start»", "«says»", "«end»\n", ("«start»", "«says»", "«end»"), "\\")
 FRAGMENTS = ["<", "/", "s>", "<s>", "</s>", "[", "INST]", "[/INST]", "[/ROLE]\n", "␛", "\\", "\n", "é", "«end»", "«"]
@@ -35,7 +35,16 @@ def test_a_conversation_worked_by_hand(spark):
         "<s>[ROLE]assistant[/ROLE]\n</s>\n"
     )
     assert (chat.part, chat.n_turns, tuples(chat.loss_spans)) == (0, 4, [(89, 96), (127, 127)])
-    assert plan_of(formatted).count("Exchange hashpartitioning") == 1
+
+
+@pytest.mark.parametrize("broadcast_threshold", ["-1", "10m"])
+def test_the_turns_of_ordinary_conversations_are_shuffled_once(spark, settings, tmp_path, broadcast_threshold):
+    settings("spark.sql.autoBroadcastJoinThreshold", broadcast_threshold)
+    rows = [(seed % 20, seed // 20, "assistant", prose(300, seed)) for seed in range(400)]
+    turns_of(spark, rows).write.parquet(f"{tmp_path}/turns")
+    with counting_rows(spark) as counts:
+        assert len(chat_digests(format_chats(spark.read.parquet(f"{tmp_path}/turns"))).collect()) == 20
+    assert counts["shuffled_bytes"] < 1.2 * sum(len(text.encode()) for *_, text in rows)
 
 
 @pytest.mark.parametrize("template", [ChatTemplate(), OTHER_TEMPLATE])
@@ -70,6 +79,7 @@ def test_odd_and_huge_conversations_read_back_whole(spark, settings, template, t
         expected.append((conv_id, len(own), digest(everything), len(trained), digest(trained)))
     assert_same_rows(chat_digests(parts, template).drop("formatted_chars"), expected)
     assert parts.groupBy().max("n_turns").first()[0] == turns_per_part
+    assert_same_rows(parts.where("is_whole").select("conv_id"), [(4,), (None,)])
 
 
 @pytest.mark.parametrize("turn", [3, None])
