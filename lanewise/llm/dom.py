@@ -33,6 +33,8 @@ _MARKUP = re.compile(
     re.DOTALL | re.IGNORECASE | re.ASCII,
 )
 _ATTRIBUTE = re.compile(r"""([^\s=/]+)(?:\s*=\s*("[^"]*"|'[^']*'|\S*))?""")
+# Eight significant digits already put a decimal reference beyond Unicode, and Python refuses to read thousands.
+_LONG_REFERENCE = re.compile(r"&#(?=[0-9]{9})0*([0-9]{1,8})[0-9]*")
 _INVISIBLE_STYLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORECASE)
 
 
@@ -111,7 +113,7 @@ class _TreeBuilder:
     def add_text(self, piece: str) -> None:
         is_blank = not piece.strip()
         if self._pieces or not is_blank:
-            self._pieces.append(unescape(piece))
+            self._pieces.append(_decoded(piece))
             self._link_chars += len(self._pieces[-1].strip()) if self._link_depth else 0
         if self._wrapper_ended and not is_blank:
             self._wrapper = ("", "")
@@ -129,6 +131,10 @@ class _TreeBuilder:
             self._link_depth = 0
 
 
+def _decoded(text: str) -> str:
+    return unescape(_LONG_REFERENCE.sub(r"&#\1", text)) if "&" in text else text
+
+
 def _names(attributes: str) -> str:
     names = []
     for key, value in _ATTRIBUTE.findall(attributes):

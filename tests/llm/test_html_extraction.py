@@ -38,6 +38,12 @@ def test_blocks_and_their_places_in_the_tree(html, expected):
     assert blocks_with_paths(html) == expected
 
 
+def test_a_character_reference_may_have_any_number_of_digits():
+    zeros, nines = "0" * 5000, "9" * 5000
+    html = f"&#{zeros}65;&#{zeros}128512;&#{zeros};&#{nines};&#{nines}z&#x{zeros}42;"
+    assert blocks_with_paths(html) == [("", "A😀\ufffd\ufffd\ufffdzB")]
+
+
 def test_message_passing_equals_a_sum_over_all_labellings():
     parents, depths = np.array([-1, 0, 0, 1, 1, 4, -1, 6]), np.array([0, 1, 1, 2, 2, 3, 0, 1])
     weights = np.random.default_rng(0).normal(0, 2, 16)
