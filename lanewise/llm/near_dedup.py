@@ -5,15 +5,18 @@
    components.
 3. Two members can resemble each other but not the centre, so a bucket that still holds several components is not
    settled. Such buckets are pooled by their largest component, the *host*; the other members are its *guests*.
-   Nodes with too many shingles that no other node has are provably linked to nothing and leave. Each remaining
-   guest then becomes the centre of a star over its pool, in tiles of bounded size, and only the links that join
-   two components are kept.
-
-So every similar pair that shares a bucket ends in one component, and nothing is capped. Only step 3 can grow
-faster than the input: its work is guests times pool size, spread evenly over tiles. Joins on a hot bucket, centre
-or component are between stored tables, which lets adaptive execution split them.
+   Nodes with too many shingles that no other node has are provably linked to nothing and leave.
+4. Each remaining guest becomes the centre of a star over a random share of its pool, in tiles of bounded size, and
+   only the links that join two components are kept. A guest that has joined the host is a guest no longer. The
+   shares grow from one pass to the next, and the last is the whole pool.
+
+So every similar pair that shares a bucket ends in one component, and nothing is capped. A guest costs about as many
+comparisons as it takes to find its first link to the host; only one that has none meets the whole pool. Joins on a
+hot bucket, centre or component are between stored tables, which lets adaptive execution split them.
 """
 
+from collections.abc import Iterator
+
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
@@ -26,7 +29,10 @@ from lanewise.llm.minhash import Similarity, shingles, sketch
 from lanewise.session import shuffle_width
 from lanewise.sources.workspace import materialize
 
+# These size the pieces of work and never change the result.
 SHINGLES_PER_BLOCK = 1 << 14
+FIRST_SHARE_BLOCKS = 64
+SHARE_GROWTH = 8
 
 
 def near_copies(
@@ -67,13 +73,15 @@ def _verdicts(texts: DataFrame, rule: Similarity) -> DataFrame:
     wanted = possibly_among(texts, candidates).dropDuplicates(["key"]).join(candidates, "key")
     sets = materialize(wanted.select("node", shingles("text", rule).alias("shingles")))
     by_stars = connected_components(_star_links(members, sets, rule))
-    by_pools = connected_components(_pool_links(_pools(members, by_stars), sets, rule))
+    entrants = _entrants(_pools(members, by_stars), sets, rule)
 
     grouped = nodes.join(candidates.select("node", F.col("node").alias("component")), "node", "left")
     grouped = grouped.where("copies > 1 OR component IS NOT NULL").select(
         "set_digest", "key", F.coalesce("component", "node").alias("component")
     )
-    grouped = materialize(renamed(renamed(grouped, "component", by_stars), "component", by_pools))
+    for merged in (by_stars, *_pool_merges(entrants, rule)):
+        grouped = renamed(grouped, "component", merged)
+    grouped = materialize(grouped)
     leaders = materialize(grouped.groupBy("component").agg(_least_key().alias("leader")))
     return (
         sketches.join(grouped.join(leaders, "component").select("set_digest", "leader"), "set_digest", "left")
@@ -86,6 +94,10 @@ def _least_key() -> Column:
     return F.min_by("key", F.struct(F.col("key.id").isNull(), "key"))
 
 
+def _largest_component() -> Column:
+    return F.max_by("component", F.struct("count", "component"))
+
+
 def _shared_buckets(nodes: DataFrame) -> DataFrame:
     """The members of buckets with more than one. The least node is the centre, so bands tend to agree on it."""
     entries = nodes.select("node", F.explode("buckets").alias("bucket"))
@@ -106,21 +118,40 @@ def _pools(members: DataFrame, components: DataFrame) -> DataFrame:
     """Each member of an unsettled bucket with its component, once for each host that it meets."""
     placed = members.select("bucket", "node", F.col("node").alias("component"))
     placed = materialize(renamed(placed, "component", components))
-    shares = placed.groupBy("bucket", "component").count()
-    hosts = shares.groupBy("bucket").agg(
-        F.max_by("component", F.struct("count", "component")).alias("host"), F.count("*").alias("components")
-    )
+    sizes = placed.groupBy("bucket", "component").count()
+    hosts = sizes.groupBy("bucket").agg(_largest_component().alias("host"), F.count("*").alias("components"))
     unsettled = materialize(hosts.where("components > 1").drop("components"))
     return materialize(placed.join(unsettled, "bucket").select("host", "node", "component").distinct())
 
 
-def _pool_links(pools: DataFrame, sets: DataFrame, rule: Similarity) -> DataFrame:
+def _pool_merges(entrants: DataFrame, rule: Similarity) -> Iterator[DataFrame]:
+    """The components that each pass joins, until every pool has become one component or been searched whole."""
+    share_blocks = FIRST_SHARE_BLOCKS
+    while True:
+        layouts = _layouts(entrants, share_blocks)
+        merged = connected_components(_tile_links(_tiles(entrants, layouts), rule))
+        yield merged
+        unfinished = layouts.where("shares > 1")
+        if unfinished.isEmpty():
+            return
+        entrants = _rehosted(renamed(entrants.join(unfinished, "host", "semi"), "component", merged))
+        share_blocks *= SHARE_GROWTH
+
+
+def _rehosted(entrants: DataFrame) -> DataFrame:
+    """The entrants under the component that is now the largest of their pool; pools with the same one unite."""
+    sizes = entrants.groupBy(F.col("host").alias("node"), "component").count()
+    hosts = materialize(sizes.groupBy("node").agg(_largest_component().alias("component")))
+    return materialize(renamed(entrants, "host", hosts).dropDuplicates(["host", "node"]))
+
+
+def _tile_links(tiles: DataFrame, rule: Similarity) -> DataFrame:
     def compare(tile: pa.Table) -> pa.Table:
         return _joining_links(tile, rule)
 
     # Left to itself, Spark would keep the rows dealt by host, with all tiles of a pool in one task.
-    tiles = _tiles(_entrants(pools, sets, rule)).repartitionByRange(shuffle_width(pools.sparkSession), "host", "tile")
-    return tiles.groupBy("host", "tile").applyInArrow(compare, "a bigint, b bigint")
+    dealt = tiles.repartitionByRange(shuffle_width(tiles.sparkSession), "host", "share", "tile")
+    return dealt.groupBy("host", "share", "tile").applyInArrow(compare, "a bigint, b bigint")
 
 
 def _entrants(pools: DataFrame, sets: DataFrame, rule: Similarity) -> DataFrame:
@@ -145,23 +176,36 @@ def _entrants(pools: DataFrame, sets: DataFrame, rule: Similarity) -> DataFrame:
     return materialize(hopeful.join(smallest, "host").where(rule.reached_by(shareable, least_union)))
 
 
-def _tiles(entrants: DataFrame) -> DataFrame:
-    """Cut each pool into blocks, guests first, and pair every block of guests with every later block."""
+def _layouts(entrants: DataFrame, share_blocks: int) -> DataFrame:
+    """For each pool of several components, its number of ``shares`` and the blocks of guests and of hosts in each."""
     is_guest, size = F.col("component") != F.col("host"), F.size("shingles")
+    shares = F.ceil(F.sum(size) / (share_blocks * SHINGLES_PER_BLOCK))
+
+    def blocks(of_kind: Column) -> Column:
+        return F.ceil(F.sum(F.when(of_kind, size).otherwise(0)) / shares / SHINGLES_PER_BLOCK)
+
     layouts = entrants.groupBy("host").agg(
-        F.ceil(F.sum(F.when(is_guest, size).otherwise(0)) / SHINGLES_PER_BLOCK).alias("guest_blocks"),
-        F.ceil(F.sum(F.when(is_guest, 0).otherwise(size)) / SHINGLES_PER_BLOCK).alias("host_blocks"),
+        shares.alias("shares"),
+        blocks(is_guest).alias("guest_blocks"),
+        blocks(~is_guest).alias("host_blocks"),
         (F.min("component") < F.max("component")).alias("is_mixed"),
     )
+    return materialize(layouts.where("is_mixed"))
+
+
+def _tiles(entrants: DataFrame, layouts: DataFrame) -> DataFrame:
+    """Cut each share of a pool into blocks, guests first, and pair every block of guests with every later block."""
+    is_guest, share = F.col("component") != F.col("host"), F.pmod(F.xxhash64("node", "shares"), "shares")
     guest_blocks, host_blocks, draw = F.col("guest_blocks"), F.col("host_blocks"), F.xxhash64("node")
     block = F.when(is_guest, F.pmod(draw, guest_blocks)).otherwise(guest_blocks + F.pmod(draw, host_blocks))
-    # A pool of one block is paired with an empty second one.
+    # A share of one block is paired with an empty second one.
     partners = F.when(is_guest, F.greatest(guest_blocks + host_blocks, F.lit(2))).otherwise(guest_blocks)
     return (
-        entrants.join(materialize(layouts.where("is_mixed")), "host")
-        .select("*", block.alias("block"), F.explode(F.sequence(F.lit(0), partners - 1)).alias("partner"))
+        entrants.join(layouts, "host")
+        .withColumns({"share": share, "block": block})
+        .withColumn("partner", F.explode(F.sequence(F.lit(0), partners - 1)))
         .where("block != partner")
-        .select("host", F.sort_array(F.array("block", "partner")).alias("tile"), "component", "shingles")
+        .select("host", "share", F.sort_array(F.array("block", "partner")).alias("tile"), "component", "shingles")
     )
 
 

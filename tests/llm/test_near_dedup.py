@@ -15,7 +15,7 @@ from lanewise.llm.documents import possibly_among
 from lanewise.llm.minhash import OnePermutationHasher, Similarity, shingle_sets
 from lanewise.llm.near_dedup import drop_near_copies, near_copies
 from tests.llm.corpora import documents, edited, made_up_words, prose, with_clashing_columns
-from tests.support import assert_same_rows, stored_rows, tuples
+from tests.support import assert_same_rows, counting_rows, stored_rows, tuples
 
 FOLD = str.maketrans(string.ascii_uppercase, string.ascii_lowercase)
 
@@ -96,6 +96,30 @@ def test_the_pools_find_every_link_when_all_stars_fail(spark, families, monkeypa
     assert_same_rows(near_copies(documents(spark, families)), by_all_pairs(families))
 
 
+def test_no_link_is_lost_when_pools_are_searched_in_growing_shares(spark, families, monkeypatch):
+    monkeypatch.setattr(near_dedup, "SHINGLES_PER_BLOCK", 1000)
+    monkeypatch.setattr(near_dedup, "FIRST_SHARE_BLOCKS", 2)
+    monkeypatch.setattr(near_dedup, "_star_links", lambda *_: spark.createDataFrame([], "a bigint, b bigint"))
+    assert_same_rows(near_copies(documents(spark, families)), by_all_pairs(families))
+
+
+def test_the_work_grows_in_proportion_while_guests_find_links(spark, monkeypatch):
+    monkeypatch.setattr(near_dedup, "SHINGLES_PER_BLOCK", 200)
+    monkeypatch.setattr(near_dedup, "FIRST_SHARE_BLOCKS", 8)
+
+    def rows_shuffled(members):
+        # Every second member is a guest, and each resembles a third of the pool.
+        entrants = spark.range(members).selectExpr(
+            "0L AS host", "id AS node", "id % 2 * id AS component", "sequence(id % 3 * 10, id % 3 * 10 + 9) AS shingles"
+        )
+        with counting_rows(spark) as counts:
+            merged, *_ = near_dedup._pool_merges(entrants, Similarity())
+        assert tuples(merged.groupBy("component").count().select("count")) == [(members // 2 + 1,)]
+        return counts["shuffled"]
+
+    assert rows_shuffled(16_000) < 12 * rows_shuffled(1600)
+
+
 def test_odd_rows_and_the_edge_of_the_threshold(spark):
     long_words = made_up_words(300_000, "long")
     # Each row with its expected n_shingles, component_id and kept.
